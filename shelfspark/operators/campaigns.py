@@ -126,7 +126,7 @@ def lift_intervals(fact: DataFrame, windows: PromotionWindows, confidence: float
 
 
 def hourly_totals(fact: DataFrame, windows: PromotionWindows) -> DataFrame:
-    """Event units, event GMV and summed baseline GMV per hour of the week. Works on a stream."""
+    """Event units, event GMV and summed baseline GMV per hour of the week."""
     in_event = within("ts", windows.event)
     return (
         window_rows(fact, windows)
@@ -140,13 +140,17 @@ def hourly_totals(fact: DataFrame, windows: PromotionWindows) -> DataFrame:
 
 
 def running_lift(hours: DataFrame, windows: PromotionWindows) -> DataFrame:
-    """All 168 hours of the week from ``hourly_totals``, with the lift accumulated through each."""
+    """Add up any number of ``hourly_totals`` into all 168 hours, with the lift accumulated through each."""
     week = hours.sparkSession.range(0, HOURS_PER_WEEK, 1, 1).selectExpr("CAST(id AS INT) AS hour_of_week")
-    filled = week.join(hours, "hour_of_week", "left").select(
-        "hour_of_week",
-        F.zeroifnull("event_items").alias("event_items"),
-        F.zeroifnull("event_gmv").alias("event_gmv"),
-        (F.zeroifnull("baseline_total") / exact(windows.baseline_weeks)).alias("baseline_gmv"),
+    filled = (
+        hours.unionByName(week, allowMissingColumns=True)
+        .groupBy("hour_of_week")
+        .agg(
+            F.zeroifnull(F.sum("event_items")).alias("event_items"),
+            total("event_gmv").alias("event_gmv"),
+            total("baseline_total").alias("baseline_total"),
+            (total("baseline_total") / exact(windows.baseline_weeks)).alias("baseline_gmv"),
+        )
     )
     so_far = Window.orderBy("hour_of_week")
     lift = percent_change(F.sum("event_gmv").over(so_far), F.sum("baseline_gmv").over(so_far))

@@ -6,15 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.execution import broadcast_if_small, join_lookup
-from shelfspark.functions.numbers import INFINITY, MONEY, ratio
+from shelfspark.functions.numbers import INFINITY, ratio
 from shelfspark.functions.rounding import half_away, half_even, nearest
 from shelfspark.operators.ordering import running_totals
 from shelfspark.policy import Policy
 
-MATRIX_MEASURES = """
-    skus bigint, items bigint, gmv decimal(28,2), avg_review double, sku_share double, gmv_share double,
-    gap_ratio double, band_verdict string"""
-MATRIX_SCHEMA = f"cat string, price_band string, {MATRIX_MEASURES}"
+MATRIX_SCHEMA = """
+    cat string, price_band string, skus bigint, items bigint, gmv decimal(28,2), avg_review double,
+    sku_share double, gmv_share double, gap_ratio double, band_verdict string"""
 
 
 def band_metrics(fact: DataFrame, keys: Sequence[str] = ("cat", "price_band"), *extra: Column) -> DataFrame:
@@ -60,26 +59,6 @@ def supply_verdicts(skus: DataFrame, gap_ratio: float) -> DataFrame:
     return band_matrix(metrics, gap_ratio).select("cat", "price_band", "band_verdict")
 
 
-def product_band_totals(fact: DataFrame) -> DataFrame:
-    """Additive totals per category, band and product: the least state that keeps ``skus`` exact."""
-    return fact.groupBy("cat", "price_band", "product_id").agg(
-        F.count("*").alias("items"),
-        F.sum("price").alias("gmv"),
-        F.sum("review_score").alias("review_sum"),
-        F.count("review_score").alias("reviewed"),
-    )
-
-
-def band_metrics_from_totals(totals: DataFrame) -> DataFrame:
-    """The result of ``band_metrics``, from ``product_band_totals``."""
-    return totals.groupBy("cat", "price_band").agg(
-        F.count("*").alias("skus"),
-        F.sum("items").alias("items"),
-        F.sum("gmv").cast(MONEY).alias("gmv"),
-        half_away(ratio(F.sum("review_sum"), F.sum("reviewed")), 2).alias("avg_review"),
-    )
-
-
 def benchmark_gaps(matrix: DataFrame, policy: Policy) -> DataFrame:
     """The main category's shares minus each benchmark's, and its GMV per product relative to theirs.
 

@@ -14,7 +14,7 @@ from shelfspark.plans.decisions import build_fact
 from shelfspark.policy import Policy
 from shelfspark.sources.batch_table import BatchTable
 from shelfspark.sources.marketplace import Marketplace
-from shelfspark.streaming.runner import StreamJob
+from shelfspark.streaming.runner import StreamJob, advance_state_if_stored
 
 _SKU = "product_id string, seller_id string, price_band string"
 MEANS_SCHEMA = """
@@ -38,8 +38,12 @@ def _running_means(reviews: DataFrame) -> DataFrame:
 def order_review_means(reviews: DataFrame, path: str) -> StreamJob:
     """Keep each order's review count and mean score current. A batch writes only the orders that it changed."""
     means = BatchTable(reviews.sparkSession, f"{path}/order_reviews", MEANS_SCHEMA, keys=["order_id"])
-    writer = _running_means(reviews).writeStream.outputMode("update").foreachBatch(means.upsert)
-    return StreamJob(writer, path, means.read)
+
+    def store(changed: DataFrame, batch: int) -> None:
+        advance_state_if_stored(changed, means, batch)
+        means.upsert(changed, batch)
+
+    return StreamJob(_running_means(reviews), store, path, means.read)
 
 
 def poor_review_alerts(market: Marketplace, policy: Policy, path: str) -> StreamJob:
@@ -55,7 +59,8 @@ def poor_review_alerts(market: Marketplace, policy: Policy, path: str) -> Stream
     fact = build_fact(market.without_reviews(), policy.price_bands, [policy.main_category])
     sales.replace(fact.groupBy(*SKU, "order_id").agg(F.count("*").alias("units")), "first-start")
 
-    def refresh(changed: DataFrame, batch: int) -> None:
+    def store(changed: DataFrame, batch: int) -> None:
+        advance_state_if_stored(changed, means, batch)
         means.upsert(changed, batch)
         touched = sales.read(only=means.read_batch(batch).select("order_id")).select(SKU).distinct()
         mean = ratio(F.expr("sum(units * review_score)"), F.expr("sum(units) FILTER (WHERE review_score IS NOT NULL)"))
@@ -67,8 +72,7 @@ def poor_review_alerts(market: Marketplace, policy: Policy, path: str) -> Stream
         # An upsert's rows outlive its deletes, so this withdraws just the alerts that no longer stand.
         alerts.upsert(standing.where(is_poorly_reviewed(policy.thresholds)), batch, alerts.read(only=standing.select(SKU)))
 
-    writer = _running_means(market.reviews).writeStream.outputMode("update").foreachBatch(refresh)
-    return StreamJob(writer, path, alerts.read)
+    return StreamJob(_running_means(market.reviews), store, path, alerts.read)
 
 
 def delivery_review_match(orders: DataFrame, reviews: DataFrame, path: str, window_days: int = 14) -> StreamJob:
@@ -81,7 +85,7 @@ def delivery_review_match(orders: DataFrame, reviews: DataFrame, path: str, wind
     events = BatchTable(spark, f"{path}/events", EVENTS_SCHEMA)
     matches = BatchTable(spark, f"{path}/matches", MATCHES_SCHEMA, keys=["order_id"])
 
-    def refresh(arrived: DataFrame, batch: int) -> None:
+    def store(arrived: DataFrame, batch: int) -> None:
         totals = arrived.groupBy("order_id", "delivered_at", "answered_at").agg(
             F.count("answered_at").alias("reviews"),
             F.count("review_score").alias("scores"),
@@ -106,4 +110,4 @@ def delivery_review_match(orders: DataFrame, reviews: DataFrame, path: str, wind
     delivered = orders.where(is_delivered()).selectExpr("order_id", "order_delivered_customer_date AS delivered_at")
     answered = reviews.selectExpr("order_id", "review_answer_timestamp AS answered_at", "review_score")
     both = delivered.where("delivered_at IS NOT NULL").unionByName(answered, allowMissingColumns=True)
-    return StreamJob(both.writeStream.foreachBatch(refresh), path, matches.read)
+    return StreamJob(both, store, path, matches.read)

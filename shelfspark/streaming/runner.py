@@ -1,19 +1,26 @@
-"""Reading inboxes as streams, and running a stream against its checkpoint.
+"""Reading inboxes as streams, and running a stream against its checkpoint."""
 
-No stream here has a watermark: a late row counts however late it comes. State therefore grows with the
-keys, and belongs in the RocksDB state store that ``session.RECOMMENDED_SETTINGS`` selects.
-"""
-
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from shelfspark.sources.batch_table import BatchTable
 from shelfspark.sources.schemas import SCHEMAS
 
 MAX_BYTES_PER_BATCH = 256 << 30
 
+# No stream has a watermark, because a late row counts however late it comes. State therefore grows with
+# the keys and is kept on disk, unless the session has chosen otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_inbox(spark: SparkSession, inbox: str, table: str, max_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
     """The Parquet files that appear under ``inbox``, as a stream with the declared schema of ``table``."""
@@ -21,10 +28,34 @@ def read_inbox(spark: SparkSession, inbox: str, table: str, max_bytes: int = MAX
     return reader.parquet(str(inbox))
 
 
-class StreamJob(NamedTuple):
-    """A stream that keeps a table under ``path`` current. ``result`` reads that table."""
+def advance_state_if_stored(changes: DataFrame, table: BatchTable, batch: int) -> None:
+    """Compute a stateful micro-batch that ``table`` will skip as a replay: the state commits only when it runs."""
+    if table.has(batch):
+        changes.write.format("noop").mode("overwrite").save()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream whose new or changed ``rows`` go to ``store``, batch by batch. ``result`` reads what it keeps.
+
+    The tables and the checkpoint lie together under ``path``. The tables remember batch numbers, so they
+    must not be used with another checkpoint.
+    """
 
-    writer: DataStreamWriter
+    rows: DataFrame
+    store: Callable[[DataFrame, int], None]
     path: str
     result: Callable[[], DataFrame]
 
@@ -37,4 +68,7 @@ class StreamJob(NamedTuple):
         self._resume(availableNow=True).awaitTermination()
 
     def _resume(self, **trigger: str | bool) -> StreamingQuery:
-        return self.writer.option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger).start()
+        writer = self.rows.writeStream.outputMode("update").foreachBatch(self.store).trigger(**trigger)
+        # A query copies the session's settings as it starts.
+        with _defaults(self.rows.sparkSession, STATE_SETTINGS):
+            return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()

@@ -1,70 +1,104 @@
-"""Streams of order lines. Each takes a marketplace whose ``order_items`` is a stream; the rest is static."""
+"""Streams of order lines. Each takes a marketplace whose ``order_items`` is a stream; the rest is static.
+
+Lines are joined to the static tables one micro-batch at a time rather than in the streaming plan. A
+stateful plan runs without adaptive execution, and would send all lines of a best seller to one task.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.execution import checkpointed
 from shelfspark.functions.bands import band_margin
 from shelfspark.functions.dates import day_of
-from shelfspark.functions.numbers import total
+from shelfspark.functions.numbers import ratio, total
+from shelfspark.functions.rounding import half_away
 from shelfspark.operators.campaigns import hourly_totals, running_lift
-from shelfspark.operators.fact import FACT_SCHEMA, ITEM_KEY
-from shelfspark.operators.structure import MATRIX_SCHEMA, band_matrix, band_metrics_from_totals, product_band_totals
+from shelfspark.operators.fact import FACT_SCHEMA, ITEM_COLUMNS, ITEM_KEY
+from shelfspark.operators.structure import MATRIX_SCHEMA, band_matrix
 from shelfspark.plans.decisions import build_fact
 from shelfspark.policy import Policy
 from shelfspark.sources.batch_table import BatchTable
 from shelfspark.sources.marketplace import Marketplace
-from shelfspark.streaming.runner import StreamJob
+from shelfspark.sources.schemas import FACT_INPUT_SCHEMAS
+from shelfspark.sources.tables import union_all
+from shelfspark.streaming.runner import StreamJob, advance_state_if_stored
 
-PRODUCT_TOTALS_SCHEMA = """
-    cat string, price_band string, product_id string, items bigint, gmv decimal(28,2), review_sum double,
-    reviewed bigint"""
 DAILY_TOTALS_SCHEMA = "sale_date date, cat string, price_band string, items bigint, gmv decimal(28,2), gp double"
-MONITOR_SCHEMA = "hour_of_week int, event_items bigint, event_gmv double, baseline_gmv double, running_lift_pct double"
+MONITOR_SCHEMA = """
+    hour_of_week int, event_items bigint, event_gmv decimal(28,2), baseline_total decimal(28,2),
+    baseline_gmv double, running_lift_pct double"""
 
 
 def fact_ingest(market: Marketplace, policy: Policy, path: str) -> StreamJob:
-    """Append each unit to the fact table once, however late it is resent.
-
-    Resends are dropped after the joins, so only units in scope are remembered.
-    """
+    """Append each unit to the fact table once, however late it is resent."""
+    lines = BatchTable(market.spark, f"{path}/order_items", FACT_INPUT_SCHEMAS["order_items"])
     fact = BatchTable(market.spark, f"{path}/fact_items", FACT_SCHEMA)
-    units = build_fact(market, policy.price_bands, policy.categories).dropDuplicates(ITEM_KEY)
-    return StreamJob(units.writeStream.foreachBatch(fact.append), path, fact.read)
 
+    def store(first_seen: DataFrame, batch: int) -> None:
+        advance_state_if_stored(first_seen, lines, batch)
+        lines.append(first_seen, batch)
+        arrived = market.replacing(order_items=lines.read_batch(batch))
+        fact.append(build_fact(arrived, policy.price_bands, policy.categories), batch)
 
-def live_band_matrix(market: Marketplace, policy: Policy, path: str) -> StreamJob:
-    """Keep the band matrix current. The state is one total per product and band, which keeps ``skus`` exact."""
-    keys = ["cat", "price_band", "product_id"]
-    products = BatchTable(market.spark, f"{path}/product_totals", PRODUCT_TOTALS_SCHEMA, keys)
-    matrix = BatchTable(market.spark, f"{path}/price_band_matrix", MATRIX_SCHEMA)
+    return StreamJob(market.items.select(ITEM_COLUMNS).dropDuplicates(ITEM_KEY), store, path, fact.read)
 
-    def refresh(changed: DataFrame, batch: int) -> None:
-        products.upsert(changed, batch)
-        matrix.replace(band_matrix(band_metrics_from_totals(products.read()), policy.thresholds.gap_ratio), batch)
 
-    totals = product_band_totals(build_fact(market, policy.price_bands, policy.categories))
-    return StreamJob(totals.writeStream.outputMode("update").foreachBatch(refresh), path, matrix.read)
+def live_band_matrix(market: Marketplace, policy: Policy, path: str) -> StreamJob:
+    """Keep the band matrix current. A table of the products seen in each band keeps ``skus`` exact."""
+    seen = BatchTable(market.spark, f"{path}/products_seen", "cat string, price_band string, product_id string")
+    matrix = BatchTable(market.spark, f"{path}/matrix", f"{MATRIX_SCHEMA}, review_sum double, reviewed bigint")
+
+    def store(lines: DataFrame, batch: int) -> None:
+        fact = build_fact(market.replacing(order_items=lines), policy.price_bands, policy.categories)
+        sold = checkpointed(
+            fact.groupBy(seen.columns).agg(
+                F.count("*").alias("items"),
+                F.sum("price").alias("gmv"),
+                F.sum("review_score").alias("review_sum"),
+                F.count("review_score").alias("reviewed"),
+            )
+        )
+        seen.append(sold.join(seen.read(), seen.columns, "left_anti"), batch)
+        debuts = seen.read_batch(batch).withColumn("skus", F.lit(1))
+        totals = (
+            union_all([matrix.read(), sold, debuts], fill_missing=True)
+            .groupBy("cat", "price_band")
+            .agg(*[F.sum(name).alias(name) for name in ["skus", "items", "gmv", "review_sum", "reviewed"]])
+            .withColumn("avg_review", half_away(ratio("review_sum", "reviewed"), 2))
+        )
+        matrix.replace(band_matrix(totals, policy.thresholds.gap_ratio), batch)
+
+    return StreamJob(market.items, store, path, lambda: matrix.read().drop("review_sum", "reviewed"))
 
 
 def daily_band_totals(market: Marketplace, policy: Policy, path: str) -> StreamJob:
     """Keep units, GMV and gross profit per day, category and band. A late line corrects its own day."""
     table = BatchTable(market.spark, f"{path}/daily_totals", DAILY_TOTALS_SCHEMA, ["sale_date", "cat", "price_band"])
-    totals = (
-        build_fact(market.without_reviews(), policy.price_bands)
-        .groupBy(day_of("ts").alias("sale_date"), "cat", "price_band")
-        .agg(F.count("*").alias("items"), total("price").alias("gmv"))
-        .withColumn("gp", F.col("gmv") * band_margin("price_band", policy.price_bands))
-    )
-    return StreamJob(totals.writeStream.outputMode("update").foreachBatch(table.upsert), path, table.read)
+
+    def store(lines: DataFrame, batch: int) -> None:
+        fact = build_fact(market.without_reviews().replacing(order_items=lines), policy.price_bands)
+        units = fact.withColumns({"sale_date": day_of("ts"), "items": F.lit(1), "gmv": F.col("price")})
+        changed = (
+            union_all([table.read(), units], fill_missing=True)
+            .groupBy(table.keys)
+            .agg(F.sum("items").alias("items"), total("gmv").alias("gmv"), F.count("order_id").alias("arrived"))
+            .where("arrived > 0")
+        )
+        table.upsert(changed.withColumn("gp", F.col("gmv") * band_margin("price_band", policy.price_bands)), batch)
+
+    return StreamJob(market.items, store, path, table.read)
 
 
 def promo_monitor(market: Marketplace, policy: Policy, path: str) -> StreamJob:
     """Track the main category's promotion hour by hour against the same hours of the baseline weeks."""
     table = BatchTable(market.spark, f"{path}/monitor", MONITOR_SCHEMA)
     windows = policy.promotion_windows
+    if not table.has("blank-week"):
+        table.replace(running_lift(table.read(), windows), "blank-week")
 
-    def refresh(hours: DataFrame, batch: int) -> None:
-        table.replace(running_lift(hours, windows), batch)
+    def store(lines: DataFrame, batch: int) -> None:
+        arrived = market.without_reviews().replacing(order_items=lines)
+        hours = hourly_totals(build_fact(arrived, policy.price_bands, [policy.main_category]), windows)
+        table.replace(running_lift(union_all([table.read(), hours], fill_missing=True), windows), batch)
 
-    totals = hourly_totals(build_fact(market.without_reviews(), policy.price_bands, [policy.main_category]), windows)
-    return StreamJob(totals.writeStream.outputMode("complete").foreachBatch(refresh), path, table.read)
+    return StreamJob(market.items, store, path, lambda: table.read().drop("baseline_total"))
