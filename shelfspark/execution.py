@@ -70,7 +70,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     expression gives it a shuffle of its own. A lookup that is broadcast pays nothing for this.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(lookup.withColumns({key: F.coalesce(key, key) for key in keys}), keys, how)
+    return rows.join(lookup.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
 def concurrently(spark: SparkSession, action: Callable[[T], R], inputs: Iterable[T]) -> list[R]:

@@ -4,6 +4,7 @@ One aggregation gives the counts, means and covariances per category and fold. A
 models follow from those few rows, so the products are read once to learn and once to predict.
 """
 
+import json
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -33,7 +34,9 @@ _MODEL_SCHEMA = pa.schema(
     {
         "fold": pa.int64(),
         "present": pa.int32(),
-        "classes": pa.list_(pa.struct({"cat": pa.string(), "bias": pa.float64(), "weights": pa.list_(pa.float64())})),
+        "number": pa.int32(),
+        "bias": pa.float64(),
+        "weights": pa.list_(pa.float64()),
     }
 )
 
@@ -63,18 +66,18 @@ def predict_categories(products: DataFrame, translation: DataFrame, folds: int =
         *[f"if({name} > 0, ln({name}), NULL) AS x{i}" for i, name in enumerate(MEASURES)],
     ).selectExpr("*", " + ".join(f"if(x{i} IS NULL, 0, {1 << i})" for i in _INDEXES) + " AS present")
 
-    models = products.sparkSession.createDataFrame(_fit(described))
-    score = " + ".join(["class.bias", *[f"class.weights[{i}] * zeroifnull(x{i})" for i in _INDEXES]])
-    # There is one model per fold and set of present measures: at most (folds + 1) * 2^7 rows.
-    return described.join(F.broadcast(models), ["fold", "present"], "left").selectExpr(
-        "product_id",
-        "known_cat",
-        f"array_max(transform(classes, class -> struct({score} AS score, class.cat AS cat))).cat AS predicted_cat",
+    names, models = _fit(described)
+    score = F.expr(" + ".join(["bias", *[f"weights[{i}] * zeroifnull(x{i})" for i in _INDEXES]]))
+    name_by_number = F.from_json(F.lit(json.dumps(names)), "array<string>")
+    return (
+        described.join(products.sparkSession.createDataFrame(models), ["fold", "present"], "left")
+        .groupBy("product_id", "known_cat")
+        .agg(F.get(name_by_number, F.max_by("number", score)).alias("predicted_cat"))
     )
 
 
-def _fit(described: DataFrame) -> pa.Table:
-    """The model for each fold and set of present measures that some product needs."""
+def _fit(described: DataFrame) -> tuple[list[str], pa.Table]:
+    """The categories, and their scores for each fold and set of present measures that some product has."""
     complete = f"FILTER (WHERE present = {(1 << len(MEASURES)) - 1})"
     sums = _Moments(
         products=["count(*)"],
@@ -85,29 +88,27 @@ def _fit(described: DataFrame) -> pa.Table:
         complete_products=[f"sum(x{i} * x{j}) {complete}" for i, j in _PAIRS],
     )
     aggregates = [F.expr(f"array({', '.join(parts)}) AS {name}") for name, parts in sums._asdict().items()]
+    # One row per fold and category.
     cells = described.groupBy("fold", "known_cat").agg(F.collect_set("present").alias("present"), *aggregates).collect()
 
     known = [cell for cell in cells if cell.known_cat is not None]
-    needed = sorted({(cell.fold, present) for cell in cells for present in cell.present}) if known else []
+    names = sorted({cell.known_cat for cell in known})
     models = []
-    for fold in {fold for fold, _ in needed}:
-        # If every labelled product is in one fold, there is nothing to learn from and any category will do.
-        training = [cell for cell in known if cell.fold != fold]
-        names = sorted({cell.known_cat for cell in training}) or [min(cell.known_cat for cell in known)]
+    for fold in {cell.fold for cell in cells}:
         moments = _Moments(*[np.zeros((len(names), len(parts))) for parts in sums])
-        for cell in training:
+        for cell in (cell for cell in known if cell.fold != fold):
             for name, totals in moments._asdict().items():
                 totals[names.index(cell.known_cat)] += [value or 0 for value in cell[name]]
-        models += [
-            {"fold": fold, "present": present, "classes": _discriminants(names, moments, present)}
-            for model_fold, present in needed
-            if model_fold == fold
-        ]
-    return pa.Table.from_pylist(models, _MODEL_SCHEMA)
+        for present in {present for cell in cells if cell.fold == fold for present in cell.present}:
+            models += [
+                {"fold": fold, "present": present, "number": number, "bias": bias, "weights": weights}
+                for number, (bias, weights) in enumerate(zip(*_discriminants(moments, present)))
+            ]
+    return names, pa.Table.from_pylist(models, _MODEL_SCHEMA)
 
 
-def _discriminants(names: list[str], moments: _Moments, present: int) -> list[dict]:
-    """Each category's linear score over the measures whose bits are set in ``present``."""
+def _discriminants(moments: _Moments, present: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bias and weights of each category's linear score over the measures whose bits are set in ``present``."""
     # Half a product's weight on the overall mean steadies rare categories and covers unmeasured ones.
     overall = moments.sums.sum(axis=0) / np.maximum(moments.counts.sum(axis=0), 1)
     means = (moments.sums + overall / 2) / (moments.counts + 1 / 2)
@@ -122,5 +123,6 @@ def _discriminants(names: list[str], moments: _Moments, present: int) -> list[di
     used = [i for i in _INDEXES if present >> i & 1]
     weights = np.zeros_like(means)
     weights[:, used] = np.linalg.solve(covariance[np.ix_(used, used)], means[:, used].T).T
-    biases = np.log(np.maximum(moments.products[:, 0], 1)) - (weights * means).sum(axis=1) / 2
-    return [{"cat": name, "bias": bias, "weights": row} for name, bias, row in zip(names, biases, weights.tolist())]
+    # A category that only the left-out fold has can't win, unless there is no other.
+    prior = np.where(moments.products > 0, np.log(np.maximum(moments.products, 1)), -np.inf)[:, 0]
+    return prior - (weights * means).sum(axis=1) / 2, weights

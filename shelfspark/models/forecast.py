@@ -17,8 +17,8 @@ LEVEL_WEEKS = 8
 # The part of the recent trend that is expected to continue.
 TREND_DAMPING = 0.5
 
-# A sale this many days old counts half towards its category's share and weekday pattern.
-HALF_LIFE_DAYS = 91
+# A sale this many weeks old counts half towards its category's share and weekday pattern.
+HALF_LIFE_WEEKS = 13
 
 # A category's own weekday pattern counts as much as the marketplace's once it rests on this many units.
 WEEKDAY_PRIOR_UNITS = 5000
@@ -31,12 +31,14 @@ def forecast_daily_units(fact: DataFrame, origin: date, horizon_days: int = 28)
     share. Small categories thereby borrow the level and rhythm of the whole marketplace.
     """
     daily = checkpointed(fact.groupBy("cat", day_of("ts").alias("sale_date")).agg(F.count("*").alias("units")))
-    history = daily.withColumn("age", F.datediff(F.lit(origin), "sale_date") - 1).where("age >= 0")
-    weeks = history.groupBy(F.least(F.expr("age div 7"), F.lit(TREND_WEEKS))).sum("units").take(TREND_WEEKS + 1)
+    # Age is counted in whole weeks, so that no weekday is always the freshest.
+    age = F.floor((F.datediff(F.lit(origin), "sale_date") - 1) / 7)
+    history = daily.withColumn("age", age).where("age >= 0")
+    weeks = history.groupBy(F.least("age", F.lit(TREND_WEEKS))).sum("units").take(TREND_WEEKS + 1)
     level, slope = _level_and_slope(dict(weeks))
 
     recent = history.withColumns(
-        {"weekday": F.weekday("sale_date"), "weight": F.col("units") * F.pow(0.5, F.col("age") / HALF_LIFE_DAYS)}
+        {"weekday": F.weekday("sale_date"), "weight": F.col("units") * F.pow(0.5, F.col("age") / HALF_LIFE_WEEKS)}
     )
     pattern = F.array(*[F.expr(f"sum(if(weekday = {day}, weight, 0))") for day in range(7)]).alias("pattern")
     profile = F.struct(pattern, F.sum("weight").alias("weight"))

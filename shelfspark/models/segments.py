@@ -28,7 +28,8 @@ def sku_segments(metrics: DataFrame, segments: int = 6, restarts: int = 4) -> Da
         points = eligible.select(array_to_vector(F.array(*features)).alias("features"))
 
         def fit(seed: int) -> KMeansModel:
-            return KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
+            # The default solver fails if there are fewer distinct points than clusters.
+            return KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row").fit(points)
 
         best = min(concurrently(metrics.sparkSession, fit, range(restarts)), key=lambda m: m.summary.trainingCost)
         centres = sorted(centre.tolist() for centre in best.clusterCenters())

@@ -4,6 +4,7 @@ No join here is hinted. Products and orders grow with the data, so Spark broadca
 their measured size allows and otherwise splits the partitions of best-selling products.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,8 @@ FACT_SCHEMA = """
 ITEM_KEY = ["order_id", "order_item_id"]
 ITEM_COLUMNS = [*ITEM_KEY, "product_id", "seller_id", "price", "freight_value"]
 
+INLINED_NAMES = 200
+
 
 def is_delivered() -> Column:
     """Whether an order header counts as a sale. Case and white space matter."""
@@ -27,11 +30,20 @@ def is_delivered() -> Column:
 
 
 def catalogue(products: DataFrame, translation: DataFrame, categories: Sequence[str] | None = None) -> DataFrame:
-    """``product_id, cat`` of the products whose category has an English name, optionally one of ``categories``."""
-    names = translation.withColumnRenamed("product_category_name_english", "cat")
+    """``product_id, cat`` of the products whose category has an English name, optionally one of ``categories``.
+
+    A short list of names is applied as a filter instead of a join. The filter reaches the scan, and Spark
+    can then tell a small catalogue from a large one before it shuffles any order line.
+    """
+    names = translation.select("product_category_name", F.col("product_category_name_english").alias("cat"))
     if categories is not None:
         names = names.where(F.col("cat").isin(*categories))
-    return products.join(names, "product_category_name").select("product_id", "cat")
+    english = dict(names.take(INLINED_NAMES + 1))
+    if not 0 < len(english) <= INLINED_NAMES:
+        return products.join(names, "product_category_name").select("product_id", "cat")
+    local = F.col("product_category_name")
+    lookup = F.from_json(F.lit(json.dumps(english)), "map<string, string>")
+    return products.where(local.isin(*english)).select("product_id", lookup[local].alias("cat"))
 
 
 def delivered_orders(orders: DataFrame) -> DataFrame:

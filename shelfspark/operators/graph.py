@@ -1,7 +1,5 @@
 """Iterative computations on undirected links, given as columns ``a`` and ``b``."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,52 +34,47 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.selectExpr("high AS node", "low AS component").unionByName(roots)
 
 
-def _chebyshev_factors(damping: float) -> Iterator[float]:
-    """How far each step overshoots, for a linear map whose eigenvalues are real and within ``damping`` of 0."""
-    yield 1.0
-    factor = 2.0
-    while True:
-        factor = 1 / (1 - damping**2 * factor / 4)
-        yield factor
-
-
 def weighted_page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``node, neighbours, link_weight, rank`` over distinct links with a ``weight``. Ranks add up to 1.
 
     Runs until every node's equation holds to within ``tolerance`` of its rank. A walk on undirected links
-    has real eigenvalues, so Chebyshev acceleration applies and needs under a third of the plain steps.
+    has real eigenvalues, so Chebyshev acceleration applies: each step overshoots by a known factor, and
+    under a third of the plain steps are needed.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    both_ways = F.expr("array(struct(a AS node, b AS target), struct(b AS node, a AS target))")
-    arcs = checkpointed(links.where("a <> b").select(F.inline(both_ways), "weight"))
-    nodes = checkpointed(arcs.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("link_weight")))
+    both_ways = F.expr("array(struct(a AS node, b AS neighbour), struct(b AS node, a AS neighbour))")
+    arcs = checkpointed(links.where("a <> b")).select(F.inline(both_ways), "weight")
+    degrees = arcs.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("link_weight"))
+    # The steps shuffle numbers instead of ids. The checkpoint pins the numbering.
+    nodes = checkpointed(degrees.withColumn("source", F.monotonically_increasing_id()))
     even_share = 1 / max(nodes.count(), 1)
 
-    # An arc from each node to itself hands its own state on, so that a step is one join and one aggregation.
-    shares = join_lookup(arcs, nodes, "node").selectExpr("node", "target", "weight / link_weight AS share")
-    routes = stored(shares.unionByName(nodes.selectExpr("node", "node AS target", "CAST(NULL AS DOUBLE) AS share")))
+    targets = nodes.selectExpr("node AS neighbour", "source AS target")
+    shares = join_lookup(join_lookup(arcs, nodes, "node"), targets, "neighbour")
+    # A route from each node to itself hands its own state on, so that a step is one join and one aggregation.
+    loops = nodes.selectExpr("source", "source AS target", "CAST(NULL AS DOUBLE) AS share")
+    routes = stored(shares.selectExpr("source", "target", "weight / link_weight AS share").unionByName(loops))
     received = [
         (F.expr("sum(share * rank)") * damping + (1 - damping) * even_share).alias("implied"),
-        F.expr("max(rank) FILTER (WHERE share IS NULL) AS own"),
-        F.expr("max(previous) FILTER (WHERE share IS NULL) AS earlier"),
+        *[F.expr(f"max({name}) FILTER (WHERE share IS NULL) AS {name}") for name in ["rank", "previous", "factor"]],
     ]
 
-    state = nodes.select("node", F.lit(even_share).alias("rank"), F.lit(even_share).alias("previous"))
-    for step, factor in enumerate(_chebyshev_factors(damping), 1):
-        state = (
-            join_lookup(routes, state, "node")
-            .groupBy("target")
-            .agg(*received)
-            .selectExpr(
-                "target AS node",
-                f"earlier + {factor}D * (implied - earlier) AS rank",
-                "own AS previous",
-                "abs(implied - own) AS residual",
+    state = nodes.selectExpr("source", f"{even_share}D AS rank", "CAST(NULL AS DOUBLE) AS previous", "2D AS factor")
+    while True:
+        for _ in range(STEPS_PER_CHECKPOINT):
+            state = (
+                join_lookup(routes, state, "source")
+                .groupBy("target")
+                .agg(*received)
+                .selectExpr(
+                    "target AS source",
+                    "coalesce(previous + factor * (implied - previous), implied) AS rank",
+                    "rank AS previous",
+                    f"1 / (1 - {damping**2 / 4}D * factor) AS factor",
+                    "abs(implied - rank) AS residual",
+                )
             )
-        )
-        if step % STEPS_PER_CHECKPOINT == 0:
-            state = checkpointed(state)
-            if state.where(F.col("residual") > F.col("rank") * tolerance).isEmpty():
-                break
-    return nodes.join(state.select("node", "rank"), "node")
+        state = checkpointed(state)
+        if state.where(F.col("residual") > F.col("rank") * tolerance).isEmpty():
+            return nodes.join(state, "source").select(*degrees.columns, "rank")

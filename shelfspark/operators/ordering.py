@@ -29,8 +29,9 @@ def running_totals(
     )
 
     so_far = Window.partitionBy(*by, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    one_per_task = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
     # Only one group can straddle each boundary, so there are fewer carried rows than slices.
-    return sliced.join(F.broadcast(carried), [*by, "_slice"], "left").select(
+    return one_per_task.join(F.broadcast(carried), [*by, "_slice"], "left").select(
         *df.columns,
         *[(F.sum(value).over(so_far) + F.zeroifnull(f"_carried_{name}")).alias(name) for name, value in totals.items()],
     )

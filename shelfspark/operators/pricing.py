@@ -129,22 +129,40 @@ def margin_waterfall(flagged: DataFrame, policies: DataFrame, grid: PricingGrid,
 def gross_profit_rollup(fact: DataFrame, bands: PriceBands) -> DataFrame:
     """Units, orders, GMV and gross profit by category, band and month, with subtotals marked ``ALL``.
 
-    ``depth`` counts the columns that a row is grouped by. Lines are summed per order first, so the
-    rollup's copies and its distinct count work on orders rather than on units.
+    ``depth`` counts the columns that a row is grouped by. An order lies in one month but may span bands
+    and categories. Marking its first row in each makes distinct orders a plain sum, so only the finest
+    totals are rolled up, not the sales.
     """
-    orders = fact.groupBy("cat", "price_band", month_start("ts").alias("month"), "order_id").agg(
-        F.count("*").alias("items"), total("price").alias("gmv")
+    levels = ["cat", "price_band", "sale_month"]
+    parts = (
+        fact.withColumn("sale_month", month_start("ts"))
+        .groupBy("order_id", *levels)
+        .agg(F.count("*").alias("items"), total("price").alias("gmv"))
     )
-    levels = (
-        orders.withColumn("gp", F.col("gmv") * band_margin("price_band", bands))
-        .rollup("cat", "price_band", "month")
+    finest = (
+        parts.withColumn("cat_before", F.lag("cat").over(Window.partitionBy("order_id").orderBy("cat", "price_band")))
+        .groupBy(levels)
         .agg(
-            (3 - F.bit_count(F.grouping_id())).alias("depth"),
             F.sum("items").alias("items"),
-            F.count_distinct("order_id").alias("orders"),
+            total("gmv").alias("gmv"),
+            F.expr("count(*) AS band_orders"),
+            F.expr("count_if(cat IS DISTINCT FROM cat_before) AS cat_orders"),
+            F.expr("count_if(cat_before IS NULL) AS all_orders"),
+        )
+        .withColumn("sale_month", F.substring(F.col("sale_month").cast("string"), 1, 7))
+        .withColumn("gp", F.col("gmv") * band_margin("price_band", bands))
+    )
+    depth = len(levels) - F.bit_count(F.grouping_id())
+    orders = F.when(depth == 0, F.sum("all_orders")).when(depth == 1, F.sum("cat_orders"))
+    return (
+        finest.rollup(levels)
+        .agg(
+            depth.alias("depth"),
+            F.sum("items").alias("items"),
+            orders.otherwise(F.sum("band_orders")).alias("orders"),
             total("gmv").alias("gmv"),
             F.sum("gp").alias("gp"),
         )
+        .select("depth", *levels, "items", "orders", "gmv", "gp")
+        .fillna("ALL")
     )
-    month = F.substring(F.col("month").cast("string"), 1, 7).alias("sale_month")
-    return levels.select("depth", "cat", "price_band", month, "items", "orders", "gmv", "gp").fillna("ALL")

@@ -27,13 +27,14 @@ def slot_plan(
     SKUs to the power ``range_elasticity``, so each further slot earns less than the last. A slot's value
     blends the added gross profit (``profit_weight``) with the added GMV. A seller's range in a band grows
     by at most ``seller_growth`` times its size, and a band only until its share of the range reaches its
-    share of GMV. Under such nested limits, taking the most valuable slots first is optimal.
+    share of GMV. Under such nested limits, taking the most valuable slots first is optimal. Slots that
+    nobody may take are listed as ``unassigned``, so a category's slots add up to its delisted SKUs.
     """
     if not 0 < range_elasticity <= 1:
         raise ValueError("range_elasticity must be above 0 and at most 1")
-    recipients = checkpointed(_recipients(flagged, supply, shortlist, seller_growth))
+    holders = checkpointed(_holders(flagged, shortlist))
 
-    slots = repeat_rows(recipients, "capacity", "slot")
+    slots = repeat_rows(_recipients(holders, supply, seller_growth), "capacity", "slot")
     growth = F.expr("1 + slot / kept_skus") ** range_elasticity - F.expr("1 + (slot - 1) / kept_skus") ** range_elasticity
     added_gmv = F.col("kept_gmv") * growth
     added_gp = added_gmv * band_margin("price_band", bands)
@@ -44,15 +45,20 @@ def slot_plan(
     for group, limit in [(["cat", "price_band"], "band_room"), (["cat"], "freed_slots")]:
         chosen = running_totals(chosen, group, best_first, {"taken": F.lit(1)}).where(f"taken <= {limit}").drop("taken")
     recipient = F.when(F.isnull("seller_id"), "open_sourcing").otherwise("shortlisted_seller").alias("recipient")
-    return chosen.groupBy("cat", "price_band", recipient, "seller_id", "kept_skus", "kept_gmv", "freed_slots").agg(
-        F.count("*").alias("slots"), F.sum("added_gmv").alias("added_gmv"), F.sum("added_gp").alias("added_gp")
+    plan = checkpointed(
+        chosen.groupBy("cat", recipient, "price_band", "seller_id", "kept_skus", "kept_gmv").agg(
+            F.count("*").alias("slots"), F.sum("added_gmv").alias("added_gmv"), F.sum("added_gp").alias("added_gp")
+        )
     )
+    balance = holders.selectExpr("cat", "freed AS slots").unionByName(plan.selectExpr("cat", "-slots AS slots"))
+    unassigned = balance.groupBy("cat").agg(F.lit("unassigned").alias("recipient"), F.sum("slots").alias("slots"))
+    return plan.unionByName(unassigned.where("slots > 0"), allowMissingColumns=True).fillna(0)
 
 
-def _recipients(flagged: DataFrame, supply: DataFrame, shortlist: DataFrame, seller_growth: float) -> DataFrame:
-    """Each recipient's kept range and sales, and the most slots that it, its band and its category can take."""
+def _holders(flagged: DataFrame, shortlist: DataFrame) -> DataFrame:
+    """The kept range, kept sales and freed slots in each band: per shortlisted seller, and for all others."""
     kept = F.isnull("reason")
-    holders = (
+    return (
         mark_shortlisted(flagged, shortlist)
         .groupBy("cat", "price_band", F.when(F.col("shortlisted"), F.col("seller_id")).alias("seller_id"))
         .agg(
@@ -61,6 +67,10 @@ def _recipients(flagged: DataFrame, supply: DataFrame, shortlist: DataFrame, sel
             F.count_if(~kept).alias("freed"),
         )
     )
+
+
+def _recipients(holders: DataFrame, supply: DataFrame, seller_growth: float) -> DataFrame:
+    """The holders in undersupplied bands, with the most slots that each, its band and its category can take."""
     category, band = Window.partitionBy("cat"), Window.partitionBy("cat", "price_band")
     whole_range = F.sum(F.col("kept_skus") + F.col("freed")).over(category)
     fair_range = F.floor(whole_range * ratio(F.sum("kept_gmv").over(band), F.sum("kept_gmv").over(category)))

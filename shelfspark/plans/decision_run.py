@@ -16,14 +16,13 @@ from shelfspark.policy import Policy
 from shelfspark.sources.csv_files import csv_sink
 from shelfspark.sources.fingerprints import file_fingerprints
 from shelfspark.sources.marketplace import Marketplace, locate_exports
-from shelfspark.sources.storage import Folder, literal_path
+from shelfspark.sources.storage import Folder, literal_path, read_small_file
 from shelfspark.sources.tables import replace_table, union_all
 
 
 def read_policy(spark: SparkSession, path: str) -> Policy:
     """Read and check a policy file."""
-    folder, _, name = str(path).rpartition("/")
-    return Policy.from_json(Folder(spark, folder or ".").read_text(name))
+    return Policy.from_json(read_small_file(spark, path))
 
 
 def run_decisions(

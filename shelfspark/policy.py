@@ -143,7 +143,10 @@ class Policy:
     @classmethod
     def from_json(cls, text: str) -> Policy:
         """Build a policy from a JSON document. Every setting must be stated, except ``price_bands``."""
-        document = json.loads(text)
+        try:
+            document = json.loads(text)
+        except json.JSONDecodeError as error:
+            raise PolicyError(f"policy is not valid JSON: {error}") from None
         _require(isinstance(document, Mapping), "policy must be an object")
         return _parse(cls(), {"price_bands": asdict(PriceBands()), **document}, "policy")
 

@@ -8,6 +8,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches and medians are grouped by category, band and month: a few thousand groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # Join by hashing instead of sorting wherever every measured partition of one side is small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A decision run compiles more stages than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -16,9 +20,10 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(name: str = "shelfspark", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` win over the cluster's, and the cluster's over the recommended ones."""
-    # Starting the JVM first lets SparkConf see spark-defaults.conf and the options of spark-submit.
-    SparkContext._ensure_initialized()
-    conf = SparkConf().setAppName(name).setAll(list((settings or {}).items()))
+    chosen = [("spark.app.name", name), *(settings or {}).items()]
+    # Only once the JVM is up does SparkConf see spark-defaults.conf and the options of spark-submit.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
     for key, value in RECOMMENDED_SETTINGS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -1,5 +1,6 @@
 """Headed UTF-8 CSV as spreadsheets write it: fields quoted where needed, inner quotes doubled."""
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,27 +16,28 @@ _DIALECT = {"header": True, "escape": '"'}
 def csv_scan(spark: SparkSession, path: str | list[str], schema: str, *, free_text: bool = False) -> DataFrame:
     """Read the columns of ``schema`` by name from CSV files, with or without a byte-order mark.
 
-    The files may have further columns, in any order, but must share one header. A missing column, a
+    The files may have further columns, in any order, but must share one header line. A missing column, a
     differing header or a value that doesn't fit its type fails the read. Empty text becomes null.
     Set ``free_text`` if values may hold line breaks; each file is then read by one task.
     """
-    declared = StructType.fromDDL(schema)
-    header = spark.read.options(**_DIALECT, multiLine=free_text).csv(path).columns
-    if not header:
+    first_line = spark.read.text(path, lineSep="\n").first()
+    if first_line is None:
         return empty_table(spark, schema)
+    declared = StructType.fromDDL(schema)
+    header = next(csv.reader([first_line.value.removeprefix(BYTE_ORDER_MARK)]))
     if missing := [name for name in declared.names if name not in header]:
         raise ValueError(f"{path} has no column named {', '.join(missing)}")
+
     # Spark binds a CSV schema by position, so the declared types are laid out in the files' order.
     layout = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
-    return csv_scan_exact(spark, path, StructType(layout), free_text=free_text).select(declared.names)
+    # Left to find out for itself that records end in CRLF, the parser turns CRLF inside values into LF.
+    line_end = "\r\n" if free_text and first_line.value.endswith("\r") else None
+    return csv_scan_exact(spark, path, StructType(layout), multiLine=free_text, lineSep=line_end).select(declared.names)
 
 
-def csv_scan_exact(
-    spark: SparkSession, path: str | list[str], schema: StructType | str, *, free_text: bool = False
-) -> DataFrame:
-    """Like ``csv_scan``, for files whose header must name just the columns of ``schema``, in its order."""
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=free_text)
-    return reader.csv(path, enforceSchema=False, mode="FAILFAST")
+def csv_scan_exact(spark: SparkSession, path: str | list[str], schema: StructType | str, **options) -> DataFrame:
+    """Read CSV files whose header must name just the columns of ``schema``, in its order."""
+    return spark.read.csv(path, schema, enforceSchema=False, mode="FAILFAST", **_DIALECT, **options)
 
 
 def csv_sink(

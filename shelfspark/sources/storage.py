@@ -1,5 +1,6 @@
 """Listings and small marker files on any file system that Spark can reach. No table data passes here."""
 
+import posixpath
 import uuid
 from typing import NamedTuple
 
@@ -83,3 +84,12 @@ class Folder:
         self._fs.mkdirs(child)
         self._fs.deleteOnExit(child)
         return child.toString()
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file, such as a policy."""
+    parent, name = posixpath.split(path)
+    folder = Folder(spark, parent or ".")
+    if not folder.exists(name):
+        raise FileNotFoundError(f"{path} does not exist")
+    return folder.read_text(name)

@@ -35,11 +35,11 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table, label: str = "result") -> None:
     """Require the same column names and types, and the same rows, allowing doubles only their last digits."""
     columns = [[(field.name, str(field.type)) for field in table.schema] for table in (actual, expected)]
-    assert columns[0] == columns[1], f"{columns[0]} instead of {columns[1]}"
-    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+    assert columns[0] == columns[1], f"{label}: {columns[0]} instead of {columns[1]}"
+    assert actual.num_rows == expected.num_rows, f"{label}: {actual.num_rows} rows instead of {expected.num_rows}"
     pairs = zip(_sorted_rows(actual), _sorted_rows(expected))
     wrong = [(found, wanted) for found, wanted in pairs if not all(map(_same, found, wanted))]
-    assert not wrong, f"{len(wrong)} rows differ, such as {wrong[0][0]} instead of {wrong[0][1]}"
+    assert not wrong, f"{label}: {len(wrong)} rows differ, such as {wrong[0][0]} instead of {wrong[0][1]}"
