@@ -4,7 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -73,9 +74,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return rows.join(lookup.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
-def concurrently(spark: SparkSession, action: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
-    """Run a Spark ``action`` for each input at the same time, so that small jobs share the cluster."""
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions at the same time, so that small jobs share the cluster; return their results."""
+    # Settled first, so that the threads don't each choose a folder.
     shared_root(spark)
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in inputs]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def concurrently(spark: SparkSession, action: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
+    """Run ``action`` on all inputs ``together``."""
+    return together(spark, *[partial(action, item) for item in inputs])

@@ -128,6 +128,31 @@ def poor_review_causes(fact: DataFrame, orders: DataFrame, thresholds: Threshold
     )
 
 
+def basket_exposure(delist: DataFrame, fact: DataFrame) -> DataFrame:
+    """For each delisted SKU, what else its orders bought that stays on sale, in any category.
+
+    ``companion_gmv`` is all of that. ``attributed_gmv`` splits an order's between its delisted SKUs, so
+    that it can be added up.
+    """
+    lines = fact.groupBy("order_id", "cat", *SKU).agg(total("price").alias("gmv"))
+    lines = checkpointed(join_lookup(lines, delist.select("cat", *SKU, "reason"), ["cat", *SKU], "left"))
+    kept = F.isnull("reason")
+    baskets = lines.groupBy("order_id").agg(
+        F.count("reason").alias("delisted"), F.bool_or(kept).alias("mixed"), total("gmv", kept).alias("companions")
+    )
+    return (
+        join_lookup(lines.where(~kept), baskets.where("delisted > 0"), "order_id")
+        .groupBy("cat", *SKU, "reason")
+        .agg(
+            total("gmv").alias("gmv"),
+            F.count("*").alias("orders"),
+            F.count_if("mixed").alias("mixed_orders"),
+            total("companions").alias("companion_gmv"),
+            F.sum(ratio("companions", "delisted")).alias("attributed_gmv"),
+        )
+    )
+
+
 def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The SKUs that were added to a delist list, removed from it or listed for another reason."""
     before = old.selectExpr(*SKU, "reason AS old_reason", "score AS old_score")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.execution import checkpointed, join_lookup, stored
 
-STEPS_PER_CHECKPOINT = 8
+STEPS_PER_CHECKPOINT = 7
 
 
 def connected_components(links: DataFrame) -> DataFrame:

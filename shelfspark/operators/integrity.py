@@ -1,7 +1,4 @@
-"""Checks of the raw transaction tables, and an account of what the fact table leaves out.
-
-Rows are counted per key before any join, so a key with very many rows joins as one.
-"""
+"""Checks of the raw transaction tables, and an account of what the fact table leaves out."""
 
 from collections.abc import Mapping, Sequence
 
@@ -57,52 +54,46 @@ def _tally(groups: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
     return groups.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
-def integrity_audit(market: Marketplace) -> DataFrame:
-    """Count repeated keys, broken links and blank values in the raw tables: one row per check."""
-    surplus = F.col("count") - 1
-
-    def rows_where(condition: Column) -> Column:
-        return F.when(condition, F.col("count"))
-
-    lines = market.items.groupBy(*ITEM_KEY, "product_id").count()
-    lines = _mark_present(lines, market.products, "product_id", "has_product")
-    lines = _mark_present(lines, market.orders, "order_id", "has_order")
-    item_checks = {
-        "item_repeated": surplus,
-        "item_unknown_order": rows_where(~F.col("has_order")),
-        "item_unknown_product": rows_where(~F.col("has_product")),
-    }
+def _rows_where(condition: Column) -> Column:
+    return F.when(condition, F.col("count"))
 
-    scores = market.reviews.groupBy("order_id", "review_score").count()
-    scores = _mark_present(scores, market.orders, "order_id", "has_order")
-    review_checks = {
-        "review_unknown_order": rows_where(~F.col("has_order")),
-        "review_bad_score": rows_where(F.expr("review_score IS NULL OR review_score NOT BETWEEN 1 AND 5")),
-    }
 
-    orders = market.orders.withColumn("count", F.lit(1))
-    orders = _mark_present(orders, market.customers, "customer_id", "has_customer")
-    orders = _mark_present(orders, market.items.select("order_id").distinct(), "order_id", "has_items")
-    order_checks = {
-        "order_without_items": rows_where(~F.col("has_items")),
-        "order_unknown_customer": rows_where(~F.col("has_customer")),
-        "order_missing_delivery": rows_where(is_delivered() & F.isnull("order_delivered_customer_date")),
-    }
+def _repeats(check: str, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    return _tally(table.groupBy(*key).count(), {check: F.col("count") - 1})
+
+
+def _orphans(check: str, table: DataFrame, key: str, parent: DataFrame) -> DataFrame:
+    groups = _mark_present(table.groupBy(key).count(), parent, key, "has_parent")
+    return _tally(groups, {check: _rows_where(~F.col("has_parent"))})
 
+
+def _breaches(check: str, table: DataFrame, condition: Column) -> DataFrame:
+    return _tally(table.withColumn("count", F.lit(1)), {check: _rows_where(condition)})
+
+
+def integrity_audit(market: Marketplace) -> DataFrame:
+    """Count repeated keys, broken links and blank values in the raw tables: one row per check.
+
+    Rows are counted per key before any join, so a key with very many rows joins as one.
+    """
+    items, orders, reviews = market.items, market.orders, market.reviews
     names = market.products.groupBy("product_category_name").count()
-    names = _mark_present(names, market.translation, "product_category_name", "is_translated")
     blank = is_blank("product_category_name")
-    product_checks = {
-        "product_blank_category": rows_where(blank),
-        "product_untranslated": rows_where(~blank & ~F.col("is_translated")),
+    name_checks = {
+        "product_blank_category": _rows_where(blank),
+        "product_untranslated": _rows_where(~blank & ~F.col("is_translated")),
     }
-
     tallies = [
-        _tally(lines, item_checks),
-        _tally(market.reviews.groupBy("review_id").count(), {"review_repeated_id": surplus}),
-        _tally(scores, review_checks),
-        _tally(orders, order_checks),
-        _tally(names, product_checks),
+        _repeats("item_repeated", items, ITEM_KEY),
+        _orphans("item_unknown_order", items, "order_id", orders),
+        _orphans("item_unknown_product", items, "product_id", market.products),
+        _repeats("review_repeated_id", reviews, ["review_id"]),
+        _orphans("review_unknown_order", reviews, "order_id", orders),
+        _breaches("review_bad_score", reviews, F.expr("review_score IS NULL OR review_score NOT BETWEEN 1 AND 5")),
+        _orphans("order_without_items", orders, "order_id", items.select("order_id").distinct()),
+        _orphans("order_unknown_customer", orders, "customer_id", market.customers),
+        _breaches("order_missing_delivery", orders, is_delivered() & F.isnull("order_delivered_customer_date")),
+        _tally(_mark_present(names, market.translation, "product_category_name", "is_translated"), name_checks),
     ]
     return union_all(tallies).withColumn("passed", F.col("violations") == 0)
 

@@ -73,6 +73,23 @@ def pricing_verdict(scenarios: DataFrame) -> DataFrame:
     return scenarios.withColumn("verdict", F.when(always, "room_to_raise").otherwise("price_sensitive"))
 
 
+def price_rise_headroom(elasticities: DataFrame, bands: PriceBands) -> DataFrame:
+    """Judge the probe move by each band's own ``elasticity`` rather than by the assumed ones.
+
+    At the break-even elasticity, the volume that the rise loses costs just what its margin gains.
+    """
+    margin = band_margin("price_band", bands).cast("double")
+    break_even = -1 / (margin + PROBE_MOVE)
+    volume = F.greatest(1 + F.col("elasticity") * PROBE_MOVE, F.lit(0.0))
+    return elasticities.withColumns(
+        {
+            "break_even_elasticity": break_even,
+            "gp_chg_pct": half_even((volume * (1 + PROBE_MOVE / margin) - 1) * 100, 1),
+            "verdict": F.when(F.col("elasticity") > break_even, "room_to_raise").otherwise("price_sensitive"),
+        }
+    )
+
+
 def _cell_name(move: float, elasticity: float) -> str:
     """``up_e12`` for +5% at an elasticity of -1.2. Other moves carry their size, as in ``down10_e08``."""
     direction = "up" if move > 0 else "down" if move < 0 else "flat"

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.bands import band_margin
-from shelfspark.functions.numbers import finite_or_null, ratio
+from shelfspark.functions.numbers import finite_or_null, percent_change, ratio
 from shelfspark.functions.rounding import nearest
 from shelfspark.functions.text import labels_that_apply
-from shelfspark.policy import PriceBands
+from shelfspark.policy import PROBE_MOVE, PriceBands
 
 # What a planner means by leaving a field blank.
 SCENARIO_DEFAULTS = {
@@ -52,6 +52,32 @@ WORTHWHILE_EFFICIENCY = 1.4
 DECISION_PLACES = 9
 
 
+def preset_scenarios(impact: DataFrame, promo: DataFrame, bands: PriceBands) -> DataFrame:
+    """The three plays that planners start from, with measured figures in place of assumed ones.
+
+    Their delisting is the total of ``delist_impact``, and the promotion play's traffic is the overall lift
+    in the promotion review ``promo``. Whatever couldn't be measured is left blank.
+    """
+    lift = promo.agg(percent_change(F.sum("gmv"), F.sum("gmv_wk")) / 100).scalar()
+    fields = ["scenario_name", "price_band", "price_move", "elasticity", "traffic_lift", "promo_discount"]
+    plays = [
+        ("premium", bands.names[-1], PROBE_MOVE, -1.2, 0.0, 0.0),
+        ("traffic", bands.names[0], 0.0, -1.6, 0.0, 0.0),
+        ("promotion", bands.names[-1], 0.0, -1.2, F.col("lift"), 0.02),
+    ]
+    scenarios = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in zip(fields, play)]) for play in plays])
+    return (
+        impact.where("reason = 'total'")
+        .withColumn("lift", lift)
+        .select(
+            F.inline(scenarios),
+            F.col("sku_share").alias("delist_share"),
+            F.col("gmv_share").alias("affected_gmv_share"),
+            *[F.lit(None).cast("double").alias(name) for name in ["base_gmv", "margin_rate"]],
+        )
+    )
+
+
 def whatif_inputs(scenarios: DataFrame, baselines: DataFrame, bands: PriceBands) -> DataFrame:
     """Fill each scenario's blanks from its band's ``gmv`` in ``baselines``, its band's margin and the defaults."""
     paired = scenarios.join(baselines.select("price_band", "gmv"), "price_band", "left")

@@ -1,18 +1,19 @@
 """Wiring from the raw tables to the six decision tables, shared by the jobs and the single queries."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.execution import broadcast_if_small, checkpointed, concurrently
+from shelfspark.execution import broadcast_if_small, checkpointed, concurrently, together
 from shelfspark.operators import assortment, pricing, promotion, reconciliation, scoring, structure
 from shelfspark.operators.fact import catalogue, delivered_orders, fact_items, order_reviews, scoped_items
 from shelfspark.policy import Policy, PriceBands
 from shelfspark.sources.marketplace import Marketplace
 
 RECONCILED_TABLES = ("price_band_matrix", "sku_scorecard", "pricing_scenarios", "promo_review")
+DECISION_TABLES = (*RECONCILED_TABLES, "delist_list", "seller_shortlist")
 
 
 def build_fact(market: Marketplace, bands: PriceBands, categories: Sequence[str] | None = None) -> DataFrame:
@@ -88,23 +89,35 @@ def promotion_review(fact: DataFrame, policy: Policy) -> DataFrame:
 
 
 def decision_tables(
-    fact: DataFrame, decided: DataFrame, policy: Policy, names: Sequence[str] | None = None
+    fact: DataFrame, decided: DataFrame, policy: Policy, names: Collection[str] = DECISION_TABLES
 ) -> dict[str, DataFrame]:
-    """Compute the named decision tables, or all six, side by side into checkpoints.
+    """Compute the named decision tables side by side, into checkpoints.
 
     The matrix covers all of ``fact``; the other tables cover its part ``decided``.
     """
-    skus = Assortment(decided, policy)
-    recipes = {
-        "price_band_matrix": lambda: band_structure(fact, policy),
-        "sku_scorecard": lambda: skus.scorecard,
-        "delist_list": lambda: skus.delist,
-        "seller_shortlist": lambda: skus.shortlist,
-        "pricing_scenarios": lambda: price_outlook(skus.metrics, policy),
-        "promo_review": lambda: promotion_review(decided, policy),
-    }
-    names = list(names or recipes)
-    return dict(zip(names, concurrently(fact.sparkSession, lambda name: checkpointed(recipes[name]()), names)))
+    spark = fact.sparkSession
+
+    def compute(**recipes: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        wanted = [name for name in recipes if name in names]
+        return dict(zip(wanted, concurrently(spark, lambda name: checkpointed(recipes[name]()), wanted)))
+
+    def from_sales() -> dict[str, DataFrame]:
+        return compute(
+            price_band_matrix=lambda: band_structure(fact, policy),
+            promo_review=lambda: promotion_review(decided, policy),
+        )
+
+    def from_skus() -> dict[str, DataFrame]:
+        skus = Assortment(decided, policy)
+        return compute(
+            sku_scorecard=lambda: skus.scorecard,
+            delist_list=lambda: skus.delist,
+            seller_shortlist=lambda: skus.shortlist,
+            pricing_scenarios=lambda: price_outlook(skus.metrics, policy),
+        )
+
+    sales_tables, sku_tables = together(spark, from_sales, from_skus)
+    return sales_tables | sku_tables
 
 
 def reconcile_tables(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfspark.execution import join_lookup
 from shelfspark.functions.numbers import ratio
 from shelfspark.operators.delisting import list_changes
-from shelfspark.operators.fact import FACT_SCHEMA
+from shelfspark.operators.fact import FACT_SCHEMA, is_delivered
 from shelfspark.operators.price_history import OFFER, closing_sales, price_periods
 from shelfspark.operators.scoring import SKU
 from shelfspark.plans.decisions import build_fact
@@ -36,8 +36,9 @@ class FactStore:
     def apply(self, arrivals: Marketplace, load: int) -> None:
         """Insert the load's orders and refresh the stored orders that it brings reviews for.
 
-        ``arrivals`` holds the new orders with their lines, the new reviews and the whole catalogue. Loads
-        are numbered upwards. Only the orders that a load touches are written.
+        ``arrivals`` holds the new orders with their lines, the new reviews and the whole catalogue. An order
+        that comes again replaces its stored rows, or loses them if it is no longer delivered. Loads are
+        numbered upwards. Only the orders that a load touches are written.
         """
         if self.fact.has(load):
             return
@@ -57,7 +58,8 @@ class FactStore:
             .agg(ratio(F.sum("score_sum"), F.sum("scores")).alias("review_score"), F.max("load").alias("reviewed_load"))
         )
         current = join_lookup(rows.drop("review_score"), means, "order_id", "left")
-        self.fact.upsert(current.withColumn("updated_load", F.greatest("inserted_load", "reviewed_load")), load)
+        current = current.withColumn("updated_load", F.greatest("inserted_load", "reviewed_load"))
+        self.fact.upsert(current, load, deletes=arrivals.orders.where(~is_delivered()))
 
 
 class PriceHistoryStore:

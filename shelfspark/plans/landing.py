@@ -55,7 +55,7 @@ def land_files(
         batches = list(batched(whole, files_per_batch))[:max_batches]
         for number, paths in enumerate(batches, len(earlier) + 1):
             sources = [literal_path(f"{drops.path}/{path}") for path in paths]
-            rows = csv_scan(spark, sources, MARKETPLACE_SCHEMAS[name], free_text=True)
+            rows = csv_scan(spark, sources, MARKETPLACE_SCHEMAS[name])
             table.append(rows, number, note=json.dumps(paths))
         return [path for paths in batches for path in paths], sorted({file.path for file in new} - set(whole))
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.execution import checkpointed, concurrently
+from shelfspark.execution import checkpointed, concurrently, together
 from shelfspark.operators.evidence import evidence_audit, latest_revisions, mark_defects
 from shelfspark.operators.quality import row_counts
 from shelfspark.plans.manifests import EVIDENCE_MANIFEST, evidence_manifest, withdraw_manifest, write_manifest
@@ -48,15 +48,18 @@ def audit_ledger(
 ) -> LedgerAudit:
     """Run every check on a ledger kept as CSV and JSON files.
 
-    The errors are stored as ``<output_dir>/audit_errors``. Only a ledger without any gets a manifest, and
-    one that fails loses the manifest that it had.
+    The errors are stored as ``<output_dir>/audit_errors``. Only a ledger without any gets a manifest, which
+    also records the ``set_aside`` rows that were quarantined beforehand.
     """
     ledger = Ledger.from_files(spark, ledger_dir, files)
     # Several checks read each table, and free-text files are slow to parse, so they are parsed once.
     ledger = Ledger(*concurrently(spark, checkpointed, ledger))
-    withdraw_manifest(spark, output_dir, EVIDENCE_MANIFEST)
-    errors = replace_table(evidence_audit(ledger, expected_counts), f"{output_dir}/audit_errors")
-    audit = LedgerAudit(errors.isEmpty(), _counts(ledger), errors)
+    errors, counts = together(
+        spark,
+        lambda: replace_table(evidence_audit(ledger, expected_counts), f"{output_dir}/audit_errors"),
+        lambda: _counts(ledger),
+    )
+    audit = LedgerAudit(errors.isEmpty(), counts, errors)
     if audit.passed:
         hashes = file_fingerprints(spark, ledger_dir, *map(literal_path, files.values()))
         write_manifest(evidence_manifest(audit.counts, set_aside, hashes), output_dir, EVIDENCE_MANIFEST)
@@ -79,9 +82,13 @@ def publish_ledger(ledger: Ledger, output_dir: str) -> LedgerAudit:
     )
 
     withdraw_manifest(spark, output_dir, EVIDENCE_MANIFEST)
-    kept.write_files(f"{output_dir}/ledger")
-    quarantine = replace_table(rejected, f"{output_dir}/quarantine")
-    audit = audit_ledger(spark, f"{output_dir}/ledger", _counts(kept), output_dir, set_aside=quarantine.count())
+    _, counts, set_aside = together(
+        spark,
+        lambda: kept.write_files(f"{output_dir}/ledger"),
+        lambda: _counts(kept),
+        lambda: replace_table(rejected, f"{output_dir}/quarantine").count(),
+    )
+    audit = audit_ledger(spark, f"{output_dir}/ledger", counts, output_dir, set_aside=set_aside)
     if not audit.passed:
         raise LedgerAuditError(f"the written ledger fails its audit; see {output_dir}/audit_errors")
     return audit

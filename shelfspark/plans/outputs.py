@@ -35,6 +35,9 @@ OUTPUT_SCHEMAS = {
         incr_gp decimal(28,2), promo_roi_total double""",
 }
 
+# These grow with the range. The others have a few rows per band or seller of the policy, and fit one file.
+_SKU_TABLES = ("sku_scorecard", "delist_list")
+
 
 def _row_order(name: str, bands: PriceBands) -> list[Column | str]:
     match name:
@@ -52,10 +55,11 @@ def _row_order(name: str, bands: PriceBands) -> list[Column | str]:
 
 
 def publish(tables: Mapping[str, DataFrame], output_dir: str, bands: PriceBands) -> None:
-    """Overwrite ``<output_dir>/<name>`` with each decision table, as ordered CSV for spreadsheets."""
+    """Overwrite ``<output_dir>/<name>`` with each computed decision table, as ordered CSV for spreadsheets."""
 
     def write(name: str) -> None:
-        csv_sink(conform(tables[name], OUTPUT_SCHEMAS[name]), f"{output_dir}/{name}", _row_order(name, bands))
+        rows = conform(tables[name], OUTPUT_SCHEMAS[name])
+        csv_sink(rows if name in _SKU_TABLES else rows.coalesce(1), f"{output_dir}/{name}", _row_order(name, bands))
 
     concurrently(next(iter(tables.values())).sparkSession, write, tables)
 

@@ -101,3 +101,10 @@ def delist_demand_transfer(spark: SparkSession, data_dir: str, *, policy: Policy
     rates = demand_transfer.transfer_rates(demand_transfer.shelf_changes(fact, policy.price_bands))
     skus = Assortment(main_category_rows(fact, policy), policy)
     return demand_transfer.transferred_demand(skus.flagged, rates).drop("cat")
+
+
+def delist_basket_exposure(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Show the kept sales that shared an order with each delisted SKU, and so might leave with it."""
+    fact = stored(full_fact(spark, data_dir, policy))
+    exposure = delisting.basket_exposure(Assortment(main_category_rows(fact, policy), policy).delist, fact)
+    return as_doubles(exposure.drop("cat"), "gmv", "companion_gmv")

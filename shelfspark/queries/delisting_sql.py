@@ -1,7 +1,7 @@
 """The results of ``delisting`` under the default policy, in DuckDB SQL."""
 
 from shelfspark.queries.assortment_sql import DELIST_LIST, EXACT_GMV, FLAGGED_SKUS, SKU, flagged
-from shelfspark.queries.inputs_sql import MAIN_FACT, half_away, sales
+from shelfspark.queries.inputs_sql import FULL_FACT, MAIN_FACT, half_away, sales
 
 
 def _flagged_as_of(day: str) -> str:
@@ -70,3 +70,13 @@ FROM (SELECT {SKU}, count(*) FILTER (late) AS late_items, count(*) FILTER (NOT l
         {half_away("avg(review_score) FILTER (late)", 2)} AS late_review,
         {half_away("avg(review_score) FILTER (NOT late)", 2)} AS on_time_review
     FROM units GROUP BY {SKU})"""
+
+DELIST_BASKET_EXPOSURE = f"""
+WITH units AS (SELECT order_id, {SKU}, price, reason FROM ({FULL_FACT}) LEFT JOIN ({DELIST_LIST}) USING ({SKU})),
+gone AS (
+    SELECT order_id, {SKU}, reason, sum(price) AS own, count(*) OVER (PARTITION BY order_id) AS sharing
+    FROM units WHERE reason IS NOT NULL GROUP BY order_id, {SKU}, reason),
+staying AS (SELECT order_id, coalesce(sum(price), 0) AS rest FROM units WHERE reason IS NULL GROUP BY order_id)
+SELECT {SKU}, reason, coalesce(sum(own), 0)::DOUBLE AS gmv, count(*) AS orders, count(rest) AS mixed_orders,
+    coalesce(sum(rest), 0)::DOUBLE AS companion_gmv, coalesce(sum(rest::DOUBLE / sharing), 0) AS attributed_gmv
+FROM gone LEFT JOIN staying USING (order_id) GROUP BY {SKU}, reason"""

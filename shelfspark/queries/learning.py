@@ -12,6 +12,7 @@ from shelfspark.models.elasticity import fit_elasticities
 from shelfspark.models.forecast import forecast_daily_units
 from shelfspark.models.price_clusters import natural_bands
 from shelfspark.models.review_effects import review_effects
+from shelfspark.operators import pricing
 from shelfspark.operators.scoring import sku_metrics
 from shelfspark.policy import DEFAULT_POLICY, Policy
 from shelfspark.queries.inputs import full_fact, main_fact
@@ -23,6 +24,11 @@ def price_elasticity_fit(spark: SparkSession, data_dir: str, *, policy: Policy =
     return fit_elasticities(full_fact(spark, data_dir, policy, reviews=False), policy.price_bands)
 
 
+def price_rise_headroom(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Tell for each category and band whether a 5% rise would pay at its fitted elasticity."""
+    return pricing.price_rise_headroom(price_elasticity_fit(spark, data_dir, policy=policy), policy.price_bands)
+
+
 def natural_price_bands(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Learn each category's own price bands from where its sales cluster."""
     return as_doubles(natural_bands(full_fact(spark, data_dir, policy, reviews=False), policy.price_bands), "gmv")

@@ -1,6 +1,6 @@
 """The results of ``learning`` that are fixed exactly, in DuckDB SQL, with every iteration written out."""
 
-from shelfspark.queries.inputs_sql import FULL_FACT, MAIN_FACT, band_of
+from shelfspark.queries.inputs_sql import FULL_FACT, MAIN_FACT, MARGIN, band_of
 
 PRICE_ELASTICITY_FIT = f"""
 WITH months AS (
@@ -16,6 +16,12 @@ SELECT cat, price_band, count(DISTINCT product_id) AS products, count(*) AS obse
     round(sum(dx * dy) / sum(dx * dx), 9) AS elasticity
 FROM deviations GROUP BY ALL"""
 
+PRICE_RISE_HEADROOM = f"""
+SELECT * EXCLUDE (m, gain), (m / (m + 0.05) - 1) / 0.05 AS break_even_elasticity, round(100 * gain, 1) AS gp_chg_pct,
+    CASE WHEN gain > 0 THEN 'room_to_raise' ELSE 'price_sensitive' END AS verdict
+FROM (SELECT *, ({MARGIN})::DOUBLE AS m, greatest(1 + 0.05 * elasticity, 0) * (m + 0.05) / m - 1 AS gain
+    FROM ({PRICE_ELASTICITY_FIT}))"""
+
 _REGROUPINGS = "".join(
     f""", groups_{n + 1} AS MATERIALIZED (
     SELECT cat, price, units, first(centre ORDER BY round(abs(ln(price) - centre), 12), centre) AS label

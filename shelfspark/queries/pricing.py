@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.execution import checkpointed, fresh_path
+from shelfspark.execution import checkpointed, fresh_path, together
 from shelfspark.functions.numbers import as_doubles, total
 from shelfspark.operators import price_history, pricing, whatif
-from shelfspark.plans.decisions import band_structure, price_outlook
+from shelfspark.operators.assortment import delist_impact
+from shelfspark.plans.decisions import band_structure, price_outlook, promotion_review
 from shelfspark.policy import DEFAULT_POLICY, Policy
 from shelfspark.queries.inputs import full_fact, main_assortment, main_fact, policy_fact
 from shelfspark.queries.publishing import published
@@ -80,3 +81,16 @@ def whatif_by_seller(spark: SparkSession, data_dir: str, *, policy: Policy = DEF
     validated = whatif.whatif_validate(whatif.whatif_inputs_per_entity(scenarios, baselines, bands), bands)
     evaluated = whatif.evaluate(validated, bands)
     return evaluated.select("seller_id", "scenario_id", "price_band", "base_gmv", *whatif.OUTCOMES)
+
+
+def whatif_presets(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Evaluate the premium, traffic and promotion plays with today's own delist shares and promotion lift."""
+    skus, promo = together(
+        spark,
+        lambda: main_assortment(spark, data_dir, policy),
+        lambda: promotion_review(main_fact(spark, data_dir, policy, reviews=False), policy),
+    )
+    bands, baselines = policy.price_bands, skus.metrics.groupBy("price_band").agg(F.sum("gmv").alias("gmv"))
+    plays = whatif.preset_scenarios(delist_impact(skus.flagged), promo, bands)
+    evaluated = whatif.evaluate(whatif.whatif_validate(whatif.whatif_inputs(plays, baselines, bands), bands), bands)
+    return evaluated.select("scenario_name", "price_band", *whatif.INPUTS, *whatif.OUTCOMES)

@@ -1,7 +1,8 @@
 """The results of ``pricing`` under the default policy, in DuckDB SQL."""
 
-from shelfspark.queries.assortment_sql import EXACT_GMV, FLAGGED_SKUS
+from shelfspark.queries.assortment_sql import DELIST_IMPACT, EXACT_GMV, FLAGGED_SKUS
 from shelfspark.queries.inputs_sql import FULL_FACT, MAIN_FACT, MARGIN, POLICY_FACT, half_even
+from shelfspark.queries.promotions_sql import PROMO_REVIEW
 from shelfspark.queries.structure_sql import matrix
 
 # Moves and margins are in percent and elasticities in tenths, so that all arithmetic is on whole numbers.
@@ -84,7 +85,7 @@ def _validated(scenarios: str) -> str:
             CASE WHEN affected_gmv_share < 0 OR affected_gmv_share > 1 THEN 'affected_gmv_share' END,
             CASE WHEN delist_share < 0 OR delist_share > 0.5 THEN 'delist_share' END,
             CASE WHEN promo_discount < 0 OR promo_discount > 0.5 THEN 'promo_discount' END) AS errors
-        FROM (SELECT * EXCLUDE (gmv, scenario_name) REPLACE ({finite}) FROM ({scenarios})))"""
+        FROM (SELECT * EXCLUDE (gmv) REPLACE ({finite}) FROM ({scenarios})))"""
 
 
 def _evaluated(validated: str, identity: str) -> str:
@@ -95,25 +96,25 @@ def _evaluated(validated: str, identity: str) -> str:
             greatest(0, 1 + elasticity * price_move) AS q, (1 + price_move) * (1 - promo_discount) AS p
         FROM ({validated}) WHERE is_valid),
     outcomes AS (
-        SELECT {identity}, d, traffic_lift, q AS volume_factor, g * (1 + d) * q AS scenario_gmv, g * m AS base_gp,
+        SELECT {identity}, d, traffic_lift AS t, q AS volume_factor, g * (1 + d) * q AS scenario_gmv, g * m AS base_gp,
             g * q * (m + d) AS scenario_gp, round(100 * (q - 1), 9) AS volume_delta,
             round(100 * (scenario_gmv / g - 1), 9) AS gmv_delta, round(100 * (scenario_gp / base_gp - 1), 9) AS gp_delta,
             scenario_gmv * (1 - a) AS retained_gmv, CASE WHEN a = 0 THEN 0 ELSE round(delist_share / a, 9) END AS efficiency,
             g * q * (1 - a) * (1 + traffic_lift) * p AS promo_gmv,
             round(g * q * (1 - a) * (1 + traffic_lift) * (p - 1 + m), 9) AS promo_gp
         FROM inputs)
-    SELECT * EXCLUDE (d, traffic_lift),
+    SELECT * EXCLUDE (d, t),
         CASE WHEN price_band = 'high' AND d > 0 AND gp_delta > 0 THEN 'raise_and_monitor'
             WHEN price_band = 'low' AND d > 0 THEN 'hold_for_traffic'
             WHEN gp_delta < 0 OR promo_gp < 0 THEN 'margin_erosion'
-            WHEN traffic_lift > 0 THEN 'traffic_first'
+            WHEN t > 0 THEN 'traffic_first'
             WHEN efficiency >= 1.4 THEN 'delist' ELSE 'pilot_first' END AS decision,
         decision IN ('hold_for_traffic', 'margin_erosion', 'pilot_first') AS cautious
     FROM outcomes"""
 
 
 WHATIF_VALIDATION = _validated(
-    f"""SELECT s.*, coalesce(base_gmv, sold::DOUBLE) AS gmv FROM whatif_scenarios s
+    f"""SELECT s.* EXCLUDE (scenario_name), coalesce(base_gmv, sold::DOUBLE) AS gmv FROM whatif_scenarios s
     LEFT JOIN (SELECT price_band, sum(price) AS sold FROM ({MAIN_FACT}) GROUP BY ALL) USING (price_band)"""
 )
 
@@ -124,3 +125,18 @@ SELECT * FROM whatif_scenarios
 JOIN (SELECT seller_id, price_band, coalesce(sum(price), 0)::DOUBLE AS gmv FROM ({MAIN_FACT}) GROUP BY ALL)
 USING (price_band)"""
 WHATIF_BY_SELLER = _evaluated(_validated(_SELLER_SCENARIOS), "seller_id, scenario_id, price_band, base_gmv")
+
+_PLAYS = f"""
+SELECT *, NULL::DOUBLE AS base_gmv, NULL::DOUBLE AS margin_rate,
+    (SELECT sku_share FROM ({DELIST_IMPACT}) WHERE reason = 'total') AS delist_share,
+    (SELECT gmv_share FROM ({DELIST_IMPACT}) WHERE reason = 'total') AS affected_gmv_share,
+    CASE WHEN scenario_name = 'promotion' THEN (SELECT sum(gmv) / nullif(sum(gmv_wk), 0) - 1 FROM ({PROMO_REVIEW}))
+        END AS traffic_lift
+FROM (VALUES ('premium', 'high', 5e-2, -12e-1, 0e0), ('traffic', 'low', 0, -1.6, 0),
+    ('promotion', 'high', 0, -1.2, 0.02)) plays(scenario_name, price_band, price_move, elasticity, promo_discount)
+LEFT JOIN (SELECT price_band, sum(price)::DOUBLE AS gmv FROM ({MAIN_FACT}) GROUP BY ALL) USING (price_band)"""
+WHATIF_PRESETS = _evaluated(
+    _validated(_PLAYS),
+    """scenario_name, price_band, base_gmv, margin_rate, price_move, elasticity, delist_share, affected_gmv_share,
+    traffic_lift, promo_discount""",
+)

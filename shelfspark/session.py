@@ -1,29 +1,38 @@
 """A Spark session with the settings that the jobs are designed for."""
 
-from pyspark import SparkConf, SparkContext
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# These can only be given when a session starts.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A decision run compiles more stages than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+
+SCALE_SETTINGS = {
     # Split a join's hot partitions even where the next step would have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Sketches and medians are grouped by category, band and month: a few thousand groups.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Join by hashing instead of sorting wherever every measured partition of one side is small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # A decision run compiles more stages than the default cache of 100 holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
+    # Sketches and medians are grouped by category, band and month: a few thousand groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
 }
 
 
-def build_session(name: str = "shelfspark", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` win over the cluster's, and the cluster's over the recommended ones."""
-    chosen = [("spark.app.name", name), *(settings or {}).items()]
-    # Only once the JVM is up does SparkConf see spark-defaults.conf and the options of spark-submit.
-    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
-    conf = SparkConf().setAll(chosen)
-    for key, value in RECOMMENDED_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str] = SCALE_SETTINGS) -> list[str]:
+    """Apply those settings that the session or its cluster hasn't chosen itself, and return their names."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
+def build_session(name: str = "shelfspark", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with the settings above, overridden by ``settings``."""
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_defaults(spark)
+    return spark

@@ -4,21 +4,24 @@ import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfspark.sources.tables import empty_table
 
 BYTE_ORDER_MARK = "\ufeff"
 
+SPLIT_BYTES = 128 << 20
+
 _DIALECT = {"header": True, "escape": '"'}
 
 
-def csv_scan(spark: SparkSession, path: str | list[str], schema: str, *, free_text: bool = False) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str | list[str], schema: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Read the columns of ``schema`` by name from CSV files, with or without a byte-order mark.
 
     The files may have further columns, in any order, but must share one header line. A missing column, a
     differing header or a value that doesn't fit its type fails the read. Empty text becomes null.
-    Set ``free_text`` if values may hold line breaks; each file is then read by one task.
+    Values may hold line breaks. Unless one does, files above ``split_bytes`` are split between tasks.
     """
     first_line = spark.read.text(path, lineSep="\n").first()
     if first_line is None:
@@ -30,9 +33,22 @@ def csv_scan(spark: SparkSession, path: str | list[str], schema: str, *, free_te
 
     # Spark binds a CSV schema by position, so the declared types are laid out in the files' order.
     layout = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
-    # Left to find out for itself that records end in CRLF, the parser turns CRLF inside values into LF.
-    line_end = "\r\n" if free_text and first_line.value.endswith("\r") else None
-    return csv_scan_exact(spark, path, StructType(layout), multiLine=free_text, lineSep=line_end).select(declared.names)
+    options = {}
+    if not _should_split(spark, path, split_bytes):
+        # Left to find out for itself that records end in CRLF, the parser turns CRLF inside values into LF.
+        options = {"multiLine": True, "lineSep": "\r\n" if first_line.value.endswith("\r") else None}
+    return csv_scan_exact(spark, path, StructType(layout), **options).select(declared.names)
+
+
+def _should_split(spark: SparkSession, path: str | list[str], split_bytes: int) -> bool:
+    """Whether some file is large and every line is a whole record, as it is if its quotes pair up.
+
+    The lines are looked at only if a file is large, and only until one ends inside a value.
+    """
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > split_bytes).isEmpty():
+        return False
+    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
 
 
 def csv_scan_exact(spark: SparkSession, path: str | list[str], schema: StructType | str, **options) -> DataFrame:

@@ -12,7 +12,7 @@ from shelfspark.sources.storage import Folder, StoredFile, literal_path
 from shelfspark.sources.tables import union_all
 
 # Spark's binary reader holds a whole file in memory. Larger files are streamed instead.
-WHOLE_FILE_BYTES = 128 << 20
+WHOLE_FILE_BYTES = 64 << 20
 CHUNK_BYTES = 8 << 20
 
 

@@ -46,7 +46,7 @@ class Ledger(NamedTuple):
             path = literal_path(f"{folder}/{files[name]}")
             if path.endswith(".json"):
                 return json_scan(spark, path, LEDGER_SCHEMAS[name])
-            return csv_scan(spark, path, LEDGER_SCHEMAS[name], free_text=True)
+            return csv_scan(spark, path, LEDGER_SCHEMAS[name])
 
         return cls(*concurrently(spark, read, LEDGER_SCHEMAS))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfspark.execution import concurrently
 from shelfspark.functions.dates import midnight
 from shelfspark.sources.csv_files import csv_scan
-from shelfspark.sources.schemas import FACT_INPUT_SCHEMAS, FREE_TEXT_TABLES, MARKETPLACE_SCHEMAS
+from shelfspark.sources.schemas import FACT_INPUT_SCHEMAS, MARKETPLACE_SCHEMAS
 from shelfspark.sources.storage import Folder, literal_path
 from shelfspark.sources.tables import empty_table, read_table
 
@@ -37,7 +37,7 @@ class Marketplace:
             path = literal_path(f"{folder}/{files[name]}")
             if path.endswith(".parquet"):
                 return spark.read.schema(FACT_INPUT_SCHEMAS[name]).parquet(path)
-            return csv_scan(spark, path, FACT_INPUT_SCHEMAS[name], free_text=name in FREE_TEXT_TABLES)
+            return csv_scan(spark, path, FACT_INPUT_SCHEMAS[name])
 
         return cls(spark, dict(zip(files, concurrently(spark, open_export, files))).__getitem__)
 

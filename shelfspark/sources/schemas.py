@@ -54,6 +54,3 @@ LEDGER_SCHEMAS = {
 }
 
 SCHEMAS = {**MARKETPLACE_SCHEMAS, "whatif_scenarios": SCENARIO_SCHEMA, **LEDGER_SCHEMAS}
-
-# Tables whose values may hold line breaks. A CSV file of these can't be split between tasks.
-FREE_TEXT_TABLES = frozenset({"order_reviews", *LEDGER_SCHEMAS})

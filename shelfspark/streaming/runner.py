@@ -1,12 +1,12 @@
 """Reading inboxes as streams, and running a stream against its checkpoint."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfspark.session import apply_defaults
 from shelfspark.sources.batch_table import BatchTable
 from shelfspark.sources.schemas import SCHEMAS
 
@@ -34,18 +34,6 @@ def advance_state_if_stored(changes: DataFrame, table: BatchTable, batch: int) -
         changes.write.format("noop").mode("overwrite").save()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A stream whose new or changed ``rows`` go to ``store``, batch by batch. ``result`` reads what it keeps.
@@ -69,6 +57,11 @@ class StreamJob:
 
     def _resume(self, **trigger: str | bool) -> StreamingQuery:
         writer = self.rows.writeStream.outputMode("update").foreachBatch(self.store).trigger(**trigger)
-        # A query copies the session's settings as it starts.
-        with _defaults(self.rows.sparkSession, STATE_SETTINGS):
+        # A query copies the session's settings as it starts, so they can be taken back right away.
+        spark = self.rows.sparkSession
+        borrowed = apply_defaults(spark, STATE_SETTINGS)
+        try:
             return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
+        finally:
+            for key in borrowed:
+                spark.conf.unset(key)

@@ -13,7 +13,7 @@ from shelfspark.sources.fingerprints import file_fingerprints
 from shelfspark.sources.json_files import json_array_sink, json_scan
 from shelfspark.sources.storage import Folder
 from tests.awkward_data import TEXTS
-from tests.builders import frame, rows
+from tests.builders import frame, rows, settings
 
 NOTES = "first string, n int, at timestamp_ntz, last string"
 SKIPPED_HOUR = datetime(2017, 10, 15, 0, 30, 0, 123456)
@@ -24,7 +24,7 @@ READ_BACK = [(n, text or None, SKIPPED_HOUR, text or None) for n, text in enumer
 @pytest.mark.parametrize("byte_order_mark", [True, False])
 def test_free_text_survives_a_csv_round_trip(spark, tmp_path, byte_order_mark):
     csv_sink(frame(spark, NOTES, WRITTEN), str(tmp_path), byte_order_mark=byte_order_mark)
-    assert rows(csv_scan(spark, str(tmp_path), NOTES, free_text=True), "n", "first", "at", "last") == READ_BACK
+    assert rows(csv_scan(spark, str(tmp_path), NOTES), "n", "first", "at", "last") == READ_BACK
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
@@ -32,7 +32,7 @@ def test_free_text_survives_a_csv_round_trip(spark, tmp_path, byte_order_mark):
 def test_csv_from_another_writer_is_read_unchanged(spark, tmp_path, quoting, line_end):
     with open(tmp_path / "notes.csv", "w", encoding="utf-8-sig", newline="") as file:
         csv.writer(file, quoting=quoting, lineterminator=line_end).writerows([("first", "n", "at", "last"), *WRITTEN])
-    assert rows(csv_scan(spark, str(tmp_path), NOTES, free_text=True), "n", "first", "at", "last") == READ_BACK
+    assert rows(csv_scan(spark, str(tmp_path), NOTES), "n", "first", "at", "last") == READ_BACK
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -41,7 +41,18 @@ def test_line_breaks_survive_the_parsers_buffer_boundaries(spark, tmp_path, line
     texts = ["".join(rng.choices(["\r", "\n", "\r\n", '"', ",", "\\", " ", "a"], k=rng.randint(1, 30))) for _ in range(200_000)]
     with open(tmp_path / "notes.csv", "w", newline="") as file:
         csv.writer(file, lineterminator=line_end).writerows([("n", "text"), *enumerate(texts)])
-    assert csv_scan(spark, str(tmp_path), "text string", free_text=True).toArrow()["text"].to_pylist() == texts
+    assert csv_scan(spark, str(tmp_path), "text string").toArrow()["text"].to_pylist() == texts
+
+
+@pytest.mark.parametrize(("last", "is_split"), [('a "b", c', True), ("a\nb", False), ("a\rb", False)])
+def test_a_large_file_is_split_between_tasks_unless_a_value_spans_lines(spark, tmp_path, last, is_split):
+    texts = [*map(str, range(2000)), last]
+    with open(tmp_path / "notes.csv", "w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file).writerows([("n", "text"), *enumerate(texts)])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
+        table = csv_scan(spark, str(tmp_path), "n int, text string", split_bytes=4096)
+        assert (table.rdd.getNumPartitions() > 1) == is_split
+        assert rows(table) == list(enumerate(texts))
 
 
 def test_csv_sink_overwrites_with_ordered_marked_files_that_others_can_read(spark, tmp_path):

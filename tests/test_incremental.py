@@ -73,6 +73,10 @@ def test_fact_store_equals_a_full_build_after_stops_and_replays(spark, awkward_d
     assert_same(store.fact.read().drop("inserted_load", "updated_load"), expected)
     assert_same(store.fact.read_batch(2), store.fact.read().where("updated_load = 2"))
 
+    cancelled = market.orders.where("order_id < 'o2'").replace("delivered", "canceled")
+    store.apply(market.without_reviews().replacing(order_headers=cancelled), 3)
+    assert_same(store.fact.read().select(expected.columns), expected.where("order_id >= 'o2'"))
+
 
 def test_late_sales_split_and_rejoin_price_periods(spark, tmp_path):
     def merge(load: int, *sold: tuple[str, int]) -> list[tuple]:

@@ -36,7 +36,7 @@ def ledger(spark, *contents: dict) -> Ledger:
     return Ledger(*[frame(spark, schema, records[name]) for name, schema in LEDGER_SCHEMAS.items()])
 
 
-def test_a_sound_ledger_gets_a_manifest_and_loses_it_when_it_breaks(spark, tmp_path):
+def test_a_sound_ledger_gets_a_manifest_of_its_files(spark, tmp_path):
     folder, output = tmp_path / "ledger", str(tmp_path / "audit")
     ledger(spark, SOUND).write_files(str(folder))
     audit = audit_ledger(spark, str(folder), {"ledger_gaps": 0}, output)
@@ -47,6 +47,9 @@ def test_a_sound_ledger_gets_a_manifest_and_loses_it_when_it_breaks(spark, tmp_p
         for path in folder.glob("*/part-*")
     }
 
+
+def test_a_defective_ledger_gets_all_its_errors_and_no_manifest(spark, tmp_path):
+    folder, output = tmp_path / "ledger", str(tmp_path / "audit")
     ledger(spark, SOUND, DEFECTIVE).write_files(str(folder))
     audit = audit_ledger(spark, str(folder), {"ledger_gaps": 0}, output)
     assert audit.status == "failed" and read_manifest(spark, output, EVIDENCE_MANIFEST).isEmpty()
