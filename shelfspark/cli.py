@@ -5,6 +5,7 @@ import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -140,13 +141,14 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(name: str, run: Command, /, *paths: str, policy: bool = True, **choices: Sequence[str]):
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run, policy=None)
+        command.set_defaults(run=run, policy=None, margins=None)
         for argument, values in choices.items():
             command.add_argument(argument, choices=values, metavar=argument.upper() if len(values) > 10 else None)
         for path in paths:
             command.add_argument(path, metavar=path.upper())
         if policy:
             command.add_argument("--policy", metavar="FILE", help="a policy file to use instead of the default")
+            command.add_argument("--margins", metavar="FILE", help="a CSV sheet of margins that replace the policy's")
         return command
 
     def add_settings(command: argparse.ArgumentParser, flag: str, parse: Callable, explanation: str) -> None:
@@ -179,6 +181,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _policy(spark: SparkSession, args: argparse.Namespace) -> Policy:
+    policy = read_policy(spark, args.policy) if args.policy else DEFAULT_POLICY
+    if args.margins:
+        return replace(policy, price_bands=policy.price_bands.with_margin_sheet(read_small_file(spark, args.margins)))
+    return policy
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the input was refused or a check failed."""
     parser = _parser()
@@ -196,7 +205,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     spark = SparkSession.getActiveSession() or build_session(f"shelfspark {args.command}")
     try:
-        return args.run(spark, read_policy(spark, args.policy) if args.policy else DEFAULT_POLICY, args) or 0
+        return args.run(spark, _policy(spark, args), args) or 0
     except _REFUSALS as refusal:
         print(f"shelfspark: {refusal}", file=sys.stderr)
         return 1

@@ -58,7 +58,8 @@ def predict_categories(products: DataFrame, translation: DataFrame, folds: int =
     A product with a known category is predicted by a model that left out its fold, so the share of
     matches is an honest accuracy. Missing measures are left out of a product's prediction, not guessed.
     """
-    named = join_lookup(products, translation.toDF("product_category_name", "known_cat"), "product_category_name", "left")
+    english = translation.withColumnRenamed("product_category_name_english", "known_cat")
+    named = join_lookup(products, english, "product_category_name", "left")
     described = named.selectExpr(
         "product_id",
         "known_cat",

@@ -56,7 +56,8 @@ def shelf_changes(fact: DataFrame, bands: PriceBands) -> DataFrame:
         F.count_if("leaving").alias("exits"),
     )
     two_months_on = Window.partitionBy("cat", "price_band").orderBy("month").rangeBetween(2, 2)
-    return shelves.withColumns({"after": F.zeroifnull(F.sum("before").over(two_months_on)), "month": F.col("month") + 1})
+    after = F.zeroifnull(F.sum("before").over(two_months_on))
+    return shelves.withColumns({"after": after, "month": F.col("month") + 1})
 
 
 def transfer_rates(changes: DataFrame) -> DataFrame:

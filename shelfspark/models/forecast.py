@@ -52,7 +52,8 @@ def forecast_daily_units(fact: DataFrame, origin: date, horizon_days: int = 28)
 
     weekday = F.weekday("sale_date")
     usual = ratio(F.get("market.pattern", weekday), "market.weight")
-    day_share = (F.get("own.pattern", weekday) + usual * WEEKDAY_PRIOR_UNITS) / (F.col("own.weight") + WEEKDAY_PRIOR_UNITS)
+    blended = F.get("own.pattern", weekday) + usual * WEEKDAY_PRIOR_UNITS
+    day_share = blended / (F.col("own.weight") + WEEKDAY_PRIOR_UNITS)
     weekly_units = F.greatest(level + slope * TREND_DAMPING * (F.col("ahead") + 4) / 7, F.lit(0.0))
     forecast = F.zeroifnull(weekly_units * ratio("own.weight", "market.weight") * day_share)
     return days.join(daily, ["cat", "sale_date"], "left").select(

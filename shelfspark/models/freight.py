@@ -67,4 +67,5 @@ def expected_freight(fact: DataFrame, products: DataFrame, as_of: date) -> DataF
         expected = F.lit(mean or LEAST_FREIGHT)
 
     rates = products.select("product_id", expected.alias("expected_freight"))
-    return units.where(is_new).join(rates, "product_id").select(*ITEM_KEY, "product_id", "freight_value", "expected_freight")
+    rated = units.where(is_new).join(rates, "product_id")
+    return rated.select(*ITEM_KEY, "product_id", "freight_value", "expected_freight")

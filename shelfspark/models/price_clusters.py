@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.execution import broadcast_if_small, checkpointed, join_lookup, stored
 from shelfspark.functions.bands import band_of, band_rank
-from shelfspark.functions.numbers import total
+from shelfspark.functions.numbers import ratio, total
 from shelfspark.policy import PriceBands
 
 # The number of the centre nearest to log_price. The margin sends a tie blurred by rounding to the lower one.
@@ -23,7 +23,7 @@ def natural_bands(fact: DataFrame, start: PriceBands, iterations: int = 10) -> D
     prices = stored(sold.groupBy("cat", "price", "log_price").agg(F.sum("units").alias("units")))
 
     means = [
-        F.expr(f"sum(log_price * units) FILTER (WHERE cluster = {number}) / sum(units) FILTER (WHERE cluster = {number})")
+        ratio(*[F.expr(f"sum({term}) FILTER (WHERE cluster = {number})") for term in ["log_price * units", "units"]])
         for number in range(1, len(start.names) + 1)
     ]
     cluster_means = F.array_compact(F.array(*means)).alias("centres")

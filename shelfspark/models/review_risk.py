@@ -49,7 +49,8 @@ def poor_review_risk(fact: DataFrame, orders: DataFrame, reviews: DataFrame, as_
     )
 
     features = [F.expr(feature) for feature in _FEATURES]
-    training = examples.where("label IS NOT NULL").select("label", array_to_vector(F.array(*features)).alias("features"))
+    vector = array_to_vector(F.array(*features))
+    training = examples.where("label IS NOT NULL").select("label", vector.alias("features"))
     labelled, poor = training.agg(F.count("*"), F.expr("count_if(label = 1)")).first()
     if 0 < poor < labelled:
         model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(training)

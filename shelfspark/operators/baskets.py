@@ -55,8 +55,8 @@ def product_pairs(fact: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
 
 
 def _count_shared_baskets(members: DataFrame, block_size: int) -> DataFrame:
-    blocks = members.groupBy("order_id").count().where("count > 1")
-    sized = join_lookup(members, blocks.select("order_id", F.ceil(F.col("count") / block_size).alias("blocks")), "order_id")
+    blocks = members.groupBy("order_id").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    sized = join_lookup(members, blocks.where("blocks > 1"), "order_id", "left").fillna({"blocks": 1})
     left = sized.selectExpr("order_id", "product_id AS product_a", "explode(sequence(0, blocks - 1)) AS block")
     right = sized.selectExpr("order_id", "product_id AS product_b", "pmod(xxhash64(product_id), blocks) AS block")
     met = left.join(right, ["order_id", "block"]).where("product_a < product_b")

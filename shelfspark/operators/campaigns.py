@@ -152,6 +152,7 @@ def running_lift(hours: DataFrame, windows: PromotionWindows) -> DataFrame:
             (total("baseline_total") / exact(windows.baseline_weeks)).alias("baseline_gmv"),
         )
     )
+    # One task orders the 168 rows.
     so_far = Window.orderBy("hour_of_week")
     lift = percent_change(F.sum("event_gmv").over(so_far), F.sum("baseline_gmv").over(so_far))
     return filled.withColumn("running_lift_pct", half_even(lift, 1))

@@ -21,13 +21,13 @@ from shelfspark.operators.assortment import (
 from shelfspark.operators.ordering import top_rows
 from shelfspark.operators.scoring import SKU, score_components, score_statistics, sku_scorecard, weighted_score
 from shelfspark.policy import Policy, Thresholds, Weights
-from shelfspark.sources.tables import union_all
+from shelfspark.sources.tables import parameter_grid, union_all
 
 
 def policy_sweep(
     flagged_components: DataFrame, weightings: Mapping[str, Weights], percents: Sequence[int], thresholds: Thresholds
 ) -> DataFrame:
-    """The delist list's size under every weighting and percentile, and how it differs from today's.
+    """One category's delist list under every weighting and percentile, and how it differs from today's.
 
     The input is ``score_components`` with today's delist ``reason``. Two passes serve all policies.
     """
@@ -35,18 +35,19 @@ def policy_sweep(
         F.struct(F.lit(name).alias("weighting"), weighted_score(weights).alias("score"))
         for name, weights in weightings.items()
     ]
-    scored = flagged_components.select("cat", "items", "avg_review", "gmv", "reason", F.inline(F.array(*scores)))
+    scored = flagged_components.select("items", "avg_review", "gmv", "reason", F.inline(F.array(*scores)))
     cuts = [
         F.struct(F.lit(percent).alias("delist_pct"), score_quantile("score", percent / 100).alias("cutoff"))
         for percent in percents
     ]
-    cutoffs = broadcast_if_small(scored.groupBy("cat", "weighting").agg(F.array(*cuts).alias("cuts")))
+    # One row per weighting.
+    cutoffs = F.broadcast(scored.groupBy("weighting").agg(F.array(*cuts).alias("cuts")))
 
     listed, listed_today = delist_reason("score", "cutoff", thresholds).isNotNull(), F.isnotnull("reason")
-    return (
-        scored.join(cutoffs, ["cat", "weighting"])
+    outcomes = (
+        scored.join(cutoffs, "weighting")
         .select("*", F.inline("cuts"))
-        .groupBy("cat", "weighting", "delist_pct", "cutoff")
+        .groupBy("weighting", "delist_pct", "cutoff")
         .agg(
             F.count_if(listed).alias("delisted"),
             total("gmv", listed).alias("delisted_gmv"),
@@ -54,6 +55,8 @@ def policy_sweep(
             F.count_if(~listed & listed_today).alias("spared"),
         )
     )
+    policies = parameter_grid(scored.sparkSession, weighting=list(weightings), delist_pct=percents)
+    return policies.join(outcomes, policies.columns, "left").fillna(0, ["delisted", "delisted_gmv", "added", "spared"])
 
 
 def prune_in_rounds(metrics: DataFrame, policy: Policy, gmv_budget: float = 0.25) -> DataFrame:
@@ -80,7 +83,7 @@ def prune_in_rounds(metrics: DataFrame, policy: Policy, gmv_budget: float = 0.25
         budget -= cost
         removals.append(selected.select(*SKU, "gmv", F.lit(number).alias("removed_round"), "reason"))
         remaining = flagged.where("reason IS NULL").drop("reason")
-    survivors = remaining.selectExpr(*SKU, "gmv", "CAST(NULL AS INT) AS removed_round", "CAST(NULL AS STRING) AS reason")
+    survivors = remaining.selectExpr(*SKU, "gmv", "int(NULL) AS removed_round", "string(NULL) AS reason")
     return union_all([*removals, survivors])
 
 
@@ -173,7 +176,8 @@ def nearest_substitutes(flagged: DataFrame) -> DataFrame:
     priced = flagged.withColumn("cents", cents("avg_price"))
     delisted = priced.where("reason IS NOT NULL")
 
-    offer = F.expr("struct(score IS NULL AS unscored, -score AS demerit, product_id, seller_id, cents, avg_price, score)")
+    # The better of two offers is the smaller struct.
+    offer = F.expr("struct(isnull(score), -score, product_id, seller_id, cents, avg_price, score)")
     kept = priced.where("reason IS NULL AND cents IS NOT NULL")
     best_offers = top_rows(kept.groupBy(*point, "product_id").agg(F.min(offer).alias("offer")), point, ["offer"], 2)
     wanted = delisted.where("cents IS NOT NULL").select(*point, F.lit(0).alias("position")).distinct()

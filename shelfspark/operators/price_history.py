@@ -63,7 +63,9 @@ def trailing_discounts(fact: DataFrame, history_days: int = 28) -> DataFrame:
     history = (
         running_totals(instants, ["product_id"], ["ts"], {"items_so_far": "items", "cents_so_far": "cents"})
         .where("sold")
-        .selectExpr("product_id", "ts", "items_so_far - items AS history_items", "cents_so_far - cents AS history_cents")
+        .selectExpr(
+            "product_id", "ts", "items_so_far - items AS history_items", "cents_so_far - cents AS history_cents"
+        )
     )
     # A quotient of whole numbers hits a tie exactly or not at all, so rint rounds it correctly.
     shortfall = F.greatest(F.col("history_cents") - cents("price") * F.col("history_items"), F.lit(0))

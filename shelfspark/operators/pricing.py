@@ -74,7 +74,7 @@ def pricing_verdict(scenarios: DataFrame) -> DataFrame:
 
 
 def price_rise_headroom(elasticities: DataFrame, bands: PriceBands) -> DataFrame:
-    """Judge the probe move by each band's own ``elasticity`` rather than by the assumed ones.
+    """Assess the probe move by each band's own ``elasticity`` rather than by the assumed ones.
 
     At the break-even elasticity, the volume that the rise loses costs just what its margin gains.
     """

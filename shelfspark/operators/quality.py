@@ -39,7 +39,8 @@ def dangling_refs(df: DataFrame, id_column: str, parent: DataFrame, key: str) ->
     """
     listed = df.withColumn("_list", F.sha2(id_column, 256))
     cited = mark_known(explode_refs(listed, "_list", id_column), "ref_id", parent, key)
-    unknown = cited.where("NOT is_known").groupBy("_list").agg(F.sort_array(F.collect_set("ref_id")).alias("unknown_ids"))
+    unknown_ids = F.sort_array(F.collect_set("ref_id")).alias("unknown_ids")
+    unknown = cited.where("NOT is_known").groupBy("_list").agg(unknown_ids)
     return join_lookup(listed, unknown, "_list").select(*df.columns, "unknown_ids")
 
 

@@ -12,7 +12,7 @@ from shelfspark.functions.dates import within
 from shelfspark.functions.numbers import MONEY, exact, total
 from shelfspark.operators.scoring import SKU
 from shelfspark.policy import Period
-from shelfspark.sources.tables import union_all
+from shelfspark.sources.tables import parameter_grid, union_all
 
 # Each check, with the control total that it is held against.
 CHECKS = {
@@ -34,8 +34,9 @@ class ReconciliationError(RuntimeError):
 
 def control_totals(fact: DataFrame, event: Period, always: Sequence[str] = ()) -> DataFrame:
     """Each category's GMV straight from the fact, overall and in the event; 0 for an unsold one in ``always``."""
-    listed = fact.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(always)).cast("array<string>")).alias("cat"))
-    sales = union_all([fact.select("cat", "price", "ts"), listed], fill_missing=True)
+    sales = fact.select("cat", "price", "ts")
+    if always:
+        sales = union_all([sales, parameter_grid(fact.sparkSession, cat=always)], fill_missing=True)
     return sales.groupBy("cat").agg(
         total("price").alias("full_gmv"), total("price", within("ts", event)).alias("promo_gmv")
     )
@@ -53,7 +54,8 @@ def reconcile(controls: DataFrame, outputs: dict[str, DataFrame], tolerance: flo
     A category that only the controls or only an output knows is held against 0.
     """
     expected = [F.struct(F.lit(name).alias("check_name"), F.col(CHECKS[name]).alias("control")) for name in outputs]
-    found = [rows.select("cat", F.lit(name).alias("check_name"), F.col("gmv").cast(MONEY)) for name, rows in outputs.items()]
+    gmv = F.col("gmv").cast(MONEY)
+    found = [rows.select("cat", F.lit(name).alias("check_name"), gmv) for name, rows in outputs.items()]
     return (
         union_all([controls.select("cat", F.inline(F.array(*expected))), *found], fill_missing=True)
         .groupBy("cat", "check_name")

@@ -35,7 +35,8 @@ def slot_plan(
     holders = checkpointed(_holders(flagged, shortlist))
 
     slots = repeat_rows(_recipients(holders, supply, seller_growth), "capacity", "slot")
-    growth = F.expr("1 + slot / kept_skus") ** range_elasticity - F.expr("1 + (slot - 1) / kept_skus") ** range_elasticity
+    with_slot, without = F.expr("1 + slot / kept_skus"), F.expr("1 + (slot - 1) / kept_skus")
+    growth = with_slot**range_elasticity - without**range_elasticity
     added_gmv = F.col("kept_gmv") * growth
     added_gp = added_gmv * band_margin("price_band", bands)
     value = added_gp * profit_weight + added_gmv * (1 - profit_weight)

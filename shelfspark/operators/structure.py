@@ -10,6 +10,7 @@ from shelfspark.functions.numbers import INFINITY, ratio
 from shelfspark.functions.rounding import half_away, half_even, nearest
 from shelfspark.operators.ordering import running_totals
 from shelfspark.policy import Policy
+from shelfspark.sources.tables import parameter_grid
 
 MATRIX_SCHEMA = """
     cat string, price_band string, skus bigint, items bigint, gmv decimal(28,2), avg_review double,
@@ -64,12 +65,9 @@ def benchmark_gaps(matrix: DataFrame, policy: Policy) -> DataFrame:
 
     Every benchmark and band gets a row; a band without sales has shares of 0.
     """
-    grid = (
-        matrix.sparkSession.range(1)
-        .select(F.explode(F.array_distinct(F.lit(list(policy.benchmark_categories)))).alias("benchmark"))
-        .withColumn("price_band", F.explode(F.lit(list(policy.price_bands.names))))
-        .withColumn("cat", F.explode(F.array(F.lit(policy.main_category), "benchmark")))
-    )
+    grid = parameter_grid(
+        matrix.sparkSession, benchmark=policy.benchmark_categories, price_band=policy.price_bands.names
+    ).withColumn("cat", F.explode(F.array(F.lit(policy.main_category), "benchmark")))
     is_main = F.col("cat") == policy.main_category
     sign = F.when(is_main, 1).otherwise(-1)
     productivity = ratio("gmv", "skus")

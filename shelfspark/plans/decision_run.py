@@ -17,7 +17,7 @@ from shelfspark.sources.csv_files import csv_sink
 from shelfspark.sources.fingerprints import file_fingerprints
 from shelfspark.sources.marketplace import Marketplace, locate_exports
 from shelfspark.sources.storage import Folder, literal_path, read_small_file
-from shelfspark.sources.tables import replace_table, union_all
+from shelfspark.sources.tables import replace_table, union_all, write_table
 
 
 def read_policy(spark: SparkSession, path: str) -> Policy:
@@ -72,10 +72,10 @@ def run_all_categories(market: Marketplace, policy: Policy, output_dir: str) ->
     def store(name: str) -> None:
         rows = tables[name].join(summary.where("reconciled"), "cat", "left_semi")
         # Rebalancing gathers a small category into one file and splits a large one over many.
-        replace_table(rows.hint("rebalance", "cat"), f"{output_dir}/{name}", partition_by=["cat"])
+        write_table(rows.hint("rebalance", "cat"), f"{output_dir}/{name}", partition_by=["cat"])
 
     if Folder(spark, output_dir).exists("summary"):
-        replace_table(summary.limit(0), f"{output_dir}/summary")
+        write_table(summary.limit(0), f"{output_dir}/summary")
     concurrently(spark, store, tables)
     return replace_table(summary, f"{output_dir}/summary")
 

@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfspark.execution import checkpointed, concurrently
 from shelfspark.operators.integrity import screen_items
@@ -15,7 +14,7 @@ from shelfspark.sources.csv_files import csv_scan
 from shelfspark.sources.marketplace import Marketplace
 from shelfspark.sources.schemas import MARKETPLACE_SCHEMAS
 from shelfspark.sources.storage import Folder, literal_path
-from shelfspark.sources.tables import replace_table, table_path
+from shelfspark.sources.tables import write_table, table_path
 
 FILES_PER_BATCH = 10_000
 
@@ -76,5 +75,5 @@ def quarantine_items(market: Marketplace, output_dir: str) -> DataFrame:
         "accepted": lines.where("quarantined < copies").select(columns),
         "quarantined": repeat_rows(lines, "quarantined", "copy").select(*columns, "reasons"),
     }
-    concurrently(market.spark, lambda name: replace_table(parts[name], f"{output_dir}/{name}"), parts)
+    concurrently(market.spark, lambda name: write_table(parts[name], f"{output_dir}/{name}"), parts)
     return lines.where("quarantined > 0")

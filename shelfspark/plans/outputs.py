@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import DecimalType
 
 from shelfspark.execution import concurrently
 from shelfspark.functions.bands import band_rank
@@ -84,5 +84,5 @@ def measure_published(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def as_result(table: DataFrame, name: str) -> DataFrame:
     """A decision table in its published columns, with amounts as doubles."""
-    amounts = [field.name for field in StructType.fromDDL(OUTPUT_SCHEMAS[name]) if isinstance(field.dataType, DecimalType)]
-    return as_doubles(conform(table, OUTPUT_SCHEMAS[name]), *amounts)
+    rows = conform(table, OUTPUT_SCHEMAS[name])
+    return as_doubles(rows, *[field.name for field in rows.schema if isinstance(field.dataType, DecimalType)])

@@ -6,11 +6,14 @@ so a job that holds one can start reading data.
 
 from __future__ import annotations
 
+import csv
 import hashlib
+import io
 import json
 import math
+from bisect import bisect_right
 from collections.abc import Mapping
-from dataclasses import asdict, astuple, dataclass, fields
+from dataclasses import asdict, astuple, dataclass, fields, replace
 from datetime import date
 from itertools import pairwise
 from typing import Any, NamedTuple
@@ -50,6 +53,23 @@ class PriceBands:
         _require(len(self.margins) == len(self.names), "there must be one margin for each band")
         _require(all(0 < margin < 1 for margin in self.margins), "margins must lie strictly between 0 and 1")
 
+    def with_margin_sheet(self, text: str) -> PriceBands:
+        """These bands with the margins of a CSV sheet that has one row per band, in any order.
+
+        A row's band is that of its lowest price, in the column whose name starts with ``price_min``.
+        """
+        try:
+            rates = sorted(
+                (bisect_right(self.edges, float(row[name])), float(row["assumed_margin_rate"]))
+                for row in csv.DictReader(io.StringIO(text))
+                for name in row
+                if str(name).startswith("price_min")
+            )
+        except (KeyError, TypeError, ValueError):
+            raise PolicyError("each row of a margin sheet needs a price_min and an assumed_margin_rate") from None
+        _require([band for band, _ in rates] == list(range(len(self.names))), "there must be one margin for each band")
+        return replace(self, margins=tuple(rate for _, rate in rates))
+
 
 @dataclass(frozen=True)
 class Weights:

@@ -13,7 +13,8 @@ def components(links: str) -> str:
 
 BASKET_PRODUCT_PAIRS = f"""
 WITH members AS (
-    SELECT *, count(*) OVER (PARTITION BY product_id) AS baskets FROM (SELECT DISTINCT order_id, product_id FROM ({FULL_FACT})))
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS baskets
+        FROM (SELECT DISTINCT order_id, product_id FROM ({FULL_FACT})))
 SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_orders,
     a.baskets AS orders_a, b.baskets AS orders_b,
     count(*) * (SELECT count(DISTINCT order_id) FROM members) / (a.baskets * b.baskets) AS lift

@@ -48,7 +48,7 @@ def delist_policy_sweep(
     today = flag_delisted(scored, skus.cutoffs, policy.thresholds)
     weightings = {"standard": policy.scoring_weights, **alternatives}
     sweep = delisting.policy_sweep(today, weightings, percents, policy.thresholds)
-    return as_doubles(sweep.drop("cat"), "delisted_gmv")
+    return as_doubles(sweep, "delisted_gmv")
 
 
 def delist_rounds(

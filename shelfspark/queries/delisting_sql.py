@@ -24,7 +24,9 @@ WITH main_sales AS MATERIALIZED ({MAIN_FACT})
 SELECT weighting, delist_pct, max(cutoff) AS cutoff, count(reason) AS delisted,
     coalesce(sum({EXACT_GMV}) FILTER (reason IS NOT NULL), 0)::DOUBLE AS delisted_gmv,
     count(reason) FILTER (listed IS NULL) AS added, count(listed) FILTER (reason IS NULL) AS spared
-FROM ({_POLICIES}) LEFT JOIN (SELECT {SKU}, true AS listed FROM ({DELIST_LIST})) USING ({SKU})
+FROM (SELECT *, unnest([5, 10, 15, 25]) AS delist_pct FROM (SELECT unnest({list(_WEIGHTINGS)}) AS weighting))
+LEFT JOIN ({_POLICIES}) USING (weighting, delist_pct)
+LEFT JOIN (SELECT {SKU}, true AS listed FROM ({DELIST_LIST})) USING ({SKU})
 GROUP BY weighting, delist_pct"""
 
 DELIST_BACKTEST = f"""
@@ -65,7 +67,8 @@ WITH units AS (
     SELECT *, order_delivered_customer_date::DATE > order_estimated_delivery_date::DATE AS late
     FROM ({MAIN_FACT}) JOIN order_headers USING (order_id)
     SEMI JOIN (SELECT * FROM ({DELIST_LIST}) WHERE reason = 'poor_reviews') USING ({SKU}))
-SELECT *, CASE WHEN on_time_review >= 3 THEN 'delivery' WHEN on_time_review < 3 THEN 'product' ELSE 'unknown' END AS cause
+SELECT *, CASE WHEN on_time_review >= 3 THEN 'delivery' WHEN on_time_review < 3 THEN 'product'
+    ELSE 'unknown' END AS cause
 FROM (SELECT {SKU}, count(*) FILTER (late) AS late_items, count(*) FILTER (NOT late) AS on_time_items,
         {half_away("avg(review_score) FILTER (late)", 2)} AS late_review,
         {half_away("avg(review_score) FILTER (NOT late)", 2)} AS on_time_review

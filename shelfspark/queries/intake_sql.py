@@ -46,7 +46,10 @@ _OFFENDING_ROWS = {
     ),
 }
 _CHECKS = [
-    *[f"SELECT '{name}', count(*), count(*) - count(DISTINCT {key}) FROM {t}" for name, (t, key) in _SURPLUS_ROWS.items()],
+    *[
+        f"SELECT '{name}', count(*), count(*) - count(DISTINCT {key}) FROM {table}"
+        for name, (table, key) in _SURPLUS_ROWS.items()
+    ],
     *[f"SELECT '{name}', count(*), count(*) FILTER ({rule}) FROM {t}" for name, (t, rule) in _OFFENDING_ROWS.items()],
 ]
 TRANSACTION_INTEGRITY_AUDIT = f"""

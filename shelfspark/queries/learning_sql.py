@@ -51,4 +51,5 @@ WITH seen AS MATERIALIZED (
     FROM (SELECT DISTINCT order_id, product_id, seller_id, review_score AS y FROM ({MAIN_FACT})) WHERE y IS NOT NULL),
 sellers_0 AS (SELECT DISTINCT seller_id, 0 AS effect FROM seen){_REFITS}
 SELECT entity_kind, entity_id, n AS observations, (SELECT max(mu) FROM seen) + effect AS adjusted_review
-FROM (SELECT 'product', * FROM products_10 UNION ALL SELECT 'seller', * FROM sellers_10) effects(entity_kind, entity_id)"""
+FROM (SELECT 'product', * FROM products_10 UNION ALL SELECT 'seller', * FROM sellers_10)
+    effects(entity_kind, entity_id)"""

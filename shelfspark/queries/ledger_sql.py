@@ -24,7 +24,8 @@ def ids(text: str) -> str:
 
 
 def _citations(kind: str) -> str:
-    return f"SELECT DISTINCT claim_id, unnest({ids(kind + '_ids')}) AS ref_id FROM ledger_claims WHERE claim_id IS NOT NULL"
+    cited = ids(f"{kind}_ids")
+    return f"SELECT DISTINCT claim_id, unnest({cited}) AS ref_id FROM ledger_claims WHERE claim_id IS NOT NULL"
 
 
 def _unique_rows(table: str) -> str:

@@ -8,7 +8,8 @@ from shelfspark.queries.structure_sql import matrix
 # Moves and margins are in percent and elasticities in tenths, so that all arithmetic is on whole numbers.
 PRICING_SCENARIOS = f"""
 WITH bands AS (
-    SELECT price_band, coalesce(sum(cents), 0) AS cents, (100 * {MARGIN})::INT AS m FROM ({MAIN_FACT}) GROUP BY price_band),
+    SELECT price_band, coalesce(sum(cents), 0) AS cents, (100 * {MARGIN})::INT AS m
+        FROM ({MAIN_FACT}) GROUP BY price_band),
 grid AS (
     SELECT price_band, printf('%+d%%', d) AS price_move, e / 10 AS elasticity, cents / 100 AS base_gmv,
         {half_even("cents * m", "10000", 2)} AS base_gp,
@@ -98,8 +99,10 @@ def _evaluated(validated: str, identity: str) -> str:
     outcomes AS (
         SELECT {identity}, d, traffic_lift AS t, q AS volume_factor, g * (1 + d) * q AS scenario_gmv, g * m AS base_gp,
             g * q * (m + d) AS scenario_gp, round(100 * (q - 1), 9) AS volume_delta,
-            round(100 * (scenario_gmv / g - 1), 9) AS gmv_delta, round(100 * (scenario_gp / base_gp - 1), 9) AS gp_delta,
-            scenario_gmv * (1 - a) AS retained_gmv, CASE WHEN a = 0 THEN 0 ELSE round(delist_share / a, 9) END AS efficiency,
+            round(100 * (scenario_gmv / g - 1), 9) AS gmv_delta,
+                round(100 * (scenario_gp / base_gp - 1), 9) AS gp_delta,
+            scenario_gmv * (1 - a) AS retained_gmv,
+                CASE WHEN a = 0 THEN 0 ELSE round(delist_share / a, 9) END AS efficiency,
             g * q * (1 - a) * (1 + traffic_lift) * p AS promo_gmv,
             round(g * q * (1 - a) * (1 + traffic_lift) * (p - 1 + m), 9) AS promo_gp
         FROM inputs)

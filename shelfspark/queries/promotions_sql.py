@@ -43,11 +43,13 @@ def review(rows: str) -> str:
             {half_even("4 * e.cents - b.cents", "400", 2)} AS incr_gmv
         FROM ({window(IN_EVENT)}) e LEFT JOIN ({window(IN_BASELINE)}) b USING (cat, price_band)),
     profits AS (
-        SELECT *, {half_even("round(100 * incr_gmv) * round(100 * assumed_margin_rate)", "10000", 2)} AS incr_gp FROM lifts)
+        SELECT *, {half_even("round(100 * incr_gmv) * round(100 * assumed_margin_rate)", "10000", 2)} AS incr_gp
+            FROM lifts)
     SELECT * EXCLUDE (spent), CASE WHEN spent IS NULL THEN 'inf'::DOUBLE
         ELSE round_even(round(100 * coalesce(sum(incr_gp) OVER (PARTITION BY cat), 0) / spent, 8), 0) / 100
         END AS promo_roi_total
-    FROM profits LEFT JOIN (SELECT cat, sum(discount_cost) AS spent FROM ({_discounts(rows)}) GROUP BY cat) USING (cat)"""
+    FROM profits
+        LEFT JOIN (SELECT cat, sum(discount_cost) AS spent FROM ({_discounts(rows)}) GROUP BY cat) USING (cat)"""
 
 
 PROMO_REVIEW = f"SELECT * EXCLUDE (cat) FROM ({review(MAIN_FACT)})"
@@ -57,7 +59,8 @@ PROMO_DISCOUNT_COST = f"SELECT * EXCLUDE (cat) FROM ({_discounts(MAIN_FACT)})"
 WEEKLY_PROMO_SCAN = f"""
 WITH sold AS (SELECT cat, date_trunc('week', ts)::DATE AS monday, sum(cents) AS cents FROM ({FULL_FACT}) GROUP BY ALL),
 calendar AS (
-    SELECT cat, unnest((SELECT generate_series(min(monday) + 28, max(monday), INTERVAL 7 DAYS) FROM sold))::DATE AS week_start
+    SELECT cat, unnest((SELECT generate_series(min(monday) + 28, max(monday), INTERVAL 7 DAYS) FROM sold))::DATE
+        AS week_start
     FROM (SELECT DISTINCT cat FROM sold)),
 weeks AS (
     SELECT calendar.cat, week_start, coalesce(sum(cents) FILTER (monday = week_start), 0) AS this_week,
@@ -65,7 +68,8 @@ weeks AS (
     FROM calendar LEFT JOIN sold ON sold.cat = calendar.cat AND monday BETWEEN week_start - 28 AND week_start
     GROUP BY ALL)
 SELECT cat, week_start, this_week / 100 AS gmv, earlier / 400 AS baseline_gmv,
-    {half_even("100 * (4 * this_week - earlier)", "earlier", 1)} AS lift_pct, coalesce(lift_pct >= 50, false) AS is_spike
+    {half_even("100 * (4 * this_week - earlier)", "earlier", 1)} AS lift_pct,
+        coalesce(lift_pct >= 50, false) AS is_spike
 FROM weeks"""
 
 _EFFECTS_IN_CENTS = {
@@ -114,5 +118,6 @@ entries AS (
 SELECT cohort_month, entry_band, from_event, count(DISTINCT entries.shopper) AS shoppers,
     count(DISTINCT later.shopper) AS returned, returned / shoppers AS return_rate,
     coalesce(sum(price), 0)::DOUBLE AS later_gmv
-FROM entries LEFT JOIN bought later ON later.shopper = entries.shopper AND ts > entered AND ts <= entered + INTERVAL 90 DAYS
+FROM entries LEFT JOIN bought later ON later.shopper = entries.shopper
+    AND ts > entered AND ts <= entered + INTERVAL 90 DAYS
 GROUP BY cohort_month, entry_band, from_event"""

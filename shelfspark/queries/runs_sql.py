@@ -55,7 +55,8 @@ ALL_CATEGORY_DECISIONS = f"""
 WITH all_sales AS MATERIALIZED ({FULL_FACT})
 SELECT cat, gmv, promo_gmv, true AS reconciled, undersupplied_bands, scorecard_rows, delisted,
     coalesce(shortlisted, 0) AS shortlisted, cutoff, promo_roi
-FROM (SELECT cat, coalesce(sum(price), 0)::DOUBLE AS gmv, coalesce(sum(price) FILTER ({IN_EVENT}), 0)::DOUBLE AS promo_gmv
+FROM (SELECT cat, coalesce(sum(price), 0)::DOUBLE AS gmv,
+    coalesce(sum(price) FILTER ({IN_EVENT}), 0)::DOUBLE AS promo_gmv
     FROM all_sales GROUP BY cat)
 JOIN (SELECT cat, count(*) FILTER (band_verdict = 'undersupplied') AS undersupplied_bands
     FROM ({matrix("FROM all_sales")}) GROUP BY cat) USING (cat)

@@ -29,7 +29,7 @@ def benchmark_band_gap(spark: SparkSession, data_dir: str, *, policy: Policy = D
 
 
 def regional_band_matrix(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Judge the main category's supply per band within each customer state."""
+    """Assess the main category's supply per band within each customer state."""
     market = Marketplace.from_parquet(spark, data_dir)
     fact = build_fact(market, policy.price_bands, [policy.main_category])
     located = structure.customer_states(fact, market.orders, market.customers)
@@ -38,7 +38,7 @@ def regional_band_matrix(spark: SparkSession, data_dir: str, *, policy: Policy =
 
 
 def quantile_band_matrix(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Judge every category's supply on its own price quartiles instead of the fixed bands."""
+    """Assess every category's supply on its own price quartiles instead of the fixed bands."""
     sales = stored(full_fact(spark, data_dir, policy).select("cat", "product_id", "price", "review_score"))
     quartiles = structure.price_tiles(sales, 4).withColumnRenamed("tile", "quartile")
     extremes = [F.min("price").alias("min_price"), F.max("price").alias("max_price")]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfspark.sources.schemas import SCHEMAS
+from shelfspark.sources.storage import literal_path
 
 
 def table_path(folder: str, name: str) -> str:
@@ -21,10 +22,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)).drop("batch")
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``df`` in place of all that the table held, and return the stored rows."""
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Store ``df`` in place of all that the table held."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` like ``write_table``, and return the stored rows for further work."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))
 
 
 def conform(df: DataFrame, schema: str) -> DataFrame:
@@ -38,6 +44,14 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
 
 
+def parameter_grid(spark: SparkSession, **values: Sequence) -> DataFrame:
+    """One row for each combination of a few parameters' values, for results that must list them all."""
+    grid = spark.range(0, 1, 1, 1)
+    for name, choices in values.items():
+        grid = grid.withColumn(name, F.explode(F.lit(list(dict.fromkeys(choices)))))
+    return grid.select(*values)
+
+
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """The rows of all frames, with columns matched by name and, with ``fill_missing``, absent ones null."""
     return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)

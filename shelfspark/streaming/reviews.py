@@ -47,7 +47,7 @@ def order_review_means(reviews: DataFrame, path: str) -> StreamJob:
 
 
 def poor_review_alerts(market: Marketplace, policy: Policy, path: str) -> StreamJob:
-    """Raise an alert for each main-category SKU that meets the hard review rule, and withdraw it when it no longer does.
+    """Keep an alert on each main-category SKU for as long as it meets the hard review rule.
 
     The marketplace's ``order_reviews`` is a stream. Its sales are taken as they stand at the first start.
     """
@@ -70,7 +70,8 @@ def poor_review_alerts(market: Marketplace, policy: Policy, path: str) -> Stream
             .agg(F.sum("units").alias("items"), half_away(mean, 2).alias("avg_review"))
         )
         # An upsert's rows outlive its deletes, so this withdraws just the alerts that no longer stand.
-        alerts.upsert(standing.where(is_poorly_reviewed(policy.thresholds)), batch, alerts.read(only=standing.select(SKU)))
+        earlier = alerts.read(only=standing.select(SKU))
+        alerts.upsert(standing.where(is_poorly_reviewed(policy.thresholds)), batch, deletes=earlier)
 
     return StreamJob(_running_means(market.reviews), store, path, alerts.read)
 

@@ -30,9 +30,10 @@ TRANSLATION = {
     "raro": "50%/a=b: é",
     "vazio": "never_sold",
 }
-PRICES = [None, "-5", "0", "0.01", "10", "20", "24.99", "25", "40", "49.99", "50", "80", "99.99", "100", "160", "999.95"]
+PRICES = [None, *"-5 0 0.01 10 20 24.99 25 40 49.99 50 80 99.99 100 160 999.95".split()]
 # Deliberately hostile free text.
-TEXTS = [None, "", " ", "null", 'say "hi", ok', "a\nb", "a\r\nb", "\r", "back\\", '\\"', "\ttab ", "盒🙂", "#1", "x" * 40_000]
+TEXTS = [None, "", " ", "null", 'say "hi", ok', "a\nb", "a\r\nb", "\r", "back\\", '\\"', "\ttab ", "盒🙂", "#1"]
+TEXTS.append("x" * 40_000)
 BOUNDARY_DAYS = [
     "2017-10-15",
     "2017-10-23",
@@ -87,7 +88,8 @@ def _marketplace(rng: random.Random, order_count: int) -> dict[str, list[tuple]]
 
     names = ["casa"] * 8 + ["lar", "cama", "cama", "moveis", "mudo", "gratis", "tudo", "raro", None, "", " \t", "CASA"]
     category = {f"{rng.choice('pPé🙂')}{n}": names[n % len(names)] for n in range(60)}
-    products = [(key, name, *[maybe(rng.choice([0, -1, 5, 20, 900])) for _ in range(7)]) for key, name in category.items()]
+    sizes = [0, -1, 5, 20, 900]
+    products = [(key, name, *[maybe(rng.choice(sizes)) for _ in range(7)]) for key, name in category.items()]
     usual_prices = {key: rng.sample(PRICES, 3) for key in [*category, "unlisted"]}
     sellers = ["s1", "s2", "s3", "S3", "s10"] * 8 + [f"t{n}" for n in range(25)]
 
@@ -98,7 +100,8 @@ def _marketplace(rng: random.Random, order_count: int) -> dict[str, list[tuple]]
         for position, product in enumerate(basket, 1):
             price = None if category.get(product) == "gratis" else money(rng.choice(usual_prices[product]))
             freight = money(rng.choice([None, "0", "-1", "1.25", "5", "12.51"]))
-            items += [(order, position, product, rng.choice(sellers), maybe(bought), price, freight)] * rng.choice([1, 1, 2, 4])
+            line = (order, position, product, rng.choice(sellers), maybe(bought), price, freight)
+            items += [line] * rng.choice([1, 1, 2, 4])
 
         delivered = later(bought, -1, 0, 3, 10)
         if rng.random() < 0.95:
@@ -107,7 +110,8 @@ def _marketplace(rng: random.Random, order_count: int) -> dict[str, list[tuple]]
             headers.append((order, customer, status, bought, None, maybe(bought), maybe(delivered), maybe(promised)))
         if rng.random() < 0.95:
             state = rng.choice(["AA", "AA", "BB", "aa", "unknown", "", None])
-            customers.append((customer, f"u{rng.randrange(order_count // 2)}", maybe("007"), rng.choice(TEXTS[:9]), state))
+            shopper = f"u{rng.randrange(order_count // 2)}"
+            customers.append((customer, shopper, maybe("007"), rng.choice(TEXTS[:9]), state))
         if all(category.get(product) != "mudo" for product in basket):
             for _ in range(rng.choice([0, 1, 1, 1, 2, 3])):
                 text = (rng.choice(TEXTS[:-1]), rng.choice(TEXTS))
@@ -155,7 +159,8 @@ def _ledger(rng: random.Random) -> dict[str, list[tuple]]:
 
     def id_list(prefix: str, count: int) -> str | None:
         pads = ["", "", " ", "\t", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}"]
-        pieces = [rng.choice(pads) + (key(prefix, count) or "") + rng.choice(pads) for _ in range(rng.choice([0, 1, 1, 2, 9]))]
+        length = rng.choice([0, 1, 1, 2, 9])
+        pieces = [rng.choice(pads) + (key(prefix, count) or "") + rng.choice(pads) for _ in range(length)]
         return None if rng.random() < 0.2 else rng.choice(";;;;;;\N{FULLWIDTH SEMICOLON}").join(pieces)
 
     def text() -> str | None:

@@ -147,7 +147,8 @@ def test_slot_plan_is_as_good_as_the_best_of_all_allocations(spark, seed):
     holders = {(band, seller): (rng.randint(1, 3), rng.randint(50, 500)) for band in margins for seller in "abz"}
     kept = [{"price_band": b, "seller_id": s, "gmv": gmv} for (b, s), (n, gmv) in holders.items() for _ in range(n)]
     others = [{"price_band": "low", "gmv": 40}] * 3 + [{"price_band": "low", "reason": "low_score"}] * freed
-    supply = frame(spark, "cat string, price_band string, band_verdict string", [("c", b, "undersupplied") for b in margins])
+    verdicts = [("c", band, "undersupplied") for band in margins]
+    supply = frame(spark, "cat string, price_band string, band_verdict string", verdicts)
     shortlist = frame(spark, "cat string, seller_id string", [("c", "a"), ("c", "b")])
 
     def allowed(slots: dict) -> bool:

@@ -18,7 +18,8 @@ def reopen(spark, tmp_path):
 def test_an_upsert_replaces_all_rows_of_its_keys_and_deletes_others(spark, reopen):
     assert rows(reopen().read()) == []
     reopen().append(frame(spark, SCHEMA, [("a", 1), ("a", 2), ("b", 1), ("c", 1)]), "first")
-    reopen().upsert(frame(spark, SCHEMA, [("a", 3), ("d", 1), ("d", 1)]), "second", frame(spark, "key string", ["a", "b"]))
+    deletes = frame(spark, "key string", [("a",), ("b",)])
+    reopen().upsert(frame(spark, SCHEMA, [("a", 3), ("d", 1), ("d", 1)]), "second", deletes)
     assert rows(reopen().read()) == [("a", 3), ("c", 1), ("d", 1), ("d", 1)]
     assert rows(reopen().read(only=frame(spark, "key string", ["a", "a", "b"]))) == [("a", 3)]
 

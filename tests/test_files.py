@@ -38,7 +38,8 @@ def test_csv_from_another_writer_is_read_unchanged(spark, tmp_path, quoting, lin
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_line_breaks_survive_the_parsers_buffer_boundaries(spark, tmp_path, line_end):
     rng = random.Random(0)
-    texts = ["".join(rng.choices(["\r", "\n", "\r\n", '"', ",", "\\", " ", "a"], k=rng.randint(1, 30))) for _ in range(200_000)]
+    pieces = ["\r", "\n", "\r\n", '"', ",", "\\", " ", "a"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 30))) for _ in range(200_000)]
     with open(tmp_path / "notes.csv", "w", newline="") as file:
         csv.writer(file, lineterminator=line_end).writerows([("n", "text"), *enumerate(texts)])
     assert csv_scan(spark, str(tmp_path), "text string").toArrow()["text"].to_pylist() == texts
@@ -71,7 +72,11 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("files", "complaint"),
-    [(["a\n1\n"], "no column named b"), (["a,b\n1,two\n"], "MALFORMED|FAILED_READ"), (["a,b\n1,2\n", "b,a\n2,1\n"], "header|FAILED_READ")],
+    [
+        (["a\n1\n"], "no column named b"),
+        (["a,b\n1,two\n"], "MALFORMED|FAILED_READ"),
+        (["a,b\n1,2\n", "b,a\n2,1\n"], "header|FAILED_READ"),
+    ],
 )
 def test_csv_that_does_not_fit_fails_instead_of_giving_wrong_values(spark, tmp_path, files, complaint):
     for number, content in enumerate(files):
@@ -80,7 +85,9 @@ def test_csv_that_does_not_fit_fails_instead_of_giving_wrong_values(spark, tmp_p
         csv_scan(spark, str(tmp_path), "a int, b int").collect()
 
 
-@pytest.mark.parametrize(("count", "records_per_file", "files"), [(0, 100, 1), (len(TEXTS), 100, 1), (len(TEXTS), 5, 3)])
+@pytest.mark.parametrize(
+    ("count", "records_per_file", "files"), [(0, 100, 1), (len(TEXTS), 100, 1), (len(TEXTS), 5, 3)]
+)
 def test_json_arrays_survive_a_round_trip(spark, tmp_path, count, records_per_file, files):
     schema = "id string, text string, never string"
     table = frame(spark, schema, [("1.70", text, None) for text in TEXTS[:count]]).coalesce(1)

@@ -23,7 +23,8 @@ def drop(tmp_path):
     sizes = {}
     for name in "abc":
         content = f"product_category_name_english,product_category_name\n{name},x\n{name},x\n".encode("utf-8-sig")
-        sizes[f"category_translation/{name}.csv"] = (tmp_path / f"drop/category_translation/{name}.csv").write_bytes(content)
+        path = f"category_translation/{name}.csv"
+        sizes[path] = (tmp_path / "drop" / path).write_bytes(content)
     return f"{tmp_path}/drop", sizes
 
 
@@ -93,7 +94,8 @@ def test_late_sales_split_and_rejoin_price_periods(spark, tmp_path):
 
 def test_delist_register_follows_the_new_list_and_logs_what_changed(spark, tmp_path, monkeypatch):
     def delist(*listed: tuple):
-        skus = [{"seller_id": "s", "price_band": "low", **dict(zip(["product_id", "reason", "score"], s))} for s in listed]
+        fields = ["product_id", "reason", "score"]
+        skus = [{"seller_id": "s", "price_band": "low", **dict(zip(fields, sku))} for sku in listed]
         return frame(spark, OUTPUT_SCHEMAS["delist_list"], skus)
 
     def register() -> DelistRegister:

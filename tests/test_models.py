@@ -4,7 +4,6 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from shelfspark.models.categories import MEASURES, predict_categories
 from shelfspark.models.demand_transfer import shelf_changes, transfer_rates
@@ -29,7 +28,8 @@ from tests.comparison import run_sql
 def test_review_risk_ranks_and_is_calibrated_on_later_orders(spark, sample_dir):
     predicted = learning.poor_review_risk(spark, sample_dir).toArrow().to_pandas()
     later = f"SELECT DISTINCT order_id, review_score < 3 FROM ({FULL_FACT}) WHERE ts >= '2018-04-01'"
-    assert dict(zip(predicted.order_id, predicted.is_poor)) == dict(zip(*run_sql(later, sample_dir).to_pydict().values()))
+    outcomes = dict(zip(*run_sql(later, sample_dir).to_pydict().values()))
+    assert dict(zip(predicted.order_id, predicted.is_poor)) == outcomes
 
     known = predicted.dropna().astype({"is_poor": bool})
     poor, fine = known.risk[known.is_poor].to_numpy(), known.risk[~known.is_poor].to_numpy()
@@ -98,7 +98,8 @@ def test_forecast_follows_the_weekdays_and_ignores_a_promotion_and_the_future(sp
 
 
 def test_segments_are_tight_and_each_sku_is_in_its_nearest(spark, sample_dir):
-    skus = learning.sku_segments(spark, sample_dir).toPandas().merge(run_sql(SKU_SCORECARD, sample_dir).to_pandas(), on=SKU)
+    scorecard = run_sql(SKU_SCORECARD, sample_dir).to_pandas()
+    skus = learning.sku_segments(spark, sample_dir).toPandas().merge(scorecard, on=SKU)
     complete = (skus.avg_price > 0) & (skus.velocity > 0) & skus.avg_review.notna() & skus.freight_ratio.notna()
     assert (skus.eligible == complete).all() and (skus.segment.notna() == complete).all()
 
@@ -106,7 +107,8 @@ def test_segments_are_tight_and_each_sku_is_in_its_nearest(spark, sample_dir):
     points = np.column_stack([np.log(skus.avg_price), np.log(skus.velocity), skus.avg_review, skus.freight_ratio])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(skus.segment) == set(range(1, 7))
-    distances = np.column_stack([((points - points[skus.segment == n].mean(axis=0)) ** 2).sum(axis=1) for n in range(1, 7)])
+    centres = [points[skus.segment == number].mean(axis=0) for number in range(1, 7)]
+    distances = np.column_stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
     own = distances[np.arange(len(skus)), skus.segment.astype(int) - 1]
     assert (own <= distances.min(axis=1)).mean() >= 0.95
     assert own.sum() <= 0.45 * (points**2).sum()
@@ -125,7 +127,8 @@ def test_expected_freight_beats_the_median_on_later_sales(spark, sample_dir):
     charged = found[found.freight_value > 0]
     assert len(found) == (units.ts >= "2018-04-01").sum()
     assert (found.expected_freight > 0).all() and np.isfinite(found.expected_freight).all()
-    assert (charged.freight_value - charged.expected_freight).abs().mean() <= 0.8 * (charged.freight_value - usual).abs().mean()
+    error = (charged.freight_value - charged.expected_freight).abs().mean()
+    assert error <= 0.8 * (charged.freight_value - usual).abs().mean()
 
 
 @pytest.mark.parametrize("charges", [[], [7], [7, 9]])

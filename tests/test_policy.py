@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from shelfspark.policy import DEFAULT_POLICY, Policy, PolicyError
+from shelfspark.policy import DEFAULT_POLICY, Policy, PolicyError, PriceBands
 
 DOCUMENT = json.loads(DEFAULT_POLICY.to_json())
 
@@ -69,3 +69,11 @@ def test_fingerprint_follows_the_settings_not_the_layout():
     reordered = Policy.from_json(json.dumps(DOCUMENT, sort_keys=True))
     assert reordered.fingerprint() == DEFAULT_POLICY.fingerprint()
     assert replace(DEFAULT_POLICY, main_category="toys").fingerprint() != DEFAULT_POLICY.fingerprint()
+
+
+def test_a_margin_sheet_is_matched_to_bands_by_price_not_by_position():
+    sheet = "basis,price_min_eur,assumed_margin_rate\nquote,100,0.5\nguess,0,0.1\nguess,50,0.3\nguess,25,0.2\n"
+    assert PriceBands().with_margin_sheet(sheet).margins == (0.1, 0.2, 0.3, 0.5)
+    for broken in [sheet.replace(",25,", ",24,"), sheet.replace("0.5", "half"), sheet.replace("0.5", "50")]:
+        with pytest.raises(PolicyError):
+            PriceBands().with_margin_sheet(broken)

@@ -20,7 +20,8 @@ def test_scenarios_of_a_worked_example(spark):
     sold = band_sales(spark, low=18866.50, mid=70952.24, mid_high=140674.21, high=385135.74)
     scenarios = price_outlook(sold, DEFAULT_POLICY)
     assert rows(scenarios.select("base_gp").distinct()) == [(3773.30,), (19866.63,), (49235.97,), (154054.30,)]
-    assert rows(scenarios.where("price_move <> '+0%'").select("price_move", "elasticity", "gmv_chg_pct").distinct()) == [
+    moved = scenarios.where("price_move <> '+0%'")
+    assert rows(moved.select("price_move", "elasticity", "gmv_chg_pct").distinct()) == [
         ("+5%", -1.6, -3.4),
         ("+5%", -1.2, -1.3),
         ("+5%", -0.8, 0.8),
@@ -40,7 +41,8 @@ def test_scenarios_of_a_worked_example(spark):
 def test_a_band_is_price_sensitive_if_one_elasticity_loses_profit_or_it_has_no_sales(spark):
     policy = Policy(price_bands=PriceBands(margins=(0.2, 0.28, 0.35, 0.8)))
     verdicts = price_outlook(band_sales(spark, low=100, mid=0, high=100), policy).select("price_band", "verdict")
-    assert rows(verdicts.distinct()) == [("high", "price_sensitive"), ("low", "room_to_raise"), ("mid", "price_sensitive")]
+    assert dict(rows(verdicts)) == {"low": "room_to_raise", "mid": "price_sensitive", "high": "price_sensitive"}
+    assert verdicts.distinct().count() == 3
 
 
 def test_another_grid_gets_its_own_labels_and_columns(spark):
@@ -53,7 +55,8 @@ def test_another_grid_gets_its_own_labels_and_columns(spark):
 
 
 def validated(spark, *scenarios: dict):
-    table = frame(spark, SCENARIO_SCHEMA, [{"scenario_id": n, "price_band": "high", **s} for n, s in enumerate(scenarios)])
+    numbered = [{"scenario_id": n, "price_band": "high", **scenario} for n, scenario in enumerate(scenarios)]
+    table = frame(spark, SCENARIO_SCHEMA, numbered)
     return whatif.whatif_validate(whatif.whatif_inputs(table, band_sales(spark, low=18866, high=385136), BANDS), BANDS)
 
 
@@ -64,7 +67,8 @@ def test_whatif_outcomes_of_worked_examples(spark):
         {"price_band": "low", "elasticity": -1.6},
         {"traffic_lift": 1.98, "promo_discount": 0.02},
     )
-    found = rows(whatif.evaluate(scenarios, BANDS), "scenario_id", "scenario_gmv", "scenario_gp", "promo_gmv", "promo_gp")
+    amounts = ["scenario_gmv", "scenario_gp", "promo_gmv", "promo_gp"]
+    found = rows(whatif.evaluate(scenarios, BANDS), "scenario_id", *amounts)
     assert found == [
         pytest.approx((0, 380129.23, 162912.53, 343636.83, 147272.93), abs=0.005),
         pytest.approx((1, 18866.00, 3773.20, 17054.86, 3410.97), abs=0.005),

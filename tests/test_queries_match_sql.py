@@ -27,7 +27,13 @@ def test_query_matches_sql_on_typical_awkward_and_empty_tables(spark, name, samp
 
 @pytest.mark.parametrize(
     "name",
-    ["all_category_scorecard", "promo_review", "product_abc_classes", "quantile_band_matrix", "trailing_price_discounts"],
+    [
+        "all_category_scorecard",
+        "promo_review",
+        "product_abc_classes",
+        "quantile_band_matrix",
+        "trailing_price_discounts",
+    ],
 )
 def test_result_does_not_depend_on_session_settings(spark, name, awkward_dir):
     unusual = {

@@ -85,7 +85,8 @@ def test_running_totals_spread_one_large_group_evenly_and_stay_exact(spark):
     table = [(group, n, value) for group, values in groups.items() for n, value in enumerate(values)]
     with settings(spark, SMALL_PARTITIONS):
         totals = running_totals(frame(spark, "key string, n int, value long", table), ["key"], ["n"], {"sum": "value"})
-        assert [row[-1] for row in rows(totals)] == [total for values in groups.values() for total in accumulate(values)]
+        expected = [total for values in groups.values() for total in accumulate(values)]
+        assert [row[-1] for row in rows(totals)] == expected
         assert max(rows_per_task(totals)) < len(table) / 4
 
 

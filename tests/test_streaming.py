@@ -46,7 +46,9 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_stream_equals_batch_after_kills_before_and_after_a_batch_is_stored(spark, awkward_dir, tmp_path, monkeypatch, name):
+def test_stream_equals_batch_after_kills_before_and_after_a_batch_is_stored(
+    spark, awkward_dir, tmp_path, monkeypatch, name
+):
     table, make_job, commits, in_batch = STREAMS[name]
     market = Marketplace.from_parquet(spark, awkward_dir)
     deliveries = market.table(table).randomSplit([1.0, 1.0, 1.0], seed=1)
@@ -80,8 +82,9 @@ def deliver(spark, inbox, table: str, *records: dict):
 
 
 def test_an_alert_is_raised_withdrawn_and_raised_again(spark, tmp_path):
+    bought = [("a", "pan"), ("a", "pan"), ("b", "pan"), ("a", "rare")]
     static = {
-        "order_items": [(order, n, "pan", "s", 10, 1) for n, order in enumerate("aab")] + [("a", 9, "rare", "s", 10, 1)],
+        "order_items": [(order, n, product, "s", 10, 1) for n, (order, product) in enumerate(bought)],
         "order_headers": [(order, "delivered", "2017-06-01") for order in "ab"],
         "products": [("pan", "casa"), ("rare", "casa")],
         "category_translation": [("casa", "housewares")],
