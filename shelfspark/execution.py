@@ -16,7 +16,7 @@ from shelfspark.sources.storage import Folder
 T = TypeVar("T")
 R = TypeVar("R")
 
-BROADCAST_ROWS = 200_000
+BROADCAST_ROWS = 500_000
 CONCURRENT_ACTIONS = 8
 
 

@@ -35,6 +35,12 @@ def unsupported_claims(claims: DataFrame) -> DataFrame:
     return claims.where(_cites_nothing())
 
 
+def audited_columns(table: DataFrame) -> DataFrame:
+    """Those columns of a ledger table that ``evidence_audit`` reads."""
+    key, *others = table.columns
+    return table.select(key, *[name for name in others if name in ("url", "source_ids", "assumption_ids")])
+
+
 def evidence_audit(ledger: Ledger, expected: Mapping[str, int]) -> DataFrame:
     """``error_kind, subject, detail`` of every error in the ledger. No rows means that it passes."""
 

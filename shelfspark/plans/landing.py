@@ -25,7 +25,7 @@ class IncompleteFileError(RuntimeError):
 
 def landed_table(spark: SparkSession, data_dir: str, name: str) -> BatchTable:
     """One of the tables that ``land_files`` fills."""
-    return BatchTable(spark, table_path(data_dir, name), MARKETPLACE_SCHEMAS[name])
+    return BatchTable(spark, table_path(data_dir, name), MARKETPLACE_SCHEMAS[name], append_only=True)
 
 
 def land_files(

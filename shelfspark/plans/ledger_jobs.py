@@ -7,11 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.execution import checkpointed, concurrently, together
-from shelfspark.operators.evidence import evidence_audit, latest_revisions, mark_defects
+from shelfspark.operators.evidence import audited_columns, evidence_audit, latest_revisions, mark_defects
 from shelfspark.operators.quality import row_counts
-from shelfspark.plans.manifests import EVIDENCE_MANIFEST, evidence_manifest, withdraw_manifest, write_manifest
+from shelfspark.plans.manifests import (
+    EVIDENCE_MANIFEST,
+    audit_report,
+    evidence_manifest,
+    withdraw_manifest,
+    write_manifest,
+)
 from shelfspark.sources.batch_table import BatchTable
 from shelfspark.sources.fingerprints import file_fingerprints
+from shelfspark.sources.json_files import json_record_sink
 from shelfspark.sources.ledger import LEDGER_FILES, Ledger
 from shelfspark.sources.schemas import LEDGER_SCHEMAS
 from shelfspark.sources.storage import literal_path
@@ -48,18 +55,20 @@ def audit_ledger(
 ) -> LedgerAudit:
     """Run every check on a ledger kept as CSV and JSON files.
 
-    The errors are stored as ``<output_dir>/audit_errors``. Only a ledger without any gets a manifest, which
-    also records the ``set_aside`` rows that were quarantined beforehand.
+    The errors are stored as ``<output_dir>/audit_errors``, and the status and row counts as
+    ``audit_report.json``. Only a ledger without errors gets a manifest, which also records the
+    ``set_aside`` rows that were quarantined beforehand.
     """
-    ledger = Ledger.from_files(spark, ledger_dir, files)
-    # Several checks read each table, and free-text files are slow to parse, so they are parsed once.
-    ledger = Ledger(*concurrently(spark, checkpointed, ledger))
+    # Several checks read each table, and free text is slow to parse, so what they need is parsed once.
+    tables = [audited_columns(table) for table in Ledger.from_files(spark, ledger_dir, files)]
+    ledger = Ledger(*concurrently(spark, checkpointed, tables))
     errors, counts = together(
         spark,
         lambda: replace_table(evidence_audit(ledger, expected_counts), f"{output_dir}/audit_errors"),
         lambda: _counts(ledger),
     )
     audit = LedgerAudit(errors.isEmpty(), counts, errors)
+    json_record_sink(audit_report(spark, audit.status, counts), f"{output_dir}/audit_report.json")
     if audit.passed:
         hashes = file_fingerprints(spark, ledger_dir, *map(literal_path, files.values()))
         write_manifest(evidence_manifest(audit.counts, set_aside, hashes), output_dir, EVIDENCE_MANIFEST)

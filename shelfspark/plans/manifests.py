@@ -16,7 +16,6 @@ from shelfspark.sources.tables import empty_table
 RUN_MANIFEST = "run_manifest"
 EVIDENCE_MANIFEST = "evidence_manifest"
 
-_VERSIONS = {RUN_MANIFEST: "category-run-v1", EVIDENCE_MANIFEST: "research-evidence-v1"}
 _FILES = "array<struct<path string, sha256 string, bytes bigint>>"
 _SCHEMAS = {
     RUN_MANIFEST: f"""
@@ -31,9 +30,13 @@ _SCHEMAS = {
 }
 
 
-def _record(spark: SparkSession, kind: str, **fields: Column) -> DataFrame:
-    stamp = {"manifest_version": F.lit(_VERSIONS[kind]), "generated_at": F.lit(datetime.now(UTC).isoformat())}
-    return spark.range(0, 1, 1, 1).select(*[value.alias(name) for name, value in {**stamp, **fields}.items()])
+def _record(spark: SparkSession, **fields: Column) -> DataFrame:
+    stamped = {"generated_at": F.lit(datetime.now(UTC).isoformat()), **fields}
+    return spark.range(0, 1, 1, 1).select(*[value.alias(name) for name, value in stamped.items()])
+
+
+def _as_map(values: dict[str, int]) -> Column:
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
 
 
 def _as_list(rows: DataFrame) -> Column:
@@ -50,7 +53,7 @@ def run_manifest(policy: Policy, fact: DataFrame, files: DataFrame, outputs: Dat
     outcome = F.struct("control_gmv", "output_gmv", "allowed_difference", "passed").alias("outcome")
     return _record(
         fact.sparkSession,
-        RUN_MANIFEST,
+        manifest_version=F.lit("category-run-v1"),
         policy_version=F.lit(policy.policy_version),
         main_category=F.lit(policy.main_category),
         benchmark_categories=F.lit(list(policy.benchmark_categories)),
@@ -62,13 +65,18 @@ def run_manifest(policy: Policy, fact: DataFrame, files: DataFrame, outputs: Dat
     )
 
 
+def audit_report(spark: SparkSession, status: str, counts: dict[str, int]) -> DataFrame:
+    """The outcome of a ledger audit, whether it passed or not."""
+    return _record(spark, status=F.lit(status), counts=_as_map(counts))
+
+
 def evidence_manifest(counts: dict[str, int], set_aside: int, files: DataFrame) -> DataFrame:
     """The record of a ledger that passed its audit, after ``set_aside`` rows were quarantined."""
     return _record(
         files.sparkSession,
-        EVIDENCE_MANIFEST,
+        manifest_version=F.lit("research-evidence-v1"),
         status=F.lit("passed"),
-        counts=F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values()))),
+        counts=_as_map(counts),
         errors=F.lit(0),
         set_aside=F.lit(set_aside),
         files=_as_list(files),

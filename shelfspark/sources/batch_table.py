@@ -17,7 +17,7 @@ from shelfspark.execution import join_lookup
 from shelfspark.sources.storage import Folder
 from shelfspark.sources.tables import conform, empty_table
 
-# Upserts that may pile up before they are folded into one full copy of the table.
+# Batches that may pile up before they are folded into one full copy of the table.
 COMPACT_AFTER = 100
 
 
@@ -37,12 +37,18 @@ class _Batch(NamedTuple):
 
 
 class BatchTable:
-    """A stored table with a declared ``schema``. ``keys``, which are never null, are needed for upserts."""
+    """A stored table with a declared ``schema``. ``keys``, which are never null, are needed for upserts.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()) -> None:
+    An ``append_only`` table is never rewritten, so it can also be read as plain partitioned Parquet.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), append_only: bool = False
+    ) -> None:
         self.spark = spark
         self.path = str(path)
         self.keys = list(keys)
+        self.append_only = append_only
         self._schema = schema
         self.columns = StructType.fromDDL(schema).names
         self._markers = Folder(spark, f"{path}/_batches")
@@ -71,8 +77,6 @@ class BatchTable:
             tombstones = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         self._commit(changes, "upsert", batch)
-        if len(self._live()) > COMPACT_AFTER:
-            self.compact()
 
     def compact(self) -> None:
         """Rewrite the table as one batch, so that readers have no older versions to pass over."""
@@ -115,9 +119,13 @@ class BatchTable:
         return reader.parquet(*map(self._folder, batches))
 
     def _commit(self, rows: DataFrame, kind: str, name: str | int, note: str = "") -> None:
+        if self.append_only and kind != "append":
+            raise ValueError(f"{self.path} can only be appended to")
         if self.has(name):
             return
         batch = _Batch(len(self._batches) + 1, kind, str(name))
         rows.write.mode("overwrite").parquet(self._folder(batch))
         self._markers.create_text(batch.marker, note)
         self._batches.append(batch)
+        if not self.append_only and len(self._live()) > COMPACT_AFTER:
+            self.compact()

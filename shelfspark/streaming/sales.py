@@ -31,8 +31,8 @@ MONITOR_SCHEMA = """
 
 def fact_ingest(market: Marketplace, policy: Policy, path: str) -> StreamJob:
     """Append each unit to the fact table once, however late it is resent."""
-    lines = BatchTable(market.spark, f"{path}/order_items", FACT_INPUT_SCHEMAS["order_items"])
-    fact = BatchTable(market.spark, f"{path}/fact_items", FACT_SCHEMA)
+    lines = BatchTable(market.spark, f"{path}/order_items", FACT_INPUT_SCHEMAS["order_items"], append_only=True)
+    fact = BatchTable(market.spark, f"{path}/fact_items", FACT_SCHEMA, append_only=True)
 
     def store(first_seen: DataFrame, batch: int) -> None:
         advance_state_if_stored(first_seen, lines, batch)

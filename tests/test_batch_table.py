@@ -53,3 +53,13 @@ def test_compaction_keeps_the_rows_and_the_memory_of_batches(spark, reopen, monk
         reopen().upsert(frame(spark, SCHEMA, [("a", batch), (str(batch), 0)]), batch)
     assert rows(reopen().read()) == [("1", 0), ("2", 0), ("3", 0), ("4", 0), ("a", 4)]
     assert [folder.rpartition("/")[2] for folder in reopen().superseded()] == ["batch=1", "batch=2", "batch=3"]
+
+
+def test_an_append_only_table_stays_readable_as_plain_parquet(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "COMPACT_AFTER", 1)
+    table = BatchTable(spark, str(tmp_path), SCHEMA, append_only=True)
+    for batch in (1, 2):
+        table.append(frame(spark, SCHEMA, [("a", batch)]), batch)
+    with pytest.raises(ValueError, match="only be appended"):
+        table.compact()
+    assert rows(spark.read.parquet(str(tmp_path)), "key", "value") == [("a", 1), ("a", 2)]

@@ -53,6 +53,7 @@ def test_a_defective_ledger_gets_all_its_errors_and_no_manifest(spark, tmp_path)
     ledger(spark, SOUND, DEFECTIVE).write_files(str(folder))
     audit = audit_ledger(spark, str(folder), {"ledger_gaps": 0}, output)
     assert audit.status == "failed" and read_manifest(spark, output, EVIDENCE_MANIFEST).isEmpty()
+    assert spark.read.json(f"{output}/audit_report.json", multiLine=True).first().counts.asDict() == audit.counts
     assert rows(audit.errors) == [
         ("bad_key", "ledger_claims", None),
         ("bad_key", "ledger_gaps", None),
