@@ -4,16 +4,19 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.execution import checkpointed, join_lookup
+from shelfspark.execution import broadcast_if_small, checkpointed, join_lookup
 from shelfspark.functions.dates import day_of, midnight
 from shelfspark.models.linear import linear_predictor
 
 # A product's or seller's record counts as if it also had this many ordinary orders.
 RECORD_SHRINKAGE = 15
 
+# Training orders fall in this many folds. All other orders form one more, whose records use every fold.
+FOLDS = 5
+
 _FEATURES = [
     "CAST(late AS DOUBLE)",
     "ln(1 + greatest(days_late, 0))",
@@ -30,14 +33,15 @@ def poor_review_risk(fact: DataFrame, orders: DataFrame, reviews: DataFrame, as_
     """``order_id, risk, is_poor`` for the fact's orders from ``as_of`` on, learnt from what was known before.
 
     A logistic regression weighs lateness and the records of the order's products and sellers. A record is
-    the share of poor reviews beyond what lateness explains. A training order is left out of its own
+    the share of poor reviews beyond what lateness explains. A training order's fold is left out of its
     records, so that they tell as little about it as they will about a new order.
     """
     lines = checkpointed(_order_lines(fact, orders, reviews, as_of, floor))
     groups = lines.groupBy("late").agg(F.avg("label")).take(2)
     usual = {late: share or 0.0 for late, share in groups}
     expected = F.when(F.col("late"), usual.get(True, 0.0)).otherwise(usual.get(False, 0.0))
-    lines = lines.withColumn("surprise", F.col("label") - expected)
+    fold = F.when(F.isnull("label"), FOLDS).otherwise(F.pmod(F.hash("order_id"), FOLDS))
+    lines = lines.withColumns({"surprise": F.col("label") - expected, "fold": fold})
 
     described = _with_record(_with_record(lines, lines, "product"), lines, "seller")
     examples = checkpointed(
@@ -80,14 +84,13 @@ def _order_lines(fact: DataFrame, orders: DataFrame, reviews: DataFrame, as_of:
 
 
 def _with_record(lines: DataFrame, history: DataFrame, kind: str) -> DataFrame:
-    key = f"{kind}_id"
-    records = (
-        history.where("label IS NOT NULL")
-        .select("order_id", key, "surprise")
-        .distinct()
-        .groupBy(key)
-        .agg(F.count("*").alias("seen"), F.sum("surprise").alias("surprises"))
-    )
-    others = F.zeroifnull("seen") - F.isnotnull("label").cast("int")
-    record = (F.zeroifnull("surprises") - F.zeroifnull("surprise")) / (others + RECORD_SHRINKAGE)
-    return join_lookup(lines, records, key, "left").select(*lines.columns, record.alias(f"{kind}_record"))
+    """Add the record of each line's product or seller, from the ``history`` outside the line's own fold."""
+
+    def record_without(fold: int) -> Column:
+        surprise = F.when(F.col("fold") != fold, F.col("surprise"))
+        return F.sum(surprise) / (F.count(surprise) + RECORD_SHRINKAGE)
+
+    key, by_fold = f"{kind}_id", F.array(*map(record_without, range(FOLDS + 1)))
+    records = broadcast_if_small(history.where("label IS NOT NULL").groupBy(key).agg(by_fold.alias("records")))
+    record = F.zeroifnull(F.get("records", "fold"))
+    return lines.join(records, key, "left").select(*lines.columns, record.alias(f"{kind}_record"))

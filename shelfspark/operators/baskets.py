@@ -1,66 +1,80 @@
 """Products that are bought together. An order's basket is its set of distinct products."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.execution import checkpointed, join_lookup
+from shelfspark.execution import broadcast_if_small, checkpointed, join_lookup, stored
 from shelfspark.functions.numbers import total
 from shelfspark.operators.graph import connected_components, weighted_page_rank
 
-# A basket with more products than this is paired up in blocks that go to different tasks.
-BLOCK_SIZE = 256
+# No more products than about this are ever gathered in one row. A larger basket is a bulk order.
+BLOCK_SIZE = 64
 
 
 def product_pairs(fact: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Every pair of products that shares at least two baskets, with its exact counts and lift.
 
-    Baskets aren't expanded into all their pairs. Order them by size: two products that share two baskets
-    share one that is the largest basket of neither. So each product sits out its largest basket, which
-    empties bulk orders of all that can't be part of a result, and one lookup per pair restores the
-    count. This is the prefix filter of set-similarity joins, and it loses nothing.
+    A bulk order isn't expanded into all its pairs. Order the baskets by size: two products that share two
+    baskets share one that is the largest basket of neither. So each product sits out its largest bulk
+    order, which empties such orders of most that can't be part of a result, and one lookup per pair
+    restores the count. This is the prefix filter of set-similarity joins, and it loses nothing.
     """
     members = checkpointed(fact.select("order_id", "product_id").distinct())
-    sizes = members.groupBy("order_id").agg(F.count("*").alias("size"))
-    products = checkpointed(
-        join_lookup(members, sizes, "order_id")
-        .groupBy("product_id")
-        .agg(F.count("*").alias("orders"), F.max(F.struct("size", "order_id")).alias("largest"))
-        .where("orders > 1")
+    sizes = checkpointed(members.groupBy("order_id").agg(F.count("*").alias("size")))
+    bulk_orders = broadcast_if_small(sizes.where(F.col("size") > block_size))
+
+    in_bulk = stored(members.join(bulk_orders, "order_id"))
+    sat_out = broadcast_if_small(in_bulk.groupBy("product_id").agg(F.max(F.struct("size", "order_id")).alias("basket")))
+    taking_part = in_bulk.join(sat_out, "product_id").where("order_id <> basket.order_id")
+
+    ordinary = members.join(bulk_orders, "order_id", "left_anti").groupBy("order_id").agg(_products())
+    meetings = ordinary.selectExpr("products AS left", "products AS right").union(_block_pairs(taking_part, block_size))
+    pairs = (
+        meetings.selectExpr("explode(left) AS product_a", "right")
+        .selectExpr("product_a", "explode(right) AS product_b")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count("*").alias("pair_orders"))
     )
-    taking_part = join_lookup(members, products, "product_id").where("order_id <> largest.order_id")
-    pairs = _count_shared_baskets(checkpointed(taking_part.select("order_id", "product_id")), block_size)
+    pairs = _add_sat_out_baskets(pairs, sat_out, in_bulk).where("pair_orders >= 2")
 
+    popularity = members.groupBy("product_id").count()
     for side in "ab":
-        pairs = pairs.join(products.toDF(f"product_{side}", f"orders_{side}", f"largest_{side}"), f"product_{side}")
-    # Of the two baskets sat out, only the smaller can hold the other product as well.
-    uncounted = pairs.selectExpr(
-        "*",
-        "least(largest_a, largest_b).order_id AS order_id",
-        "if(largest_a < largest_b, product_b, product_a) AS product_id",
-    )
-    return (
-        uncounted.join(members.withColumn("found", F.lit(1)), ["order_id", "product_id"], "left")
-        .withColumn("pair_orders", F.col("shared") + F.zeroifnull("found"))
-        .where("pair_orders >= 2")
-        .withColumn("baskets", sizes.agg(F.count("*").cast("double")).scalar())
-        .selectExpr(
-            "product_a",
-            "product_b",
-            "pair_orders",
-            "orders_a",
-            "orders_b",
-            "baskets * pair_orders / orders_a / orders_b AS lift",
-        )
+        pairs = join_lookup(pairs, popularity.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+    lift = sizes.agg(F.count("*")).scalar() * F.expr("pair_orders / orders_a / orders_b")
+    return pairs.select("product_a", "product_b", "pair_orders", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def _products() -> Column:
+    return F.collect_list("product_id").alias("products")
+
+
+def _block_pairs(members: DataFrame, block_size: int) -> DataFrame:
+    """Cut each basket into blocks, and deal out every ``left, right`` pair of its blocks to the tasks."""
+    counts = members.groupBy("order_id").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    blocks = (
+        join_lookup(members, counts, "order_id")
+        .groupBy("order_id", "blocks", F.expr("pmod(xxhash64(product_id), blocks) AS own"))
+        .agg(_products())
+        .selectExpr("order_id", "products", "own", "explode(sequence(0, blocks - 1)) AS other")
     )
+    left, right = blocks.toDF("order_id", "left", "i", "j"), blocks.toDF("order_id", "right", "j", "i")
+    # A broadcast join would leave all pairs of a basket's blocks to the few tasks that hold them.
+    return left.join(right.hint("merge"), ["order_id", "i", "j"]).select("left", "right")
 
 
-def _count_shared_baskets(members: DataFrame, block_size: int) -> DataFrame:
-    blocks = members.groupBy("order_id").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    sized = join_lookup(members, blocks.where("blocks > 1"), "order_id", "left").fillna({"blocks": 1})
-    left = sized.selectExpr("order_id", "product_id AS product_a", "explode(sequence(0, blocks - 1)) AS block")
-    right = sized.selectExpr("order_id", "product_id AS product_b", "pmod(xxhash64(product_id), blocks) AS block")
-    met = left.join(right, ["order_id", "block"]).where("product_a < product_b")
-    return met.groupBy("product_a", "product_b").agg(F.count("*").alias("shared"))
+def _add_sat_out_baskets(pairs: DataFrame, sat_out: DataFrame, in_bulk: DataFrame) -> DataFrame:
+    """Add to ``pair_orders`` the bulk order, if any, that both products are in but one of them sat out."""
+    for side in "ab":
+        pairs = pairs.join(sat_out.toDF(f"product_{side}", f"basket_{side}"), f"product_{side}", "left")
+    # Of the two baskets sat out, only the smaller can hold the other product as well.
+    wanted = pairs.selectExpr(
+        "*",
+        "if(basket_a < basket_b, basket_a, basket_b).order_id AS order_id",
+        "if(basket_a < basket_b, product_b, product_a) AS product_id",
+    )
+    checked = wanted.join(in_bulk, ["order_id", "product_id"], "left")
+    return checked.selectExpr("product_a", "product_b", "pair_orders + if(size IS NULL, 0, 1) AS pair_orders")
 
 
 def copurchase_clusters(fact: DataFrame, one_in: int = 10) -> DataFrame:

@@ -17,12 +17,13 @@ from tests.comparison import run_sql
 PURCHASES = "order_id string, product_id string"
 
 
-def test_pairs_are_exact_when_baskets_are_split_into_blocks(spark):
+@pytest.mark.parametrize(("products", "block_size"), [(40, 4), (150, 2)])
+def test_pairs_are_exact_when_baskets_are_split_into_blocks(spark, products, block_size):
     rng = random.Random(3)
-    baskets = [{f"p{rng.randrange(40)}" for _ in range(rng.choice([1, 2, 3, 3, 30]))} for _ in range(40)]
+    baskets = [{f"p{rng.randrange(products)}" for _ in range(rng.choice([1, 2, 3, 3, 30]))} for _ in range(40)]
     shared = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     bought = frame(spark, PURCHASES, [(str(n), product) for n, basket in enumerate(baskets) for product in basket] * 2)
-    found = rows(product_pairs(bought, block_size=4), "product_a", "product_b", "pair_orders")
+    found = rows(product_pairs(bought, block_size), "product_a", "product_b", "pair_orders")
     assert found == sorted((*pair, count) for pair, count in shared.items() if count >= 2)
 
 
