@@ -60,7 +60,9 @@ def stored(df: DataFrame) -> DataFrame:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a narrow lookup once and count it; mark it for broadcast only within ``max_rows``."""
     lookup = checkpointed(df)
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+    # One task counts, and stops at the first row too many.
+    is_small = lookup.coalesce(1).limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(lookup) if is_small else lookup
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

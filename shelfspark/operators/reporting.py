@@ -26,7 +26,7 @@ def kpi_summary(matrix: DataFrame, delist: DataFrame, promo: DataFrame, category
         F.zeroifnull(F.sum("skus")).alias("skus"),
         F.count("delisted").alias("delisted"),
         F.max("promo_roi_total").alias("promo_roi"),
-        percent_change(total("event_gmv"), F.sum("gmv_wk")).alias("promo_lift_pct"),
+        percent_change(total("event_gmv"), F.sum(F.col("gmv_wk").cast("decimal(28,8)"))).alias("promo_lift_pct"),
     )
 
 

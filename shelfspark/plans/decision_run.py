@@ -52,6 +52,7 @@ def run_decisions(
     manifests.withdraw_manifest(spark, output_dir, manifests.RUN_MANIFEST)
     publish(tables, output_dir, policy.price_bands)
     outputs = checkpointed(measure_published(spark, output_dir))
+    # CSV files that came with the exports are fingerprinted too, even if the run has no use for them.
     files = file_fingerprints(spark, input_dir, "*.csv", *map(literal_path, exports.values()))
     record = manifests.run_manifest(policy, fact, files, outputs, checks)
     manifests.write_manifest(record, output_dir, manifests.RUN_MANIFEST)

@@ -66,7 +66,7 @@ def publish(tables: Mapping[str, DataFrame], output_dir: str, bands: PriceBands)
 
 def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """Read a decision table that ``publish`` wrote."""
-    return csv_scan_exact(spark, f"{output_dir}/{name}", OUTPUT_SCHEMAS[name])
+    return csv_scan_exact(spark, f"{output_dir}/{name}", OUTPUT_SCHEMAS[name], multiLine=True)
 
 
 def measure_published(spark: SparkSession, output_dir: str) -> DataFrame:
