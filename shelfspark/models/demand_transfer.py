@@ -1,15 +1,17 @@
-"""How much demand stays on the shelf when a product leaves it. A shelf is one category's price band.
+"""How much of a product's demand stays with its neighbours when it stops selling.
 
-Products that stopped selling are natural experiments. If all their demand moves to the rest of the
-shelf, the shelf keeps growing like the marketplace; if none does, it falls behind by their share.
+Products that left are natural experiments. If all their demand moves to the rest of their category, the
+category's share of the marketplace stays as it was; if none does, that share falls by theirs.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.execution import broadcast_if_small, checkpointed, join_lookup
+from shelfspark.execution import broadcast_if_small, checkpointed
 from shelfspark.functions.bands import band_of
-from shelfspark.functions.dates import month_number
+from shelfspark.functions.dates import week_start
 from shelfspark.functions.numbers import ratio
 from shelfspark.operators.scoring import SKU
 from shelfspark.policy import PriceBands
@@ -19,101 +21,106 @@ from shelfspark.policy import PriceBands
 MISSED_PURCHASES = 8
 LEAST_PURCHASES = 5
 
-# How far a band's true rate is expected to lie from the rate over all bands.
-BAND_SPREAD = 0.15
-
 
-def shelf_changes(fact: DataFrame, bands: PriceBands) -> DataFrame:
-    """Per shelf and month: purchases in the month ``before`` and ``after``, and those ``vacated`` by its ``exits``.
+def weekly_exits(fact: DataFrame, bands: PriceBands) -> DataFrame:
+    """Per category, band and week: ``purchases``, and the ``exits`` that sold their last and the share they ``held``.
 
-    A purchase is an order that holds the product. A product's shelf follows its mean price, and it exits
-    in the month of its last sale, vacating what it sold in the month before.
+    A purchase is an order that holds the product. A product's band is that of its mean price, and its
+    share is that of all the marketplace's purchases between its first week and its last.
     """
-    months = checkpointed(
+    weeks = checkpointed(
         fact.where("price > 0")
-        .groupBy("cat", "product_id", month_number("ts").alias("month"))
+        .groupBy("cat", "product_id", week_start("ts").alias("week"))
         .agg(F.count_distinct("order_id").alias("purchases"), F.sum("price").alias("gmv"), F.count("*").alias("units"))
     )
-    # One row per calendar month, which a single task can order.
-    following = Window.orderBy("month").rowsBetween(1, Window.unboundedFollowing)
-    calendar = months.groupBy("month").agg(F.sum("purchases").alias("market"))
-    calendar = broadcast_if_small(calendar.withColumn("market_later", F.zeroifnull(F.sum("market").over(following))))
+    # One task orders the calendar's weeks.
+    calendar = weeks.groupBy("week").agg(F.sum("purchases").alias("market"))
+    calendar = calendar.withColumn("market_from_here", F.sum("market").over(Window.orderBy(F.desc("week"))))
 
     life = Window.partitionBy("cat", "product_id")
-    bought, market_since = F.sum("purchases").over(life), F.min("market_later").over(life)
-    market_during = F.max(F.col("market") + F.col("market_later")).over(life) - market_since
-    has_left = (bought >= LEAST_PURCHASES) & (ratio(bought, market_during) * market_since >= MISSED_PURCHASES)
-    products = months.join(calendar, "month").select(
-        "cat",
-        "month",
-        "purchases",
-        band_of(ratio(F.sum("gmv").over(life), F.sum("units").over(life)), bands).alias("price_band"),
-        (has_left & (F.col("month") == F.max("month").over(life) - 1)).alias("leaving"),
+    bought = F.sum("purchases").over(life)
+    market_since = F.min(F.col("market_from_here") - F.col("market")).over(life)
+    share = ratio(bought, F.max("market_from_here").over(life) - market_since)
+    has_left = (bought >= LEAST_PURCHASES) & (share * market_since >= MISSED_PURCHASES)
+    return (
+        weeks.join(broadcast_if_small(calendar), "week")
+        .withColumn("price_band", band_of(ratio(F.sum("gmv").over(life), F.sum("units").over(life)), bands))
+        .withColumn("held", F.when(has_left & (F.col("week") == F.max("week").over(life)), share))
+        .groupBy("cat", "price_band", "week")
+        .agg(F.sum("purchases").alias("purchases"), F.count("held").alias("exits"), F.sum("held").alias("held"))
     )
-    shelves = products.groupBy("cat", "price_band", "month").agg(
-        F.sum("purchases").alias("before"),
-        F.expr("sum(if(leaving, purchases, 0)) AS vacated"),
-        F.count_if("leaving").alias("exits"),
-    )
-    two_months_on = Window.partitionBy("cat", "price_band").orderBy("month").rangeBetween(2, 2)
-    after = F.zeroifnull(F.sum("before").over(two_months_on))
-    return shelves.withColumns({"after": after, "month": F.col("month") + 1})
 
 
-def transfer_rates(changes: DataFrame) -> DataFrame:
-    """``price_band, exits, transfer_rate, standard_error`` from ``shelf_changes``.
+def retention(exits: DataFrame, within: Sequence[str]) -> DataFrame:
+    """One row of ``exits, rate, standard_error``: how much of a leaver's demand stays ``within`` its group.
 
-    Within each month, a shelf's growth relative to the marketplace's is regressed on the share that it
-    vacated, weighted by its size; the slope is minus the share lost. Each band's estimate is drawn towards
-    that of all bands as far as its noise warrants. Without any exit the rate is 0: all demand is lost.
+    Each group's weekly share of the marketplace is regressed on the share that its leavers have vacated so
+    far, with an intercept per group; the slope is minus the part that is lost. Without any exit to learn
+    from, the rate is 0 and has no standard error.
     """
-    month = Window.partitionBy("month")
-    market_before = F.sum("before").over(month)
-    growth = ratio(ratio("after", "before"), ratio(F.sum("after").over(month), market_before)) - 1
-    exposure = ratio("vacated", "before") - ratio(F.sum("vacated").over(month), market_before)
-    sums = checkpointed(
-        changes.withColumns({"x": exposure, "y": growth})
-        .where("y IS NOT NULL")
-        .groupBy("price_band")
+    group, week = Window.partitionBy(*within), Window.partitionBy("week")
+    earlier = group.orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+
+    def above_usual(value: Column) -> Column:
+        return value - ratio(F.sum(value * F.col("market")).over(group), F.sum("market").over(group))
+
+    # Demand that is lost shrinks the marketplace too, which lifts every group's share in proportion.
+    net_vacated = F.col("vacated") - F.col("usual_share") * F.sum("vacated").over(week)
+    groups = (
+        _every_week(exits, within)
+        .withColumn("market", F.sum("purchases").over(week))
+        .withColumn("usual_share", ratio(F.sum("purchases").over(group), F.sum("market").over(group)))
+        .withColumn("vacated", F.zeroifnull(F.sum("held").over(earlier)))
+        .withColumn("vacated", net_vacated)
+        .withColumns({"x": above_usual(F.col("vacated")), "y": above_usual(ratio("purchases", "market"))})
+        .groupBy(*within)
         .agg(
             F.sum("exits").alias("exits"),
-            F.count("*").alias("cells"),
-            *[F.expr(f"sum(before * {a} * {b}) AS {a}{b}") for a, b in ["xx", "xy", "yy"]],
+            F.count("*").alias("weeks"),
+            # A share's variance is about its usual value over the week's purchases.
+            *[F.expr(f"sum({a} * {b} * market / usual_share) AS {a}{b}") for a, b in ["xx", "xy", "yy"]],
         )
     )
-    slope = ratio(F.sum("xy"), F.sum("xx"))
-    noise = F.greatest(ratio(F.sum("yy") - slope * F.sum("xy"), F.sum("cells") - 1), F.lit(0.0))
-    pooled = sums.agg(F.struct(slope.alias("slope"), noise.alias("noise"), F.sum("xx").alias("xx"))).scalar()
-
-    prior = F.col("pooled.noise") / BAND_SPREAD**2
-    weight = F.col("xx") + prior
-    rate = 1 + ratio(F.col("xy") + prior * F.col("pooled.slope"), weight)
-    variance = ratio("pooled.noise", weight) + ratio(prior, weight) ** 2 * ratio("pooled.noise", "pooled.xx")
-    return sums.withColumn("pooled", pooled).select(
-        "price_band",
-        "exits",
-        F.least(F.greatest(rate, F.lit(0.0)), F.lit(1.0)).alias("transfer_rate"),
-        F.sqrt(variance).alias("standard_error"),
+    slope = ratio(F.sum("xy"), F.when(F.count("*") > 1, F.sum("xx")))
+    # The larger of the variances with independent weeks and with only the groups independent.
+    by_week = ratio(ratio(F.sum("yy") - slope * F.sum("xy"), F.sum("weeks") - F.count("*")), F.sum("xx"))
+    misfit = F.expr("sum(xy * xy)") - 2 * slope * F.expr("sum(xy * xx)") + slope**2 * F.expr("sum(xx * xx)")
+    return groups.agg(
+        F.zeroifnull(F.sum("exits")).alias("exits"),
+        F.least(F.greatest(1 + slope, F.lit(0.0)), F.lit(1.0)).alias("rate"),
+        F.when(slope.isNotNull(), F.sqrt(F.greatest(by_week, ratio(misfit, F.sum("xx") ** 2), F.lit(0.0)))).alias(
+            "standard_error"
+        ),
     )
 
 
-def transferred_demand(flagged: DataFrame, rates: DataFrame) -> DataFrame:
-    """Split each delisted SKU's GMV into what moves to kept SKUs of its shelf and what is lost.
+def _every_week(exits: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The totals of each group in each week in which the marketplace sold anything."""
+    calendar = exits.agg(F.collect_set("week")).scalar()
+    blanks = exits.select(*within).distinct().withColumn("week", calendar).withColumn("week", F.explode("week"))
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ["purchases", "exits", "held"]]
+    return exits.unionByName(blanks, allowMissingColumns=True).groupBy(*within, "week").agg(*totals)
+
+
+def transferred_demand(delist: DataFrame, in_category: DataFrame, in_band: DataFrame) -> DataFrame:
+    """Split each delisted SKU's GMV into what moves to kept SKUs and what is lost, by two rates of ``retention``.
 
-    Nothing moves on a shelf that keeps no SKU.
+    ``same_band_gmv`` is the part of the transfer that stays in the SKU's own band. Demand is valued at the
+    delisted SKU's prices wherever it goes.
     """
-    stocked = flagged.where("reason IS NULL").select("cat", "price_band").distinct()
-    shelf_rates = broadcast_if_small(stocked.join(rates, "price_band"))
-    rate, gmv = F.zeroifnull("transfer_rate"), F.zeroifnull("gmv").cast("double")
-    return join_lookup(flagged.where("reason IS NOT NULL"), shelf_rates, ["cat", "price_band"], "left").select(
+    rate, gmv = F.col("learnt.rate"), F.zeroifnull("gmv").cast("double")
+    rates = {"learnt": in_category.select(F.struct("*")).scalar(), "band_rate": in_band.select("rate").scalar()}
+    # Adding zero turns -0.0 into 0.0.
+    return delist.withColumns(rates).select(
         "cat",
         *SKU,
         "reason",
         "items",
         gmv.alias("gmv"),
-        F.zeroifnull("exits").alias("exits"),
+        "learnt.exits",
         rate.alias("transfer_rate"),
-        "standard_error",
+        "learnt.standard_error",
         (gmv * rate + 0.0).alias("transferred_gmv"),
+        (gmv * F.least(rate, "band_rate") + 0.0).alias("same_band_gmv"),
         (gmv * (1 - rate) + 0.0).alias("lost_gmv"),
     )

@@ -98,9 +98,10 @@ def poor_review_causes(spark: SparkSession, data_dir: str, *, policy: Policy = D
 def delist_demand_transfer(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Estimate, from products that stopped selling, how much of each delisted SKU's GMV moves to kept SKUs."""
     fact = stored(full_fact(spark, data_dir, policy))
-    rates = demand_transfer.transfer_rates(demand_transfer.shelf_changes(fact, policy.price_bands))
-    skus = Assortment(main_category_rows(fact, policy), policy)
-    return demand_transfer.transferred_demand(skus.flagged, rates).drop("cat")
+    exits = checkpointed(demand_transfer.weekly_exits(fact, policy.price_bands))
+    rates = [demand_transfer.retention(exits, within) for within in (["cat"], ["cat", "price_band"])]
+    delist = Assortment(main_category_rows(fact, policy), policy).delist
+    return demand_transfer.transferred_demand(delist, *rates).drop("cat")
 
 
 def delist_basket_exposure(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:

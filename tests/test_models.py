@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from shelfspark.models.categories import MEASURES, predict_categories
-from shelfspark.models.demand_transfer import shelf_changes, transfer_rates
+from shelfspark.models.demand_transfer import retention, weekly_exits
 from shelfspark.models.elasticity import fit_elasticities
 from shelfspark.models.forecast import forecast_daily_units
 from shelfspark.models.freight import expected_freight
@@ -156,8 +156,8 @@ def test_a_planted_transfer_rate_is_recovered_despite_growth(spark, planted):
             for product, demand in [("leaver", 0 if gone else 20), ("stayer", 20 + 20 * planted * gone)]:
                 unit = {"cat": str(shelf), "product_id": f"{product}{shelf}", "ts": datetime(2017, month, 15)}
                 sold += [unit] * rng.poisson(demand * 1.05**month)
-    rates = transfer_rates(shelf_changes(sales(spark, *sold), PriceBands()))
-    ((rate, error),) = rows(rates, "transfer_rate", "standard_error")
+    rates = retention(weekly_exits(sales(spark, *sold), PriceBands()), ["cat"])
+    ((rate, error),) = rows(rates, "rate", "standard_error")
     assert error < 0.1
     assert rate == pytest.approx(planted, abs=0.15)
 
