@@ -9,9 +9,14 @@ from shelfspark.functions.numbers import column
 from shelfspark.policy import Period
 
 
+def instant(text: str | None) -> Column:
+    """A zone-less timestamp literal. A Python datetime would be taken to lie in the local time zone."""
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def midnight(day: date) -> Column:
     """The first instant of a day."""
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
+    return instant(day.isoformat())
 
 
 def days(count: int) -> Column:

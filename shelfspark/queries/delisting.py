@@ -6,18 +6,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.execution import checkpointed, concurrently, fresh_path, stored
+from shelfspark.execution import checkpointed, stored
 from shelfspark.functions.dates import midnight
 from shelfspark.functions.numbers import as_doubles
 from shelfspark.models import demand_transfer
 from shelfspark.operators import delisting
 from shelfspark.operators.assortment import flag_delisted
 from shelfspark.operators.scoring import sku_metrics, weighted_score
-from shelfspark.plans.decisions import Assortment, build_fact, main_category_rows
-from shelfspark.plans.incremental import DelistRegister
+from shelfspark.plans.decisions import Assortment, main_category_rows
 from shelfspark.policy import DEFAULT_POLICY, Policy, Weights
 from shelfspark.queries.inputs import full_fact, main_assortment, main_fact
-from shelfspark.sources.marketplace import Marketplace
 from shelfspark.sources.tables import read_table
 
 # The weightings that a sweep tries besides the policy's own, which is called "standard".
@@ -28,12 +26,6 @@ ALTERNATIVE_WEIGHTINGS = {
 }
 
 
-def _assortment_as_of(spark: SparkSession, data_dir: str, policy: Policy, day: date | None) -> Assortment:
-    market = Marketplace.from_parquet(spark, data_dir)
-    known = market.as_of(day) if day else market
-    return Assortment(build_fact(known, policy.price_bands, [policy.main_category]), policy)
-
-
 def delist_policy_sweep(
     spark: SparkSession,
     data_dir: str,
@@ -64,26 +56,10 @@ def delist_backtest(
 ) -> DataFrame:
     """Take the delist decision with what was known on a past day, and see what its SKUs sold afterwards."""
     later = main_fact(spark, data_dir, policy).where(F.col("ts") >= midnight(as_of))
-    outcomes = delisting.backtest(_assortment_as_of(spark, data_dir, policy, as_of).flagged, later)
+    outcomes = delisting.backtest(main_assortment(spark, data_dir, policy, as_of).flagged, later)
     return as_doubles(outcomes.drop("cat"), "gmv_before", "gmv_after")
 
 
-def delist_list_merge(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    policy: Policy = DEFAULT_POLICY,
-    as_of: date = date(2018, 4, 1),
-) -> DataFrame:
-    """Open a register with the delist list of a past day, merge today's into it and report the changes."""
-    earlier, current = concurrently(
-        spark, lambda day: checkpointed(_assortment_as_of(spark, data_dir, policy, day).delist), [as_of, None]
-    )
-    register = DelistRegister(spark, fresh_path(spark, "delist-register"))
-    register.merge(earlier, as_of.isoformat())
-    return register.merge(current, "current")
-
-
 def delist_substitutes(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Propose for each delisted SKU the kept SKU of its band that is nearest in price."""
     return delisting.nearest_substitutes(main_assortment(spark, data_dir, policy).flagged).drop("cat")

@@ -4,7 +4,8 @@ from shelfspark.queries.assortment_sql import DELIST_LIST, EXACT_GMV, FLAGGED_SK
 from shelfspark.queries.inputs_sql import FULL_FACT, MAIN_FACT, half_away, sales
 
 
-def _flagged_as_of(day: str) -> str:
+def flagged_as_of(day: str) -> str:
+    """SQL for the main category's flagged SKUs, from what was known before a day."""
     return flagged(f"SELECT * FROM ({sales(day)}) WHERE cat = 'housewares'")
 
 
@@ -30,7 +31,7 @@ LEFT JOIN (SELECT {SKU}, true AS listed FROM ({DELIST_LIST})) USING ({SKU})
 GROUP BY weighting, delist_pct"""
 
 DELIST_BACKTEST = f"""
-WITH decided AS (SELECT *, coalesce(reason, 'kept') AS outcome FROM ({_flagged_as_of("2018-01-01")})),
+WITH decided AS (SELECT *, coalesce(reason, 'kept') AS outcome FROM ({flagged_as_of("2018-01-01")})),
 later AS (
     SELECT outcome, count(DISTINCT ({SKU})) AS skus_selling, count(*) AS units, sum(price) AS sales,
         avg(review_score) AS review_after
@@ -41,15 +42,6 @@ FROM (SELECT outcome, count(*) AS skus, coalesce(sum({EXACT_GMV}), 0)::DOUBLE AS
     FROM decided GROUP BY outcome) earlier
 LEFT JOIN later USING (outcome)"""
 
-DELIST_LIST_MERGE = f"""
-SELECT {SKU},
-    CASE WHEN was.reason IS NULL THEN 'added' WHEN now.reason IS NULL THEN 'removed'
-        ELSE 'reason_changed' END AS change_kind,
-    was.reason AS old_reason, now.reason AS new_reason, was.score AS old_score, now.score AS new_score
-FROM (SELECT * FROM ({_flagged_as_of("2018-04-01")}) WHERE reason IS NOT NULL) was
-FULL JOIN ({DELIST_LIST}) now USING ({SKU})
-WHERE was.reason IS DISTINCT FROM now.reason"""
-
 DELIST_SUBSTITUTES = f"""
 WITH range_skus AS ({FLAGGED_SKUS})
 SELECT gone.product_id, gone.seller_id, gone.price_band, gone.avg_price, kept.product_id AS substitute_product_id,

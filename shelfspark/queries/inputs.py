@@ -1,6 +1,7 @@
 """The three scopes of the fact table that queries start from."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,8 @@ def full_fact(spark: SparkSession, data_dir: str, policy: Policy, *, reviews: bo
     return _fact(spark, data_dir, policy, None, reviews)
 
 
-def main_assortment(spark: SparkSession, data_dir: str, policy: Policy) -> Assortment:
-    """The scored SKUs of the main category."""
-    return Assortment(main_fact(spark, data_dir, policy), policy)
+def main_assortment(spark: SparkSession, data_dir: str, policy: Policy, as_of: date | None = None) -> Assortment:
+    """The scored SKUs of the main category, optionally from only what was known before a day."""
+    market = Marketplace.from_parquet(spark, data_dir)
+    known = market.as_of(as_of) if as_of else market
+    return Assortment(build_fact(known, policy.price_bands, [policy.main_category]), policy)

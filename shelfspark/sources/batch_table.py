@@ -1,8 +1,8 @@
 """A Parquet table that incremental jobs change one named batch at a time, each exactly once.
 
 A batch writes only its own rows, to ``batch=N/``, and then a marker under ``_batches/``. Readers follow
-the markers, so a batch that was stopped halfway is invisible, and one that is replayed is skipped. The
-cost of a batch follows its own size, not the table's. One job at a time may write to a table.
+the markers, so a batch that was stopped halfway is invisible, and one that is replayed is skipped.
+One job at a time may write to a table.
 """
 
 from collections.abc import Sequence

@@ -9,19 +9,18 @@ from pyspark.sql import functions as F
 
 from shelfspark.execution import checkpointed
 from shelfspark.functions.bands import band_margin
-from shelfspark.functions.dates import day_of
+from shelfspark.functions.dates import day_of, instant
 from shelfspark.functions.numbers import ratio, total
 from shelfspark.functions.rounding import half_away
 from shelfspark.operators.campaigns import hourly_totals, running_lift
-from shelfspark.operators.fact import FACT_SCHEMA, ITEM_COLUMNS, ITEM_KEY
+from shelfspark.operators.fact import FACT_SCHEMA, ITEM_KEY
 from shelfspark.operators.structure import MATRIX_SCHEMA, band_matrix
 from shelfspark.plans.decisions import build_fact
 from shelfspark.policy import Policy
 from shelfspark.sources.batch_table import BatchTable
 from shelfspark.sources.marketplace import Marketplace
-from shelfspark.sources.schemas import FACT_INPUT_SCHEMAS
 from shelfspark.sources.tables import union_all
-from shelfspark.streaming.runner import StreamJob, advance_state_if_stored
+from shelfspark.streaming.runner import StreamJob
 
 DAILY_TOTALS_SCHEMA = "sale_date date, cat string, price_band string, items bigint, gmv decimal(28,2), gp double"
 MONITOR_SCHEMA = """
@@ -30,17 +29,21 @@ MONITOR_SCHEMA = """
 
 
 def fact_ingest(market: Marketplace, policy: Policy, path: str) -> StreamJob:
-    """Append each unit to the fact table once, however late it is resent."""
-    lines = BatchTable(market.spark, f"{path}/order_items", FACT_INPUT_SCHEMAS["order_items"], append_only=True)
+    """Append each unit to the fact table once, however late it is resent.
+
+    The table itself is the memory of what was seen. A resend has its original's purchase time, so a batch
+    looks only at the stored files that overlap its own span of purchase times.
+    """
     fact = BatchTable(market.spark, f"{path}/fact_items", FACT_SCHEMA, append_only=True)
 
-    def store(first_seen: DataFrame, batch: int) -> None:
-        advance_state_if_stored(first_seen, lines, batch)
-        lines.append(first_seen, batch)
-        arrived = market.replacing(order_items=lines.read_batch(batch))
-        fact.append(build_fact(arrived, policy.price_bands, policy.categories), batch)
+    def store(lines: DataFrame, batch: int) -> None:
+        arrived = build_fact(market.replacing(order_items=lines), policy.price_bands, policy.categories)
+        units = checkpointed(arrived.distinct())
+        earliest, latest = units.agg(F.min("ts").cast("string"), F.max("ts").cast("string")).first()
+        seen = fact.read().where(F.col("ts").between(instant(earliest), instant(latest)))
+        fact.append(units.join(seen, ITEM_KEY, "left_anti"), batch)
 
-    return StreamJob(market.items.select(ITEM_COLUMNS).dropDuplicates(ITEM_KEY), store, path, fact.read)
+    return StreamJob(market.items, store, path, fact.read)
 
 
 def live_band_matrix(market: Marketplace, policy: Policy, path: str) -> StreamJob:

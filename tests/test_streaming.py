@@ -37,7 +37,7 @@ def review_means(market):
 
 # Each stream's input table, its job, the tables that one batch commits to, and the same result in batch.
 STREAMS = {
-    "fact": ("order_items", sales.fact_ingest, 2, lambda market: policy_fact(market).distinct()),
+    "fact": ("order_items", sales.fact_ingest, 1, lambda market: policy_fact(market).distinct()),
     "matrix": ("order_items", sales.live_band_matrix, 2, lambda market: band_structure(policy_fact(market), POLICY)),
     "days": ("order_items", sales.daily_band_totals, 1, daily_totals),
     "hours": ("order_items", sales.promo_monitor, 1, hourly_lift),
