@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -203,6 +204,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             if getattr(args, option) and option not in inspect.signature(QUERIES[args.name]).parameters:
                 parser.error(f"{args.name} takes no --{option.replace('_', '-')}")
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("shelfspark").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"shelfspark {args.command}")
     try:
         return args.run(spark, _policy(spark, args), args) or 0

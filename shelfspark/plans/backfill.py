@@ -1,5 +1,6 @@
 """A monthly history of the band matrix that can be resumed, or redone month by month."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 from itertools import batched
@@ -14,6 +15,8 @@ from shelfspark.policy import Period, Policy
 from shelfspark.sources.storage import Folder
 from shelfspark.sources.tables import conform, empty_table
 
+log = logging.getLogger(__name__)
+
 HISTORY_SCHEMA = f"sale_month date, {MATRIX_SCHEMA}"
 
 
@@ -70,3 +73,4 @@ class MatrixHistory:
         writer.partitionBy("sale_month").parquet(self.path)
         for month in sorted(set(months) - self.finished_months()):
             self._markers.create_text(month.isoformat())
+        log.info("%s: stored %d months from %s to %s", self.path, len(months), months[0], months[-1])

@@ -1,5 +1,6 @@
 """The decision run: raw exports in; six reconciled decision tables and a manifest out."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from shelfspark.sources.marketplace import Marketplace, locate_exports
 from shelfspark.sources.storage import Folder, literal_path, read_small_file
 from shelfspark.sources.tables import replace_table, union_all, write_table
 
+log = logging.getLogger(__name__)
+
 
 def read_policy(spark: SparkSession, path: str) -> Policy:
     """Read and check a policy file."""
@@ -44,11 +47,13 @@ def run_decisions(
     market = Marketplace.from_exports(spark, input_dir, exports)
 
     fact = replace_table(build_fact(market, policy.price_bands, policy.categories), f"{output_dir}/fact_items")
+    log.info("stored the fact of %s; deciding under policy %s", input_dir, policy.policy_version)
     decided = main_category_rows(fact, policy)
     tables = decision_tables(fact, decided, policy)
     checks = reconcile_tables(decided, tables, policy, [policy.main_category])
     reconciliation.require_reconciled(checks)
 
+    log.info("the decision tables reconcile; publishing them in %s", output_dir)
     manifests.withdraw_manifest(spark, output_dir, manifests.RUN_MANIFEST)
     publish(tables, output_dir, policy.price_bands)
     outputs = checkpointed(measure_published(spark, output_dir))

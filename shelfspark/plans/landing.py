@@ -1,6 +1,7 @@
 """Intake of raw data: land CSV drops as typed tables, and screen order lines before analysis."""
 
 import json
+from collections import defaultdict
 from collections.abc import Mapping
 from itertools import batched
 
@@ -13,7 +14,7 @@ from shelfspark.sources.batch_table import BatchTable
 from shelfspark.sources.csv_files import csv_scan
 from shelfspark.sources.marketplace import Marketplace
 from shelfspark.sources.schemas import MARKETPLACE_SCHEMAS
-from shelfspark.sources.storage import Folder, literal_path
+from shelfspark.sources.storage import Folder, StoredFile, literal_path
 from shelfspark.sources.tables import write_table, table_path
 
 FILES_PER_BATCH = 10_000
@@ -39,29 +40,43 @@ def land_files(
     """Append the CSV files in ``<drop_dir>/<table>/`` to typed tables, each file once; return those landed now.
 
     ``expected_sizes`` maps each file's relative path to its size in bytes. A file with another size or
-    none, such as a broken transfer, is refused: the others are landed, and then ``IncompleteFileError``
-    is raised. A batch of files is recorded together with its rows, so the job can be stopped at any time.
+    none, such as a broken transfer, is refused, and so is one that has changed since it was landed. The
+    others are landed first, and then ``IncompleteFileError`` is raised.
+
+    A batch of files is recorded together with its rows, so the job can be stopped at any time.
     ``max_batches`` ends a run early, after that many batches per table; the next run goes on from there.
     """
     drops = Folder(spark, drop_dir)
 
-    def land(name: str) -> tuple[list[str], list[str]]:
+    def land(name: str) -> tuple[list[StoredFile], list[StoredFile]]:
         table = landed_table(spark, data_dir, name)
         earlier = [json.loads(note) for note in table.notes()]
-        done = {path for batch in earlier for path in batch}
-        new = [file for file in drops.files(f"{name}/*.csv") if file.path not in done]
-        whole = [file.path for file in new if file.bytes == expected_sizes.get(file.path)]
-        batches = list(batched(whole, files_per_batch))[:max_batches]
-        for number, paths in enumerate(batches, len(earlier) + 1):
-            sources = [literal_path(f"{drops.path}/{path}") for path in paths]
-            rows = csv_scan(spark, sources, MARKETPLACE_SCHEMAS[name])
-            table.append(rows, number, note=json.dumps(paths))
-        return [path for paths in batches for path in paths], sorted({file.path for file in new} - set(whole))
+        done = {path: size for batch in earlier for path, size in batch}
+        whole, refused = [], []
+        for file in drops.files(f"{name}/*.csv"):
+            if file.bytes != done.get(file.path, expected_sizes.get(file.path)):
+                refused.append(file)
+            elif file.path not in done:
+                whole.append(file)
+
+        batches = _batches_with_one_header(drops, whole, files_per_batch)[:max_batches]
+        for number, files in enumerate(batches, len(earlier) + 1):
+            paths = [literal_path(f"{drops.path}/{file.path}") for file in files]
+            table.append(csv_scan(spark, paths, MARKETPLACE_SCHEMAS[name]), number, note=json.dumps(files))
+        return [file for files in batches for file in files], refused
 
     results = concurrently(spark, land, MARKETPLACE_SCHEMAS)
-    if refused := [path for _, paths in results for path in paths]:
+    if refused := [file.path for _, files in results for file in files]:
         raise IncompleteFileError(f"not of the expected size: {', '.join(refused)}")
-    return [path for paths, _ in results for path in paths]
+    return [file.path for files, _ in results for file in files]
+
+
+def _batches_with_one_header(drops: Folder, files: list[StoredFile], size: int) -> list[tuple[StoredFile, ...]]:
+    """Files can be read together only if their headers agree, and exporters change theirs over time."""
+    by_header = defaultdict(list)
+    for file in files:
+        by_header[drops.first_line(file.path)].append(file)
+    return [batch for alike in by_header.values() for batch in batched(alike, size)]
 
 
 def quarantine_items(market: Marketplace, output_dir: str) -> DataFrame:

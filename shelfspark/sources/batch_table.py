@@ -5,6 +5,7 @@ the markers, so a batch that was stopped halfway is invisible, and one that is r
 One job at a time may write to a table.
 """
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -17,6 +18,8 @@ from shelfspark.execution import join_lookup
 from shelfspark.sources.storage import Folder
 from shelfspark.sources.tables import conform, empty_table
 
+log = logging.getLogger(__name__)
+
 # Batches that may pile up before they are folded into one full copy of the table.
 COMPACT_AFTER = 100
 
@@ -122,10 +125,17 @@ class BatchTable:
         if self.append_only and kind != "append":
             raise ValueError(f"{self.path} can only be appended to")
         if self.has(name):
+            log.info("%s already has batch %s", self.path, name)
             return
         batch = _Batch(len(self._batches) + 1, kind, str(name))
         rows.write.mode("overwrite").parquet(self._folder(batch))
         self._markers.create_text(batch.marker, note)
         self._batches.append(batch)
+        log.info("%s: %s of batch %s is stored", self.path, kind, name)
         if not self.append_only and len(self._live()) > COMPACT_AFTER:
             self.compact()
+
+
+def any_table_has(folder: Folder, batch: int) -> bool:
+    """Whether a table directly under ``folder`` has applied the batch with that number for a name."""
+    return bool(folder.files(f"*/_batches/*.{batch}"))

@@ -2,6 +2,8 @@
 
 import posixpath
 import uuid
+from codecs import BOM_UTF8
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -58,11 +60,13 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file, without its byte-order mark."""
-        stream = self._fs.open(self._child(name))
-        try:
+        with closing(self._fs.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8-sig")
-        finally:
-            stream.close()
+
+    def first_line(self, name: str, max_bytes: int = 1 << 14) -> bytes:
+        """A file's bytes up to its first line feed, without a byte-order mark."""
+        with closing(self._fs.open(self._child(name))) as stream:
+            return bytes(stream.readNBytes(max_bytes)).removeprefix(BOM_UTF8).partition(b"\n")[0]
 
     def create_text(self, name: str, text: str = "") -> None:
         """Create a small file that readers see whole or not at all."""
@@ -70,11 +74,8 @@ class Folder:
         if self._fs.exists(target):
             raise FileExistsError(f"{self.path}/{name}")
         draft = self._new_path(target.getParent(), f".{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
-        try:
+        with closing(self._fs.create(draft, False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
         if not self._fs.rename(draft, target):
             raise OSError(f"could not create {self.path}/{name}")
 

@@ -56,8 +56,9 @@ def poor_review_alerts(market: Marketplace, policy: Policy, path: str) -> Stream
     means = BatchTable(spark, f"{path}/order_reviews", MEANS_SCHEMA, keys=["order_id"])
     alerts = BatchTable(spark, f"{path}/alerts", f"{_SKU}, items bigint, avg_review double", keys=SKU)
 
-    fact = build_fact(market.without_reviews(), policy.price_bands, [policy.main_category])
-    sales.replace(fact.groupBy(*SKU, "order_id").agg(F.count("*").alias("units")), "first-start")
+    if not sales.has("first-start"):
+        fact = build_fact(market.without_reviews(), policy.price_bands, [policy.main_category])
+        sales.replace(fact.groupBy(*SKU, "order_id").agg(F.count("*").alias("units")), "first-start")
 
     def store(changed: DataFrame, batch: int) -> None:
         advance_state_if_stored(changed, means, batch)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark.session import apply_defaults
-from shelfspark.sources.batch_table import BatchTable
+from shelfspark.sources.batch_table import BatchTable, any_table_has
 from shelfspark.sources.schemas import SCHEMAS
+from shelfspark.sources.storage import Folder
 
 MAX_BYTES_PER_BATCH = 256 << 30
 
@@ -38,8 +39,7 @@ def advance_state_if_stored(changes: DataFrame, table: BatchTable, batch: int) -
 class StreamJob:
     """A stream whose new or changed ``rows`` go to ``store``, batch by batch. ``result`` reads what it keeps.
 
-    The tables and the checkpoint lie together under ``path``. The tables remember batch numbers, so they
-    must not be used with another checkpoint.
+    The tables and the checkpoint lie together under ``path``.
     """
 
     rows: DataFrame
@@ -56,9 +56,13 @@ class StreamJob:
         self._resume(availableNow=True).awaitTermination()
 
     def _resume(self, **trigger: str | bool) -> StreamingQuery:
+        spark = self.rows.sparkSession
+        folder = Folder(spark, self.path)
+        # A new checkpoint would number its batches from 0 again, and the tables would skip them as replays.
+        if not folder.exists("checkpoint") and any_table_has(folder, batch=0):
+            raise FileNotFoundError(f"{self.path} has tables but no checkpoint; restore it or start in a new folder")
         writer = self.rows.writeStream.outputMode("update").foreachBatch(self.store).trigger(**trigger)
         # A query copies the session's settings as it starts, so they can be taken back right away.
-        spark = self.rows.sparkSession
         borrowed = apply_defaults(spark, STATE_SETTINGS)
         try:
             return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()

@@ -1,13 +1,22 @@
 """Comparing a Spark result with the result of SQL in DuckDB, as unordered rows."""
 
 import math
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
+from shelfspark.queries.catalog import QUERIES
 from shelfspark.sources.schemas import SCHEMAS
 
+# The SQL of each ready-made query that has any, by the query's name.
+STATEMENTS = {
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL with the tables of a data folder as views."""

@@ -24,8 +24,7 @@ from shelfspark.sources.marketplace import Marketplace
 from shelfspark.sources.schemas import FACT_INPUT_SCHEMAS
 from shelfspark.sources.tables import read_table
 from tests.builders import frame, rows, sales, stopped_at
-from tests.comparison import assert_same_rows, run_sql
-from tests.test_queries_match_sql import STATEMENTS
+from tests.comparison import STATEMENTS, assert_same_rows, run_sql
 
 
 @pytest.fixture(scope="module")

@@ -45,6 +45,18 @@ def test_a_file_of_the_wrong_size_is_refused_until_it_is_whole(spark, tmp_path,
     assert land_files(spark, folder, sizes, data) == ["category_translation/b.csv"]
 
 
+def test_files_with_another_header_land_and_a_file_that_changed_since_is_refused(spark, tmp_path, drop):
+    (folder, sizes), data = drop, f"{tmp_path}/data"
+    swapped = tmp_path / "drop/category_translation/swapped.csv"
+    size = swapped.write_bytes(b"product_category_name,note,product_category_name_english\r\nx,new,d\r\n")
+    land_files(spark, folder, {**sizes, "category_translation/swapped.csv": size}, data)
+    assert rows(read_table(spark, data, "category_translation")) == [("x", name) for name in "aabbccd"]
+
+    size = swapped.write_bytes(swapped.read_bytes() + b"x,newer,e\r\n")
+    with pytest.raises(IncompleteFileError, match="swapped.csv"):
+        land_files(spark, folder, {"category_translation/swapped.csv": size}, data)
+
+
 def test_accepted_and_quarantined_lines_add_up_to_the_input(spark, awkward_dir, tmp_path):
     market = Marketplace.from_parquet(spark, awkward_dir)
     quarantine_items(market, str(tmp_path))

@@ -1,19 +1,12 @@
 """Every ready-made query with an exact result agrees with its statement in SQL."""
 
 from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
 
 import pytest
 
 from shelfspark.queries.catalog import QUERIES
 from tests.builders import settings
-from tests.comparison import assert_same_rows, run_sql
-
-STATEMENTS = {
-    name: sql
-    for name, query in QUERIES.items()
-    if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
-}
+from tests.comparison import STATEMENTS, assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -1,5 +1,6 @@
 """Streams give the batch result, whatever the batches, and survive being killed inside one."""
 
+import shutil
 from dataclasses import replace
 from datetime import datetime
 
@@ -132,3 +133,11 @@ def test_a_running_stream_picks_up_new_files_and_leaves_the_session_as_it_was(sp
         query.stop()
     assert rows(job.result(), "reviews", "review_score") == [(2, 2.5)]
     assert spark.conf.getAll == before
+
+
+def test_tables_without_their_checkpoint_are_refused_rather_than_skipping_new_rows(spark, tmp_path):
+    stream = deliver(spark, tmp_path, "order_reviews", {"order_id": "a", "review_score": 1})
+    reviews.order_review_means(stream, f"{tmp_path}/store").drain()
+    shutil.copytree(tmp_path / "store", tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(FileNotFoundError, match="no checkpoint"):
+        reviews.order_review_means(stream, f"{tmp_path}/copy").drain()
