@@ -51,7 +51,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as Parquet: readers can prune columns and Spark knows the true size."""
+    """Like ``checkpointed``, but as Parquet: readers can prune columns and Spark knows the true size.
+
+    A loop that joins its state with itself needs this. A checkpoint keeps its plan's size estimate, which
+    such a loop squares in every pass, until planning takes longer than the work.
+    """
     path = scratch_path(df.sparkSession, "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

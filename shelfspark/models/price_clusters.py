@@ -1,15 +1,27 @@
 """Price bands learnt from where each category's sales cluster."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.execution import broadcast_if_small, checkpointed, join_lookup, stored
 from shelfspark.functions.bands import band_of, band_rank
-from shelfspark.functions.numbers import ratio, total
+from shelfspark.functions.numbers import total
 from shelfspark.policy import PriceBands
 
-# The number of the centre nearest to log_price. The margin sends a tie blurred by rounding to the lower one.
-_NEAREST_CENTRE = "1 + size(filter(centres, (centre, i) -> log_price > (centre + get(centres, i + 1)) / 2 + 1e-13))"
+# Distances this close count as a tie that rounding has blurred.
+TIE_MARGIN = 1e-13
+
+
+def _centre(number: int) -> Column:
+    members = f"FILTER (WHERE cluster = {number})"
+    return F.expr(f"sum(log_price * units) {members} / sum(units) {members} AS centre_{number}")
+
+
+def _nearest_centre(numbers: range) -> Column:
+    """The number of the centre nearest to ``log_price``, the lower one in a tie. An emptied centre is null."""
+    distances = {number: f"abs(log_price - centre_{number})" for number in numbers}
+    reach = F.expr(f"least({', '.join(distances.values())})") + TIE_MARGIN
+    return F.coalesce(*[F.when(F.expr(distance) <= reach, number) for number, distance in distances.items()])
 
 
 def natural_bands(fact: DataFrame, start: PriceBands, iterations: int = 10) -> DataFrame:
@@ -22,19 +34,15 @@ def natural_bands(fact: DataFrame, start: PriceBands, iterations: int = 10) -> D
     sold = checkpointed(sold).withColumn("log_price", F.log("price"))
     prices = stored(sold.groupBy("cat", "price", "log_price").agg(F.sum("units").alias("units")))
 
-    means = [
-        ratio(*[F.expr(f"sum({term}) FILTER (WHERE cluster = {number})") for term in ["log_price * units", "units"]])
-        for number in range(1, len(start.names) + 1)
-    ]
-    cluster_means = F.array_compact(F.array(*means)).alias("centres")
+    numbers = range(1, len(start.names) + 1)
+    centres, nearest = [_centre(number) for number in numbers], _nearest_centre(numbers)
     assigned = prices.withColumn("cluster", band_rank(band_of("price", start), start))
     for _ in range(iterations - 1):
-        centres = assigned.groupBy("cat").agg(cluster_means)
-        assigned = join_lookup(prices, centres, "cat").withColumn("cluster", F.expr(_NEAREST_CENTRE))
+        assigned = join_lookup(prices, assigned.groupBy("cat").agg(*centres), "cat").withColumn("cluster", nearest)
 
     clusters = (
-        sold.join(broadcast_if_small(assigned.groupBy("cat").agg(cluster_means)), "cat")
-        .groupBy("cat", F.expr(_NEAREST_CENTRE).alias("band_no"))
+        sold.join(broadcast_if_small(assigned.groupBy("cat").agg(*centres)), "cat")
+        .groupBy("cat", nearest.alias("band_no"))
         .agg(
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),

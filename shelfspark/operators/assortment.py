@@ -8,24 +8,25 @@ from shelfspark.functions.bands import band_rank
 from shelfspark.functions.numbers import column, ratio, total
 from shelfspark.functions.rounding import half_even, nearest
 from shelfspark.operators.ordering import top_rows
+from shelfspark.operators.scoring import score_counts
 from shelfspark.policy import PriceBands, Thresholds
 
 POOR_REVIEWS = "poor_reviews"
 LOW_SCORE = "low_score"
 
 
-def score_quantile(score: Column | str, share: float) -> Column:
-    """The exact, linearly interpolated quantile of scores, held as one count per distinct score.
+def score_quantile(share: float) -> Column:
+    """The exact, linearly interpolated quantile of the scores in ``score_counts``.
 
     Rounding far below the scores' four places removes the noise of interpolation, which could otherwise
     put the cutoff just under the score that it equals.
     """
-    return nearest(F.percentile(score, share), 10)
+    return nearest(F.percentile("score", share, F.col("skus")), 10)
 
 
 def score_cutoff(scorecard: DataFrame, share: float) -> DataFrame:
     """``cat, cutoff``: the score at or below which a category's SKUs are delisted."""
-    return scorecard.groupBy("cat").agg(score_quantile("score", share).alias("cutoff"))
+    return score_counts(scorecard).groupBy("cat").agg(score_quantile(share).alias("cutoff"))
 
 
 def is_poorly_reviewed(thresholds: Thresholds) -> Column:

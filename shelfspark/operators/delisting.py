@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.execution import checkpointed, join_lookup
+from shelfspark.execution import checkpointed, join_lookup, stored
 from shelfspark.functions.dates import day_of
 from shelfspark.functions.numbers import cents, ratio, total
 from shelfspark.functions.rounding import half_away
@@ -19,7 +19,14 @@ from shelfspark.operators.assortment import (
     score_quantile,
 )
 from shelfspark.operators.ordering import top_rows
-from shelfspark.operators.scoring import SKU, score_components, score_statistics, sku_scorecard, weighted_score
+from shelfspark.operators.scoring import (
+    SKU,
+    score_components,
+    score_counts,
+    score_statistics,
+    sku_scorecard,
+    weighted_score,
+)
 from shelfspark.policy import Policy, Thresholds, Weights
 from shelfspark.sources.tables import parameter_grid, union_all
 
@@ -37,11 +44,11 @@ def policy_sweep(
     ]
     scored = flagged_components.select("items", "avg_review", "gmv", "reason", F.inline(F.array(*scores)))
     cuts = [
-        F.struct(F.lit(percent).alias("delist_pct"), score_quantile("score", percent / 100).alias("cutoff"))
+        F.struct(F.lit(percent).alias("delist_pct"), score_quantile(percent / 100).alias("cutoff"))
         for percent in percents
     ]
     # One row per weighting.
-    cutoffs = F.broadcast(scored.groupBy("weighting").agg(F.array(*cuts).alias("cuts")))
+    cutoffs = F.broadcast(score_counts(scored, "weighting").groupBy("weighting").agg(F.array(*cuts).alias("cuts")))
 
     listed, listed_today = delist_reason("score", "cutoff", thresholds).isNotNull(), F.isnotnull("reason")
     outcomes = (
@@ -74,7 +81,7 @@ def prune_in_rounds(metrics: DataFrame, policy: Policy, gmv_budget: float = 0.25
         components = score_components(remaining, F.broadcast(score_statistics(remaining)))
         scorecard = sku_scorecard(components, policy.scoring_weights)
         cutoff = F.broadcast(score_cutoff(scorecard, policy.thresholds.delist_percentile))
-        flagged = checkpointed(flag_delisted(scorecard, cutoff, policy.thresholds).drop("score"))
+        flagged = stored(flag_delisted(scorecard, cutoff, policy.thresholds).drop("score"))
 
         selected = flagged.where("reason IS NOT NULL")
         skus, cost = selected.agg(F.count("*"), total("gmv")).first()

@@ -20,6 +20,9 @@ METRICS = ["items", "gmv", "avg_price", "avg_review", "freight_ratio", "months_a
 # Added to a range before dividing by it, so that a constant column normalises to 0.
 RANGE_PADDING = 1e-9
 
+_FILLED = ["avg_review", "freight_ratio"]
+_EXTREMES = [(name, end) for name in ["gmv", "velocity", *_FILLED] for end in ["min", "max"]]
+
 
 def sku_metrics(fact: DataFrame) -> DataFrame:
     """Units, GMV, mean price, mean review, freight burden and sales velocity per category and SKU."""
@@ -45,14 +48,16 @@ def sku_velocity(totals: DataFrame) -> DataFrame:
 def score_statistics(metrics: DataFrame) -> DataFrame:
     """One row per category: the range of each scored metric and the medians that stand in for gaps.
 
-    An exact median keeps one count per distinct value, merged map-side. The metrics are already
-    rounded, so that is a few hundred reviews and some thousands of freight ratios, however many SKUs.
+    The exact medians are taken over counts per value. The metrics are already rounded, so a category's
+    task sees a few hundred reviews and some thousands of freight ratios, however many SKUs there are.
     """
-    scored = ["gmv", "velocity", "avg_review", "freight_ratio"]
-    return metrics.groupBy("cat").agg(
-        *[F.min(name).alias(f"{name}_min") for name in scored],
-        *[F.max(name).alias(f"{name}_max") for name in scored],
-        *[F.median(name).alias(f"{name}_median") for name in ["avg_review", "freight_ratio"]],
+    # Rows of the one grouping set are null in the other's column, which the second aggregation skips.
+    counts = metrics.groupingSets([["cat", name] for name in _FILLED], "cat", *_FILLED).agg(
+        F.expr("count(*) AS skus"), *[F.expr(f"{end}({name}) AS {name}_{end}") for name, end in _EXTREMES]
+    )
+    return counts.groupBy("cat").agg(
+        *[F.expr(f"{end}({name}_{end}) AS {name}_{end}") for name, end in _EXTREMES],
+        *[F.expr(f"percentile({name}, 0.5, skus) AS {name}_median") for name in _FILLED],
     )
 
 
@@ -63,8 +68,7 @@ def median_impute(df: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
 
 def minmax_normalize(value: str, metric: str, inverse: bool = False) -> Column:
     """Where ``value`` lies from ``<metric>_min`` (0) to ``<metric>_max`` (1), or the other way round."""
-    low, high = F.col(f"{metric}_min"), F.col(f"{metric}_max")
-    position = (F.col(value) - low).cast("double") / ((high - low).cast("double") + RANGE_PADDING)
+    position = F.expr(f"double({value} - {metric}_min) / (double({metric}_max - {metric}_min) + {RANGE_PADDING}D)")
     return 1 - position if inverse else position
 
 
@@ -101,11 +105,13 @@ def sku_scorecard(components: DataFrame, weights: Weights) -> DataFrame:
     return components.select("cat", *SKU, *METRICS, weighted_score(weights).alias("score"))
 
 
-def score_ranks(scorecard: DataFrame) -> DataFrame:
-    """``cat, score, score_rank``: 1 plus the number of the category's SKUs that score higher.
+def score_counts(scored: DataFrame, by: str = "cat") -> DataFrame:
+    """The number of ``skus`` at each score: at most 10,001 rows per group, enough for exact ranks and quantiles."""
+    return scored.groupBy(by, "score").agg(F.count("*").alias("skus"))
 
-    Ranks are taken over counts per score, of which a category has at most 10,001.
-    """
-    counts = scorecard.where(F.col("score").isNotNull()).groupBy("cat", "score").count()
+
+def score_ranks(scorecard: DataFrame) -> DataFrame:
+    """``cat, score, score_rank``: 1 plus the number of the category's SKUs that score higher."""
+    counts = score_counts(scorecard).where("score IS NOT NULL")
     higher = Window.partitionBy("cat").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select("cat", "score", (F.zeroifnull(F.sum("count").over(higher)) + 1).alias("score_rank"))
+    return counts.select("cat", "score", (F.zeroifnull(F.sum("skus").over(higher)) + 1).alias("score_rank"))

@@ -14,6 +14,7 @@ from shelfspark.sources.tables import union_all
 # Spark's binary reader holds a whole file in memory. Larger files are streamed instead.
 WHOLE_FILE_BYTES = 64 << 20
 CHUNK_BYTES = 8 << 20
+MAX_HASHING_TASKS = 10_000
 
 
 def file_fingerprints(
@@ -66,5 +67,5 @@ def _hash_streamed(spark: SparkSession, root: str, files: list[StoredFile]) -> D
                         size += len(chunk)
                 yield pa.record_batch({"path": [path], "sha256": [digest.hexdigest()], "bytes": [size]})
 
-    one_per_task = _listing(spark, files).repartitionByRange(len(files), "path")
-    return one_per_task.mapInArrow(hash_files, "path string, sha256 string, bytes bigint")
+    spread = _listing(spark, files).repartitionByRange(min(len(files), MAX_HASHING_TASKS), "path")
+    return spread.mapInArrow(hash_files, "path string, sha256 string, bytes bigint")

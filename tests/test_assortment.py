@@ -123,11 +123,13 @@ def delist_exactly(scorecard: list[dict]) -> dict[int, str]:
     return low | poor
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
-def test_repeated_pruning_agrees_with_exact_arithmetic(spark, data, request):
+@pytest.mark.parametrize(
+    ("data", "share", "passes"), [("sample_dir", 0.25, 2), ("awkward_dir", 0.25, 2), ("sample_dir", 0.75, 15)]
+)
+def test_repeated_pruning_agrees_with_exact_arithmetic(spark, data, share, passes, request):
     data_dir = request.getfixturevalue(data)
     remaining, expected = run_sql(SKU_SCORECARD, data_dir).to_pylist(), {}
-    budget = sum(Fraction(str(sku["gmv"] or 0)) for sku in remaining) / 4
+    budget = sum(Fraction(str(sku["gmv"] or 0)) for sku in remaining) * Fraction(share)
     for number in range(1, len(remaining)):
         reasons = delist_exactly(remaining)
         budget -= sum(Fraction(str(remaining[n]["gmv"] or 0)) for n in reasons)
@@ -137,8 +139,8 @@ def test_repeated_pruning_agrees_with_exact_arithmetic(spark, data, request):
         remaining = [sku for n, sku in enumerate(remaining) if n not in reasons]
     expected |= {tuple(sku.values())[:3]: (None, None) for sku in remaining}
 
-    assert number > 2
-    assert {row[:3]: row[4:] for row in rows(delist_rounds(spark, data_dir))} == expected
+    assert number > passes
+    assert {row[:3]: row[4:] for row in rows(delist_rounds(spark, data_dir, gmv_budget=share))} == expected
 
 
 @pytest.mark.parametrize("seed", [1, 2])
