@@ -10,18 +10,20 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from shelfspark.execution import stored
 from shelfspark.operators.evidence import EXPECTED_COUNTS
 from shelfspark.operators.reconciliation import ReconciliationError
 from shelfspark.plans.backfill import MatrixHistory
-from shelfspark.plans.decision_run import read_policy, run_all_categories, run_decisions
+from shelfspark.plans.decision_run import read_policy, release_scorecard, run_all_categories, run_decisions
 from shelfspark.plans.incremental import DelistRegister, FactStore, PriceHistoryStore
 from shelfspark.plans.landing import IncompleteFileError, land_files
 from shelfspark.plans.ledger_jobs import ClaimStore, LedgerAuditError, audit_ledger
+from shelfspark.plans.outputs import read_published
 from shelfspark.policy import DEFAULT_POLICY, Policy, PolicyError
 from shelfspark.queries.catalog import QUERIES
-from shelfspark.queries.inputs import full_fact, main_assortment, policy_fact
+from shelfspark.queries.inputs import full_fact, main_assortment, main_fact, policy_fact
 from shelfspark.session import build_session
 from shelfspark.sources.ledger import LEDGER_FILES
 from shelfspark.sources.marketplace import Marketplace
@@ -62,6 +64,15 @@ def _decide_all(spark: SparkSession, policy: Policy, args: argparse.Namespace) -
     return 0 if summary.where("NOT reconciled").isEmpty() else 1
 
 
+def _release(spark: SparkSession, policy: Policy, args: argparse.Namespace) -> int:
+    """Release the scorecard of an earlier run if it still reconciles with the data, and report the SKUs that differ."""
+    scorecard = read_published(spark, args.earlier, "sku_scorecard").withColumn("cat", F.lit(policy.main_category))
+    fact = main_fact(spark, args.data, policy, reviews=False)
+    released, breaks = release_scorecard(scorecard, fact, policy, args.output)
+    print(f"{'released' if released else 'blocked'}; {breaks.count()} SKUs differ")
+    return 0 if released else 1
+
+
 def _land(spark: SparkSession, policy: Policy, args: argparse.Namespace) -> None:
     """Land new CSV drops as typed tables. SIZES is a JSON object of each file's path and size in bytes."""
     landed = land_files(spark, args.drops, json.loads(read_small_file(spark, args.sizes)), args.data)
@@ -161,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     decide = add("decide", _decide, "exports", "output")
     add_settings(decide, "--file", _assignment(list(FACT_INPUT_SCHEMAS)), "the file that holds a table")
     add("decide-all", _decide_all, "data", "output")
+    add("release", _release, "earlier", "data", "output")
     add("land", _land, "drops", "sizes", "data", policy=False)
 
     audit = add("audit", _audit, "ledger", "output", policy=False)

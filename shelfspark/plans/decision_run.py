@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.execution import broadcast_if_small, checkpointed, concurrently
+from shelfspark.execution import broadcast_if_small, checkpointed, concurrently, together
 from shelfspark.operators import reconciliation
 from shelfspark.operators.assortment import score_cutoff
 from shelfspark.operators.scoring import SKU
@@ -46,7 +46,12 @@ def run_decisions(
     exports = locate_exports(spark, input_dir, file_names)
     market = Marketplace.from_exports(spark, input_dir, exports)
 
-    fact = replace_table(build_fact(market, policy.price_bands, policy.categories), f"{output_dir}/fact_items")
+    fact, files = together(
+        spark,
+        lambda: replace_table(build_fact(market, policy.price_bands, policy.categories), f"{output_dir}/fact_items"),
+        # CSV files that came with the exports are fingerprinted too, even if the run has no use for them.
+        lambda: checkpointed(file_fingerprints(spark, input_dir, "*.csv", *map(literal_path, exports.values()))),
+    )
     log.info("stored the fact of %s; deciding under policy %s", input_dir, policy.policy_version)
     decided = main_category_rows(fact, policy)
     tables = decision_tables(fact, decided, policy)
@@ -57,8 +62,6 @@ def run_decisions(
     manifests.withdraw_manifest(spark, output_dir, manifests.RUN_MANIFEST)
     publish(tables, output_dir, policy.price_bands)
     outputs = checkpointed(measure_published(spark, output_dir))
-    # CSV files that came with the exports are fingerprinted too, even if the run has no use for them.
-    files = file_fingerprints(spark, input_dir, "*.csv", *map(literal_path, exports.values()))
     record = manifests.run_manifest(policy, fact, files, outputs, checks)
     manifests.write_manifest(record, output_dir, manifests.RUN_MANIFEST)
     return outputs

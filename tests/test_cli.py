@@ -53,3 +53,21 @@ def test_a_stream_drains_its_inbox(spark, awkward_dir, tmp_path, capsys):
     shutil.copy(f"{awkward_dir}/order_items.parquet", tmp_path / "order_items")
     assert main(["stream", "band-matrix", awkward_dir, str(tmp_path), f"{tmp_path}/store"]) == 0
     assert "undersupplied" in capsys.readouterr().out
+
+
+def test_a_scorecard_is_released_only_against_the_data_that_it_agrees_with(spark, awkward_dir, sample_dir, tmp_path):
+    earlier = f"{tmp_path}/earlier"
+    assert main(["query", "sku_scorecard", awkward_dir, "--output-dir", earlier]) == 0
+    assert main(["release", earlier, sample_dir, f"{tmp_path}/out"]) == 1
+    assert not (tmp_path / "out/sku_scorecard").exists()
+    assert main(["release", earlier, awkward_dir, f"{tmp_path}/out"]) == 0
+    assert (tmp_path / "out/sku_scorecard").exists()
+
+
+@pytest.mark.parametrize(("table", "folder"), [("fact", "fact_items"), ("prices", "history"), ("claims", "current")])
+def test_merging_a_load_again_writes_nothing(spark, awkward_dir, tmp_path, table, folder):
+    command = ["merge", table, awkward_dir, str(tmp_path), "--load", "1"]
+    assert main(command) == 0
+    written = sorted(tmp_path.rglob("*"))
+    assert main(command) == 0
+    assert sorted(tmp_path.rglob("*")) == written and not spark.read.parquet(f"{tmp_path}/{folder}").isEmpty()
