@@ -16,6 +16,7 @@ from shelfspark.sources.storage import Folder
 T = TypeVar("T")
 R = TypeVar("R")
 
+# Some tens of megabytes, for rows of a key and a few numbers.
 BROADCAST_ROWS = 500_000
 CONCURRENT_ACTIONS = 8
 
@@ -61,11 +62,11 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow lookup once and count it; mark it for broadcast only within ``max_rows``."""
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Compute a narrow lookup once and count it; mark it for broadcast only within ``BROADCAST_ROWS``."""
     lookup = checkpointed(df)
     # One task counts, and stops at the first row too many.
-    is_small = lookup.coalesce(1).limit(max_rows + 1).count() <= max_rows
+    is_small = lookup.coalesce(1).limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
     return F.broadcast(lookup) if is_small else lookup
 
 

@@ -4,7 +4,6 @@ One aggregation gives the counts, means and covariances per category and fold. A
 models follow from those few rows, so the products are read once to learn and once to predict.
 """
 
-import json
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.execution import join_lookup
+from shelfspark.functions.literals import constant
 
 MEASURES = [
     "product_name_length",
@@ -69,7 +69,7 @@ def predict_categories(products: DataFrame, translation: DataFrame, folds: int =
 
     names, models = _fit(described)
     score = F.expr(" + ".join(["bias", *[f"weights[{i}] * zeroifnull(x{i})" for i in _INDEXES]]))
-    name_by_number = F.from_json(F.lit(json.dumps(names)), "array<string>")
+    name_by_number = constant(names, "array<string>")
     return (
         described.join(products.sparkSession.createDataFrame(models), ["fold", "present"], "left")
         .groupBy("product_id", "known_cat")

@@ -1,15 +1,15 @@
-"""Second opinions on a delist list: how sensitive it is, whether it held up, and what takes its place."""
+"""Second opinions on a delist list: how sensitive it is, whether it held up, and what it drags along."""
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.execution import checkpointed, join_lookup, stored
 from shelfspark.functions.dates import day_of
-from shelfspark.functions.numbers import cents, ratio, total
+from shelfspark.functions.numbers import ratio, total
 from shelfspark.functions.rounding import half_away
 from shelfspark.operators.assortment import (
     delist_reason,
@@ -18,7 +18,6 @@ from shelfspark.operators.assortment import (
     score_cutoff,
     score_quantile,
 )
-from shelfspark.operators.ordering import top_rows
 from shelfspark.operators.scoring import (
     SKU,
     score_components,
@@ -170,47 +169,3 @@ def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     kind = F.when(F.isnull("old_reason"), "added").when(F.isnull("new_reason"), "removed").otherwise("reason_changed")
     changed = before.join(after, SKU, "full").where("old_reason IS DISTINCT FROM new_reason")
     return changed.select(*SKU, kind.alias("change_kind"), "old_reason", "new_reason", "old_score", "new_score")
-
-
-def nearest_substitutes(flagged: DataFrame) -> DataFrame:
-    """For each delisted SKU, the kept SKU of another product in its band that is nearest in price.
-
-    Ties go to the higher score, then the lower product and seller. SKUs are never compared pairwise:
-    each price point learns the nearest offer on either side and the nearest of a different product.
-    Whatever a delisted SKU's own product is, its substitute is one of those four.
-    """
-    point = ["cat", "price_band", "cents"]
-    priced = flagged.withColumn("cents", cents("avg_price"))
-    delisted = priced.where("reason IS NOT NULL")
-
-    # The better of two offers is the smaller struct.
-    offer = F.expr("struct(isnull(score), -score, product_id, seller_id, cents, avg_price, score)")
-    kept = priced.where("reason IS NULL AND cents IS NOT NULL")
-    best_offers = top_rows(kept.groupBy(*point, "product_id").agg(F.min(offer).alias("offer")), point, ["offer"], 2)
-    wanted = delisted.where("cents IS NOT NULL").select(*point, F.lit(0).alias("position")).distinct()
-
-    # The ladder has at most three rungs per price point, so it doesn't grow with the range.
-    ladder = best_offers.drop("product_id").unionByName(wanted, allowMissingColumns=True)
-    for side, towards in [("below", F.asc("cents")), ("above", F.desc("cents"))]:
-        climb = Window.partitionBy("cat", "price_band").orderBy(towards, F.desc("position"))
-        passed = climb.rowsBetween(Window.unboundedPreceding, -1)
-        ladder = ladder.withColumn(side, F.last("offer", ignorenulls=True).over(passed))
-        displaced = F.when(F.col(f"{side}.product_id") != F.col("offer.product_id"), F.col(side))
-        ladder = ladder.withColumn(f"other_{side}", F.last(displaced, ignorenulls=True).over(passed))
-    options = ladder.where("position = 0").selectExpr(*point, "array(below, other_below, above, other_above) options")
-
-    rivals = F.filter("options", lambda option: option.product_id != F.col("product_id"))
-    by_distance = F.transform(rivals, lambda rival: F.struct(F.abs(rival.cents - F.col("cents")), rival.alias("offer")))
-    return (
-        join_lookup(delisted, options, point, "left")
-        .withColumn("substitute", F.array_min(by_distance).offer)
-        .selectExpr(
-            "cat",
-            *SKU,
-            "avg_price",
-            "substitute.product_id AS substitute_product_id",
-            "substitute.seller_id AS substitute_seller_id",
-            "substitute.avg_price AS substitute_price",
-            "substitute.score AS substitute_score",
-        )
-    )

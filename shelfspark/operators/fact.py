@@ -4,7 +4,6 @@ No join here is hinted. Products and orders grow with the data, so Spark broadca
 their measured size allows and otherwise splits the partitions of best-selling products.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.execution import join_lookup
 from shelfspark.functions.bands import band_margin, band_of
+from shelfspark.functions.literals import constant
 from shelfspark.policy import PriceBands
 
 FACT_SCHEMA = """
@@ -35,14 +35,14 @@ def catalogue(products: DataFrame, translation: DataFrame, categories: Sequence[
     A short list of names is applied as a filter instead of a join. The filter reaches the scan, and Spark
     can then tell a small catalogue from a large one before it shuffles any order line.
     """
-    names = translation.select("product_category_name", F.col("product_category_name_english").alias("cat"))
+    names = translation.select("product_category_name", F.col("product_category_name_english").alias("cat")).dropna()
     if categories is not None:
         names = names.where(F.col("cat").isin(*categories))
     english = dict(names.take(INLINED_NAMES + 1))
     if not 0 < len(english) <= INLINED_NAMES:
         return products.join(names, "product_category_name").select("product_id", "cat")
     local = F.col("product_category_name")
-    lookup = F.from_json(F.lit(json.dumps(english)), "map<string, string>")
+    lookup = constant(english, "map<string, string>")
     return products.where(local.isin(*english)).select("product_id", lookup[local].alias("cat"))
 
 

@@ -13,6 +13,7 @@ from shelfspark.models import demand_transfer
 from shelfspark.operators import delisting
 from shelfspark.operators.assortment import flag_delisted
 from shelfspark.operators.scoring import sku_metrics, weighted_score
+from shelfspark.operators.substitutes import nearest_substitutes
 from shelfspark.plans.decisions import Assortment, main_category_rows
 from shelfspark.policy import DEFAULT_POLICY, Policy, Weights
 from shelfspark.queries.inputs import full_fact, main_assortment, main_fact
@@ -62,7 +63,7 @@ def delist_backtest(
 
 def delist_substitutes(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Propose for each delisted SKU the kept SKU of its band that is nearest in price."""
-    return delisting.nearest_substitutes(main_assortment(spark, data_dir, policy).flagged).drop("cat")
+    return nearest_substitutes(main_assortment(spark, data_dir, policy).flagged).drop("cat")
 
 
 def poor_review_causes(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -7,8 +7,9 @@ from statistics import median
 
 import pytest
 
-from shelfspark.operators import assortment, delisting, scoring
+from shelfspark.operators import assortment, scoring
 from shelfspark.operators.slots import slot_plan
+from shelfspark.operators.substitutes import nearest_substitutes
 from shelfspark.plans.decisions import Assortment
 from shelfspark.policy import DEFAULT_POLICY, PriceBands, Thresholds
 from shelfspark.queries.assortment import assortment_slot_plan
@@ -97,7 +98,7 @@ def test_a_substitute_is_found_past_any_number_of_offers_of_the_same_product(spa
         {"product_id": "unpriced", "avg_price": None, "reason": "low_score"},
         *same,
     )
-    found = delisting.nearest_substitutes(flagged)
+    found = nearest_substitutes(flagged)
     assert rows(found, "product_id", "substitute_product_id") == [("gone", "above"), ("unpriced", None)]
 
 

@@ -28,7 +28,8 @@ def test_query_matches_sql_on_typical_awkward_and_empty_tables(spark, name, samp
         "trailing_price_discounts",
     ],
 )
-def test_result_does_not_depend_on_session_settings(spark, name, awkward_dir):
+def test_result_depends_neither_on_session_settings_nor_on_broadcasts(spark, name, awkward_dir, monkeypatch):
+    monkeypatch.setattr("shelfspark.execution.BROADCAST_ROWS", 0)
     unusual = {
         "spark.sql.adaptive.enabled": False,
         "spark.sql.ansi.enabled": False,

@@ -72,9 +72,10 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_totals(spark):
 
 
 @pytest.mark.parametrize(("size", "broadcast"), [(10, True), (11, False)])
-def test_a_lookup_is_broadcast_only_within_its_limit(spark, size, broadcast):
+def test_a_lookup_is_broadcast_only_within_its_limit(spark, size, broadcast, monkeypatch):
+    monkeypatch.setattr("shelfspark.execution.BROADCAST_ROWS", 10)
     with settings(spark, NO_BROADCAST):
-        joined = spark.range(100).join(broadcast_if_small(spark.range(size), max_rows=10), "id")
+        joined = spark.range(100).join(broadcast_if_small(spark.range(size)), "id")
         assert ("BroadcastHashJoin" in executed_plan(joined)) == broadcast
         assert joined.count() == size
 
