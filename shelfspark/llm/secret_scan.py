@@ -10,6 +10,7 @@ import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from string import ascii_letters, digits
 from typing import NamedTuple
 
@@ -23,7 +24,7 @@ from pyspark.sql.types import DataType
 
 from shelfspark.execution import stored
 from shelfspark.llm.automata import Automaton, infer_automaton
-from shelfspark.llm.columns import readable
+from shelfspark.llm.columns import per_value, readable
 from shelfspark.llm.credential_specimens import specimen_credentials
 from shelfspark.operators.ordering import top_rows
 
@@ -48,7 +49,9 @@ class Span(NamedTuple):
 
 
 RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6
+    ),
     Rule("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
 )
@@ -68,6 +71,7 @@ _INNER_TOKEN = re.compile(rf"[A-Za-z0-9_-]{{{MIN_TOKEN_CHARS},}}")
 # Numbers each byte by its place in the alphabet from 1. Anything else is 0, the edge of a token.
 _SYMBOLS = bytes(_ALPHABET.find(chr(code)) + 1 for code in range(256))
 _SYMBOL_COUNT = len(_ALPHABET) + 1
+_RANDOM_LETTER_BITS = math.log2(26)
 _SPANS_TYPE = "array<struct<kind: string, start: int, end: int, label: string, score: double>>"
 
 
@@ -102,6 +106,10 @@ def _symbol_pairs(text: bytes) -> np.ndarray:
     return symbols[:-1] * np.uint16(_SYMBOL_COUNT) + symbols[1:]
 
 
+def _prose_cost(prose_bits: np.ndarray, token: str) -> float:
+    return float(prose_bits[_symbol_pairs(token.encode())].sum())
+
+
 def _redacted(text: str, spans: Sequence[Span], placeholder: str) -> str:
     parts, reached = [], 0
     for span in spans:
@@ -125,8 +133,7 @@ class SecretScanner:
         cost, label = min(costs, default=(math.inf, None))
         if cost == math.inf:
             return None, -math.inf
-        as_prose = float(self.prose_bits[_symbol_pairs(token.encode())].sum())
-        return label, min(as_prose, len(token) * math.log2(len(_ALPHABET))) - cost
+        return label, min(_prose_cost(self.prose_bits, token), len(token) * math.log2(len(_ALPHABET))) - cost
 
     def _scan(self, texts: pa.Array) -> list[list[Span]]:
         found: list[list[Span]] = [[] for _ in range(len(texts))]
@@ -152,7 +159,7 @@ class SecretScanner:
         return secret_spans(readable(text))
 
     def redact(self, text: Column | str, placeholder: str = PLACEHOLDER) -> Column:
-        """The text with one ``placeholder`` for each stretch of overlapping spans. Others, and null, stay as they are."""
+        """The text with one ``placeholder`` for each stretch of overlapping spans. Null stays null."""
 
         @F.arrow_udf("string")
         def changed_texts(texts: pa.Array) -> pa.Array:
@@ -206,17 +213,22 @@ def train_secret_scanner(
 ) -> SecretScanner:
     """Learn, in one pass over all of ``docs``, what their prose looks like and which formats their rule hits have.
 
-    ``credentials`` adds examples as ``label, value``; by default these are specimens of well-known tokens. An
-    empty corpus gives a scanner that knows only those.
+    A hit that reads more like prose than like random letters, as in ``token = default_token_value``, teaches no
+    format. ``credentials`` adds examples as ``label, value``; by default these are specimens of well-known
+    tokens. An empty corpus gives a scanner that knows only those.
     """
     if credentials is None:
         credentials = specimen_credentials(docs.sparkSession)
     texts = docs.select(readable(text_col).alias("text"))
     observed = stored(texts.mapInArrow(_observe, "label string, value string, pair_counts array<bigint>"))
-    formats = infer_formats(observed.drop("pair_counts").union(credentials.select("label", "value")), examples_per_label)
-
+    pair_counts = observed.select(F.posexplode("pair_counts").alias("pair", "times"))
     counts = np.ones((_SYMBOL_COUNT, _SYMBOL_COUNT))
     # Pair 0 is an edge after an edge, which is no part of any token.
-    for pair, times in observed.select(F.posexplode("pair_counts")).where("pos > 0").groupBy("pos").sum("col").collect():
+    for pair, times in pair_counts.where("pair > 0").groupBy("pair").sum("times").collect():
         counts.flat[pair] += times
-    return SecretScanner(formats, np.log2(counts.sum(axis=1, keepdims=True) / counts).ravel(), min_score)
+    prose_bits = np.log2(counts.sum(axis=1, keepdims=True) / counts).ravel()
+
+    hits = observed.select("label", "value").dropna().distinct()
+    surprise = per_value(partial(_prose_cost, prose_bits), F.col("value"), "double")
+    examples = hits.where(surprise >= F.length("value") * _RANDOM_LETTER_BITS).union(credentials.select(hits.columns))
+    return SecretScanner(infer_formats(examples, examples_per_label), prose_bits, min_score)
