@@ -19,7 +19,10 @@ MIN_SIMILARITY = 0.6
 UNRECOGNISED = "NOASSERTION"
 
 # A passage is compared with the templates if it has one of these.
-LEGAL_CUES = ("licen", "permission", "public domain", "redistribut", "rights reserved", "warrant", "ed under", "cc0")
+LEGAL_CUES = (
+    *("licen", "permission", "public domain", "redistribut", "released under", "rights reserved", "warrant"),
+    *("apache 2", "cc by", "cc0", "gpl"),
+)
 
 _LICENSE_FILE = r"(?i)(^|/)(\w+-)?((un)?licen[cs]e|copying)(-[^/]*|\.(txt|md|rst|html|lesser|lib|mit|bsd|apache))?$"
 # A line with nothing but white space and comment marks.
@@ -124,8 +127,9 @@ def _inherited(files: DataFrame, license_files: DataFrame) -> DataFrame:
     declared = license_files.groupBy(F.col("directory").alias("ancestor")).agg(
         F.min_by(F.struct("license", "similarity", "path"), _precedence("path")).alias("inherited")
     )
-    upwards = """explode(transform(sequence(0, size(directory.steps)),
-                                   depth -> struct(directory.repo AS repo, slice(directory.steps, 1, depth) AS steps)))"""
+    upwards = """explode(transform(
+        sequence(0, size(directory.steps)),
+        depth -> struct(directory.repo AS repo, slice(directory.steps, 1, depth) AS steps)))"""
     ancestors = files.select("directory").distinct().withColumn("ancestor", F.expr(upwards))
     return (
         join_lookup(ancestors, declared, "ancestor")
