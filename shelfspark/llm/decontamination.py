@@ -114,7 +114,9 @@ def find_leaks(
     return union_all(map(stored, passes) if len(shards) > 1 else passes)
 
 
-def drop_leaking(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), text_col: str = "text") -> DataFrame:
+def drop_leaking(
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), text_col: str = "text"
+) -> DataFrame:
     """The unchanged rows in which ``find_leaks`` finds nothing. Null and empty texts stay, and so do repeats."""
     for number, shard in enumerate(_shards(benchmark, rule)):
         remaining = stored(docs) if number else docs

@@ -85,7 +85,8 @@ class PieceIndex:
         self._run_pattern, self._run_start, self._run_length, self._run_budget = np.array(runs).T
         self._run_bits = np.zeros((len(runs), _CHARACTER_CLASSES), np.uint64)
         for run, (number, start, length, _) in enumerate(runs):
-            bits = _position_bits(ord(symbol) % _CHARACTER_CLASSES for symbol in patterns[number][start : start + length])
+            symbols = patterns[number][start : start + length]
+            bits = _position_bits(ord(symbol) % _CHARACTER_CLASSES for symbol in symbols)
             self._run_bits[run, list(bits)] = np.array(list(bits.values()), np.uint64)
 
         self._place_run, self._place_end = np.array(list(chain.from_iterable(places.values()))).T

@@ -17,9 +17,8 @@ from shelfspark.llm.columns import computed_once, per_value, readable, unused_na
 from shelfspark.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse_html
 
 # How browsers display elements unless told otherwise.
-_UNSEEN = frozenset(
-    "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title video".split()
-)
+_FALLBACKS = frozenset({"audio", "canvas", "iframe", "noembed", "noframes", "noscript", "rp", "video"})
+_UNSEEN = _FALLBACKS | {"datalist", "defs", "desc", "metadata", "script", "style", "template", "title"}
 _OWN_LINE = BLOCKS | CELLS | {"caption", "legend", "optgroup", "option", "tr"}
 _SET_APART = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 _PREFORMATTED = frozenset({"listing", "pre", "textarea", "xmp"})
@@ -248,7 +247,7 @@ def render_page(html: str) -> tuple[str | None, str]:
     style rule for one tag, class or id hides. Paragraphs, headings, lists and tables are parted by a blank line,
     other blocks by a line break. White space collapses, except where it is preformatted.
     """
-    page = parse_html(html.removeprefix("﻿").replace("\r\n", "\n").replace("\0", ""))
+    page = parse_html(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", ""))
     return page.title, "\n".join(_render(page.root, _Flow(), _Styles(page.styles)))
 
 

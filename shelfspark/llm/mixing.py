@@ -158,7 +158,7 @@ def draw_sample(calibrated: DataFrame) -> DataFrame:
 
 
 def mixture_report(calibrated: DataFrame, mixture: Mixture = Mixture(), tokens_col: str = "n_tokens") -> DataFrame:
-    """Per ``dimension`` and ``value``, the tokens that are ``available``, the ``target``, ``expected`` and ``drawn``."""
+    """Per ``dimension`` and ``value``, the ``available``, ``target``, ``expected`` and ``drawn`` tokens."""
     tokens = F.col(tokens_col)
     cells = (
         calibrated.where(tokens > 0)

@@ -227,7 +227,9 @@ MISTYPED_CARD = Kind(
 )
 
 
-def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[Kind] = VALIDATED_KINDS, text_col: str = "text") -> DataFrame:
+def pseudonymize(
+    docs: DataFrame, key: str, kinds: Sequence[Kind] = VALIDATED_KINDS, text_col: str = "text"
+) -> DataFrame:
     """Each row with its text rewritten, and in ``pseudonyms`` the ``kind`` and new ``value`` of each replacement.
 
     Where kinds overlap, the leftmost value wins, then the kind listed first. Values that fail their validation

@@ -47,7 +47,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = F.array_join(F.transform(in_order, lambda leak: F.concat_ws(":", leak["item_id"], leak["distance"])), ",")
     per_doc = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), listed.alias("leaks"))
     return docs.join(per_doc, "doc_id", "left").selectExpr(
-        "doc_id", "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", "coalesce(leaks, '') AS leaks"
+        "doc_id",
+        "n_items IS NOT NULL AS contaminated",
+        "coalesce(n_items, 0) AS n_items",
+        "coalesce(leaks, '') AS leaks",
     )
 
 

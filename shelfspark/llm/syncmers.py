@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfspark.llm.columns import let
 
 # Words between white space. In Thai, Japanese and Chinese, which have no spaces, each character is a token.
-WORDS = r"[^\s฀-๿　-鿿]+|\S"
+WORDS = r"[^\s\u0e00-\u0e7f\u3000-\u9fff]+|\S"
 CHARACTERS = r"\S"
 
 
