@@ -18,7 +18,10 @@ R = TypeVar("R")
 
 # Some tens of megabytes, for rows of a key and a few numbers.
 BROADCAST_ROWS = 500_000
+# Up to so many keys are handed to the Parquet reader, which skips the files and pages that can't hold them.
+PUSHED_KEYS = 200
 CONCURRENT_ACTIONS = 8
+OUTPUT_SETTING = "spark.shelfspark.output.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,8 +39,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for output that outlives the application."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path for output that was given no place: under ``OUTPUT_SETTING``, or else in the shared folder."""
+    return f"{spark.conf.get(OUTPUT_SETTING, None) or shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -70,6 +73,11 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if is_small else lookup
 
 
+def broadcast_bounded(df: DataFrame) -> DataFrame:
+    """Compute a lookup once and mark it for broadcast. It must be small by construction, such as a row per band."""
+    return F.broadcast(df.sparkSession.createDataFrame(df.toArrow(), df.schema))
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, where one key may be very frequent, to a ``lookup`` with few rows per key.
 
@@ -81,6 +89,31 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return rows.join(lookup.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows of a large table that match one of ``keys`` in all its columns.
+
+    Other rows are dropped where they are read, not shuffled. Keys too many to broadcast are first condensed
+    into a Bloom filter of fixed size, and only the rows that pass it are shuffled for the exact check.
+    """
+    wanted, names = checkpointed(keys.dropna().distinct()), keys.columns
+    size = wanted.count()
+    pushed = [row[0] for row in wanted.collect()] if size <= PUSHED_KEYS else None
+
+    def matching(rows: DataFrame) -> DataFrame:
+        if pushed is not None:
+            rows = rows.where(F.col(names[0]).isin(pushed))
+        if size <= BROADCAST_ROWS:
+            return rows.join(F.broadcast(wanted), names, "left_semi").select(rows.columns)
+        digest = f"xxhash64({', '.join(names)})"
+        slot = F.expr(f"pmod({digest}, {max(BROADCAST_ROWS, 1)})")
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (40, 48, 56)))
+        bloom = F.broadcast(wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits")))
+        likely = rows.join(bloom, (slot == F.col("_slot")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")
+        return join_lookup(likely, wanted, names, "left_semi").select(rows.columns)
+
+    return matching
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at the same time, so that small jobs share the cluster; return their results."""
     # Settled first, so that the threads don't each choose a folder.

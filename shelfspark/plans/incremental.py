@@ -7,7 +7,7 @@ are done, so a stopped job is resumed by running it again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.execution import join_lookup
+from shelfspark.execution import join_lookup, key_filter
 from shelfspark.functions.numbers import ratio
 from shelfspark.operators.delisting import list_changes
 from shelfspark.operators.fact import FACT_SCHEMA, is_delivered
@@ -30,7 +30,7 @@ class FactStore:
             spark, f"{path}/fact_items", f"{FACT_SCHEMA}, inserted_load int, updated_load int", keys=["order_id"]
         )
         self._scores = BatchTable(
-            spark, f"{path}/review_totals", "order_id string, score_sum bigint, scores bigint, load int"
+            spark, f"{path}/review_totals", "order_id string, score_sum bigint, scores bigint, load int", ["order_id"]
         )
 
     def apply(self, arrivals: Marketplace, load: int) -> None:
@@ -49,7 +49,8 @@ class FactStore:
 
         reviewed = self._scores.read_batch(load).select("order_id")
         arrived = arrivals.orders.select("order_id")
-        inserted = build_fact(arrivals.without_reviews(), self.policy.price_bands, self.policy.categories)
+        sold = arrivals.replacing(products=key_filter(arrivals.items.select("product_id"))(arrivals.products))
+        inserted = build_fact(sold.without_reviews(), self.policy.price_bands, self.policy.categories)
         updated = self.fact.read(only=reviewed.join(arrived, "order_id", "left_anti"))
         rows = inserted.withColumn("inserted_load", F.lit(load)).unionByName(updated.drop("updated_load"))
         means = (
@@ -71,7 +72,9 @@ class PriceHistoryStore:
         period = "valid_from date, valid_to date, price decimal(18,2), price_band string"
         self.history = BatchTable(spark, f"{path}/history", f"{offer}, {period}", keys=OFFER)
         # Periods alone can't be split: after a late day at another price, the next selling day must be known.
-        self._closes = BatchTable(spark, f"{path}/closing_sales", f"{offer}, ts timestamp_ntz, price decimal(18,2)")
+        self._closes = BatchTable(
+            spark, f"{path}/closing_sales", f"{offer}, ts timestamp_ntz, price decimal(18,2)", keys=OFFER
+        )
 
     def merge(self, sales: DataFrame, load: str | int) -> None:
         """Rebuild the periods of the offers that occur in ``sales``, which are fact rows."""

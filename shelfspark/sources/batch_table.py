@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfspark.execution import join_lookup
+from shelfspark.execution import join_lookup, key_filter
 from shelfspark.sources.storage import Folder
 from shelfspark.sources.tables import conform, empty_table
 
@@ -42,7 +42,8 @@ class _Batch(NamedTuple):
 class BatchTable:
     """A stored table with a declared ``schema``. ``keys``, which are never null, are needed for upserts.
 
-    An ``append_only`` table is never rewritten, so it can also be read as plain partitioned Parquet.
+    Rows are stored in the order of their keys, so that a read of a few keys skips most pages of a file. An
+    ``append_only`` table is never rewritten, so it can also be read as plain partitioned Parquet.
     """
 
     def __init__(
@@ -61,13 +62,13 @@ class BatchTable:
         """Whether a batch of this name has been applied."""
         return any(applied.name == str(batch) for applied in self._batches)
 
-    def notes(self) -> list[str]:
-        """The notes recorded with the appended batches, oldest first."""
-        return [self._markers.read_text(batch.marker) for batch in self._batches if batch.kind == "append"]
+    def batch_names(self) -> list[str]:
+        """The names of the applied batches, oldest first."""
+        return [batch.name for batch in self._batches]
 
-    def append(self, rows: DataFrame, batch: str | int, note: str = "") -> None:
-        """Add rows. ``note`` is recorded together with them, or not at all."""
-        self._commit(conform(rows, self._schema), "append", batch, note)
+    def append(self, rows: DataFrame, batch: str | int) -> None:
+        """Add rows."""
+        self._commit(conform(rows, self._schema), "append", batch)
 
     def replace(self, rows: DataFrame, batch: str | int) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until the new ones are complete."""
@@ -83,21 +84,23 @@ class BatchTable:
 
     def compact(self) -> None:
         """Rewrite the table as one batch, so that readers have no older versions to pass over."""
-        self.replace(self.read().hint("rebalance"), f"compaction-{len(self._batches) + 1}")
+        rows = self.read().repartitionByRange(*self.keys) if self.keys else self.read().hint("rebalance")
+        self.replace(rows, f"compaction-{len(self._batches) + 1}")
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table's rows now, or ``only`` those that match one of its rows in all of its columns.
 
-        Later batches don't change the returned DataFrame.
+        Only matching rows are shuffled, however large the table. Later batches don't change the result.
         """
         live = self._live()
         if not live:
             return empty_table(self.spark, self._schema)
-        rows = self._scan(live).where(F.col("_deleted").isNull())
-        if only is not None:
-            rows = join_lookup(rows, only, only.columns, "left_semi")
+        matching = (lambda rows: rows) if only is None else key_filter(only)
+        rows = matching(self._scan(live).where(F.col("_deleted").isNull()))
         if upserts := [batch for batch in live[1:] if batch.kind == "upsert"]:
-            newest = self._scan(upserts).groupBy(*self.keys).agg(F.max("batch").alias("_newest"))
+            if only is not None and not set(only.columns) <= set(self.keys):
+                raise ValueError(f"{self.path} can be read only by {', '.join(self.keys)}")
+            newest = matching(self._scan(upserts)).groupBy(*self.keys).agg(F.max("batch").alias("_newest"))
             rows = join_lookup(rows, newest, self.keys, "left").where(F.col("batch") >= F.zeroifnull("_newest"))
         return rows.select(self.columns)
 
@@ -121,15 +124,16 @@ class BatchTable:
         reader = self.spark.read.schema(f"{self._schema}, _deleted boolean, batch int").option("basePath", self.path)
         return reader.parquet(*map(self._folder, batches))
 
-    def _commit(self, rows: DataFrame, kind: str, name: str | int, note: str = "") -> None:
+    def _commit(self, rows: DataFrame, kind: str, name: str | int) -> None:
         if self.append_only and kind != "append":
             raise ValueError(f"{self.path} can only be appended to")
         if self.has(name):
             log.info("%s already has batch %s", self.path, name)
             return
         batch = _Batch(len(self._batches) + 1, kind, str(name))
-        rows.write.mode("overwrite").parquet(self._folder(batch))
-        self._markers.create_text(batch.marker, note)
+        in_order = rows.sortWithinPartitions(*self.keys) if self.keys else rows
+        in_order.write.mode("overwrite").parquet(self._folder(batch))
+        self._markers.create_text(batch.marker)
         self._batches.append(batch)
         log.info("%s: %s of batch %s is stored", self.path, kind, name)
         if not self.append_only and len(self._live()) > COMPACT_AFTER:

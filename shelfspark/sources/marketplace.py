@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.execution import concurrently
+from shelfspark.execution import concurrently, key_filter
 from shelfspark.functions.dates import midnight
 from shelfspark.sources.csv_files import csv_scan
 from shelfspark.sources.schemas import FACT_INPUT_SCHEMAS, MARKETPLACE_SCHEMAS
@@ -73,6 +73,16 @@ class Marketplace:
         """For work that doesn't look at reviews: Spark drops their scan and join from the plan."""
         return self.replacing(order_reviews=empty_table(self.spark, MARKETPLACE_SCHEMAS["order_reviews"]))
 
+    def around(self, lines: DataFrame) -> Marketplace:
+        """Just these order lines, with only the orders, reviews and products that they refer to."""
+        of_orders, of_products = concurrently(self.spark, key_filter, map(lines.select, ["order_id", "product_id"]))
+        return self.replacing(
+            order_items=lines,
+            order_headers=of_orders(self.orders),
+            order_reviews=of_orders(self.reviews),
+            products=of_products(self.products),
+        )
+
     def as_of(self, day: date) -> Marketplace:
         """Only the orders purchased and reviews answered before ``day``. Order statuses stay as they are."""
         return self.replacing(

@@ -3,8 +3,10 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfspark.sources.schemas import SCHEMAS
@@ -44,6 +46,12 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
 
 
+def local_table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A table of rows that are already in memory, such as a list of files."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+
+
 def parameter_grid(spark: SparkSession, **values: Sequence) -> DataFrame:
     """One row for each combination of a few parameters' values, for results that must list them all."""
     grid = spark.range(0, 1, 1, 1)

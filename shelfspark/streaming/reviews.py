@@ -14,6 +14,7 @@ from shelfspark.plans.decisions import build_fact
 from shelfspark.policy import Policy
 from shelfspark.sources.batch_table import BatchTable
 from shelfspark.sources.marketplace import Marketplace
+from shelfspark.sources.tables import union_all
 from shelfspark.streaming.runner import StreamJob, advance_state_if_stored
 
 _SKU = "product_id string, seller_id string, price_band string"
@@ -49,27 +50,45 @@ def order_review_means(reviews: DataFrame, path: str) -> StreamJob:
 def poor_review_alerts(market: Marketplace, policy: Policy, path: str) -> StreamJob:
     """Keep an alert on each main-category SKU for as long as it meets the hard review rule.
 
-    The marketplace's ``order_reviews`` is a stream. Its sales are taken as they stand at the first start.
+    The marketplace's ``order_reviews`` is a stream. Its sales are taken as they stand at the first start. Each
+    SKU has running totals that a batch corrects by the orders it changed, so a best seller's others aren't read.
     """
     spark = market.spark
-    sales = BatchTable(spark, f"{path}/sku_orders", f"{_SKU}, order_id string, units bigint")
+    sales = BatchTable(spark, f"{path}/sku_orders", f"{_SKU}, order_id string, units bigint", keys=["order_id"])
     means = BatchTable(spark, f"{path}/order_reviews", MEANS_SCHEMA, keys=["order_id"])
+    totals = BatchTable(
+        spark, f"{path}/sku_totals", f"{_SKU}, items bigint, reviewed bigint, score_sum decimal(38,14)", keys=SKU
+    )
     alerts = BatchTable(spark, f"{path}/alerts", f"{_SKU}, items bigint, avg_review double", keys=SKU)
 
-    if not sales.has("first-start"):
+    if not totals.has("first-start"):
         fact = build_fact(market.without_reviews(), policy.price_bands, [policy.main_category])
         sales.replace(fact.groupBy(*SKU, "order_id").agg(F.count("*").alias("units")), "first-start")
+        sold = sales.read().groupBy(SKU).agg(F.sum("units").alias("items"))
+        totals.replace(sold.withColumns({"reviewed": F.lit(0), "score_sum": F.lit(0)}), "first-start")
+
+    def corrected_totals(changed: DataFrame) -> DataFrame:
+        orders = changed.select("order_id")
+        # As decimals, an order's old mean leaves the total exactly as it entered.
+        entries = [
+            rows.selectExpr("order_id", f"{sign} AS sign", "CAST(review_score AS DECIMAL(24,14)) AS score").dropna()
+            for rows, sign in [(changed, 1), (means.read(only=orders), -1)]
+        ]
+        corrections = checkpointed(
+            join_lookup(sales.read(only=orders), union_all(entries), "order_id").selectExpr(
+                *SKU, "sign * units AS reviewed", "CAST(sign * units AS DECIMAL(13,0)) * score AS score_sum"
+            )
+        )
+        both = union_all([totals.read(only=corrections.select(SKU)), corrections], fill_missing=True)
+        return both.groupBy(SKU).agg(*[F.sum(name).alias(name) for name in ["items", "reviewed", "score_sum"]])
 
-    def store(changed: DataFrame, batch: int) -> None:
-        advance_state_if_stored(changed, means, batch)
+    def store(arrived: DataFrame, batch: int) -> None:
+        changed = checkpointed(arrived)
+        # The totals come first: once the means are stored, their old values are gone.
+        if not totals.has(batch):
+            totals.upsert(corrected_totals(changed), batch)
         means.upsert(changed, batch)
-        touched = sales.read(only=means.read_batch(batch).select("order_id")).select(SKU).distinct()
-        mean = ratio(F.expr("sum(units * review_score)"), F.expr("sum(units) FILTER (WHERE review_score IS NOT NULL)"))
-        standing = checkpointed(
-            join_lookup(sales.read(only=touched), means.read(), "order_id", "left")
-            .groupBy(SKU)
-            .agg(F.sum("units").alias("items"), half_away(mean, 2).alias("avg_review"))
-        )
+        standing = totals.read_batch(batch).withColumn("avg_review", half_away(ratio("score_sum", "reviewed"), 2))
         # An upsert's rows outlive its deletes, so this withdraws just the alerts that no longer stand.
         earlier = alerts.read(only=standing.select(SKU))
         alerts.upsert(standing.where(is_poorly_reviewed(policy.thresholds)), batch, deletes=earlier)
@@ -84,7 +103,7 @@ def delivery_review_match(orders: DataFrame, reviews: DataFrame, path: str, wind
     one log of events, and each batch works out anew the orders that it touched.
     """
     spark = orders.sparkSession
-    events = BatchTable(spark, f"{path}/events", EVENTS_SCHEMA)
+    events = BatchTable(spark, f"{path}/events", EVENTS_SCHEMA, keys=["order_id"])
     matches = BatchTable(spark, f"{path}/matches", MATCHES_SCHEMA, keys=["order_id"])
 
     def store(arrived: DataFrame, batch: int) -> None:

@@ -1,7 +1,8 @@
 """Streams of order lines. Each takes a marketplace whose ``order_items`` is a stream; the rest is static.
 
 Lines are joined to the static tables one micro-batch at a time rather than in the streaming plan. A
-stateful plan runs without adaptive execution, and would send all lines of a best seller to one task.
+stateful plan runs without adaptive execution, and would send all lines of a best seller to one task. The static
+tables are cut down to the batch's orders and products as they are read, so what is shuffled follows the batch.
 """
 
 from pyspark.sql import DataFrame
@@ -34,13 +35,13 @@ def fact_ingest(market: Marketplace, policy: Policy, path: str) -> StreamJob:
     The table itself is the memory of what was seen. A resend has its original's purchase time, so a batch
     looks only at the stored files that overlap its own span of purchase times.
     """
-    fact = BatchTable(market.spark, f"{path}/fact_items", FACT_SCHEMA, append_only=True)
+    fact = BatchTable(market.spark, f"{path}/fact_items", FACT_SCHEMA, ITEM_KEY, append_only=True)
 
     def store(lines: DataFrame, batch: int) -> None:
-        arrived = build_fact(market.replacing(order_items=lines), policy.price_bands, policy.categories)
+        arrived = build_fact(market.around(lines), policy.price_bands, policy.categories)
         units = checkpointed(arrived.distinct())
         earliest, latest = units.agg(F.min("ts").cast("string"), F.max("ts").cast("string")).first()
-        seen = fact.read().where(F.col("ts").between(instant(earliest), instant(latest)))
+        seen = fact.read(only=units.select("order_id")).where(F.col("ts").between(instant(earliest), instant(latest)))
         fact.append(units.join(seen, ITEM_KEY, "left_anti"), batch)
 
     return StreamJob(market.items, store, path, fact.read)
@@ -48,11 +49,13 @@ def fact_ingest(market: Marketplace, policy: Policy, path: str) -> StreamJob:
 
 def live_band_matrix(market: Marketplace, policy: Policy, path: str) -> StreamJob:
     """Keep the band matrix current. A table of the products seen in each band keeps ``skus`` exact."""
-    seen = BatchTable(market.spark, f"{path}/products_seen", "cat string, price_band string, product_id string")
+    seen = BatchTable(
+        market.spark, f"{path}/products_seen", "cat string, price_band string, product_id string", ["product_id"]
+    )
     matrix = BatchTable(market.spark, f"{path}/matrix", f"{MATRIX_SCHEMA}, review_sum double, reviewed bigint")
 
     def store(lines: DataFrame, batch: int) -> None:
-        fact = build_fact(market.replacing(order_items=lines), policy.price_bands, policy.categories)
+        fact = build_fact(market.around(lines), policy.price_bands, policy.categories)
         sold = checkpointed(
             fact.groupBy(seen.columns).agg(
                 F.count("*").alias("items"),
@@ -61,7 +64,7 @@ def live_band_matrix(market: Marketplace, policy: Policy, path: str) -> StreamJo
                 F.count("review_score").alias("reviewed"),
             )
         )
-        seen.append(sold.join(seen.read(), seen.columns, "left_anti"), batch)
+        seen.append(sold.join(seen.read(only=sold.select("product_id")), seen.columns, "left_anti"), batch)
         debuts = seen.read_batch(batch).withColumn("skus", F.lit(1))
         totals = (
             union_all([matrix.read(), sold, debuts], fill_missing=True)
@@ -79,7 +82,7 @@ def daily_band_totals(market: Marketplace, policy: Policy, path: str) -> StreamJ
     table = BatchTable(market.spark, f"{path}/daily_totals", DAILY_TOTALS_SCHEMA, ["sale_date", "cat", "price_band"])
 
     def store(lines: DataFrame, batch: int) -> None:
-        fact = build_fact(market.without_reviews().replacing(order_items=lines), policy.price_bands)
+        fact = build_fact(market.without_reviews().around(lines), policy.price_bands)
         units = fact.withColumns({"sale_date": day_of("ts"), "items": F.lit(1), "gmv": F.col("price")})
         changed = (
             union_all([table.read(), units], fill_missing=True)
@@ -100,8 +103,8 @@ def promo_monitor(market: Marketplace, policy: Policy, path: str) -> StreamJob:
         table.replace(running_lift(table.read(), windows), "blank-week")
 
     def store(lines: DataFrame, batch: int) -> None:
-        arrived = market.without_reviews().replacing(order_items=lines)
-        hours = hourly_totals(build_fact(arrived, policy.price_bands, [policy.main_category]), windows)
+        arrived = market.without_reviews().around(lines)
+        hours = hourly_totals(build_fact(arrived, policy.price_bands, [policy.main_category], windows.both), windows)
         table.replace(running_lift(union_all([table.read(), hours], fill_missing=True), windows), batch)
 
     return StreamJob(market.items, store, path, lambda: table.read().drop("baseline_total"))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.operators.campaigns import hourly_totals, running_lift
+from shelfspark.operators.scoring import SKU, sku_metrics
 from shelfspark.plans.decisions import band_structure, build_fact, main_category_rows
 from shelfspark.policy import DEFAULT_POLICY as POLICY
 from shelfspark.sources.marketplace import Marketplace
@@ -36,13 +37,33 @@ def review_means(market):
     return market.reviews.groupBy("order_id").agg(F.expr("count(*) reviews"), F.expr("avg(review_score) review_score"))
 
 
-# Each stream's input table, its job, the tables that one batch commits to, and the same result in batch.
+def standing_alerts(market):
+    skus = sku_metrics(main_category_rows(policy_fact(market), POLICY))
+    return skus.where("avg_review < 3 AND items >= 3").select(*SKU, "items", "avg_review")
+
+
+def reviews_of_deliveries(market):
+    delivered = market.orders.where("order_status = 'delivered'").selectExpr(
+        "order_id AS delivery", "order_delivered_customer_date AS at"
+    )
+    in_time = F.expr("order_id = delivery AND review_answer_timestamp BETWEEN at AND at + INTERVAL 14 DAYS")
+    matched = delivered.dropna().join(market.reviews, in_time, "left").groupBy(F.col("delivery").alias("order_id"))
+    return matched.agg(F.expr("count(review_id) AS reviews"), F.expr("avg(review_score) AS review_score"))
+
+
+def match_job(live, _, path):
+    return reviews.delivery_review_match(live.orders, live.reviews, path)
+
+
+# Each stream's input tables, its job, the tables that one batch commits to, and the same result in batch.
 STREAMS = {
     "fact": ("order_items", sales.fact_ingest, 1, lambda market: policy_fact(market).distinct()),
     "matrix": ("order_items", sales.live_band_matrix, 2, lambda market: band_structure(policy_fact(market), POLICY)),
     "days": ("order_items", sales.daily_band_totals, 1, daily_totals),
     "hours": ("order_items", sales.promo_monitor, 1, hourly_lift),
     "means": ("order_reviews", lambda live, _, path: reviews.order_review_means(live.reviews, path), 1, review_means),
+    "alerts": ("order_reviews", reviews.poor_review_alerts, 3, standing_alerts),
+    "matches": ("order_reviews order_headers", match_job, 2, reviews_of_deliveries),
 }
 
 
@@ -50,14 +71,15 @@ STREAMS = {
 def test_stream_equals_batch_after_kills_before_and_after_a_batch_is_stored(
     spark, awkward_dir, tmp_path, monkeypatch, name
 ):
-    table, make_job, commits, in_batch = STREAMS[name]
+    tables, make_job, commits, in_batch = STREAMS[name]
     market = Marketplace.from_parquet(spark, awkward_dir)
-    deliveries = market.table(table).randomSplit([1.0, 1.0, 1.0], seed=1)
+    deliveries = {table: market.table(table).randomSplit([1.0, 1.0, 1.0], seed=1) for table in tables.split()}
 
     def restart(deliver: bool = False):
         if deliver:
-            deliveries.pop().write.mode("append").parquet(f"{tmp_path}/inbox")
-        live = market.replacing(**{table: read_inbox(spark, f"{tmp_path}/inbox", table)})
+            for table, parts in deliveries.items():
+                parts.pop().write.mode("append").parquet(f"{tmp_path}/{table}")
+        live = market.replacing(**{table: read_inbox(spark, f"{tmp_path}/{table}", table) for table in deliveries})
         return make_job(live, POLICY, f"{tmp_path}/store")
 
     restart(deliver=True).drain()
