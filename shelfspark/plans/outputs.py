@@ -1,10 +1,10 @@
 """The six decision tables as they are published: their columns, their row order and their files."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StructType
 
 from shelfspark.execution import concurrently
 from shelfspark.functions.bands import band_rank
@@ -36,7 +36,7 @@ OUTPUT_SCHEMAS = {
 }
 
 # These grow with the range. The others have a few rows per band or seller of the policy, and fit one file.
-_SKU_TABLES = ("sku_scorecard", "delist_list")
+SKU_TABLES = ("sku_scorecard", "delist_list")
 
 
 def _row_order(name: str, bands: PriceBands) -> list[Column | str]:
@@ -59,27 +59,33 @@ def publish(tables: Mapping[str, DataFrame], output_dir: str, bands: PriceBands)
 
     def write(name: str) -> None:
         rows = conform(tables[name], OUTPUT_SCHEMAS[name])
-        csv_sink(rows if name in _SKU_TABLES else rows.coalesce(1), f"{output_dir}/{name}", _row_order(name, bands))
+        csv_sink(rows if name in SKU_TABLES else rows.coalesce(1), f"{output_dir}/{name}", _row_order(name, bands))
 
     concurrently(next(iter(tables.values())).sparkSession, write, tables)
 
 
 def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """Read a decision table that ``publish`` wrote."""
-    return csv_scan_exact(spark, f"{output_dir}/{name}", OUTPUT_SCHEMAS[name], multiLine=True)
+    return csv_scan_exact(spark, f"{output_dir}/{name}", StructType.fromDDL(OUTPUT_SCHEMAS[name]))
 
 
-def measure_published(spark: SparkSession, output_dir: str) -> DataFrame:
-    """``output_name, row_count, gmv`` of the six tables, measured on their files."""
+def measure_published(
+    spark: SparkSession, output_dir: str, names: Collection[str] = tuple(OUTPUT_SCHEMAS), category: str | None = None
+) -> DataFrame:
+    """``output_name, row_count, gmv`` of decision tables, measured on their files, optionally for one category."""
 
     def measure(name: str) -> DataFrame:
         rows = read_published(spark, output_dir, name).withColumn("count", F.lit(1))
+        if name not in SKU_TABLES:
+            rows = rows.coalesce(1)
+        if category is not None and "cat" in rows.columns:
+            rows = rows.where(F.col("cat") == category)
         if name == "pricing_scenarios":
             rows = rows.groupBy("price_band", F.col("base_gmv").alias("gmv")).count()
         row_count = F.zeroifnull(F.sum("count")).alias("row_count")
         return rows.agg(F.lit(name).alias("output_name"), row_count, total("gmv").alias("gmv"))
 
-    return union_all(map(measure, OUTPUT_SCHEMAS))
+    return union_all(concurrently(spark, measure, names))
 
 
 def as_result(table: DataFrame, name: str) -> DataFrame:

@@ -7,53 +7,70 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shelfspark.sources.csv_records import (
+    BYTE_ORDER_MARK,
+    every_line_is_a_record,
+    read_lines,
+    records_of_large_files,
+    records_of_small_files,
+)
 from shelfspark.sources.tables import empty_table
 
-BYTE_ORDER_MARK = "\ufeff"
-
-SPLIT_BYTES = 128 << 20
+# A larger file is read by several tasks. The rows are the same.
+SPLIT_BYTES = 32 << 20
 
 _DIALECT = {"header": True, "escape": '"'}
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\n]*+)'
 
 
 def csv_scan(spark: SparkSession, path: str | list[str], schema: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Read the columns of ``schema`` by name from CSV files, with or without a byte-order mark.
 
-    The files may have further columns, in any order, but must share one header line. A missing column, a
-    differing header or a value that doesn't fit its type fails the read. Empty text becomes null.
-    Values may hold line breaks. Unless one does, files above ``split_bytes`` are split between tasks.
+    The files may have further columns, in any order, but must share one header line. Each record may end in
+    LF or CRLF, and quoted values keep their own line breaks. Empty text becomes null. A missing column, a
+    differing header, a quote that is never closed or a value that doesn't fit its type fails the read.
     """
-    first_line = spark.read.text(path, lineSep="\n").first()
+    first_line = read_lines(spark, path).first()
     if first_line is None:
         return empty_table(spark, schema)
     declared = StructType.fromDDL(schema)
-    header = next(csv.reader([first_line.value.removeprefix(BYTE_ORDER_MARK)]))
+    header = next(csv.reader([first_line.value]))
     if missing := [name for name in declared.names if name not in header]:
         raise ValueError(f"{path} has no column named {', '.join(missing)}")
 
     # Spark binds a CSV schema by position, so the declared types are laid out in the files' order.
     layout = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
-    options = {}
-    if not _should_split(spark, path, split_bytes):
-        # Left to find out for itself that records end in CRLF, the parser turns CRLF inside values into LF.
-        options = {"multiLine": True, "lineSep": "\r\n" if first_line.value.endswith("\r") else None}
-    return csv_scan_exact(spark, path, StructType(layout), **options).select(declared.names)
-
+    return csv_scan_exact(spark, path, StructType(layout), split_bytes).select(declared.names)
 
-def _should_split(spark: SparkSession, path: str | list[str], split_bytes: int) -> bool:
-    """Whether some file is large and every line is a whole record, as it is if its quotes pair up.
 
-    The lines are looked at only if a file is large, and only until one ends inside a value.
-    """
-    lines = spark.read.text(path)
+def csv_scan_exact(
+    spark: SparkSession, path: str | list[str], schema: StructType, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """Like ``csv_scan``, for files whose header must name just the columns of ``schema``, in its order."""
+    lines = read_lines(spark, path)
     if lines.where(F.col("_metadata.file_size") > split_bytes).isEmpty():
-        return False
-    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
-
-
-def csv_scan_exact(spark: SparkSession, path: str | list[str], schema: StructType | str, **options) -> DataFrame:
-    """Read CSV files whose header must name just the columns of ``schema``, in its order."""
-    return spark.read.csv(path, schema, enforceSchema=False, mode="FAILFAST", **_DIALECT, **options)
+        return _parsed(records_of_small_files(spark, path), schema)
+    if every_line_is_a_record(lines):
+        return spark.read.csv(path, schema, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+    return _parsed(records_of_large_files(lines), schema)
+
+
+def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
+    record = F.col("record")
+    bare = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    other_header = F.lower(F.replace(record, F.lit('"'))) != ",".join(schema.names).replace('"', "").lower()
+    unclosed = record.contains("\n") & ~record.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
+
+    def refusal(complaint: str) -> Column:
+        return F.raise_error(F.concat(F.lit(f"{complaint}: "), F.left(record, F.lit(200))))
+
+    is_data = (
+        F.when(F.col("is_header"), F.when(other_header, refusal("a CSV file has another header")).otherwise(False))
+        .when(unclosed, refusal("a CSV record has a stray quote"))
+        .otherwise(F.trim(record) != "")
+    )
+    values = F.from_csv(record, schema.toDDL(), {"escape": '"', "mode": "FAILFAST"})
+    return records.withColumn("record", bare).where(is_data).select(F.inline(F.array(values)))
 
 
 def csv_sink(
