@@ -1,12 +1,8 @@
 """JSON documents: arrays of records, and single nested records such as manifests."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RECORDS_PER_FILE = 100_000
-
 _INDENTED = {"pretty": "true"}
 
 
@@ -15,20 +11,23 @@ def json_scan(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
 
 
-def json_array_sink(df: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Write the rows as an indented JSON array, leaving out null fields.
+def json_array_pieces(df: DataFrame) -> DataFrame:
+    """The rows as the consecutive pieces of one indented JSON array, in ``value``, leaving out null fields.
 
-    An array can't be split between tasks, so a table of more than ``records_per_file`` rows is dealt
-    out to several files, each an array of its own.
+    Records are serialised in parallel. One array is one file, so a last task streams them out in a fixed
+    order; it never holds them all in memory.
     """
-    files = math.ceil(df.count() / records_per_file)
-    records = df.select(F.struct("*").alias("record"))
-    if files > 1:
-        groups = records.repartition(files).withColumn("file", F.spark_partition_id()).groupBy("file")
-    else:
-        groups = records.groupBy()
-    arrays = groups.agg(F.to_json(F.sort_array(F.collect_list("record")), _INDENTED).alias("document"))
-    arrays.select("document").write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+    records = df.select(F.to_json(F.struct("*"), _INDENTED).alias("record"))
+    closing = df.sparkSession.range(0, 1, 1, 1).selectExpr("CAST(NULL AS STRING) AS record")
+    in_order = records.union(closing).repartition(1).sortWithinPartitions(F.asc_nulls_last("record"))
+    return in_order.withColumn("first", F.monotonically_increasing_id() == 0).selectExpr(
+        "concat(CASE WHEN first THEN '[' WHEN record IS NULL THEN '' ELSE ',' END, coalesce(record, ']')) AS value"
+    )
+
+
+def json_array_sink(df: DataFrame, path: str) -> None:
+    """Write the rows, however many, as one file with one JSON array."""
+    json_array_pieces(df).write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
 
 
 def json_record_sink(record: DataFrame, path: str) -> None:
