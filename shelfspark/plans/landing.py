@@ -1,27 +1,34 @@
 """Intake of raw data: land CSV drops as typed tables, and screen order lines before analysis."""
 
-import json
 from collections import defaultdict
-from collections.abc import Mapping
-from itertools import batched
+from collections.abc import Iterator, Mapping
+from functools import reduce
+from itertools import batched, islice
+from operator import and_
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfspark.execution import checkpointed, concurrently
+from shelfspark.execution import concurrently, stored
 from shelfspark.operators.integrity import screen_items
 from shelfspark.operators.ordering import repeat_rows
 from shelfspark.sources.batch_table import BatchTable
 from shelfspark.sources.csv_files import csv_scan
+from shelfspark.sources.csv_records import read_lines
+from shelfspark.sources.fingerprints import file_sizes
 from shelfspark.sources.marketplace import Marketplace
 from shelfspark.sources.schemas import MARKETPLACE_SCHEMAS
-from shelfspark.sources.storage import Folder, StoredFile, literal_path
-from shelfspark.sources.tables import write_table, table_path
+from shelfspark.sources.storage import Folder, literal_path
+from shelfspark.sources.tables import empty_table, local_table, table_path, union_all, write_table
 
 FILES_PER_BATCH = 10_000
+_NAMED_REFUSALS = 20
+_RECEIPT_SCHEMA = "path string, landed bigint"
 
 
 class IncompleteFileError(RuntimeError):
-    """Some files didn't have their expected size and were not landed."""
+    """Some files were absent or didn't have their expected size, and were not landed."""
 
 
 def landed_table(spark: SparkSession, data_dir: str, name: str) -> BatchTable:
@@ -29,6 +36,18 @@ def landed_table(spark: SparkSession, data_dir: str, name: str) -> BatchTable:
     return BatchTable(spark, table_path(data_dir, name), MARKETPLACE_SCHEMAS[name], append_only=True)
 
 
+def _receipt_path(table: BatchTable, batch: str | int) -> str:
+    return f"{table.path}/_receipts/{batch}"
+
+
+def _landed_files(table: BatchTable) -> DataFrame:
+    """The path and size of each file in the table. A batch's receipt counts only once the batch is stored."""
+    receipts = [literal_path(_receipt_path(table, batch)) for batch in table.batch_names()]
+    if not receipts:
+        return empty_table(table.spark, _RECEIPT_SCHEMA)
+    return table.spark.read.schema(_RECEIPT_SCHEMA).parquet(*receipts)
+
+
 def land_files(
     spark: SparkSession,
     drop_dir: str,
@@ -41,42 +60,61 @@ def land_files(
 
     ``expected_sizes`` maps each file's relative path to its size in bytes. A file with another size or
     none, such as a broken transfer, is refused, and so is one that has changed since it was landed. The
-    others are landed first, and then ``IncompleteFileError`` is raised.
+    others are landed first. Then ``IncompleteFileError`` is raised, also for an expected file that never came.
 
     A batch of files is recorded together with its rows, so the job can be stopped at any time.
     ``max_batches`` ends a run early, after that many batches per table; the next run goes on from there.
     """
     drops = Folder(spark, drop_dir)
-
-    def land(name: str) -> tuple[list[StoredFile], list[StoredFile]]:
-        table = landed_table(spark, data_dir, name)
-        earlier = [json.loads(note) for note in table.notes()]
-        done = {path: size for batch in earlier for path, size in batch}
-        whole, refused = [], []
-        for file in drops.files(f"{name}/*.csv"):
-            if file.bytes != done.get(file.path, expected_sizes.get(file.path)):
-                refused.append(file)
-            elif file.path not in done:
-                whole.append(file)
-
-        batches = _batches_with_one_header(drops, whole, files_per_batch)[:max_batches]
-        for number, files in enumerate(batches, len(earlier) + 1):
-            paths = [literal_path(f"{drops.path}/{file.path}") for file in files]
-            table.append(csv_scan(spark, paths, MARKETPLACE_SCHEMAS[name]), number, note=json.dumps(files))
-        return [file for files in batches for file in files], refused
-
-    results = concurrently(spark, land, MARKETPLACE_SCHEMAS)
-    if refused := [file.path for _, files in results for file in files]:
-        raise IncompleteFileError(f"not of the expected size: {', '.join(refused)}")
-    return [file.path for files, _ in results for file in files]
-
-
-def _batches_with_one_header(drops: Folder, files: list[StoredFile], size: int) -> list[tuple[StoredFile, ...]]:
-    """Files can be read together only if their headers agree, and exporters change theirs over time."""
-    by_header = defaultdict(list)
-    for file in files:
-        by_header[drops.first_line(file.path)].append(file)
-    return [batch for alike in by_header.values() for batch in batched(alike, size)]
+    tables = {name: landed_table(spark, data_dir, name) for name in MARKETPLACE_SCHEMAS}
+    accounts = [
+        file_sizes(spark, drop_dir, *[f"{name}/*.csv" for name in tables]),
+        local_table(spark, "path string, expected bigint", expected_sizes.items()),
+        *map(_landed_files, tables.values()),
+    ]
+    sizes = [F.max(name).alias(name) for name in ["bytes", "expected", "landed"]]
+    files = stored(union_all(accounts, fill_missing=True).groupBy("path").agg(*sizes))
+
+    def land(name: str) -> list[str]:
+        table, landed = tables[name], []
+        whole = files.where("landed IS NULL AND bytes = expected").where(F.col("path").startswith(f"{name}/"))
+        for batch in islice(_batches_with_one_header(drops, whole, table.columns, files_per_batch), max_batches):
+            number = len(table.batch_names()) + 1
+            write_table(local_table(spark, _RECEIPT_SCHEMA, batch.items()).coalesce(1), _receipt_path(table, number))
+            table.append(csv_scan(spark, _locations(drops, batch), MARKETPLACE_SCHEMAS[name]), number)
+            landed += batch
+        return landed
+
+    results = concurrently(spark, land, tables)
+    faulty = files.where("if(bytes IS NULL, landed IS NULL, bytes IS DISTINCT FROM coalesce(landed, expected))")
+    if named := [row.path for row in faulty.orderBy("path").take(_NAMED_REFUSALS)]:
+        raise IncompleteFileError(f"{faulty.count()} files are absent or not of the expected size: {', '.join(named)}")
+    return [path for paths in results for path in paths]
+
+
+def _locations(drops: Folder, sizes: Mapping[str, int]) -> list[str]:
+    return [literal_path(f"{drops.path}/{path}") for path in sizes]
+
+
+def _batches_with_one_header(
+    drops: Folder, files: DataFrame, columns: list[str], size: int
+) -> Iterator[dict[str, int]]:
+    """Files can be read together only if their headers agree, and exporters change theirs over time.
+
+    The executors find each file's header as its first line that names all the columns. Files without one
+    form a batch of their own, which fails unless they are empty.
+    """
+    names_all = reduce(and_, [F.col("value").contains(name) for name in columns])
+    for portion in batched(files.select("path", "bytes").orderBy("path").toLocalIterator(), size):
+        sizes = dict(portion)
+        lines = read_lines(files.sparkSession, _locations(drops, sizes)).where(names_all)
+        numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
+        found = numbered.groupBy("file_path").agg(F.min_by("value", "line")).collect()
+        headers = {drops.relative(unquote(uri)): header.removesuffix("\r") for uri, header in found}
+        batches = defaultdict(dict)
+        for path, length in sizes.items():
+            batches[headers.get(path)][path] = length
+        yield from batches.values()
 
 
 def quarantine_items(market: Marketplace, output_dir: str) -> DataFrame:
@@ -85,7 +123,7 @@ def quarantine_items(market: Marketplace, output_dir: str) -> DataFrame:
     Together the two tables have as many rows as the input.
     """
     columns = market.items.columns
-    lines = checkpointed(screen_items(market.items, market.orders, market.products))
+    lines = stored(screen_items(market.items, market.orders, market.products))
     parts = {
         "accepted": lines.where("quarantined < copies").select(columns),
         "quarantined": repeat_rows(lines, "quarantined", "copy").select(*columns, "reasons"),

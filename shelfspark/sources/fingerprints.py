@@ -1,15 +1,19 @@
-"""SHA-256 fingerprints of stored files, computed on the executors."""
+"""Sizes and SHA-256 fingerprints of stored files. Spark lists the files, and the executors read them."""
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.sources.storage import Folder, StoredFile, literal_path
-from shelfspark.sources.tables import union_all
+from shelfspark.sources.arrow_storage import arrow_location
+from shelfspark.sources.storage import Folder, is_hidden, literal_path
+from shelfspark.sources.tables import empty_table, local_table, union_all
+
+FINGERPRINT_SCHEMA = "path string, sha256 string, bytes bigint"
+EMPTY_SHA256 = hashlib.sha256().hexdigest()
 
 # Spark's binary reader holds a whole file in memory. Larger files are streamed instead.
 WHOLE_FILE_BYTES = 64 << 20
@@ -17,55 +21,76 @@ CHUNK_BYTES = 8 << 20
 MAX_HASHING_TASKS = 10_000
 
 
+def _binary_files(spark: SparkSession, folder: Folder, patterns: Sequence[str]) -> DataFrame:
+    matching = [f"{literal_path(folder.path)}/{pattern}" for pattern in patterns if folder.matches(pattern)]
+    if not matching:
+        return empty_table(spark, "path string, length bigint, content binary")
+    options = {"recursiveFileLookup": True, "ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+    return spark.read.load(matching, "binaryFile", **options)
+
+
+def _with_empty_files(measured: DataFrame, files: DataFrame, folder: Folder) -> DataFrame:
+    """Spark lists empty files, but gives them no row."""
+    listed = [(folder.relative(unquote(uri)), EMPTY_SHA256, 0) for uri in files.inputFiles()]
+    both = measured.unionByName(local_table(files.sparkSession, FINGERPRINT_SCHEMA, listed), allowMissingColumns=True)
+    return both.groupBy("path").agg(F.max_by("sha256", "bytes").alias("sha256"), F.max("bytes").alias("bytes"))
+
+
+def _relative_path(folder: Folder) -> Column:
+    return F.substr("path", F.lit(len(folder.path) + 2)).alias("path")
+
+
+def file_sizes(spark: SparkSession, root: str, *patterns: str) -> DataFrame:
+    """``path, bytes`` of the files that ``file_fingerprints`` would hash. None of them is opened."""
+    folder = Folder(spark, root)
+    files = _binary_files(spark, folder, patterns)
+    sizes = files.select(_relative_path(folder), F.col("length").alias("bytes"))
+    return _with_empty_files(sizes, files, folder).drop("sha256")
+
+
 def file_fingerprints(
     spark: SparkSession, root: str, *patterns: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """``path, sha256, bytes`` of each file that matches a glob pattern or lies in a folder that does.
 
-    Patterns and paths are relative to ``root``.
+    Patterns and paths are relative to ``root``. Names that start with ``_`` or ``.`` are passed over.
     """
     folder = Folder(spark, root)
-    files = sorted({file for pattern in patterns for file in folder.files(pattern)})
-    # Spark's readers pass over empty files.
-    empty = _listing(spark, [file for file in files if file.bytes == 0])
-    parts = [empty.select("path", F.sha2(F.lit(""), 256).alias("sha256"), "bytes")]
-    if small := [file for file in files if 0 < file.bytes <= whole_file_bytes]:
-        parts.append(_hash_whole(spark, folder.path, small))
-    if large := [file for file in files if file.bytes > whole_file_bytes]:
-        parts.append(_hash_streamed(spark, folder.path, large))
-    return union_all(parts)
-
-
-def _listing(spark: SparkSession, files: list[StoredFile]) -> DataFrame:
-    schema = pa.schema({"path": pa.string(), "bytes": pa.int64()})
-    return spark.createDataFrame(pa.Table.from_pylist([file._asdict() for file in files], schema))
+    files = _binary_files(spark, folder, patterns)
+    hashed = files.where(F.col("length") <= whole_file_bytes).select(
+        _relative_path(folder), F.sha2("content", 256).alias("sha256"), F.col("length").alias("bytes")
+    )
+    large = files.where(F.col("length") > whole_file_bytes).select(_relative_path(folder))
+    if count := large.count():
+        hashed = hashed.unionByName(_hash_streamed(folder, large, count))
+    return _with_empty_files(hashed, files, folder)
 
 
-def _hash_whole(spark: SparkSession, root: str, files: list[StoredFile]) -> DataFrame:
-    content = spark.read.format("binaryFile").load([literal_path(f"{root}/{file.path}") for file in files])
-    return content.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("path"),
-        F.sha2("content", 256).alias("sha256"),
-        F.col("length").alias("bytes"),
-    )
+def folder_inventory(spark: SparkSession, root: str, *patterns: str) -> DataFrame:
+    """The ``file_fingerprints`` of the patterns, and of every file directly in ``root``, whatever its name."""
+    folder = Folder(spark, root)
+    own = folder.own_files()
+    parts = [file_fingerprints(spark, root, *patterns, *[literal_path(name) for name, _ in own if not is_hidden(name)])]
+    hidden = [file for file in own if is_hidden(file.path)]
+    parts.append(local_table(spark, FINGERPRINT_SCHEMA, [(name, EMPTY_SHA256, 0) for name, size in hidden if not size]))
+    if filled := [(name,) for name, size in hidden if size]:
+        parts.append(_hash_streamed(folder, local_table(spark, "path string", filled), len(filled)))
+    return union_all(parts)
 
 
-def _hash_streamed(spark: SparkSession, root: str, files: list[StoredFile]) -> DataFrame:
-    scheme, _, location = root.partition(":")
-    authority, _, directory = location[2:].partition("/") if location.startswith("//") else ("", "", location[1:])
+def _hash_streamed(folder: Folder, paths: DataFrame, count: int) -> DataFrame:
+    connect, directory = arrow_location(folder.path, folder.settings)
 
     # A nested function is shipped by value, so the executors don't need this package installed.
     def hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}/")
-        prefix = f"{base.rstrip('/')}/{directory}".rstrip("/")
+        store = connect()
         for batch in batches:
             for path in batch.column("path").to_pylist():
                 digest, size = hashlib.sha256(), 0
-                with store.open_input_stream(f"{prefix}/{path}", compression=None) as stream:
+                with store.open_input_stream(f"{directory.rstrip('/')}/{path}", compression=None) as stream:
                     while chunk := stream.read(CHUNK_BYTES):
                         digest.update(chunk)
                         size += len(chunk)
                 yield pa.record_batch({"path": [path], "sha256": [digest.hexdigest()], "bytes": [size]})
 
-    spread = _listing(spark, files).repartitionByRange(min(len(files), MAX_HASHING_TASKS), "path")
-    return spread.mapInArrow(hash_files, "path string, sha256 string, bytes bigint")
+    return paths.repartitionByRange(min(count, MAX_HASHING_TASKS), "path").mapInArrow(hash_files, FINGERPRINT_SCHEMA)

@@ -1,14 +1,16 @@
 """Listings and small marker files on any file system that Spark can reach. No table data passes here."""
 
+import hashlib
 import posixpath
+import re
 import uuid
-from codecs import BOM_UTF8
 from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 _GLOB_ESCAPES = str.maketrans({character: "\\" + character for character in "\\*?[]{}"})
+_QUALIFIED = re.compile(r"(?P<scheme>\w+):(?://(?P<authority>[^/]*))?(?P<path>/.*)", re.DOTALL)
 
 
 class StoredFile(NamedTuple):
@@ -18,6 +20,27 @@ class StoredFile(NamedTuple):
     bytes: int
 
 
+class SmallFile(NamedTuple):
+    """The path and bytes of a small file, such as a policy."""
+
+    path: str
+    content: bytes
+
+    @property
+    def text(self) -> str:
+        """The content as UTF-8, without a byte-order mark."""
+        return self.content.decode("utf-8-sig")
+
+    def fingerprint(self) -> tuple[str, str, int]:
+        """Its path, SHA-256 and size."""
+        return self.path, hashlib.sha256(self.content).hexdigest(), len(self.content)
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of this name."""
+    return name.startswith(("_", "."))
+
+
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers don't take it for a glob pattern."""
     return path.translate(_GLOB_ESCAPES)
@@ -29,28 +52,47 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         given = self._new_path(str(path))
-        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = given.getFileSystem(self.settings)
         self.path: str = self._fs.makeQualified(given).toString().rstrip("/")
 
     def _child(self, name: str):
-        return self._new_path(f"{self.path}/{name}")
+        return self._new_path(name if _QUALIFIED.match(name) else f"{self.path}/{name}")
+
+    def relative(self, qualified: str) -> str:
+        """A fully qualified path as seen from this folder. One on another file system stays as it is."""
+        own, other = _QUALIFIED.match(f"{self.path}/"), _QUALIFIED.match(qualified)
+        same_store = own.groups("")[:2] == other.groups("")[:2]
+        return posixpath.relpath(other["path"], own["path"]) if same_store else qualified
 
     def exists(self, name: str) -> bool:
         """Whether a file or folder of that relative path exists."""
         return self._fs.exists(self._child(name))
 
+    def _glob(self, pattern: str):
+        return self._fs.globStatus(self._new_path(f"{literal_path(self.path)}/{pattern}")) or []
+
+    def matches(self, pattern: str) -> bool:
+        """Whether any file or folder matches a glob pattern."""
+        return len(self._glob(pattern)) > 0
+
+    def own_files(self) -> list[StoredFile]:
+        """Every file directly in the folder, whatever its name."""
+        found = [status for status in self._fs.listStatus(self._new_path(self.path)) if status.isFile()]
+        return sorted(StoredFile(status.getPath().getName(), status.getLen()) for status in found)
+
     def files(self, pattern: str = "*") -> list[StoredFile]:
         """Files that match a glob pattern or lie in a folder that does, sorted by path.
 
         Like Spark's readers, it passes over names that start with ``_`` or ``.``.
         """
         found = []
-        pending = list(self._fs.globStatus(self._new_path(f"{literal_path(self.path)}/{pattern}")) or [])
+        pending = list(self._glob(pattern))
         while pending:
             status = pending.pop()
             location = status.getPath()
             path = location.toString()[len(self.path) + 1 :]
-            if path.rpartition("/")[2].startswith(("_", ".")):
+            if is_hidden(path.rpartition("/")[2]):
                 continue
             if status.isDirectory():
                 pending.extend(self._fs.listStatus(location))
@@ -58,15 +100,14 @@ class Folder:
                 found.append(StoredFile(path, status.getLen()))
         return sorted(found)
 
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file, without its byte-order mark."""
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a small file."""
         with closing(self._fs.open(self._child(name))) as stream:
-            return bytes(stream.readAllBytes()).decode("utf-8-sig")
+            return bytes(stream.readAllBytes())
 
-    def first_line(self, name: str, max_bytes: int = 1 << 14) -> bytes:
-        """A file's bytes up to its first line feed, without a byte-order mark."""
-        with closing(self._fs.open(self._child(name))) as stream:
-            return bytes(stream.readNBytes(max_bytes)).removeprefix(BOM_UTF8).partition(b"\n")[0]
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file, without its byte-order mark."""
+        return SmallFile(name, self.read_bytes(name)).text
 
     def create_text(self, name: str, text: str = "") -> None:
         """Create a small file that readers see whole or not at all."""
@@ -87,10 +128,10 @@ class Folder:
         return child.toString()
 
 
-def read_small_file(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file, such as a policy."""
+def read_small_file(spark: SparkSession, path: str) -> SmallFile:
+    """A small file under its fully qualified path."""
     parent, name = posixpath.split(path)
     folder = Folder(spark, parent or ".")
     if not folder.exists(name):
         raise FileNotFoundError(f"{path} does not exist")
-    return folder.read_text(name)
+    return SmallFile(f"{folder.path}/{name}", folder.read_bytes(name))

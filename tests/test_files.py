@@ -4,10 +4,13 @@ import csv
 import hashlib
 import json
 import random
+from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfspark.sources.arrow_storage import arrow_location
 from shelfspark.sources.csv_files import csv_scan, csv_sink
 from shelfspark.sources.fingerprints import file_fingerprints
 from shelfspark.sources.json_files import json_array_sink, json_scan
@@ -45,15 +48,27 @@ def test_line_breaks_survive_the_parsers_buffer_boundaries(spark, tmp_path, line
     assert csv_scan(spark, str(tmp_path), "text string").toArrow()["text"].to_pylist() == texts
 
 
-@pytest.mark.parametrize(("last", "is_split"), [('a "b", c', True), ("a\nb", False), ("a\rb", False)])
-def test_a_large_file_is_split_between_tasks_unless_a_value_spans_lines(spark, tmp_path, last, is_split):
-    texts = [*map(str, range(2000)), last]
+@pytest.mark.parametrize("awkward", [['a "b", c'], ["a\nb", "a\rb", '"\r\n,"\n\n', "long\n" * 3000, 'n,text\n"']])
+def test_a_large_file_is_read_unchanged_by_several_tasks(spark, tmp_path, awkward):
+    texts = [awkward[n // 200 % len(awkward)] if n % 200 == 199 else str(n) for n in range(2000)]
     with open(tmp_path / "notes.csv", "w", encoding="utf-8-sig", newline="") as file:
         csv.writer(file).writerows([("n", "text"), *enumerate(texts)])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
+    small_tasks = {"spark.sql.files.maxPartitionBytes": 4096, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, small_tasks):
         table = csv_scan(spark, str(tmp_path), "n int, text string", split_bytes=4096)
-        assert (table.rdd.getNumPartitions() > 1) == is_split
-        assert rows(table) == list(enumerate(texts))
+        found = rows(table.withColumn("task", F.spark_partition_id()))
+    assert [row[:2] for row in found] == list(enumerate(texts))
+    assert max(Counter(task for *_, task in found).values()) < 0.7 * len(texts)
+
+
+@pytest.mark.parametrize("split_bytes", [0, 1 << 20], ids=["large", "small"])
+@pytest.mark.parametrize("quoted", ["x\r\ny", "x, y"])
+def test_mixed_line_endings_give_the_same_rows_at_every_size(spark, tmp_path, split_bytes, quoted):
+    files = [f'n,text\r\n1,"{quoted}"\r\n', f'"n","text"\n2,"{quoted}"\n\n3,5" nail\r\n4, #z', "n,text", ""]
+    for number, content in enumerate(files):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    found = rows(csv_scan(spark, str(tmp_path), "n int, text string", split_bytes))
+    assert found == [(1, quoted), (2, quoted), (3, '5" nail'), (4, " #z")]
 
 
 def test_csv_sink_overwrites_with_ordered_marked_files_that_others_can_read(spark, tmp_path):
@@ -76,26 +91,25 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
         (["a\n1\n"], "no column named b"),
         (["a,b\n1,two\n"], "MALFORMED|FAILED_READ"),
         (["a,b\n1,2\n", "b,a\n2,1\n"], "header|FAILED_READ"),
+        (['a,b,c\n1,2,"open\n3,4,x\n'], "stray quote"),
     ],
 )
-def test_csv_that_does_not_fit_fails_instead_of_giving_wrong_values(spark, tmp_path, files, complaint):
+@pytest.mark.parametrize("split_bytes", [0, 1 << 20], ids=["large", "small"])
+def test_csv_that_does_not_fit_fails_instead_of_giving_wrong_values(spark, tmp_path, files, complaint, split_bytes):
     for number, content in enumerate(files):
         (tmp_path / f"{number}.csv").write_text(content)
     with pytest.raises(Exception, match=complaint):
-        csv_scan(spark, str(tmp_path), "a int, b int").collect()
+        csv_scan(spark, str(tmp_path), "a int, b int", split_bytes).collect()
 
 
-@pytest.mark.parametrize(
-    ("count", "records_per_file", "files"), [(0, 100, 1), (len(TEXTS), 100, 1), (len(TEXTS), 5, 3)]
-)
-def test_json_arrays_survive_a_round_trip(spark, tmp_path, count, records_per_file, files):
+@pytest.mark.parametrize("copies", [0, 1, 8000])
+def test_any_number_of_rows_becomes_one_json_array_and_survives_a_round_trip(spark, tmp_path, copies):
     schema = "id string, text string, never string"
-    table = frame(spark, schema, [("1.70", text, None) for text in TEXTS[:count]]).coalesce(1)
-    json_array_sink(table, str(tmp_path), records_per_file)
-    arrays = [json.loads(path.read_text()) for path in tmp_path.glob("part-*")]
-    assert len(arrays) == files and sum(map(len, arrays)) == count
-    assert all(None not in record.values() for array in arrays for record in array)
-    assert rows(json_scan(spark, str(tmp_path), schema)) == rows(table)
+    table = frame(spark, schema, [("1.70", text, None) for text in TEXTS[:-1]] * copies).repartition(3)
+    json_array_sink(table, str(tmp_path))
+    (array,) = [json.loads(path.read_text()) for path in tmp_path.glob("part-*")]
+    assert len(array) == len(TEXTS[:-1]) * copies and all(None not in record.values() for record in array)
+    assert rows(json_scan(spark, str(tmp_path), schema).distinct()) == rows(table.distinct())
 
 
 def test_a_json_number_in_a_text_column_keeps_its_digits(spark, tmp_path):
@@ -119,6 +133,16 @@ def test_fingerprints_cover_empty_oddly_named_and_nested_files(spark, tmp_path,
     assert rows(found) == sorted((path, hashlib.sha256(data).hexdigest(), len(data)) for path, data in contents.items())
 
 
+def test_large_files_are_opened_with_the_storage_settings_of_the_session(spark, tmp_path):
+    # Made-up credentials. Nothing is connected to.
+    chosen = {"fs.s3a.endpoint": "store.example", "fs.s3a.access.key": "all", "fs.s3a.bucket.drops.access.key": "own"}
+    session = spark.newSession()
+    for name, value in chosen.items():
+        session.conf.set(name, value)
+    connect, path = arrow_location("s3a://drops/raw", Folder(session, str(tmp_path)).settings)
+    assert path == "drops/raw" and connect.keywords == {"endpoint_override": "store.example", "access_key": "own"}
+
+
 def test_a_marker_file_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("done/1", "é")

@@ -45,6 +45,24 @@ def test_a_file_of_the_wrong_size_is_refused_until_it_is_whole(spark, tmp_path,
     assert land_files(spark, folder, sizes, data) == ["category_translation/b.csv"]
 
 
+def test_an_expected_file_that_never_came_is_refused_and_a_landed_one_may_go(spark, tmp_path, drop):
+    (folder, sizes), data = drop, f"{tmp_path}/data"
+    with pytest.raises(IncompleteFileError, match="1 files .*products/late.csv"):
+        land_files(spark, folder, {**sizes, "products/late.csv": 5}, data)
+    assert landed_table(spark, data, "category_translation").read().count() == 6
+    assert land_files(spark, f"{tmp_path}/emptied", sizes, data) == []
+
+
+def test_headers_that_differ_only_after_many_bytes_are_told_apart(spark, tmp_path, drop):
+    (folder, sizes), data = drop, f"{tmp_path}/data"
+    names = ["product_category_name", "product_category_name_english"]
+    for name, (header, values) in {"d e%": (names, "x,d"), "e": (names[::-1], "e,x")}.items():
+        path = f"category_translation/{name}.csv"
+        sizes[path] = (tmp_path / "drop" / path).write_text(f"{'w' * 20_000},{','.join(header)}\n,{values}\n")
+    land_files(spark, folder, sizes, data)
+    assert rows(read_table(spark, data, "category_translation")) == [("x", name) for name in "aabbccde"]
+
+
 def test_files_with_another_header_land_and_a_file_that_changed_since_is_refused(spark, tmp_path, drop):
     (folder, sizes), data = drop, f"{tmp_path}/data"
     swapped = tmp_path / "drop/category_translation/swapped.csv"
