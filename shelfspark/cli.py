@@ -6,7 +6,6 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -16,11 +15,20 @@ from shelfspark.execution import stored
 from shelfspark.operators.evidence import EXPECTED_COUNTS
 from shelfspark.operators.reconciliation import ReconciliationError
 from shelfspark.plans.backfill import MatrixHistory
-from shelfspark.plans.decision_run import read_policy, release_scorecard, run_all_categories, run_decisions
+from shelfspark.plans.decision_run import (
+    decide_from_fact,
+    load_policy,
+    release_scorecard,
+    run_all_categories,
+    run_decisions,
+)
+from shelfspark.plans.decisions import DECISION_TABLES, build_fact
 from shelfspark.plans.incremental import DelistRegister, FactStore, PriceHistoryStore
 from shelfspark.plans.landing import IncompleteFileError, land_files
 from shelfspark.plans.ledger_jobs import ClaimStore, LedgerAuditError, audit_ledger
+from shelfspark.plans.lineage import lineage_changes
 from shelfspark.plans.outputs import read_published
+from shelfspark.plans.stored_fact import StoredFact
 from shelfspark.policy import DEFAULT_POLICY, Policy, PolicyError
 from shelfspark.queries.catalog import QUERIES
 from shelfspark.queries.inputs import full_fact, main_assortment, main_fact, policy_fact
@@ -54,7 +62,27 @@ Command = Callable[[SparkSession, Policy, argparse.Namespace], int | None]
 
 def _decide(spark: SparkSession, policy: Policy, args: argparse.Namespace) -> None:
     """Turn raw exports into six reconciled decision tables and a manifest."""
-    run_decisions(spark, args.exports, policy, args.output, dict(args.file)).show(truncate=False)
+    # The run reads the policy's files itself, so that it fingerprints the very bytes that it used.
+    outputs = run_decisions(spark, args.exports, args.policy or policy, args.output, dict(args.file), args.margins)
+    outputs.show(truncate=False)
+
+
+def _store_fact(spark: SparkSession, policy: Policy, args: argparse.Namespace) -> None:
+    """Build the fact of every category once, as OUTPUT/fact_items. OUTPUT then serves as DATA for analyses."""
+    fact = build_fact(Marketplace.from_parquet(spark, args.data), policy.price_bands)
+    StoredFact.inside(spark, args.output).replace(fact, categories=None)
+
+
+def _analyse(spark: SparkSession, policy: Policy, args: argparse.Namespace) -> None:
+    """Publish reconciled decision tables from a stored fact table alone."""
+    decide_from_fact(spark, args.fact, policy, args.output, args.only).show(truncate=False)
+
+
+def _lineage(spark: SparkSession, policy: Policy, args: argparse.Namespace) -> int:
+    """List the policy and input files that no longer match the manifest of a published run."""
+    changes = stored(lineage_changes(spark, args.output, args.exports))
+    changes.select("path", "file_role", "change_kind", "size_change").orderBy("path").show(100, truncate=False)
+    return 0 if changes.isEmpty() else 1
 
 
 def _decide_all(spark: SparkSession, policy: Policy, args: argparse.Namespace) -> int:
@@ -75,7 +103,7 @@ def _release(spark: SparkSession, policy: Policy, args: argparse.Namespace) -> i
 
 def _land(spark: SparkSession, policy: Policy, args: argparse.Namespace) -> None:
     """Land new CSV drops as typed tables. SIZES is a JSON object of each file's path and size in bytes."""
-    landed = land_files(spark, args.drops, json.loads(read_small_file(spark, args.sizes)), args.data)
+    landed = land_files(spark, args.drops, json.loads(read_small_file(spark, args.sizes).text), args.data)
     print(f"landed {len(landed)} files")
 
 
@@ -172,6 +200,12 @@ def _parser() -> argparse.ArgumentParser:
     decide = add("decide", _decide, "exports", "output")
     add_settings(decide, "--file", _assignment(list(FACT_INPUT_SCHEMAS)), "the file that holds a table")
     add("decide-all", _decide_all, "data", "output")
+    add("store-fact", _store_fact, "data", "output")
+    analyse = add("analyse", _analyse, "fact", "output")
+    analyse.add_argument(
+        "--only", nargs="+", choices=DECISION_TABLES, default=DECISION_TABLES, help="the tables wanted"
+    )
+    add("lineage", _lineage, "output", "exports", policy=False)
     add("release", _release, "earlier", "data", "output")
     add("land", _land, "drops", "sizes", "data", policy=False)
 
@@ -194,13 +228,6 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _policy(spark: SparkSession, args: argparse.Namespace) -> Policy:
-    policy = read_policy(spark, args.policy) if args.policy else DEFAULT_POLICY
-    if args.margins:
-        return replace(policy, price_bands=policy.price_bands.with_margin_sheet(read_small_file(spark, args.margins)))
-    return policy
-
-
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the input was refused or a check failed."""
     parser = _parser()
@@ -220,7 +247,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("shelfspark").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"shelfspark {args.command}")
     try:
-        return args.run(spark, _policy(spark, args), args) or 0
+        policy, _ = load_policy(spark, args.policy or DEFAULT_POLICY, args.margins)
+        return args.run(spark, policy, args) or 0
     except _REFUSALS as refusal:
         print(f"shelfspark: {refusal}", file=sys.stderr)
         return 1

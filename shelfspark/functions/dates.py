@@ -1,6 +1,9 @@
 """Calendar expressions over zone-less timestamps. None of them depends on the session's time zone."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +33,11 @@ def within(ts: Column | str, period: Period) -> Column:
     return (ts >= midnight(period.first)) & (ts < midnight(period.last + timedelta(days=1)))
 
 
+def within_any(ts: Column | str, periods: Sequence[Period]) -> Column:
+    """Whether an instant falls in one of several periods."""
+    return reduce(or_, [within(ts, period) for period in periods])
+
+
 def day_of(ts: Column | str) -> Column:
     """The date of an instant."""
     return column(ts).cast("date")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from shelfspark.execution import join_lookup
 from shelfspark.functions.bands import band_margin, band_of
+from shelfspark.functions.dates import within_any
 from shelfspark.functions.literals import constant
-from shelfspark.policy import PriceBands
+from shelfspark.policy import Period, PriceBands
 
 FACT_SCHEMA = """
     order_id string, order_item_id bigint, product_id string, seller_id string, price decimal(18,2),
@@ -51,9 +52,18 @@ def delivered_orders(orders: DataFrame) -> DataFrame:
     return orders.where(is_delivered()).selectExpr("order_id", "order_purchase_timestamp AS ts")
 
 
-def scoped_items(items: DataFrame, delivered: DataFrame, in_scope: DataFrame) -> DataFrame:
-    """The order lines of ``delivered_orders`` whose product is in the ``catalogue``; repeated lines stay."""
-    return items.join(in_scope, "product_id").join(delivered, "order_id").select(*ITEM_COLUMNS, "ts", "cat")
+def scoped_items(
+    items: DataFrame, delivered: DataFrame, in_scope: DataFrame, periods: Sequence[Period] = ()
+) -> DataFrame:
+    """The order lines of ``delivered_orders`` whose product is in the ``catalogue``; repeated lines stay.
+
+    The join that drops more comes first: the orders if only some ``periods`` are wanted, otherwise the catalogue.
+    """
+    if periods:
+        joined = items.join(delivered.where(within_any("ts", periods)), "order_id").join(in_scope, "product_id")
+    else:
+        joined = items.join(in_scope, "product_id").join(delivered, "order_id")
+    return joined.select(*ITEM_COLUMNS, "ts", "cat")
 
 
 def order_reviews(reviews: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.functions.dates import within
+from shelfspark.functions.dates import within, within_any
 from shelfspark.functions.numbers import INFINITY, exact, percent_change, ratio
 from shelfspark.functions.rounding import half_even
 from shelfspark.operators.fact import band_margins
@@ -12,7 +12,7 @@ from shelfspark.policy import Period, PriceBands, PromotionWindows
 
 def window_rows(fact: DataFrame, windows: PromotionWindows) -> DataFrame:
     """The sales of the event and of its baseline."""
-    return fact.where(within("ts", windows.event) | within("ts", windows.baseline))
+    return fact.where(within_any("ts", windows.both))
 
 
 def promo_window(fact: DataFrame, period: Period) -> DataFrame:

@@ -42,10 +42,12 @@ def control_totals(fact: DataFrame, event: Period, always: Sequence[str] = ()) -
     )
 
 
-def output_amounts(matrix: DataFrame, scorecard: DataFrame, scenarios: DataFrame, promo: DataFrame) -> dict:
-    """The rows of each output that its check adds up. Scenarios repeat their band's GMV, which counts once."""
-    baselines = scenarios.selectExpr("cat", "price_band", "base_gmv AS gmv").distinct()
-    return {"band_matrix": matrix, "scorecard": scorecard, "pricing_baseline": baselines, "promo_window": promo}
+def output_amounts(
+    matrix: DataFrame | None, scorecard: DataFrame | None, scenarios: DataFrame | None, promo: DataFrame | None
+) -> dict[str, DataFrame]:
+    """The rows that each given output's check adds up. Scenarios repeat their band's GMV, which counts once."""
+    baselines = None if scenarios is None else scenarios.selectExpr("cat", "price_band", "base_gmv AS gmv").distinct()
+    return {name: rows for name, rows in zip(CHECKS, [matrix, scorecard, baselines, promo]) if rows is not None}
 
 
 def reconcile(controls: DataFrame, outputs: dict[str, DataFrame], tolerance: float) -> DataFrame:

@@ -1,31 +1,49 @@
 """The decision run: raw exports in; six reconciled decision tables and a manifest out."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.execution import broadcast_if_small, checkpointed, concurrently, together
+from shelfspark.execution import broadcast_if_small, checkpointed, concurrently, stored, together
 from shelfspark.operators import reconciliation
 from shelfspark.operators.assortment import score_cutoff
 from shelfspark.operators.scoring import SKU
 from shelfspark.plans import manifests
-from shelfspark.plans.decisions import build_fact, decision_tables, main_category_rows, reconcile_tables
+from shelfspark.plans.decisions import (
+    DECISION_TABLES,
+    SCORECARD_EXTRACTS,
+    build_fact,
+    decision_tables,
+    main_category_rows,
+    reconcile_tables,
+)
 from shelfspark.plans.outputs import measure_published, publish
+from shelfspark.plans.stored_fact import StoredFact
 from shelfspark.policy import Policy
 from shelfspark.sources.csv_files import csv_sink
 from shelfspark.sources.fingerprints import file_fingerprints
 from shelfspark.sources.marketplace import Marketplace, locate_exports
-from shelfspark.sources.storage import Folder, literal_path, read_small_file
-from shelfspark.sources.tables import replace_table, union_all, write_table
+from shelfspark.sources.storage import Folder, SmallFile, literal_path, read_small_file
+from shelfspark.sources.tables import empty_table, replace_table, union_all, write_table
 
 log = logging.getLogger(__name__)
 
 
-def read_policy(spark: SparkSession, path: str) -> Policy:
-    """Read and check a policy file."""
-    return Policy.from_json(read_small_file(spark, path))
+def load_policy(
+    spark: SparkSession, policy: Policy | str, margin_sheet: str | None = None
+) -> tuple[Policy, list[SmallFile]]:
+    """A policy, or that of a policy file, with the margins of an optional CSV sheet; and the files that were read."""
+    files = []
+    if not isinstance(policy, Policy):
+        files.append(read_small_file(spark, policy))
+        policy = Policy.from_json(files[-1].text)
+    if margin_sheet:
+        files.append(read_small_file(spark, margin_sheet))
+        policy = replace(policy, price_bands=policy.price_bands.with_margin_sheet(files[-1].text))
+    return policy, files
 
 
 def run_decisions(
@@ -34,48 +52,80 @@ def run_decisions(
     policy: Policy | str,
     output_dir: str,
     file_names: Mapping[str, str] | None = None,
+    margin_sheet: str | None = None,
 ) -> DataFrame:
     """Decide on the policy's main category, and return each published table's rows and GMV.
 
     ``policy`` may be the path of a policy file. The fact is stored as ``<output_dir>/fact_items``. If the
-    decision tables don't reconcile with it, ``ReconciliationError`` is raised and whatever was published
-    before stays. A run that is stopped while publishing leaves no manifest, and a rerun replaces it all.
+    decision tables don't reconcile with it, ``ReconciliationError`` is raised and ``output_dir`` is left
+    untouched. A run that is stopped while publishing leaves no manifest, and a rerun replaces it all.
     """
-    if not isinstance(policy, Policy):
-        policy = read_policy(spark, policy)
+    policy, policy_files = load_policy(spark, policy, margin_sheet)
     exports = locate_exports(spark, input_dir, file_names)
-    market = Marketplace.from_exports(spark, input_dir, exports)
-
-    fact, files = together(
-        spark,
-        lambda: replace_table(build_fact(market, policy.price_bands, policy.categories), f"{output_dir}/fact_items"),
-        # CSV files that came with the exports are fingerprinted too, even if the run has no use for them.
-        lambda: checkpointed(file_fingerprints(spark, input_dir, "*.csv", *map(literal_path, exports.values()))),
-    )
-    log.info("stored the fact of %s; deciding under policy %s", input_dir, policy.policy_version)
-    decided = main_category_rows(fact, policy)
-    tables = decision_tables(fact, decided, policy)
-    checks = reconcile_tables(decided, tables, policy, [policy.main_category])
+    # CSV files that came with the exports are fingerprinted too, even if the run has no use for them.
+    patterns = ["*.csv", *map(literal_path, exports.values())]
+
+    def staged_fact() -> DataFrame:
+        market = Marketplace.from_exports(spark, input_dir, exports)
+        return stored(build_fact(market, policy.price_bands, policy.categories))
+
+    fact, inputs = together(spark, staged_fact, lambda: checkpointed(file_fingerprints(spark, input_dir, *patterns)))
+    log.info("built the fact of %s; deciding under policy %s", input_dir, policy.policy_version)
+    tables = decision_tables(fact, policy)
+    checks = reconcile_tables(main_category_rows(fact, policy), tables, policy, [policy.main_category])
     reconciliation.require_reconciled(checks)
 
+    def published() -> DataFrame:
+        publish(tables, output_dir, policy.price_bands)
+        return checkpointed(measure_published(spark, output_dir))
+
     log.info("the decision tables reconcile; publishing them in %s", output_dir)
     manifests.withdraw_manifest(spark, output_dir, manifests.RUN_MANIFEST)
-    publish(tables, output_dir, policy.price_bands)
-    outputs = checkpointed(measure_published(spark, output_dir))
-    record = manifests.run_manifest(policy, fact, files, outputs, checks)
+    fact_table, root = StoredFact.inside(spark, output_dir), Folder(spark, input_dir)
+    outputs, _ = together(spark, published, lambda: fact_table.replace(fact, policy.categories))
+    rules = [file._replace(path=root.relative(file.path)) for file in policy_files]
+    record = manifests.run_manifest(policy, fact, manifests.RunSources(rules, patterns, inputs), outputs, checks)
     manifests.write_manifest(record, output_dir, manifests.RUN_MANIFEST)
     return outputs
 
 
+def decide_from_fact(
+    spark: SparkSession, fact_path: str, policy: Policy, output_dir: str, analyses: Collection[str] = DECISION_TABLES
+) -> DataFrame:
+    """Publish some decision tables from a stored fact alone, and return their rows and GMV in the main category.
+
+    Each analysis reads only the categories and months that it needs. If the tables don't reconcile with the
+    fact, ``ReconciliationError`` is raised and nothing is published.
+    """
+    if not analyses or not set(analyses) <= set(DECISION_TABLES):
+        raise ValueError(f"the analyses must be among {', '.join(DECISION_TABLES)}")
+    table, bands = StoredFact(spark, fact_path), policy.price_bands
+    fact = table.read(bands, policy.categories)
+    windowed = table.read(bands, [policy.main_category], policy.promotion_windows.both)
+    needed = {*analyses, *["sku_scorecard" for name in analyses if name in SCORECARD_EXTRACTS]}
+    tables = decision_tables(fact, policy, needed, windowed=windowed)
+    control = windowed if needed == {"promo_review"} else main_category_rows(fact, policy)
+    reconciliation.require_reconciled(reconcile_tables(control, tables, policy, [policy.main_category]))
+
+    manifests.withdraw_manifest(spark, output_dir, manifests.RUN_MANIFEST)
+    chosen = {name: tables[name] for name in analyses}
+    publish(chosen, output_dir, bands)
+    return measure_published(spark, output_dir, chosen, policy.main_category)
+
+
 def run_all_categories(market: Marketplace, policy: Policy, output_dir: str) -> DataFrame:
     """Decide on every category at once, and return a summary with one row per category.
 
     The six tables are stored as Parquet, partitioned by category. A category that doesn't reconcile is
-    left out of them and marked in the summary, which is written last.
+    left out of them and marked in the summary, which is emptied first and written last.
     """
     spark = market.spark
-    fact = replace_table(build_fact(market, policy.price_bands), f"{output_dir}/fact_items")
-    tables = decision_tables(fact, fact, policy)
+    if Folder(spark, output_dir).exists("summary"):
+        write_table(empty_table(spark, "cat string, reconciled boolean"), f"{output_dir}/summary")
+    table = StoredFact.inside(spark, output_dir)
+    table.replace(build_fact(market, policy.price_bands), categories=None)
+    fact = table.read(policy.price_bands)
+    tables = decision_tables(fact, policy, every_category=True)
     summary = broadcast_if_small(_category_summary(tables, reconcile_tables(fact, tables, policy), policy))
 
     def store(name: str) -> None:
@@ -83,8 +133,6 @@ def run_all_categories(market: Marketplace, policy: Policy, output_dir: str) ->
         # Rebalancing gathers a small category into one file and splits a large one over many.
         write_table(rows.hint("rebalance", "cat"), f"{output_dir}/{name}", partition_by=["cat"])
 
-    if Folder(spark, output_dir).exists("summary"):
-        write_table(summary.limit(0), f"{output_dir}/summary")
     concurrently(spark, store, tables)
     return replace_table(summary, f"{output_dir}/summary")
 
@@ -128,6 +176,8 @@ def release_scorecard(scorecard: DataFrame, fact: DataFrame, policy: Policy, out
     checks = checkpointed(reconciliation.reconcile(totals, {"scorecard": scorecard}, tolerance))
     passed = checks.where("NOT passed").isEmpty()
     if passed:
+        # An earlier release is withdrawn first, so that it never vouches for a half-written scorecard.
+        checks.limit(0).write.mode("overwrite").json(f"{output_dir}/release.json")
         csv_sink(scorecard, f"{output_dir}/sku_scorecard")
         checks.write.mode("overwrite").json(f"{output_dir}/release.json")
     return passed, breaks

@@ -6,20 +6,24 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.execution import broadcast_if_small, checkpointed, concurrently, together
+from shelfspark.execution import broadcast_bounded, broadcast_if_small, checkpointed, concurrently, together
 from shelfspark.operators import assortment, pricing, promotion, reconciliation, scoring, structure
 from shelfspark.operators.fact import catalogue, delivered_orders, fact_items, order_reviews, scoped_items
-from shelfspark.policy import Policy, PriceBands
+from shelfspark.policy import Period, Policy, PriceBands
 from shelfspark.sources.marketplace import Marketplace
 
 RECONCILED_TABLES = ("price_band_matrix", "sku_scorecard", "pricing_scenarios", "promo_review")
-DECISION_TABLES = (*RECONCILED_TABLES, "delist_list", "seller_shortlist")
+# These are drawn from the scorecard, whose reconciliation vouches for them.
+SCORECARD_EXTRACTS = ("delist_list", "seller_shortlist")
+DECISION_TABLES = (*RECONCILED_TABLES, *SCORECARD_EXTRACTS)
 
 
-def build_fact(market: Marketplace, bands: PriceBands, categories: Sequence[str] | None = None) -> DataFrame:
-    """The fact table of the given categories, or of every translated category."""
+def build_fact(
+    market: Marketplace, bands: PriceBands, categories: Sequence[str] | None = None, periods: Sequence[Period] = ()
+) -> DataFrame:
+    """The fact table of the given categories, or of every translated category, optionally only for some periods."""
     in_scope = catalogue(market.products, market.translation, categories)
-    sold = scoped_items(market.items, delivered_orders(market.orders), in_scope)
+    sold = scoped_items(market.items, delivered_orders(market.orders), in_scope, periods)
     return fact_items(sold, order_reviews(market.reviews), bands)
 
 
@@ -32,18 +36,27 @@ class Assortment:
     """The scorecard of each category in a fact, and the decisions drawn from it.
 
     Building it reads the fact once, into a checkpoint of per-SKU metrics. All else starts from there.
+    ``as_lookup`` prepares the tables that have a few rows per category.
     """
 
-    def __init__(self, fact: DataFrame, policy: Policy) -> None:
+    def __init__(
+        self, fact: DataFrame, policy: Policy, as_lookup: Callable[[DataFrame], DataFrame] = broadcast_if_small
+    ) -> None:
         self.policy = policy
+        self._as_lookup = as_lookup
         self.metrics = checkpointed(scoring.sku_metrics(fact))
-        statistics = broadcast_if_small(scoring.score_statistics(self.metrics))
+        statistics = as_lookup(scoring.score_statistics(self.metrics))
         self.components = scoring.score_components(self.metrics, statistics)
         self.scorecard = scoring.sku_scorecard(self.components, policy.scoring_weights)
 
+    @classmethod
+    def of_main_category(cls, fact: DataFrame, policy: Policy) -> "Assortment":
+        """The assortment of the policy's main category alone, whose lookups are small without being measured."""
+        return cls(main_category_rows(fact, policy), policy, broadcast_bounded)
+
     @cached_property
     def cutoffs(self) -> DataFrame:
-        return broadcast_if_small(assortment.score_cutoff(self.scorecard, self.policy.thresholds.delist_percentile))
+        return self._as_lookup(assortment.score_cutoff(self.scorecard, self.policy.thresholds.delist_percentile))
 
     @cached_property
     def flagged(self) -> DataFrame:
@@ -55,7 +68,7 @@ class Assortment:
 
     @cached_property
     def supply(self) -> DataFrame:
-        return broadcast_if_small(structure.supply_verdicts(self.metrics, self.policy.thresholds.gap_ratio))
+        return self._as_lookup(structure.supply_verdicts(self.metrics, self.policy.thresholds.gap_ratio))
 
     @cached_property
     def opportunities(self) -> DataFrame:
@@ -89,11 +102,17 @@ def promotion_review(fact: DataFrame, policy: Policy) -> DataFrame:
 
 
 def decision_tables(
-    fact: DataFrame, decided: DataFrame, policy: Policy, names: Collection[str] = DECISION_TABLES
+    fact: DataFrame,
+    policy: Policy,
+    names: Collection[str] = DECISION_TABLES,
+    *,
+    every_category: bool = False,
+    windowed: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Compute the named decision tables side by side, into checkpoints.
 
-    The matrix covers all of ``fact``; the other tables cover its part ``decided``.
+    The matrix covers all of ``fact``; the other tables cover its main category, or ``every_category``.
+    ``windowed`` may offer a cheaper way to the fact's rows in the promotion windows.
     """
     spark = fact.sparkSession
 
@@ -102,13 +121,17 @@ def decision_tables(
         return dict(zip(wanted, concurrently(spark, lambda name: checkpointed(recipes[name]()), wanted)))
 
     def from_sales() -> dict[str, DataFrame]:
+        sales = fact if windowed is None else windowed
+        promoted = sales if every_category else main_category_rows(sales, policy)
         return compute(
             price_band_matrix=lambda: band_structure(fact, policy),
-            promo_review=lambda: promotion_review(decided, policy),
+            promo_review=lambda: promotion_review(promoted, policy),
         )
 
     def from_skus() -> dict[str, DataFrame]:
-        skus = Assortment(decided, policy)
+        if set(names) <= {"price_band_matrix", "promo_review"}:
+            return {}
+        skus = Assortment(fact, policy) if every_category else Assortment.of_main_category(fact, policy)
         return compute(
             sku_scorecard=lambda: skus.scorecard,
             delist_list=lambda: skus.delist,
@@ -123,11 +146,11 @@ def decision_tables(
 def reconcile_tables(
     fact: DataFrame, tables: Mapping[str, DataFrame], policy: Policy, categories: Sequence[str] = ()
 ) -> DataFrame:
-    """Check the decision tables against totals taken from the fact itself.
+    """Check those decision tables that are given against totals taken from the fact itself.
 
     Given ``categories``, just those are checked, even if they sold nothing. Otherwise all that occur are.
     """
     controls = reconciliation.control_totals(fact, policy.promotion_windows.event, always=categories)
-    outputs = reconciliation.output_amounts(*[tables[name] for name in RECONCILED_TABLES])
+    outputs = reconciliation.output_amounts(*[tables.get(name) for name in RECONCILED_TABLES])
     checks = reconciliation.reconcile(controls, outputs, policy.reconciliation_tolerance)
     return checkpointed(checks.where(F.col("cat").isin(*categories)) if categories else checks)

@@ -3,14 +3,17 @@
 A job writes its manifest last, so a folder with a manifest is complete.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.functions.literals import constant
 from shelfspark.policy import Policy
 from shelfspark.sources.json_files import json_record_sink, json_scan
-from shelfspark.sources.storage import Folder
+from shelfspark.sources.storage import Folder, SmallFile
 from shelfspark.sources.tables import empty_table
 
 RUN_MANIFEST = "run_manifest"
@@ -21,7 +24,8 @@ _SCHEMAS = {
     RUN_MANIFEST: f"""
         manifest_version string, generated_at string, policy_version string, main_category string,
         benchmark_categories array<string>, scope struct<orders bigint, fact_rows bigint>,
-        policy struct<sha256 string, bytes bigint>, inputs {_FILES}, outputs map<string, bigint>,
+        policy struct<sha256 string, bytes bigint>, policy_files {_FILES}, input_patterns array<string>,
+        inputs {_FILES}, outputs map<string, bigint>,
         reconciliation map<string, struct<
             control_gmv decimal(28,2), output_gmv decimal(28,2), allowed_difference double, passed boolean>>""",
     EVIDENCE_MANIFEST: f"""
@@ -30,6 +34,14 @@ _SCHEMAS = {
 }
 
 
+class RunSources(NamedTuple):
+    """What a run was made from, with paths relative to its input folder. ``inputs`` has the patterns' fingerprints."""
+
+    policy_files: Sequence[SmallFile]
+    input_patterns: Sequence[str]
+    inputs: DataFrame
+
+
 def _record(spark: SparkSession, **fields: Column) -> DataFrame:
     stamped = {"generated_at": F.lit(datetime.now(UTC).isoformat()), **fields}
     return spark.range(0, 1, 1, 1).select(*[value.alias(name) for name, value in stamped.items()])
@@ -48,8 +60,14 @@ def run_counts(fact: DataFrame) -> DataFrame:
     return fact.agg(F.count_distinct("order_id").alias("orders"), F.count("*").alias("fact_rows"))
 
 
-def run_manifest(policy: Policy, fact: DataFrame, files: DataFrame, outputs: DataFrame, checks: DataFrame) -> DataFrame:
-    """The record of a decision run, from its input fingerprints, measured outputs and reconciliation."""
+def run_manifest(
+    policy: Policy, fact: DataFrame, sources: RunSources, outputs: DataFrame, checks: DataFrame
+) -> DataFrame:
+    """The record of a decision run, from its sources, measured outputs and reconciliation.
+
+    ``policy`` fingerprints the rules that were applied, and ``policy_files`` the bytes that they were read from.
+    """
+    policy_files = [dict(zip(["path", "sha256", "bytes"], file.fingerprint())) for file in sources.policy_files]
     outcome = F.struct("control_gmv", "output_gmv", "allowed_difference", "passed").alias("outcome")
     return _record(
         fact.sparkSession,
@@ -59,7 +77,9 @@ def run_manifest(policy: Policy, fact: DataFrame, files: DataFrame, outputs: Dat
         benchmark_categories=F.lit(list(policy.benchmark_categories)),
         scope=run_counts(fact).select(F.struct("*")).scalar(),
         policy=F.struct(*[F.lit(value).alias(name) for name, value in policy.fingerprint().items()]),
-        inputs=_as_list(files),
+        policy_files=constant(policy_files, _FILES),
+        input_patterns=constant(list(sources.input_patterns), "array<string>"),
+        inputs=_as_list(sources.inputs),
         outputs=F.map_from_entries(_as_list(outputs.select("output_name", "row_count"))),
         reconciliation=F.map_from_entries(_as_list(checks.select("check_name", outcome))),
     )

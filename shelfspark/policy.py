@@ -135,6 +135,10 @@ class PromotionWindows:
     def baseline(self) -> Period:
         return Period(self.baseline_start, self.baseline_end)
 
+    @property
+    def both(self) -> tuple[Period, Period]:
+        return self.event, self.baseline
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -160,6 +164,11 @@ class Policy:
         """The main category, then its benchmarks."""
         return (self.main_category, *self.benchmark_categories)
 
+    def deciding_on(self, category: str) -> Policy:
+        """This policy with another main category; its other categories become the benchmarks."""
+        others = tuple(name for name in self.categories if name != category)
+        return replace(self, main_category=category, benchmark_categories=others)
+
     @classmethod
     def from_json(cls, text: str) -> Policy:
         """Build a policy from a JSON document. Every setting must be stated, except ``price_bands``."""

@@ -2,7 +2,7 @@
 
 Each public function of the topic modules takes ``(spark, data_dir)`` and returns a DataFrame. Options,
 such as the ``policy``, are keyword arguments. A query that writes files takes ``output_dir``, and
-without it uses a new folder under ``spark.checkpoint.dir``.
+without it uses a new folder under ``spark.shelfspark.output.dir``, or else under ``spark.checkpoint.dir``.
 
 Beside each topic, ``<topic>_sql`` states the same results in plain DuckDB SQL, which the tests compare.
 """

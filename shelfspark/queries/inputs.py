@@ -1,4 +1,8 @@
-"""The three scopes of the fact table that queries start from."""
+"""The three scopes of the fact table that queries start from.
+
+A data folder that holds a stored ``fact_items`` is answered from that, without any raw table. Otherwise the fact
+is built from the raw tables. ``periods`` restricts it to some spans of purchase dates.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,32 +10,49 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.plans.decisions import Assortment, build_fact
-from shelfspark.policy import Policy
+from shelfspark.plans.stored_fact import StoredFact
+from shelfspark.policy import Period, Policy
 from shelfspark.sources.marketplace import Marketplace
 
 
-def _fact(spark: SparkSession, data_dir: str, policy: Policy, scope: Sequence[str] | None, reviews: bool) -> DataFrame:
+def _fact(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy,
+    scope: Sequence[str] | None,
+    reviews: bool,
+    periods: Sequence[Period],
+) -> DataFrame:
+    if (stored_fact := StoredFact.inside(spark, data_dir)).exists():
+        return stored_fact.read(policy.price_bands, scope, periods)
     market = Marketplace.from_parquet(spark, data_dir)
-    return build_fact(market if reviews else market.without_reviews(), policy.price_bands, scope)
+    return build_fact(market if reviews else market.without_reviews(), policy.price_bands, scope, periods)
 
 
-def main_fact(spark: SparkSession, data_dir: str, policy: Policy, *, reviews: bool = True) -> DataFrame:
+def main_fact(
+    spark: SparkSession, data_dir: str, policy: Policy, *, reviews: bool = True, periods: Sequence[Period] = ()
+) -> DataFrame:
     """The sales of the main category."""
-    return _fact(spark, data_dir, policy, [policy.main_category], reviews)
+    return _fact(spark, data_dir, policy, [policy.main_category], reviews, periods)
 
 
-def policy_fact(spark: SparkSession, data_dir: str, policy: Policy, *, reviews: bool = True) -> DataFrame:
+def policy_fact(
+    spark: SparkSession, data_dir: str, policy: Policy, *, reviews: bool = True, periods: Sequence[Period] = ()
+) -> DataFrame:
     """The sales of the main category and its benchmarks."""
-    return _fact(spark, data_dir, policy, policy.categories, reviews)
+    return _fact(spark, data_dir, policy, policy.categories, reviews, periods)
 
 
-def full_fact(spark: SparkSession, data_dir: str, policy: Policy, *, reviews: bool = True) -> DataFrame:
+def full_fact(
+    spark: SparkSession, data_dir: str, policy: Policy, *, reviews: bool = True, periods: Sequence[Period] = ()
+) -> DataFrame:
     """The sales of every translated category."""
-    return _fact(spark, data_dir, policy, None, reviews)
+    return _fact(spark, data_dir, policy, None, reviews, periods)
 
 
 def main_assortment(spark: SparkSession, data_dir: str, policy: Policy, as_of: date | None = None) -> Assortment:
-    """The scored SKUs of the main category, optionally from only what was known before a day."""
-    market = Marketplace.from_parquet(spark, data_dir)
-    known = market.as_of(as_of) if as_of else market
-    return Assortment(build_fact(known, policy.price_bands, [policy.main_category]), policy)
+    """The scored SKUs of the main category, optionally from only what the raw tables knew before a day."""
+    if as_of is None:
+        return Assortment.of_main_category(main_fact(spark, data_dir, policy), policy)
+    known = Marketplace.from_parquet(spark, data_dir).as_of(as_of)
+    return Assortment.of_main_category(build_fact(known, policy.price_bands, [policy.main_category]), policy)

@@ -6,18 +6,23 @@ from shelfspark.execution import fresh_path
 from shelfspark.functions.numbers import as_doubles
 from shelfspark.operators import integrity
 from shelfspark.operators.fact import ITEM_KEY
+from shelfspark.plans.decisions import build_fact
 from shelfspark.plans.landing import quarantine_items
+from shelfspark.plans.stored_fact import StoredFact
 from shelfspark.policy import DEFAULT_POLICY, Policy
-from shelfspark.queries.inputs import policy_fact
 from shelfspark.sources.marketplace import Marketplace
-from shelfspark.sources.tables import replace_table
 
 
 def fact_items(
     spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None
 ) -> DataFrame:
-    """Store and return the delivered units of the policy's categories, with order review and price band."""
-    return replace_table(policy_fact(spark, data_dir, policy), f"{output_dir or fresh_path(spark, 'fact')}/fact_items")
+    """Store and return the delivered units of the policy's categories, with order review and price band.
+
+    ``output_dir`` can then serve other queries as their data folder.
+    """
+    table, bands = StoredFact.inside(spark, output_dir or fresh_path(spark, "fact")), policy.price_bands
+    table.replace(build_fact(Marketplace.from_parquet(spark, data_dir), bands, policy.categories), policy.categories)
+    return table.read(bands, policy.categories)
 
 
 def fact_scope_funnel(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -1,5 +1,7 @@
 """Promotions: what they added, what they cost and whom they brought in."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.functions.numbers import as_doubles
@@ -11,17 +13,21 @@ from shelfspark.queries.publishing import published
 from shelfspark.sources.marketplace import Marketplace
 
 
+def _in_windows(fact: Callable[..., DataFrame], spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame:
+    return fact(spark, data_dir, policy, reviews=False, periods=policy.promotion_windows.both)
+
+
 def promo_review(
     spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the promotion's lift and extra gross profit per band, and its return on the discounts."""
-    review = promotion_review(main_fact(spark, data_dir, policy, reviews=False), policy)
+    review = promotion_review(_in_windows(main_fact, spark, data_dir, policy), policy)
     return published(review, "promo_review", policy, output_dir)
 
 
 def promo_discount_cost(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """List the products that were cheaper in the promotion, and what each discount cost."""
-    sales = main_fact(spark, data_dir, policy, reviews=False)
+    sales = _in_windows(main_fact, spark, data_dir, policy)
     return promotion.promo_discount_cost(sales, policy.promotion_windows).drop("cat")
 
 
@@ -33,19 +39,19 @@ def weekly_promo_scan(spark: SparkSession, data_dir: str, *, policy: Policy = DE
 
 def promo_lift_decomposition(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Split each category's promotion gain into volume, price and range effects."""
-    effects = campaigns.lift_decomposition(full_fact(spark, data_dir, policy, reviews=False), policy.promotion_windows)
+    effects = campaigns.lift_decomposition(_in_windows(full_fact, spark, data_dir, policy), policy.promotion_windows)
     return as_doubles(effects, *effects.columns[1:])
 
 
 def promo_net_of_benchmarks(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Measure the main category's gain beyond the general traffic that its benchmarks also saw."""
-    gains = campaigns.net_of_benchmarks(policy_fact(spark, data_dir, policy, reviews=False), policy)
+    gains = campaigns.net_of_benchmarks(_in_windows(policy_fact, spark, data_dir, policy), policy)
     return as_doubles(gains, *gains.columns[1:])
 
 
 def promo_lift_interval(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Put a 95% interval on each category's promotion lift."""
-    return campaigns.lift_intervals(full_fact(spark, data_dir, policy, reviews=False), policy.promotion_windows)
+    return campaigns.lift_intervals(_in_windows(full_fact, spark, data_dir, policy), policy.promotion_windows)
 
 
 def entry_band_repurchase(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 
 from shelfspark.execution import checkpointed, fresh_path
-from shelfspark.plans.outputs import as_result, publish
+from shelfspark.plans.outputs import SKU_TABLES, as_result, publish
 from shelfspark.policy import Policy
 
 
 def published(table: DataFrame, name: str, policy: Policy, output_dir: str | None) -> DataFrame:
     """Compute a decision table once, write it as ``<output_dir>/<name>`` and return its rows."""
-    rows = checkpointed(table)
+    # The SKU tables are mere projections of an assortment's checkpoint.
+    rows = table if name in SKU_TABLES else checkpointed(table)
     publish({name: rows}, output_dir or fresh_path(table.sparkSession, "decisions"), policy.price_bands)
     return as_result(rows, name)

@@ -1,18 +1,23 @@
 """Whole decision runs, their reconciliation and their records."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfspark.execution import fresh_path, stored
+from shelfspark.execution import concurrently, fresh_path, stored
 from shelfspark.functions.numbers import as_doubles
 from shelfspark.operators.reconciliation import require_reconciled
 from shelfspark.operators.reporting import kpi_summary
-from shelfspark.plans.decision_run import run_all_categories, run_decisions
-from shelfspark.plans.decisions import RECONCILED_TABLES, decision_tables, main_category_rows, reconcile_tables
+from shelfspark.plans.decision_run import decide_from_fact, run_all_categories, run_decisions
+from shelfspark.plans.decisions import RECONCILED_TABLES, build_fact, decision_tables, reconcile_tables
 from shelfspark.plans.manifests import RUN_MANIFEST, read_manifest
 from shelfspark.plans.outputs import publish, read_published
+from shelfspark.plans.stored_fact import StoredFact
 from shelfspark.policy import DEFAULT_POLICY, Policy
 from shelfspark.queries.inputs import main_fact, policy_fact
 from shelfspark.sources.marketplace import Marketplace
+from shelfspark.sources.tables import union_all
 
 DASHBOARD_TABLES = ("price_band_matrix", "delist_list", "promo_review")
 
@@ -20,7 +25,7 @@ DASHBOARD_TABLES = ("price_band_matrix", "delist_list", "promo_review")
 def gmv_reconciliation(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Check that the decision tables carry the fact table's GMV, and fail with the record if they don't."""
     fact = stored(main_fact(spark, data_dir, policy))
-    tables = decision_tables(fact, fact, policy, RECONCILED_TABLES)
+    tables = decision_tables(fact, policy, RECONCILED_TABLES)
     checks = reconcile_tables(fact, tables, policy, [policy.main_category])
     require_reconciled(checks)
     return as_doubles(checks.drop("cat"), "control_gmv", "output_gmv", "allowed_difference")
@@ -57,7 +62,7 @@ def dashboard_kpis(
     """Publish the tables that the dashboard shows, and derive its headline figures from those files."""
     output_dir = output_dir or fresh_path(spark, "decisions")
     fact = stored(policy_fact(spark, data_dir, policy))
-    tables = decision_tables(fact, main_category_rows(fact, policy), policy, DASHBOARD_TABLES)
+    tables = decision_tables(fact, policy, DASHBOARD_TABLES)
     publish(tables, output_dir, policy.price_bands)
     shown = [read_published(spark, output_dir, name) for name in DASHBOARD_TABLES]
     return as_doubles(kpi_summary(*shown, policy.main_category), "gmv")
@@ -70,3 +75,19 @@ def all_category_decisions(
     market = Marketplace.from_parquet(spark, data_dir)
     summary = run_all_categories(market, policy, output_dir or fresh_path(spark, "decisions"))
     return as_doubles(summary, "gmv", "promo_gmv")
+
+
+def stored_fact_decisions(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None
+) -> DataFrame:
+    """Store the fact once, then decide from it alone on each of the policy's categories in turn."""
+    output_dir = output_dir or fresh_path(spark, "decisions")
+    fact, market = StoredFact.inside(spark, output_dir), Marketplace.from_parquet(spark, data_dir)
+    fact.replace(build_fact(market, policy.price_bands, policy.categories), policy.categories)
+
+    def decide(category: str) -> DataFrame:
+        folder = f"{output_dir}/categories/{quote(category, safe='')}"
+        outputs = decide_from_fact(spark, fact.path, policy.deciding_on(category), folder)
+        return outputs.select(F.lit(category).alias("main_category"), "*")
+
+    return as_doubles(union_all(concurrently(spark, decide, dict.fromkeys(policy.categories))), "gmv")

@@ -8,7 +8,7 @@ from shelfspark.queries.assortment_sql import (
     flagged,
     shortlist,
 )
-from shelfspark.queries.inputs_sql import FULL_FACT, IN_EVENT, MAIN_FACT, POLICY_FACT
+from shelfspark.queries.inputs_sql import FULL_FACT, IN_EVENT, MAIN_FACT, POLICY_CATEGORIES, POLICY_FACT
 from shelfspark.queries.pricing_sql import PRICING_SCENARIOS
 from shelfspark.queries.promotions_sql import PROMO_REVIEW, review
 from shelfspark.queries.structure_sql import PRICE_BAND_MATRIX, matrix
@@ -64,3 +64,23 @@ JOIN (SELECT cat, count(*) AS scorecard_rows, count(reason) AS delisted, max(cut
     FROM ({flagged("FROM all_sales")}) GROUP BY cat) USING (cat)
 LEFT JOIN (SELECT cat, count(*) AS shortlisted FROM ({shortlist("FROM all_sales")}) GROUP BY cat) USING (cat)
 LEFT JOIN (SELECT cat, max(promo_roi_total) AS promo_roi FROM ({review("FROM all_sales")}) GROUP BY cat) USING (cat)"""
+
+_OUTPUT_ROWS = {
+    "price_band_matrix": matrix("FROM policy_sales"),
+    "sku_scorecard": "FROM judged",
+    "delist_list": "FROM judged WHERE reason IS NOT NULL",
+    "seller_shortlist": shortlist("FROM policy_sales"),
+    "pricing_scenarios": """SELECT cat, CASE WHEN scenario = 0 THEN sum(price)::DOUBLE END AS gmv
+        FROM policy_sales, range(9) grid(scenario) GROUP BY cat, price_band, scenario""",
+    "promo_review": review("FROM policy_sales"),
+}
+_MEASURED_OUTPUTS = " UNION ALL ".join(
+    f"""SELECT main_category, '{name}' AS output_name, count(cat) AS row_count,
+        coalesce(sum({EXACT_GMV}), 0)::DOUBLE AS gmv
+    FROM (SELECT unnest(list_value{POLICY_CATEGORIES}) AS main_category)
+    LEFT JOIN ({rows}) ON cat = main_category GROUP BY main_category"""
+    for name, rows in _OUTPUT_ROWS.items()
+)
+STORED_FACT_DECISIONS = f"""
+WITH policy_sales AS MATERIALIZED ({POLICY_FACT}), judged AS MATERIALIZED ({flagged("FROM policy_sales")})
+{_MEASURED_OUTPUTS}"""

@@ -3,6 +3,7 @@
 import csv
 import hashlib
 import json
+import shutil
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -17,6 +18,7 @@ from shelfspark.operators.reconciliation import (
     sku_gmv,
 )
 from shelfspark.plans import decision_run, decisions, outputs
+from shelfspark.plans.lineage import lineage_changes
 from shelfspark.plans.manifests import RUN_MANIFEST, read_manifest
 from shelfspark.policy import DEFAULT_POLICY, Policy, PolicyError
 from shelfspark.sources.csv_files import csv_sink
@@ -88,7 +90,7 @@ def test_manifest_records_inputs_policy_outputs_and_checks(output_dir, exports):
 
 def test_a_run_that_does_not_reconcile_leaves_the_published_files_alone(spark, exports, output_dir, monkeypatch):
     def published_files() -> list[Path]:
-        return sorted(path for path in Path(output_dir).glob("*/*") if path.parent.name != "fact_items")
+        return sorted(Path(output_dir).rglob("*"))
 
     before = published_files()
     overstate_housewares_matrix(monkeypatch)
@@ -108,6 +110,31 @@ def test_a_stop_while_publishing_leaves_no_manifest_and_a_rerun_repairs_all(spar
     assert read_manifest(spark, output_dir, RUN_MANIFEST).count() == 1
 
 
+def test_lineage_shows_every_byte_that_changed_since_the_run(spark, exports, tmp_path):
+    root, output, policy_file = tmp_path / "exports", str(tmp_path / "out"), tmp_path / "policy.json"
+    shutil.copytree(exports, root, ignore=shutil.ignore_patterns(".*"))
+    written = json.dumps(json.loads(DEFAULT_POLICY.to_json())).encode("utf-8-sig")
+    policy_file.write_bytes(written)
+    (root / "unused.csv").write_bytes(b"a\n1\n")
+    with pytest.raises(FileNotFoundError, match="no finished run"):
+        lineage_changes(spark, output, str(root))
+    decision_run.run_decisions(spark, str(root), str(policy_file), output)
+    assert lineage_changes(spark, output, str(root)).isEmpty()
+
+    policy_file.write_bytes(written + b"\n")
+    (root / "unused.csv").write_bytes(b"a\n2\n")
+    (part,) = (root / "products.csv").glob("part-*")
+    content = part.read_bytes()
+    part.rename(part.with_name("a.csv"))
+    hashed = [hashlib.sha256(data).hexdigest() for data in [written, written + b"\n", content, b"a\n1\n", b"a\n2\n"]]
+    assert rows(lineage_changes(spark, output, str(root))) == [
+        ("../policy.json", "policy", "changed", hashed[0], hashed[1], 1),
+        ("products.csv/a.csv", "input", "added", None, hashed[2], None),
+        (f"products.csv/{part.name}", "input", "missing", hashed[2], None, None),
+        ("unused.csv", "input", "changed", hashed[3], hashed[4], 0),
+    ]
+
+
 def test_a_bad_policy_is_refused_before_any_data_is_looked_for(spark, tmp_path):
     (tmp_path / "policy.json").write_text("{}")
     with pytest.raises(PolicyError):
@@ -140,7 +167,7 @@ def test_reconciliation_counts_a_band_once_and_allows_one_cent(spark, control, p
             require_reconciled(checks)
 
 
-def test_a_stale_scorecard_is_blocked_with_its_breaks_and_a_current_one_released(spark, tmp_path):
+def test_a_stale_scorecard_is_blocked_with_its_breaks_and_a_current_one_released(spark, tmp_path, monkeypatch):
     fact = sales(spark, {"price": 10}, {"price": 5}, {"price": 7, "product_id": "new"})
     stale = sku_gmv(fact.where("order_id = 'o0'"))
     released, breaks = decision_run.release_scorecard(stale, fact, DEFAULT_POLICY, str(tmp_path))
@@ -149,3 +176,7 @@ def test_a_stale_scorecard_is_blocked_with_its_breaks_and_a_current_one_released
 
     released, breaks = decision_run.release_scorecard(sku_gmv(fact), fact, DEFAULT_POLICY, str(tmp_path))
     assert released and breaks.isEmpty() and len(published_rows(str(tmp_path), "sku_scorecard")) == 2
+
+    with stopped_at(monkeypatch, decision_run, "csv_sink", call=2):
+        decision_run.release_scorecard(sku_gmv(fact), fact, DEFAULT_POLICY, str(tmp_path))
+    assert spark.read.text(f"{tmp_path}/release.json").isEmpty()
