@@ -17,7 +17,7 @@ from shelfspark.plans.manifests import (
     write_manifest,
 )
 from shelfspark.sources.batch_table import BatchTable
-from shelfspark.sources.fingerprints import file_fingerprints
+from shelfspark.sources.fingerprints import folder_inventory
 from shelfspark.sources.json_files import json_record_sink
 from shelfspark.sources.ledger import LEDGER_FILES, Ledger
 from shelfspark.sources.schemas import LEDGER_SCHEMAS
@@ -56,9 +56,11 @@ def audit_ledger(
     """Run every check on a ledger kept as CSV and JSON files.
 
     The errors are stored as ``<output_dir>/audit_errors``, and the status and row counts as
-    ``audit_report.json``. Only a ledger without errors gets a manifest, which also records the
+    ``audit_report.json``. Only a ledger without errors gets a manifest; an earlier one is withdrawn. It
+    accounts for the ledger's tables and every other file directly in ``ledger_dir``, and records the
     ``set_aside`` rows that were quarantined beforehand.
     """
+    withdraw_manifest(spark, output_dir, EVIDENCE_MANIFEST)
     # Several checks read each table, and free text is slow to parse, so what they need is parsed once.
     tables = [audited_columns(table) for table in Ledger.from_files(spark, ledger_dir, files)]
     ledger = Ledger(*concurrently(spark, checkpointed, tables))
@@ -70,7 +72,7 @@ def audit_ledger(
     audit = LedgerAudit(errors.isEmpty(), counts, errors)
     json_record_sink(audit_report(spark, audit.status, counts), f"{output_dir}/audit_report.json")
     if audit.passed:
-        hashes = file_fingerprints(spark, ledger_dir, *map(literal_path, files.values()))
+        hashes = folder_inventory(spark, ledger_dir, *map(literal_path, files.values()))
         write_manifest(evidence_manifest(audit.counts, set_aside, hashes), output_dir, EVIDENCE_MANIFEST)
     return audit
 
@@ -115,5 +117,5 @@ class ClaimStore:
         """Store the revisions that beat the stored ones. Rows without a ``claim_id`` are quarantined."""
         self.quarantine.append(revisions.where("claim_id IS NULL"), batch)
         arrived = latest_revisions(revisions)
-        rivals = self.current.read().join(arrived, "claim_id", "left_semi")
+        rivals = self.current.read(only=revisions.select("claim_id"))
         self.current.upsert(latest_revisions(arrived.unionByName(rivals)), batch)

@@ -33,12 +33,15 @@ def _unique_rows(table: str) -> str:
 
 
 _ALL_ROWS = " + ".join(f"(SELECT count(*) FROM {table})" for table in [*KEYS, "ledger_assumptions"])
-EVIDENCE_MANIFEST = f"""
+# Defines the sources and claims that pass the audit.
+WITH_KEPT_ROWS = f"""
 WITH kept_sources AS (SELECT * FROM ({_unique_rows("ledger_sources")}) WHERE NOT {blank("url")}),
 kept_claims AS (
-    SELECT * FROM (SELECT {ids("source_ids")} AS s, {ids("assumption_ids")} AS a FROM ({_unique_rows("ledger_claims")}))
+    SELECT * FROM (
+        SELECT *, {ids("source_ids")} AS s, {ids("assumption_ids")} AS a FROM ({_unique_rows("ledger_claims")}))
     WHERE len(s) + len(a) > 0 AND list_has_all((SELECT coalesce(list(source_id), []) FROM kept_sources), s)
-        AND list_has_all((SELECT coalesce(list(assumption_id), []) FROM ledger_assumptions), a))
+        AND list_has_all((SELECT coalesce(list(assumption_id), []) FROM ledger_assumptions), a))"""
+EVIDENCE_MANIFEST = f"""{WITH_KEPT_ROWS}
 SELECT *, {_ALL_ROWS} - sources - claims - contradictions - gaps - assumptions AS set_aside
 FROM (SELECT 'research-evidence-v1' AS manifest_version, 'passed' AS status,
     (SELECT count(*) FROM kept_sources) AS sources, (SELECT count(*) FROM kept_claims) AS claims,

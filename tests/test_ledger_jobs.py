@@ -36,17 +36,24 @@ def ledger(spark, *contents: dict) -> Ledger:
     return Ledger(*[frame(spark, schema, records[name]) for name, schema in LEDGER_SCHEMAS.items()])
 
 
-def test_a_sound_ledger_gets_a_manifest_of_its_files(spark, tmp_path):
+def test_a_sound_ledger_gets_a_manifest_of_all_its_files_until_it_fails_an_audit(spark, tmp_path):
     folder, output = tmp_path / "ledger", str(tmp_path / "audit")
     ledger(spark, SOUND).write_files(str(folder))
+    attachments = {"notes [1].txt": b"interview", "_draft": b"unfinished", ".keep": b"", "blank.txt": b""}
+    (folder / "old").mkdir()
+    for name, content in {**attachments, "old/notes.txt": b"not part of the ledger"}.items():
+        (folder / name).write_bytes(content)
     audit = audit_ledger(spark, str(folder), {"ledger_gaps": 0}, output)
     assert (audit.status, audit.counts) == ("passed", {name: len(records) for name, records in SOUND.items()})
     (manifest,) = read_manifest(spark, output, EVIDENCE_MANIFEST).collect()
     assert {file.path: file.sha256 for file in manifest.files} == {
         path.relative_to(folder).as_posix(): hashlib.sha256(path.read_bytes()).hexdigest()
-        for path in folder.glob("*/part-*")
+        for path in [*folder.glob("*/part-*"), *map(folder.joinpath, attachments)]
     }
 
+    assert not audit_ledger(spark, str(folder), {"ledger_gaps": 1}, output).passed
+    assert read_manifest(spark, output, EVIDENCE_MANIFEST).isEmpty()
+
 
 def test_a_defective_ledger_gets_all_its_errors_and_no_manifest(spark, tmp_path):
     folder, output = tmp_path / "ledger", str(tmp_path / "audit")
