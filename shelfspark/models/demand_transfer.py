@@ -1,126 +1,157 @@
-"""How much of a product's demand stays with its neighbours when it stops selling.
+"""How much of a product's demand moves to its neighbours when it is withdrawn, learnt from partner stores.
 
-Products that left are natural experiments. If all their demand moves to the rest of their category, the
-category's share of the marketplace stays as it was; if none does, that share falls by theirs.
+A store has one shelf per price band, and each withdrawal from a shelf is a natural experiment: what the rest of
+the shelf gains, over what the product used to sell, is the share that moved. Withdrawals cut a shelf's history
+into spells of a steady range. Trend and season are fitted within spells, so a withdrawal is never taken for either.
 """
 
-from collections.abc import Sequence
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.execution import broadcast_if_small, checkpointed
-from shelfspark.functions.bands import band_of
-from shelfspark.functions.dates import week_start
+from shelfspark.execution import checkpointed, join_lookup, stored
+from shelfspark.functions.literals import constant
 from shelfspark.functions.numbers import ratio
 from shelfspark.operators.scoring import SKU
-from shelfspark.policy import PriceBands
 
-# A silent product has left only if, at its former pace, it would have been bought this often since.
-# A slow seller's silence is chance, and would pass for demand that was lost.
-MISSED_PURCHASES = 8
-LEAST_PURCHASES = 5
+# A product was withdrawn if it has been silent for longer than it could be out of stock, and would have sold
+# this many units since at its former pace. A slow seller's silence is chance.
+SILENT_WEEKS = 6
+MISSED_UNITS = 12
+# The whole fit is repeated without each of so many groups of shelves, which gives its jackknife error.
+FOLDS = 20
+# Student's t for a 95% interval with that many groups.
+INTERVAL_ERRORS = 2.093
+_SEASON_ITERATIONS = 300
 
+_SHELF = ["store_id", "price_band"]
 
-def weekly_exits(fact: DataFrame, bands: PriceBands) -> DataFrame:
-    """Per category, band and week: ``purchases``, and the ``exits`` that sold their last and the share they ``held``.
 
-    A purchase is an order that holds the product. A product's band is that of its mean price, and its
-    share is that of all the marketplace's purchases between its first week and its last.
-    """
-    weeks = checkpointed(
-        fact.where("price > 0")
-        .groupBy("cat", "product_id", week_start("ts").alias("week"))
-        .agg(F.count_distinct("order_id").alias("purchases"), F.sum("price").alias("gmv"), F.count("*").alias("units"))
+def _fold() -> Column:
+    return F.pmod(F.xxhash64(*_SHELF), F.lit(FOLDS)).alias("fold")
+
+
+def _spells(sales: DataFrame) -> DataFrame:
+    """Per shelf and spell: its ``first`` and ``last`` week, its ``units``, and the products that left at its end."""
+    products = checkpointed(
+        sales.groupBy(*_SHELF, "product_id").agg(
+            F.min("week_no").alias("listed"), F.max("week_no").alias("last_sold"), F.sum("units").alias("units")
+        )
+    )
+    stores = products.groupBy("store_id").agg(F.min("listed").alias("opened"), F.max("last_sold").alias("latest"))
+    silence = F.col("latest") - F.col("last_sold")
+    withdrawn = (silence >= SILENT_WEEKS) & (F.expr("units / (last_sold - opened + 1)") * silence >= MISSED_UNITS)
+    lives = join_lookup(products, stores, "store_id").withColumn("exit", F.when(withdrawn, F.col("last_sold")))
+    # A shelf's cuts are distinct weeks, so the calendar bounds them.
+    shelves = lives.groupBy(*_SHELF).agg(
+        F.concat(F.collect_set("exit"), F.array(F.min("opened") - 1, F.max("latest"))).alias("cuts")
     )
-    # One task orders the calendar's weeks.
-    calendar = weeks.groupBy("week").agg(F.sum("purchases").alias("market"))
-    calendar = calendar.withColumn("market_from_here", F.sum("market").over(Window.orderBy(F.desc("week"))))
-
-    life = Window.partitionBy("cat", "product_id")
-    bought = F.sum("purchases").over(life)
-    market_since = F.min(F.col("market_from_here") - F.col("market")).over(life)
-    share = ratio(bought, F.max("market_from_here").over(life) - market_since)
-    has_left = (bought >= LEAST_PURCHASES) & (share * market_since >= MISSED_PURCHASES)
+    exits = lives.where(withdrawn).select(*_SHELF, "product_id", "exit")
+    first = F.array_max(F.filter("cuts", lambda cut: cut < F.col("week_no"))) + 1
+    last = F.array_min(F.filter("cuts", lambda cut: cut >= F.col("week_no")))
     return (
-        weeks.join(broadcast_if_small(calendar), "week")
-        .withColumn("price_band", band_of(ratio(F.sum("gmv").over(life), F.sum("units").over(life)), bands))
-        .withColumn("held", F.when(has_left & (F.col("week") == F.max("week").over(life)), share))
-        .groupBy("cat", "price_band", "week")
-        .agg(F.sum("purchases").alias("purchases"), F.count("held").alias("exits"), F.sum("held").alias("held"))
+        join_lookup(join_lookup(sales, exits, [*_SHELF, "product_id"], "left"), shelves, _SHELF)
+        .withColumns({"first": first, "last": last})
+        .groupBy(*_SHELF, "first", "last")
+        .agg(
+            F.sum("units").alias("units"),
+            F.expr("count_if(exit = week_no) AS exits"),
+            F.expr("sum(units) FILTER (WHERE exit = last) AS leaving_units"),
+            F.max(F.array_min(F.filter("cuts", lambda cut: cut > F.col("last")))).alias("next_last"),
+        )
     )
 
 
-def retention(exits: DataFrame, within: Sequence[str]) -> DataFrame:
-    """One row of ``exits, rate, standard_error``: how much of a leaver's demand stays ``within`` its group.
+def _seasons(sales: DataFrame, spells: DataFrame) -> tuple[int, list[list[float]]]:
+    """The first week, and the running total of the weekly demand index: without each fold, then with all.
 
-    Each group's weekly share of the marketplace is regressed on the share that its leavers have vacated so
-    far, with an intercept per group; the slope is minus the part that is lost. Without any exit to learn
-    from, the rate is 0 and has no standard error.
+    Units are fitted as a spell's level times a week's index. That needs only the totals per week and per range
+    of weeks, whose number is bounded by the calendar.
+    """
+    weeks = np.array(sales.groupBy(_fold(), "week_no").sum("units").collect(), np.int64).reshape(-1, 3)
+    ranges = np.array(spells.groupBy(_fold(), "first", "last").sum("units").collect(), np.int64).reshape(-1, 4)
+    if not len(weeks):
+        return 0, []
+    origin, length = int(weeks[:, 1].min()), int(np.ptp(weeks[:, 1])) + 1
+
+    def fit(left_out: int) -> list[float]:
+        _, week, weekly_units = weeks[weeks[:, 0] != left_out].T
+        _, first, last, units = ranges[ranges[:, 0] != left_out].T
+        sold, starts, ends = np.bincount(week - origin, weekly_units, length), first - origin, last - origin + 1
+        running = np.arange(length + 1.0)
+        for _ in range(_SEASON_ITERATIONS):
+            levels = units / (running[ends] - running[starts])
+            offered = np.cumsum(np.bincount(starts, levels, length + 1) - np.bincount(ends, levels, length + 1))
+            running[1:] = np.cumsum(np.divide(sold, offered[:-1], out=np.zeros(length), where=sold > 0))
+        return running.tolist()
+
+    return origin, [fit(left_out) for left_out in range(FOLDS + 1)]
+
+
+def transfer_rates(store_sales: DataFrame) -> DataFrame:
+    """``price_band, exits, rate, standard_error`` for each band in which a product was withdrawn.
+
+    Resent rows count once, and only positive units count. The error is null unless withdrawals were seen in at
+    least two groups of shelves.
     """
-    group, week = Window.partitionBy(*within), Window.partitionBy("week")
-    earlier = group.orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
-
-    def above_usual(value: Column) -> Column:
-        return value - ratio(F.sum(value * F.col("market")).over(group), F.sum("market").over(group))
-
-    # Demand that is lost shrinks the marketplace too, which lifts every group's share in proportion.
-    net_vacated = F.col("vacated") - F.col("usual_share") * F.sum("vacated").over(week)
-    groups = (
-        _every_week(exits, within)
-        .withColumn("market", F.sum("purchases").over(week))
-        .withColumn("usual_share", ratio(F.sum("purchases").over(group), F.sum("market").over(group)))
-        .withColumn("vacated", F.zeroifnull(F.sum("held").over(earlier)))
-        .withColumn("vacated", net_vacated)
-        .withColumns({"x": above_usual(F.col("vacated")), "y": above_usual(ratio("purchases", "market"))})
-        .groupBy(*within)
+    sales = stored(store_sales.where("units > 0").distinct())
+    spells = checkpointed(_spells(sales))
+    origin, seasons = _seasons(sales, spells)
+
+    def demand(first: Column, last: Column) -> Column:
+        return F.col("season")[last - origin + 1] - F.col("season")[first - origin]
+
+    following = F.lead(F.struct("last", "units")).over(Window.partitionBy(*_SHELF).orderBy("first"))
+    next_units = F.when(following["last"] == F.col("next_last"), following["units"]).otherwise(0)
+    before, after = demand(F.col("first"), F.col("last")), demand(F.col("last") + 1, F.col("next_last"))
+    # A withdrawal counts for as much as the shorter of its two spells can tell.
+    weight = ratio(before * after, before + after)
+    gained = ratio("next_units", after) - ratio(F.col("units") - F.col("leaving_units"), before)
+    fits = (
+        spells.withColumn("next_units", next_units)
+        .where("exits > 0")
+        .select("*", F.posexplode(constant(seasons, "array<array<double>>")).alias("left_out", "season"))
+        .where(_fold() != F.col("left_out"))
+        .groupBy("price_band", "left_out")
         .agg(
             F.sum("exits").alias("exits"),
-            F.count("*").alias("weeks"),
-            # A share's variance is about its usual value over the week's purchases.
-            *[F.expr(f"sum({a} * {b} * market / usual_share) AS {a}{b}") for a, b in ["xx", "xy", "yy"]],
+            ratio(F.sum(weight * gained), F.sum(weight * ratio("leaving_units", before))).alias("rate"),
         )
     )
-    slope = ratio(F.sum("xy"), F.when(F.count("*") > 1, F.sum("xx")))
-    # The larger of the variances with independent weeks and with only the groups independent.
-    by_week = ratio(ratio(F.sum("yy") - slope * F.sum("xy"), F.sum("weeks") - F.count("*")), F.sum("xx"))
-    misfit = F.expr("sum(xy * xy)") - 2 * slope * F.expr("sum(xy * xx)") + slope**2 * F.expr("sum(xx * xx)")
-    return groups.agg(
-        F.zeroifnull(F.sum("exits")).alias("exits"),
-        F.least(F.greatest(1 + slope, F.lit(0.0)), F.lit(1.0)).alias("rate"),
-        F.when(slope.isNotNull(), F.sqrt(F.greatest(by_week, ratio(misfit, F.sum("xx") ** 2), F.lit(0.0)))).alias(
-            "standard_error"
-        ),
+    replicate = F.when(F.col("left_out") < FOLDS, F.col("rate"))
+    return fits.groupBy("price_band").agg(
+        F.max("exits").alias("exits"),
+        F.max_by("rate", "left_out").alias("rate"),
+        F.when(F.count(replicate) == FOLDS, F.sqrt((FOLDS - 1) * F.var_pop(replicate))).alias("standard_error"),
     )
 
 
-def _every_week(exits: DataFrame, within: Sequence[str]) -> DataFrame:
-    """The totals of each group in each week in which the marketplace sold anything."""
-    calendar = exits.agg(F.collect_set("week")).scalar()
-    blanks = exits.select(*within).distinct().withColumn("week", calendar).withColumn("week", F.explode("week"))
-    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ["purchases", "exits", "held"]]
-    return exits.unionByName(blanks, allowMissingColumns=True).groupBy(*within, "week").agg(*totals)
+def transferred_demand(delist: DataFrame, rates: DataFrame) -> DataFrame:
+    """Split each delisted SKU's GMV into what moves to kept SKUs of its band and what is lost, with a 95% interval.
 
+    Rates are held between 0 and 1, and demand is valued at the delisted SKU's prices. In a band without
+    withdrawals to learn from, the rate and the amounts are null.
+    """
 
-def transferred_demand(delist: DataFrame, in_category: DataFrame, in_band: DataFrame) -> DataFrame:
-    """Split each delisted SKU's GMV into what moves to kept SKUs and what is lost, by two rates of ``retention``.
+    def share(errors: float = 0) -> Column:
+        rate = F.col("rate") + errors * F.col("standard_error") if errors else F.col("rate")
+        return F.when(rate < 0, 0.0).when(rate > 1, 1.0).otherwise(rate)
 
-    ``same_band_gmv`` is the part of the transfer that stays in the SKU's own band. Demand is valued at the
-    delisted SKU's prices wherever it goes.
-    """
-    rate, gmv = F.col("learnt.rate"), F.zeroifnull("gmv").cast("double")
-    rates = {"learnt": in_category.select(F.struct("*")).scalar(), "band_rate": in_band.select("rate").scalar()}
-    # Adding zero turns -0.0 into 0.0.
-    return delist.withColumns(rates).select(
+    def amount(part: Column) -> Column:
+        # Adding zero turns -0.0 into 0.0.
+        return F.zeroifnull("gmv").cast("double") * part + 0.0
+
+    return join_lookup(delist, rates, "price_band", "left").select(
         "cat",
         *SKU,
         "reason",
         "items",
-        gmv.alias("gmv"),
-        "learnt.exits",
-        rate.alias("transfer_rate"),
-        "learnt.standard_error",
-        (gmv * rate + 0.0).alias("transferred_gmv"),
-        (gmv * F.least(rate, "band_rate") + 0.0).alias("same_band_gmv"),
-        (gmv * (1 - rate) + 0.0).alias("lost_gmv"),
+        amount(F.lit(1)).alias("gmv"),
+        F.zeroifnull("exits").alias("exits"),
+        share().alias("transfer_rate"),
+        "standard_error",
+        amount(share()).alias("transferred_gmv"),
+        amount(1 - share()).alias("lost_gmv"),
+        amount(1 - share(INTERVAL_ERRORS)).alias("lost_gmv_low"),
+        amount(1 - share(-INTERVAL_ERRORS)).alias("lost_gmv_high"),
     )

@@ -16,6 +16,7 @@ def fit_elasticities(fact: DataFrame, bands: PriceBands) -> DataFrame:
 
     An observation is a product's month with sales at positive prices. Using its share of all the month's
     units removes season and growth. A product whose monthly price never changed says nothing and is left out.
+    The ``standard_error`` is the larger of those with independent months and with only the products independent.
     """
     months = checkpointed(
         fact.where("price > 0")
@@ -36,14 +37,21 @@ def fit_elasticities(fact: DataFrame, bands: PriceBands) -> DataFrame:
             n.alias("observations"),
             (F.covar_pop(x, y) * n).alias("sum_xy"),
             (F.var_pop(x) * n).alias("sum_xx"),
+            (F.var_pop(y) * n).alias("sum_yy"),
         )
     )
+    slope, spread = ratio(F.sum("sum_xy"), F.sum("sum_xx")), F.sum("sum_xx")
+    by_month = ratio(F.sum("sum_yy") - slope * F.sum("sum_xy"), (F.sum("observations") - n - 1) * spread)
+    misfit = F.expr("sum(sum_xy * sum_xy)") - 2 * slope * F.expr("sum(sum_xy * sum_xx)")
+    by_product = ratio((misfit + slope**2 * F.expr("sum(sum_xx * sum_xx)")) * n, (n - 1) * spread**2)
+    error = F.when(n > 1, F.sqrt(F.greatest(by_month, by_product, F.lit(0.0))))
     return (
         products.where("repriced")
         .groupBy("cat", "price_band")
         .agg(
             F.count("*").alias("products"),
             F.sum("observations").alias("observations"),
-            nearest(ratio(F.sum("sum_xy"), F.sum("sum_xx")), 9).alias("elasticity"),
+            nearest(slope, 9).alias("elasticity"),
+            nearest(error, 4).alias("standard_error"),
         )
     )

@@ -13,6 +13,11 @@ from shelfspark.functions.rounding import half_even
 from shelfspark.operators.fact import band_margins
 from shelfspark.policy import PROBE_MOVE, PriceBands, PricingGrid
 
+# A fitted elasticity counts only if so many products were repriced, and is then trusted to so many standard
+# errors either way: Student's t for a 95% interval from that many products.
+LEAST_REPRICED_PRODUCTS = 10
+INTERVAL_ERRORS = 2.262
+
 
 def _plain(number: float, factor: int) -> str:
     """``number * factor`` without a sign, an exponent or trailing zeros."""
@@ -74,18 +79,26 @@ def pricing_verdict(scenarios: DataFrame) -> DataFrame:
 
 
 def price_rise_headroom(elasticities: DataFrame, bands: PriceBands) -> DataFrame:
-    """Assess the probe move by each band's own ``elasticity`` rather than by the assumed ones.
+    """Assess the probe move by the interval of each band's fitted ``elasticity`` rather than by assumed ones.
 
-    At the break-even elasticity, the volume that the rise loses costs just what its margin gains.
+    At the break-even elasticity, the volume that the rise loses costs just what its margin gains. There is
+    ``room_to_raise`` if the whole interval lies between that and zero, and the band is ``price_sensitive`` if
+    it lies below. A thin or wide fit, or one that doesn't show demand to fall with price, is ``inconclusive``
+    and promises no change in profit.
     """
     margin = band_margin("price_band", bands).cast("double")
     break_even = -1 / (margin + PROBE_MOVE)
+    low, high = (F.col("elasticity") + sign * INTERVAL_ERRORS * F.col("standard_error") for sign in (-1, 1))
+    credible = (F.col("products") >= LEAST_REPRICED_PRODUCTS) & (high < 0)
+    verdict = F.when(credible, F.when(low > break_even, "room_to_raise").when(high < break_even, "price_sensitive"))
     volume = F.greatest(1 + F.col("elasticity") * PROBE_MOVE, F.lit(0.0))
     return elasticities.withColumns(
         {
+            "elasticity_low": low,
+            "elasticity_high": high,
             "break_even_elasticity": break_even,
-            "gp_chg_pct": half_even((volume * (1 + PROBE_MOVE / margin) - 1) * 100, 1),
-            "verdict": F.when(F.col("elasticity") > break_even, "room_to_raise").otherwise("price_sensitive"),
+            "gp_chg_pct": F.when(verdict.isNotNull(), half_even((volume * (1 + PROBE_MOVE / margin) - 1) * 100, 1)),
+            "verdict": F.coalesce(verdict, F.lit("inconclusive")),
         }
     )
 

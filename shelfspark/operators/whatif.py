@@ -161,6 +161,16 @@ def whatif_decision(evaluated: DataFrame, bands: PriceBands) -> DataFrame:
     return evaluated.withColumn("decision", decision).withColumn("cautious", cautious)
 
 
+def _outcomes(scenarios: DataFrame, bands: PriceBands) -> DataFrame:
+    return whatif_decision(whatif_promo(whatif_delist(whatif_price(scenarios))), bands)
+
+
 def evaluate(validated: DataFrame, bands: PriceBands) -> DataFrame:
     """The valid scenarios with all their ``OUTCOMES``."""
-    return whatif_decision(whatif_promo(whatif_delist(whatif_price(validated.where("is_valid")))), bands)
+    return _outcomes(validated.where("is_valid"), bands)
+
+
+def evaluate_all(validated: DataFrame, bands: PriceBands) -> DataFrame:
+    """Every scenario with its ``OUTCOMES``, which are null for an invalid one."""
+    evaluated = _outcomes(validated, bands)
+    return evaluated.withColumns({name: F.when(F.col("is_valid"), F.col(name)) for name in OUTCOMES})

@@ -14,7 +14,7 @@ from shelfspark.operators import delisting
 from shelfspark.operators.assortment import flag_delisted
 from shelfspark.operators.scoring import sku_metrics, weighted_score
 from shelfspark.operators.substitutes import nearest_substitutes
-from shelfspark.plans.decisions import Assortment, main_category_rows
+from shelfspark.plans.decisions import Assortment
 from shelfspark.policy import DEFAULT_POLICY, Policy, Weights
 from shelfspark.queries.inputs import full_fact, main_assortment, main_fact
 from shelfspark.sources.tables import read_table
@@ -73,16 +73,13 @@ def poor_review_causes(spark: SparkSession, data_dir: str, *, policy: Policy = D
 
 
 def delist_demand_transfer(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Estimate, from products that stopped selling, how much of each delisted SKU's GMV moves to kept SKUs."""
-    fact = stored(full_fact(spark, data_dir, policy))
-    exits = checkpointed(demand_transfer.weekly_exits(fact, policy.price_bands))
-    rates = [demand_transfer.retention(exits, within) for within in (["cat"], ["cat", "price_band"])]
-    delist = Assortment(main_category_rows(fact, policy), policy).delist
-    return demand_transfer.transferred_demand(delist, *rates).drop("cat")
+    """Estimate, from products that partner stores withdrew, how much of each delisted SKU's GMV moves to kept SKUs."""
+    rates = demand_transfer.transfer_rates(read_table(spark, data_dir, "store_sales"))
+    return demand_transfer.transferred_demand(main_assortment(spark, data_dir, policy).delist, rates).drop("cat")
 
 
 def delist_basket_exposure(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Show the kept sales that shared an order with each delisted SKU, and so might leave with it."""
     fact = stored(full_fact(spark, data_dir, policy))
-    exposure = delisting.basket_exposure(Assortment(main_category_rows(fact, policy), policy).delist, fact)
+    exposure = delisting.basket_exposure(Assortment.of_main_category(fact, policy).delist, fact)
     return as_doubles(exposure.drop("cat"), "gmv", "companion_gmv")

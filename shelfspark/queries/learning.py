@@ -19,14 +19,18 @@ from shelfspark.queries.inputs import full_fact, main_fact
 from shelfspark.sources.marketplace import Marketplace
 
 
+def _elasticities(spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame:
+    return fit_elasticities(full_fact(spark, data_dir, policy, reviews=False), policy.price_bands)
+
+
 def price_elasticity_fit(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Fit how units respond to price in each category and band, to set beside the assumed elasticities."""
-    return fit_elasticities(full_fact(spark, data_dir, policy, reviews=False), policy.price_bands)
+    return _elasticities(spark, data_dir, policy).drop("standard_error")
 
 
 def price_rise_headroom(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Tell for each category and band whether a 5% rise would pay at its fitted elasticity."""
-    return pricing.price_rise_headroom(price_elasticity_fit(spark, data_dir, policy=policy), policy.price_bands)
+    """Tell for each category and band whether a 5% rise would pay, or that the sales can't tell."""
+    return pricing.price_rise_headroom(_elasticities(spark, data_dir, policy), policy.price_bands)
 
 
 def natural_price_bands(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from shelfspark.queries.inputs_sql import FULL_FACT, MAIN_FACT, MARGIN, band_of
 
-PRICE_ELASTICITY_FIT = f"""
+_ELASTICITIES = f"""
 WITH months AS (
     SELECT cat, product_id, date_trunc('month', ts) AS sale_month, count(*) AS units, sum(cents) AS cents
     FROM ({FULL_FACT}) WHERE price > 0 GROUP BY ALL),
@@ -12,15 +12,29 @@ deviations AS (
         {band_of("(sum(cents) OVER p) / (100 * sum(units) OVER p)")} AS price_band
     FROM points WINDOW p AS (PARTITION BY product_id)
     QUALIFY min(cents / units) OVER p < max(cents / units) OVER p)
-SELECT cat, price_band, count(DISTINCT product_id) AS products, count(*) AS observations,
-    round(sum(dx * dy) / sum(dx * dx), 9) AS elasticity
-FROM deviations GROUP BY ALL"""
+SELECT cat, price_band, count(*) AS products, sum(months)::BIGINT AS observations, round(max(slope), 9) AS elasticity,
+    CASE WHEN products > 1 THEN round(sqrt(greatest(
+        sum(squares) / (observations - products - 1) / sum(spread),
+        sum(pull * pull) / pow(sum(spread), 2) * products / (products - 1))), 4) END AS standard_error
+FROM (SELECT cat, price_band, slope, count(*) AS months, sum(dx * dx) AS spread,
+        sum(pow(dy - slope * dx, 2)) AS squares, sum(dx * (dy - slope * dx)) AS pull
+    FROM (SELECT *, sum(dx * dy) OVER b / sum(dx * dx) OVER b AS slope
+        FROM deviations WINDOW b AS (PARTITION BY cat, price_band))
+    GROUP BY cat, price_band, slope, product_id)
+GROUP BY cat, price_band"""
+
+PRICE_ELASTICITY_FIT = f"SELECT * EXCLUDE (standard_error) FROM ({_ELASTICITIES})"
 
 PRICE_RISE_HEADROOM = f"""
-SELECT * EXCLUDE (m, gain), (m / (m + 0.05) - 1) / 0.05 AS break_even_elasticity, round(100 * gain, 1) AS gp_chg_pct,
-    CASE WHEN gain > 0 THEN 'room_to_raise' ELSE 'price_sensitive' END AS verdict
-FROM (SELECT *, ({MARGIN})::DOUBLE AS m, greatest(1 + 0.05 * elasticity, 0) * (m + 0.05) / m - 1 AS gain
-    FROM ({PRICE_ELASTICITY_FIT}))"""
+SELECT * EXCLUDE (m, gain, verdict), CASE WHEN verdict <> 'inconclusive' THEN round(100 * gain, 1) END AS gp_chg_pct,
+    verdict
+FROM (SELECT *, ({MARGIN})::DOUBLE AS m, greatest(1 + 0.05 * elasticity, 0) * (m + 0.05) / m - 1 AS gain,
+        elasticity - 2.262 * standard_error AS elasticity_low, elasticity + 2.262 * standard_error AS elasticity_high,
+        (m / (m + 0.05) - 1) / 0.05 AS break_even_elasticity,
+        CASE WHEN products < 10 OR elasticity_high >= 0 THEN 'inconclusive'
+            WHEN elasticity_low > break_even_elasticity THEN 'room_to_raise'
+            WHEN elasticity_high < break_even_elasticity THEN 'price_sensitive' ELSE 'inconclusive' END AS verdict
+    FROM ({_ELASTICITIES}))"""
 
 _REGROUPINGS = "".join(
     f""", groups_{n + 1} AS MATERIALIZED (

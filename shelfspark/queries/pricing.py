@@ -84,13 +84,17 @@ def whatif_by_seller(spark: SparkSession, data_dir: str, *, policy: Policy = DEF
 
 
 def whatif_presets(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Evaluate the premium, traffic and promotion plays with today's own delist shares and promotion lift."""
+    """Evaluate the premium, traffic and promotion plays with today's own delist shares and promotion lift.
+
+    There are always three rows. A play whose figures are out of range has its ``errors`` instead of outcomes.
+    """
+    windows = policy.promotion_windows.both
     skus, promo = together(
         spark,
         lambda: main_assortment(spark, data_dir, policy),
-        lambda: promotion_review(main_fact(spark, data_dir, policy, reviews=False), policy),
+        lambda: promotion_review(main_fact(spark, data_dir, policy, reviews=False, periods=windows), policy),
     )
     bands, baselines = policy.price_bands, skus.metrics.groupBy("price_band").agg(F.sum("gmv").alias("gmv"))
     plays = whatif.preset_scenarios(delist_impact(skus.flagged), promo, bands)
-    evaluated = whatif.evaluate(whatif.whatif_validate(whatif.whatif_inputs(plays, baselines, bands), bands), bands)
-    return evaluated.select("scenario_name", "price_band", *whatif.INPUTS, *whatif.OUTCOMES)
+    evaluated = whatif.evaluate_all(whatif.whatif_validate(whatif.whatif_inputs(plays, baselines, bands), bands), bands)
+    return evaluated.select("scenario_name", "price_band", *whatif.INPUTS, "is_valid", "errors", *whatif.OUTCOMES)

@@ -138,8 +138,10 @@ SELECT *, NULL::DOUBLE AS base_gmv, NULL::DOUBLE AS margin_rate,
 FROM (VALUES ('premium', 'high', 5e-2, -12e-1, 0e0), ('traffic', 'low', 0, -1.6, 0),
     ('promotion', 'high', 0, -1.2, 0.02)) plays(scenario_name, price_band, price_move, elasticity, promo_discount)
 LEFT JOIN (SELECT price_band, sum(price)::DOUBLE AS gmv FROM ({MAIN_FACT}) GROUP BY ALL) USING (price_band)"""
-WHATIF_PRESETS = _evaluated(
-    _validated(_PLAYS),
-    """scenario_name, price_band, base_gmv, margin_rate, price_move, elasticity, delist_share, affected_gmv_share,
-    traffic_lift, promo_discount""",
-)
+WHATIF_PRESETS = f"""
+WITH plays AS MATERIALIZED (
+    SELECT scenario_name, price_band, base_gmv, margin_rate, price_move, elasticity, delist_share, affected_gmv_share,
+        traffic_lift, promo_discount, is_valid, errors
+    FROM ({_validated(_PLAYS)}))
+SELECT * FROM plays
+LEFT JOIN ({_evaluated("FROM plays", "scenario_name, price_band")}) USING (scenario_name, price_band)"""

@@ -53,4 +53,9 @@ LEDGER_SCHEMAS = {
     "ledger_assumptions": "assumption_id string, name string, base string, sensitivity string, data_gap string",
 }
 
-SCHEMAS = {**MARKETPLACE_SCHEMAS, "whatif_scenarios": SCENARIO_SCHEMA, **LEDGER_SCHEMAS}
+SCHEMAS = {
+    **MARKETPLACE_SCHEMAS,
+    "store_sales": "store_id bigint, product_id string, week_no int, price_band string, units int",
+    "whatif_scenarios": SCENARIO_SCHEMA,
+    **LEDGER_SCHEMAS,
+}

@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 
 from shelfspark.models.categories import MEASURES, predict_categories
-from shelfspark.models.demand_transfer import retention, weekly_exits
+from shelfspark.models.demand_transfer import transfer_rates, transferred_demand
 from shelfspark.models.elasticity import fit_elasticities
 from shelfspark.models.forecast import forecast_daily_units
 from shelfspark.models.freight import expected_freight
 from shelfspark.models.review_risk import poor_review_risk
 from shelfspark.models.segments import sku_segments
+from shelfspark.operators.pricing import price_rise_headroom
 from shelfspark.operators.scoring import SKU, sku_metrics
 from shelfspark.plans.decisions import build_fact
 from shelfspark.policy import PriceBands
@@ -143,29 +144,56 @@ def test_a_planted_elasticity_is_recovered(spark):
     months = [("2017-01-15", 10, 80), ("2017-02-15", 20, 20), ("2017-03-15", 40, 5)]
     elastic = [{"ts": ts, "price": price} for ts, price, units in months for _ in range(units)]
     steady = [{"ts": ts, "product_id": "steady"} for ts, _, units in months for _ in range(100 - units)]
-    assert rows(fit_elasticities(sales(spark, *elastic, *steady), PriceBands())) == [("housewares", "low", 1, 3, -2.0)]
-
-
-@pytest.mark.parametrize("planted", [0.0, 0.6, 1.0])
-def test_a_planted_transfer_rate_is_recovered_despite_growth(spark, planted):
-    rng, sold = np.random.default_rng(4), []
-    for shelf in range(60):
-        last_month = rng.integers(2, 10)
-        for month in range(1, 9):
-            gone = month > last_month
-            for product, demand in [("leaver", 0 if gone else 20), ("stayer", 20 + 20 * planted * gone)]:
-                unit = {"cat": str(shelf), "product_id": f"{product}{shelf}", "ts": datetime(2017, month, 15)}
-                sold += [unit] * rng.poisson(demand * 1.05**month)
-    rates = retention(weekly_exits(sales(spark, *sold), PriceBands()), ["cat"])
-    ((rate, error),) = rows(rates, "rate", "standard_error")
-    assert error < 0.1
-    assert rate == pytest.approx(planted, abs=0.15)
-
-
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
-def test_each_delisted_skus_gmv_is_either_transferred_or_lost(spark, data, request):
+    fitted = fit_elasticities(sales(spark, *elastic, *steady), PriceBands())
+    assert rows(fitted) == [("housewares", "low", 1, 3, -2.0, None)]
+
+
+def test_elastic_inelastic_noisy_and_thin_bands_get_different_price_verdicts(spark):
+    rng, sold = np.random.default_rng(1), []
+    planted = {"elastic": (-7, 20), "inelastic": (-1.5, 20), "noise": (0, 20), "rising": (2, 20), "thin": (-1.5, 2)}
+    for cat, (elasticity, products) in planted.items():
+        for product in range(products):
+            for month in range(1, 5):
+                price = [9, 11][(product + month) % 2]
+                unit = {"cat": cat, "product_id": f"{cat}{product}", "price": price, "ts": datetime(2017, month, 15)}
+                sold += [unit] * rng.poisson(20 * (price / 10) ** elasticity)
+    advice = price_rise_headroom(fit_elasticities(sales(spark, *sold), PriceBands()), PriceBands())
+    found = [(verdict, gain and gain > 0) for _, verdict, gain in rows(advice, "cat", "verdict", "gp_chg_pct")]
+    assert found == [("price_sensitive", False), ("room_to_raise", True), *[("inconclusive", None)] * 3]
+
+
+def test_planted_transfer_rates_are_recovered_despite_growth_stock_outs_and_resends(spark):
+    rng, sold, planted = np.random.default_rng(4), [], {"high": 0.0, "low": 1.0, "mid": 0.6}
+    for store in range(30):
+        for band, moved in {**planted, "mid_high": None}.items():
+            last_week = 99 if moved is None else rng.integers(8, 32)
+            for week in range(1, 41):
+                gone = week > last_week
+                demands = {"leaver": 0 if gone else 20, "stayer": 20 + (20 * moved if gone else 0), "slow": 0.1}
+                for product, demand in demands.items():
+                    units = rng.poisson(demand * 1.02**week * (2 if week == 20 else 1)) or rng.choice([0, -1])
+                    out_of_stock = product == "stayer" and store == 0 and week > 37
+                    sold += [(store, product, week, band, int(units))] * (0 if out_of_stock else 1 + (week < 9))
+    found = rows(transfer_rates(frame(spark, SCHEMAS["store_sales"], sold)))
+    assert [row[:2] for row in found] == [(band, 30) for band in planted] and all(row[3] < 0.05 for row in found)
+    assert [row[2] for row in found] == pytest.approx(list(planted.values()), abs=0.08)
+
+
+def test_lost_gmv_has_an_interval_and_is_unknown_without_withdrawals(spark):
+    skus = [("c", "p", "s", band, "low_score", 1, 100) for band in ("low", "mid")]
+    delist = frame(spark, f"cat string, {' string, '.join(SKU)} string, reason string, items long, gmv double", skus)
+    rates = frame(spark, "price_band string, exits long, rate double, standard_error double", [("low", 9, 0.9, 0.1)])
+    amounts = ["price_band", "exits", "transferred_gmv", "lost_gmv", "lost_gmv_low", "lost_gmv_high"]
+    known, unknown = rows(transferred_demand(delist, rates), *amounts)
+    assert known == pytest.approx(("low", 9, 90, 10, 0, 30.93)) and unknown == ("mid", 0, None, None, None, None)
+    steady = frame(spark, SCHEMAS["store_sales"], [(1, "p", week, "low", 5) for week in range(1, 30)])
+    assert transfer_rates(steady).isEmpty()
+
+
+@pytest.mark.parametrize(("data", "is_known"), [("sample_dir", True), ("awkward_dir", False)])
+def test_each_delisted_skus_gmv_is_either_transferred_or_lost(spark, data, is_known, request):
     data_dir = request.getfixturevalue(data)
     found = delist_demand_transfer(spark, data_dir).toPandas()
     assert len(found) == run_sql(DELIST_LIST, data_dir).num_rows
-    assert found.transfer_rate.between(0, 1).all()
-    assert np.allclose(found.transferred_gmv + found.lost_gmv, found.gmv)
+    assert (found.transfer_rate.between(0, 1) == is_known).all()
+    assert not is_known or np.allclose(found.transferred_gmv + found.lost_gmv, found.gmv)
