@@ -8,12 +8,12 @@ from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.execution import join_lookup
 from shelfspark.functions.literals import constant
+from shelfspark.sources.tables import local_table
 
 MEASURES = [
     "product_name_length",
@@ -30,15 +30,7 @@ _PAIRS = list(combinations_with_replacement(_INDEXES, 2))
 # No direction is trusted to vary less than this within a category, which keeps the covariance invertible.
 LEAST_VARIANCE = 1e-3
 
-_MODEL_SCHEMA = pa.schema(
-    {
-        "fold": pa.int64(),
-        "present": pa.int32(),
-        "number": pa.int32(),
-        "bias": pa.float64(),
-        "weights": pa.list_(pa.float64()),
-    }
-)
+_MODEL_SCHEMA = "fold bigint, present int, categories array<struct<bias: double, weights: array<double>>>"
 
 
 class _Moments(NamedTuple):
@@ -68,17 +60,17 @@ def predict_categories(products: DataFrame, translation: DataFrame, folds: int =
     ).selectExpr("*", " + ".join(f"if(x{i} IS NULL, 0, {1 << i})" for i in _INDEXES) + " AS present")
 
     names, models = _fit(described)
-    score = F.expr(" + ".join(["bias", *[f"weights[{i}] * zeroifnull(x{i})" for i in _INDEXES]]))
-    name_by_number = constant(names, "array<string>")
-    return (
-        described.join(products.sparkSession.createDataFrame(models), ["fold", "present"], "left")
-        .groupBy("product_id", "known_cat")
-        .agg(F.get(name_by_number, F.max_by("number", score)).alias("predicted_cat"))
+    score = " + ".join(["category.bias", *[f"category.weights[{i}] * zeroifnull(x{i})" for i in _INDEXES]])
+    best = F.expr(f"array_max(transform(categories, (category, number) -> struct({score} AS score, number))).number")
+    # At most one row per fold and subset of the seven measures.
+    lookup = F.broadcast(local_table(products.sparkSession, _MODEL_SCHEMA, models))
+    return described.join(lookup, ["fold", "present"], "left").select(
+        "product_id", "known_cat", F.get(constant(names, "array<string>"), best).alias("predicted_cat")
     )
 
 
-def _fit(described: DataFrame) -> tuple[list[str], pa.Table]:
-    """The categories, and their scores for each fold and set of present measures that some product has."""
+def _fit(described: DataFrame) -> tuple[list[str], list[tuple]]:
+    """The categories, and one row of all their scores for each fold and set of present measures that occurs."""
     complete = f"FILTER (WHERE present = {(1 << len(MEASURES)) - 1})"
     sums = _Moments(
         products=["count(*)"],
@@ -101,11 +93,9 @@ def _fit(described: DataFrame) -> tuple[list[str], pa.Table]:
             for name, totals in moments._asdict().items():
                 totals[names.index(cell.known_cat)] += [value or 0 for value in cell[name]]
         for present in {present for cell in cells if cell.fold == fold for present in cell.present}:
-            models += [
-                {"fold": fold, "present": present, "number": number, "bias": bias, "weights": weights}
-                for number, (bias, weights) in enumerate(zip(*_discriminants(moments, present)))
-            ]
-    return names, pa.Table.from_pylist(models, _MODEL_SCHEMA)
+            scores = [(bias, weights.tolist()) for bias, weights in zip(*_discriminants(moments, present))]
+            models.append((fold, present, scores))
+    return names, models
 
 
 def _discriminants(moments: _Moments, present: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.execution import broadcast_if_small, checkpointed, join_lookup
+from shelfspark.execution import broadcast_if_small, checkpointed, join_lookup, stored
 from shelfspark.functions.dates import day_of, midnight
 from shelfspark.models.linear import linear_predictor
 
@@ -36,7 +36,7 @@ def poor_review_risk(fact: DataFrame, orders: DataFrame, reviews: DataFrame, as_
     the share of poor reviews beyond what lateness explains. A training order's fold is left out of its
     records, so that they tell as little about it as they will about a new order.
     """
-    lines = checkpointed(_order_lines(fact, orders, reviews, as_of, floor))
+    lines = stored(_order_lines(fact, orders, reviews, as_of, floor))
     groups = lines.groupBy("late").agg(F.avg("label")).take(2)
     usual = {late: share or 0.0 for late, share in groups}
     expected = F.when(F.col("late"), usual.get(True, 0.0)).otherwise(usual.get(False, 0.0))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.execution import checkpointed, join_lookup
+from shelfspark.execution import join_lookup, stored
 from shelfspark.functions.bands import band_of
 from shelfspark.functions.dates import day_of, days
 from shelfspark.functions.numbers import cents, ratio
@@ -46,7 +46,7 @@ def trailing_discounts(fact: DataFrame, history_days: int = 28) -> DataFrame:
     ``history_days`` more. The history at any instant is the running total of those entries and exits,
     which needs no range join and lets a best seller's sales spread over many tasks.
     """
-    sales = checkpointed(fact.where("price IS NOT NULL").select(*ITEM_KEY, "product_id", "ts", "price"))
+    sales = stored(fact.where("price IS NOT NULL").select(*ITEM_KEY, "product_id", "ts", "price"))
     moves = sales.select(
         "product_id",
         cents("price").alias("cents"),

@@ -3,30 +3,42 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.execution import join_lookup
+from shelfspark.execution import checkpointed, join_lookup
 from shelfspark.functions.numbers import cents
 from shelfspark.operators.ordering import top_rows
 from shelfspark.operators.scoring import SKU
 
-_PRICE_POINT = ["cat", "price_band", "cents"]
+# A band's prices are cut into stretches a quarter of a percent wide, of which there are under 40,000.
+STRETCHES_PER_DOUBLING = 256
+
+_BAND = ["cat", "price_band"]
+_STRETCH = [*_BAND, "stretch"]
+_PRICE_POINT = [*_STRETCH, "cents"]
+# Each side of a price, and the direction of the walk that arrives from there.
+_SIDES = {"below": 1, "above": -1}
 
 
 def nearest_substitutes(flagged: DataFrame) -> DataFrame:
     """For each delisted SKU, the kept SKU of another product in its band that is nearest in price.
 
-    Ties go to the higher score, then the lower product and seller. SKUs are never compared pairwise:
-    each price point learns the nearest offer on either side and the nearest of a different product.
-    Whatever a delisted SKU's own product is, its substitute is one of those four.
+    Ties go to the higher score, then the lower product and seller. SKUs are never compared pairwise: each
+    price point learns the nearest offer on either side and the nearest of a different product, once within its
+    stretch of prices and once beyond. Whatever a delisted SKU's own product is, its substitute is among those.
     """
-    priced = flagged.withColumn("cents", cents("avg_price"))
+    stretch = F.expr(f"int(sign(cents) * log2(1 + abs(cents)) * {STRETCHES_PER_DOUBLING})")
+    priced = flagged.withColumn("cents", cents("avg_price")).withColumn("stretch", stretch)
     delisted = priced.where("reason IS NOT NULL")
     points = delisted.where("cents IS NOT NULL").select(_PRICE_POINT).distinct()
-    options = _nearby_offers(points, _best_offers(priced.where("reason IS NULL AND cents IS NOT NULL")))
+    offers = checkpointed(_best_two(priced.where("reason IS NULL AND cents IS NOT NULL")))
 
-    rivals = F.filter("options", lambda option: option.product_id != F.col("product_id"))
+    options = F.concat(*[f"{reach}_{side}" for reach in ("near", "far") for side in _SIDES])
+    rivals = F.filter(options, lambda option: option.product_id != F.col("product_id"))
     by_distance = F.transform(rivals, lambda rival: F.struct(F.abs(rival.cents - F.col("cents")), rival.alias("offer")))
+    surroundings = _within_stretches(points, offers)
+    for side in _SIDES:
+        surroundings = join_lookup(surroundings, _beyond_stretches(points, offers, side), _STRETCH)
     return (
-        join_lookup(delisted, options, _PRICE_POINT, "left")
+        join_lookup(delisted, surroundings, _PRICE_POINT, "left")
         .withColumn("substitute", F.array_min(by_distance).offer)
         .selectExpr(
             "cat",
@@ -40,7 +52,7 @@ def nearest_substitutes(flagged: DataFrame) -> DataFrame:
     )
 
 
-def _best_offers(kept: DataFrame) -> DataFrame:
+def _best_two(kept: DataFrame) -> DataFrame:
     """At each price point, the best ``offer`` and the best of another product, in ``position`` 1 and 2."""
     # The better of two offers is the smaller struct.
     offer = F.expr("struct(isnull(score), -score, product_id, seller_id, cents, avg_price, score)")
@@ -48,18 +60,32 @@ def _best_offers(kept: DataFrame) -> DataFrame:
     return top_rows(products.drop("product_id"), _PRICE_POINT, ["offer"], 2)
 
 
-def _nearby_offers(points: DataFrame, offers: DataFrame) -> DataFrame:
-    """Add each price point's four ``options``, by walking its band's prices upwards and downwards.
+def _walk(steps: DataFrame, groups: list[str], along: str, side: str, name: str) -> DataFrame:
+    """Add, under ``name``, the last offer that a walk has passed and the last that another product displaced."""
+    walk = Window.partitionBy(*groups).orderBy(F.col(along) * _SIDES[side], F.desc("position"))
+    passed = walk.rowsBetween(Window.unboundedPreceding, -1)
+    displaced = F.when(F.col("latest.product_id") != F.col("offer.product_id"), F.col("latest"))
+    return (
+        steps.withColumn("latest", F.last("offer", ignorenulls=True).over(passed))
+        .withColumn(name, F.array("latest", F.last(displaced, ignorenulls=True).over(passed)))
+        .drop("latest")
+    )
 
-    A walk remembers the last offer that it passed, and the last one that another product displaced. It
-    has at most three steps per price point, so its length doesn't grow with the range.
-    """
+
+def _within_stretches(points: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each point's options within its stretch, its own price included. Stretches are walked in parallel."""
     steps = offers.unionByName(points.withColumn("position", F.lit(0)), allowMissingColumns=True)
-    for side, direction in [("below", F.asc("cents")), ("above", F.desc("cents"))]:
-        walk = Window.partitionBy("cat", "price_band").orderBy(direction, F.desc("position"))
-        passed = walk.rowsBetween(Window.unboundedPreceding, -1)
-        steps = steps.withColumn(side, F.last("offer", ignorenulls=True).over(passed))
-        displaced = F.when(F.col(f"{side}.product_id") != F.col("offer.product_id"), F.col(side))
-        steps = steps.withColumn(f"other_{side}", F.last(displaced, ignorenulls=True).over(passed))
-    options = F.array("below", "other_below", "above", "other_above")
-    return steps.where("position = 0").select(*_PRICE_POINT, options.alias("options"))
+    for side in _SIDES:
+        steps = _walk(steps, _STRETCH, "cents", side, f"near_{side}")
+    return steps.where("position = 0").drop("offer", "position")
+
+
+def _beyond_stretches(points: DataFrame, offers: DataFrame, side: str) -> DataFrame:
+    """Each stretch's options further to one side, from a walk over just the two outermost offers of each stretch."""
+    outermost = F.min(F.struct(-F.col("cents") * _SIDES[side], "offer")).alias("edge")
+    products = offers.groupBy(*_STRETCH, "offer.product_id").agg(outermost)
+    edges = top_rows(products, _STRETCH, ["edge"], 2).select(*_STRETCH, "edge.offer", "position")
+    # In position 3, a stretch is reached before its own offers are.
+    asking = points.select(*_STRETCH, F.lit(3).alias("position")).distinct()
+    steps = _walk(edges.unionByName(asking, allowMissingColumns=True), _BAND, "stretch", side, f"far_{side}")
+    return steps.where("position = 3").drop("offer", "position")

@@ -8,12 +8,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.execution import broadcast_if_small, join_lookup
+from shelfspark.execution import broadcast_if_small, join_lookup, key_filter
+from shelfspark.models.categories import predict_categories
+from shelfspark.operators import substitutes
 from shelfspark.operators.ordering import repeat_rows, running_totals, top_rows
 from shelfspark.operators.promotion import promo_discount_cost
 from shelfspark.plans.decisions import build_fact
 from shelfspark.policy import DEFAULT_POLICY
 from shelfspark.queries.inputs import main_fact
+from shelfspark.queries.promotions import promo_lift_decomposition
 from shelfspark.sources.marketplace import Marketplace
 from tests.builders import frame, rows, settings
 
@@ -103,3 +106,41 @@ def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
         copies = repeat_rows(counts, "times", "copy", run_length=10)
         assert rows(copies, "key", "copy") == [*[("hot", n) for n in range(1, 1002)], ("once", 1)]
         assert max(rows_per_task(copies)) < 300
+
+
+@pytest.mark.parametrize("keys", [0, 5, 500, 5000], ids=["none", "pushed down", "broadcast", "Bloom filter"])
+def test_a_key_filter_keeps_exactly_the_matching_rows(spark, keys, monkeypatch):
+    monkeypatch.setattr("shelfspark.execution.BROADCAST_ROWS", 1000)
+    table = spark.range(30_000).selectExpr("id", "string(id DIV 2) AS a", "int(id % 2) AS b")
+    wanted = spark.range(2 * keys).selectExpr("string(id DIV 2) AS a", "1 AS b")
+    assert rows(key_filter(wanted)(table), "id") == [(2 * number + 1,) for number in range(keys)]
+
+
+def test_the_promotion_windows_are_applied_before_lines_are_shuffled_by_product(spark, sample_dir):
+    with settings(spark, NO_BROADCAST):
+        plan = executed_plan(promo_lift_decomposition(spark, sample_dir))
+    assert re.findall(r"Join \[([a-z_]+)#", plan) == ["product_id", "order_id"]
+
+
+def test_products_are_not_shuffled_to_predict_their_category(spark, sample_dir):
+    market = Marketplace.from_parquet(spark, sample_dir)
+    assert "hashpartitioning" not in executed_plan(predict_categories(market.products, market.translation))
+
+
+def test_one_bands_prices_are_walked_in_many_tasks_and_give_the_nearest_substitutes(spark):
+    rng = random.Random(3)
+    prices = [rng.choice([100, 101, 5000, 10 ** rng.uniform(2, 6)]) * 100 // 1 + rng.randrange(40) for _ in range(600)]
+    skus = [
+        (f"p{rng.randrange(3)}", f"s{n:03}", cents, rng.choice([0.1, 0.2]), n % 2) for n, cents in enumerate(prices)
+    ]
+    expected = [
+        (seller, min((abs(c - cents), -score, p, s) for p, s, c, score, goes in skus if not goes and p != product)[3])
+        for product, seller, cents, _, delisted in skus
+        if delisted
+    ]
+    flagged = frame(spark, "product_id string, seller_id string, c double, score double, goes int", skus).selectExpr(
+        "*", "'c' AS cat", "'high' AS price_band", "c / 100 AS avg_price", "if(goes = 1, 'low_score', NULL) AS reason"
+    )
+    found = substitutes.nearest_substitutes(flagged)
+    assert rows(found, "seller_id", "substitute_seller_id") == expected
+    assert re.search(r"hashpartitioning\(cat#\d+, price_band#\d+, stretch#\d+, \d+\)", executed_plan(found))
