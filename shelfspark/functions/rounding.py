@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NOISE = 1e-12
+# The most that a few operations on doubles between 0 and 1 can be off by.
+LAST_DIGITS = 1e-15
 
 
 def _unscale(scaled: Column, places: int) -> Column:
@@ -21,6 +23,22 @@ def nearest(value: Column, places: int) -> Column:
     return _unscale(value * 10.0**places, places)
 
 
+def nearest_beside_tie(value: Column, offset: Column, places: int) -> Column:
+    """Round, ties to even, a value between 0 and 1 that includes an ``offset`` which may be below its last digit.
+
+    Where the value would be a tie without the offset, the offset's sign decides.
+    """
+    tie = F.floor(value * 10.0**places) + 0.5
+    on_tie = F.abs(value - offset - tie / 10.0**places) < LAST_DIGITS
+    return _unscale(F.when(on_tie, tie + F.signum(offset) / 4).otherwise(value * 10.0**places), places)
+
+
+def mean_amount(name: str) -> Column:
+    """A group's mean of an amount of money, to the cent with ties going away from zero, in exact arithmetic."""
+    half = f"if(sum({name}) < 0, -count({name}), count({name}))"
+    return F.expr(f"(sum({name}) * 200 + {half}) DIV nullif(2 * count({name}), 0) / 100")
+
+
 def half_away(value: Column, places: int) -> Column:
     """Round a double, with ties going away from zero."""
     return _unscale(value * (10.0**places * (1 + NOISE)), places)

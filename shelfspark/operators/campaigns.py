@@ -44,9 +44,13 @@ def lift_decomposition(fact: DataFrame, windows: PromotionWindows) -> DataFrame:
     """
     products = product_windows(fact.where(F.col("price").isNotNull()), windows)
     in_event, in_baseline = F.col("event_priced") > 0, F.col("baseline_priced") > 0
-    # Narrowing before the division keeps 20 places per product, so the sum is exact to the 12 kept.
-    repriced = F.expr("try_divide(CAST(baseline_gmv * event_priced AS DECIMAL(20,2)), baseline_priced)")
-    at_baseline_prices = F.zeroifnull(F.sum(repriced)).cast("decimal(32,12)")
+    # Baseline GMV times event units would outgrow a decimal, so it is divided first and its remainder carried.
+    # What is left over is below the number of units, and keeps 20 places per product.
+    units = "nullif(baseline_priced, 0)"
+    carried = f"(baseline_gmv % {units} * event_priced)"
+    whole = F.expr(f"sum(CAST(baseline_gmv DIV {units} AS DECIMAL(17,0)) * event_priced + {carried} DIV {units})")
+    fraction = F.expr(f"sum(CAST({carried} % {units} AS DECIMAL(20,2)) / {units})")
+    at_baseline_prices = F.zeroifnull(whole.cast("decimal(25,0)") + fraction.cast("decimal(29,11)"))
 
     def weekly(where: Column | None = None) -> Column:
         return total("baseline_gmv", where) / exact(windows.baseline_weeks)

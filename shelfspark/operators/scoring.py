@@ -4,6 +4,7 @@ Every step works per category, so one pass scores one category or all of them.
 """
 
 from collections.abc import Mapping
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfspark.execution import join_lookup
 from shelfspark.functions.dates import month_number
 from shelfspark.functions.numbers import ratio
-from shelfspark.functions.rounding import half_away, half_even, nearest
+from shelfspark.functions.rounding import half_away, half_even, mean_amount, nearest_beside_tie
 from shelfspark.policy import Weights
 
 SKU = ["product_id", "seller_id", "price_band"]
@@ -29,7 +30,7 @@ def sku_metrics(fact: DataFrame) -> DataFrame:
     totals = fact.groupBy("cat", *SKU).agg(
         F.count("*").alias("items"),
         F.sum("price").alias("gmv"),
-        half_away(ratio(F.sum("price"), F.count("price")), 2).alias("avg_price"),
+        mean_amount("price").alias("avg_price"),
         half_away(F.avg("review_score"), 2).alias("avg_review"),
         half_away(F.avg(ratio("freight_value", "price")), 3).alias("freight_ratio"),
         F.min("ts").alias("first_sale"),
@@ -72,8 +73,13 @@ def minmax_normalize(value: str, metric: str, inverse: bool = False) -> Column:
     return 1 - position if inverse else position
 
 
+def _padding_effect(value: str, metric: str) -> Column:
+    """How much the padding takes off ``minmax_normalize``. Over a wide range a double can't show it."""
+    return F.zeroifnull(ratio(minmax_normalize(value, metric) * RANGE_PADDING, F.expr(f"{metric}_max - {metric}_min")))
+
+
 def score_components(metrics: DataFrame, statistics: DataFrame) -> DataFrame:
-    """Add the filled inputs and the four normalised components that a score is made of."""
+    """Add the filled inputs, the four normalised components of a score, and what ``padding`` did to each."""
     filled = median_impute(
         join_lookup(metrics, statistics, "cat"), {"review_filled": "avg_review", "freight_filled": "freight_ratio"}
     )
@@ -86,18 +92,20 @@ def score_components(metrics: DataFrame, statistics: DataFrame) -> DataFrame:
         minmax_normalize("velocity", "velocity").alias("velocity_norm"),
         minmax_normalize("review_filled", "avg_review").alias("review_norm"),
         minmax_normalize("freight_filled", "freight_ratio", inverse=True).alias("freight_norm"),
+        F.struct(
+            (-_padding_effect("gmv", "gmv")).alias("gmv"),
+            (-_padding_effect("velocity", "velocity")).alias("velocity"),
+            (-_padding_effect("review_filled", "avg_review")).alias("review"),
+            _padding_effect("freight_filled", "freight_ratio").alias("freight"),
+        ).alias("padding"),
     )
 
 
 def weighted_score(weights: Weights) -> Column:
     """The score of a row of ``score_components``; null if a component is."""
-    return nearest(
-        F.col("gmv_norm") * weights.gmv
-        + F.col("velocity_norm") * weights.velocity
-        + F.col("review_norm") * weights.review
-        + F.col("freight_norm") * weights.freight,
-        4,
-    )
+    shares = asdict(weights).items()
+    score = sum(F.col(f"{name}_norm") * weight for name, weight in shares)
+    return nearest_beside_tie(score, sum(F.col(f"padding.{name}") * weight for name, weight in shares), 4)
 
 
 def sku_scorecard(components: DataFrame, weights: Weights) -> DataFrame:

@@ -1,15 +1,18 @@
 """The range: SKU scores, what to delist and which sellers to grow."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfspark.execution import broadcast_if_small, join_lookup
+from shelfspark.execution import broadcast_bounded, broadcast_if_small, join_lookup
 from shelfspark.functions.numbers import as_doubles
 from shelfspark.operators import assortment, reporting, slots
+from shelfspark.operators.fulfilment import seller_fulfilment
 from shelfspark.operators.scoring import METRICS, SKU, score_ranks
 from shelfspark.plans.decisions import Assortment
 from shelfspark.policy import DEFAULT_POLICY, Policy
 from shelfspark.queries.inputs import full_fact, main_assortment
 from shelfspark.queries.publishing import published
+from shelfspark.sources.marketplace import Marketplace
 
 
 def sku_scorecard(
@@ -21,7 +24,7 @@ def sku_scorecard(
 
 def sku_score_components(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Explain each score by its four normalised components and the medians that filled its gaps."""
-    return main_assortment(spark, data_dir, policy).components.drop("cat", *METRICS)
+    return main_assortment(spark, data_dir, policy).components.drop("cat", "padding", *METRICS)
 
 
 def delist_list(
@@ -39,7 +42,7 @@ def delist_impact(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAUL
 def opportunity_skus(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """List the well-reviewed SKUs of undersupplied bands, and whether their seller is shortlisted."""
     skus = main_assortment(spark, data_dir, policy)
-    marked = assortment.mark_shortlisted(skus.opportunities, broadcast_if_small(skus.shortlist))
+    marked = assortment.mark_shortlisted(skus.opportunities, broadcast_bounded(skus.shortlist))
     return as_doubles(marked.drop("cat"), "gmv")
 
 
@@ -57,6 +60,14 @@ def seller_delist_exposure(spark: SparkSession, data_dir: str, *, policy: Policy
     return as_doubles(sellers.drop("cat"), "gmv", "delisted_gmv")
 
 
+def seller_fulfilment_scorecard(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Check every seller's failed orders, late handovers and late deliveries before its range is grown."""
+    market = Marketplace.from_parquet(spark, data_dir)
+    sellers = seller_fulfilment(market.items, market.orders, market.reviews)
+    shortlist = broadcast_bounded(main_assortment(spark, data_dir, policy).shortlist)
+    return assortment.mark_shortlisted(sellers.withColumn("cat", F.lit(policy.main_category)), shortlist).drop("cat")
+
+
 def decision_preview(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Return the heads of the delist list and of the seller shortlist, for a report."""
     skus = main_assortment(spark, data_dir, policy)
@@ -73,5 +84,5 @@ def all_category_scorecard(spark: SparkSession, data_dir: str, *, policy: Policy
 def assortment_slot_plan(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Give the slots that delisting frees to the undersupplied bands and shortlisted sellers that earn most."""
     skus = main_assortment(spark, data_dir, policy)
-    shortlist = broadcast_if_small(skus.shortlist)
+    shortlist = broadcast_bounded(skus.shortlist)
     return slots.slot_plan(skus.flagged, skus.supply, shortlist, policy.price_bands).drop("cat")

@@ -107,6 +107,18 @@ FROM (SELECT seller_id, count(*) AS skus, coalesce(sum({EXACT_GMV}), 0)::DOUBLE
         coalesce(sum({EXACT_GMV}) FILTER (reason IS NOT NULL), 0)::DOUBLE AS delisted_gmv
     FROM ({FLAGGED_SKUS}) GROUP BY seller_id)"""
 
+SELLER_FULFILMENT_SCORECARD = f"""
+SELECT seller_id, count(*) AS shipments, count(*) FILTER (order_status IN ('canceled', 'unavailable')) AS failed,
+    count(*) FILTER (arrived) AS delivered,
+    avg((order_delivered_carrier_date > deadline)::INT) FILTER (arrived) AS late_handover_rate,
+    avg((order_delivered_customer_date::DATE > order_estimated_delivery_date::DATE)::INT) FILTER (arrived)
+        AS late_delivery_rate,
+    avg(review) FILTER (arrived) AS avg_review, seller_id IN (SELECT seller_id FROM ({SELLER_SHORTLIST})) AS shortlisted
+FROM (SELECT seller_id, order_id, min(shipping_limit_date) AS deadline FROM order_items GROUP BY ALL)
+JOIN (SELECT *, order_status = 'delivered' AS arrived FROM order_headers) USING (order_id)
+LEFT JOIN (SELECT order_id, avg(review_score) AS review FROM order_reviews GROUP BY ALL) USING (order_id)
+GROUP BY seller_id"""
+
 DECISION_PREVIEW = f"""
 SELECT 'delist' AS list_name,
     row_number() OVER (ORDER BY score DESC NULLS LAST, product_id, seller_id, {BAND_RANK})::INT AS list_rank,
