@@ -95,13 +95,13 @@ def _luhn_residue(digits: Column) -> Column:
 
 
 def _card_pseudonym(value: Column, cipher: Feistel) -> Column:
-    """Keeps the first digit, which names the network, and chooses the last so that the Luhn residue stays."""
+    """Keeps the first digit, which names the network, and recomputes the check digit."""
     digits = _bare(value)
     network, account = F.left(digits, F.lit(1)), F.substr(digits, F.lit(2), F.length(digits) - 2)
 
     def with_check_digit(body: Column) -> Column:
-        missing = _luhn_residue(digits) - _luhn_residue(F.concat(body, F.lit("0")))
-        return F.concat(body, F.pmod(missing, F.lit(10)).cast("string"))
+        check = (10 - _luhn_residue(F.concat(body, F.lit("0")))) % 10
+        return F.concat(body, check.cast("string"))
 
     body = F.concat(network, cipher.permute_characters(account, F.concat(F.lit("card"), network)))
     return _laid_out_like(value, let(body, with_check_digit))
@@ -218,18 +218,10 @@ PHONE = Kind(
     lambda value: F.length(_bare(value)).between(8, 15),
     _phone_pseudonym,
 )
-VALIDATED_KINDS = (EMAIL, IBAN, CARD, SSN, IPV4, DATE, PHONE)
-
-# Sixteen digits that fail the Luhn check. A card number with a typing error still gives nearly all of it away,
-# but so many digits may also be an order number, so this kind has to be asked for. Its pseudonyms fail too.
-MISTYPED_CARD = Kind(
-    "mistyped_card", r"\d{16}|\d{4}(?:[ -]\d{4}){3}", lambda value: _luhn_residue(_bare(value)) != 0, _card_pseudonym
-)
+KINDS = (EMAIL, IBAN, CARD, SSN, IPV4, DATE, PHONE)
 
 
-def pseudonymize(
-    docs: DataFrame, key: str, kinds: Sequence[Kind] = VALIDATED_KINDS, text_col: str = "text"
-) -> DataFrame:
+def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS, text_col: str = "text") -> DataFrame:
     """Each row with its text rewritten, and in ``pseudonyms`` the ``kind`` and new ``value`` of each replacement.
 
     Where kinds overlap, the leftmost value wins, then the kind listed first. Values that fail their validation

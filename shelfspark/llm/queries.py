@@ -9,7 +9,7 @@ from shelfspark.llm.decontamination import find_leaks
 from shelfspark.llm.html_text import extract_text
 from shelfspark.llm.language import train_language_model
 from shelfspark.llm.mixing import calibrate, with_tokens_and_topic
-from shelfspark.llm.pseudonyms import MISTYPED_CARD, VALIDATED_KINDS, pseudonymize
+from shelfspark.llm.pseudonyms import pseudonymize
 from shelfspark.llm.secret_scan import LEARNT_KIND, RULES, train_secret_scanner
 from shelfspark.llm.simhash import near_duplicate_groups
 from shelfspark.llm.tables import read_corpus_table
@@ -95,7 +95,7 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_corpus_table(spark, data_dir, "documents")
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_KEY)
-    return pseudonymize(docs, key, (*VALIDATED_KINDS, MISTYPED_CARD)).selectExpr(
+    return pseudonymize(docs, key).selectExpr(
         "doc_id",
         "text",
         "size(pseudonyms) > 0 AS has_pii",

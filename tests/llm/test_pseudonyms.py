@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.llm.feistel import Feistel
-from shelfspark.llm.pseudonyms import MISTYPED_CARD, VALIDATED_KINDS, pseudonymize
+from shelfspark.llm.pseudonyms import pseudonymize
 from shelfspark.llm.queries import pseudonymized_documents
 from shelfspark.llm.tables import read_corpus_table
 from tests.builders import frame, rows
@@ -84,12 +84,10 @@ def test_pseudonyms_pass_the_checks_of_their_kind(pseudonyms):
     assert len(days) == 1 and days != {datetime(1984, 3, 25)}
 
 
-def test_different_cards_never_share_a_pseudonym_and_mistyped_ones_stay_invalid(spark):
-    numbers = [str(4000_0000_0000_0000 + number) for number in range(1000)]
-    new = [row.text for row in rewritten(spark, numbers, kinds=(*VALIDATED_KINDS, MISTYPED_CARD))]
-    assert len(set(new) - set(numbers)) == len(numbers) and list(map(luhn_passes, new)) == list(
-        map(luhn_passes, numbers)
-    )
+def test_different_cards_never_share_a_pseudonym(spark):
+    cards = list(filter(luhn_passes, map(str, range(4 * 10**15, 4 * 10**15 + 10_000))))
+    new = [row.text for row in rewritten(spark, cards)]
+    assert len(set(new) - set(cards)) == len(cards) == 1000 and all(map(luhn_passes, new))
 
 
 def test_invalid_values_nulls_and_plain_text_are_left_alone(spark):
