@@ -6,8 +6,10 @@ bounded size, and the corpus is read once for each.
 
 import re
 import unicodedata
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,7 +19,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from shelfspark.execution import stored
 from shelfspark.llm.columns import readable
-from shelfspark.llm.edit_search import PieceIndex
+from shelfspark.llm.edit_search import Occurrence, PieceIndex
 from shelfspark.operators.ordering import running_totals
 from shelfspark.sources.tables import union_all
 
@@ -61,12 +63,20 @@ def _normalized_blocks(texts: pa.Array) -> Iterator[list[str]]:
     yield block
 
 
+def _locator(text: str) -> Callable[[Occurrence], tuple[int, int]]:
+    """A function from a place in the normalised text to the whole words of ``text`` that it came from."""
+    words = [(*match.span(), len(word) + 1) for match in re.finditer(r"\S+", text) if (word := normalize(match[0]))]
+    starts, ends, lengths = zip(*words)
+    reached = list(accumulate(lengths))
+    return lambda found: (starts[bisect_left(reached, found.start + 1)], ends[bisect_left(reached, found.end)])
+
+
 def _searcher(shard: DataFrame, rule: LeakRule) -> Callable[[Column], Column]:
     """A function from a text to the array of its leaks among the items of ``shard``."""
     distinct = dict.fromkeys((item_id, normalize(text)) for item_id, text in shard.collect())
     items = [(item_id, text) for item_id, text in distinct if len(text) >= rule.min_item_chars]
-    fields = [*shard.select("item_id").schema.toNullable(), *DataType.fromDDL("distance int, item_chars int")]
-    leaks_type = ArrayType(StructType(fields))
+    measures = DataType.fromDDL("distance int, item_chars int, start int, end int")
+    leaks_type = ArrayType(StructType([*shard.select("item_id").schema.toNullable(), *measures]))
     arrow_type, error_rate = to_arrow_type(leaks_type), rule.error_rate
     if not items:
         return lambda _: F.array().cast(leaks_type)
@@ -79,9 +89,9 @@ def _searcher(shard: DataFrame, rule: LeakRule) -> Callable[[Column], Column]:
             for block in _normalized_blocks(batch):
                 first = len(found)
                 found.extend([] for _ in block)
-                for row, number, distance in index.search(block):
-                    item_id, text = items[number]
-                    found[first + row].append((item_id, distance, len(text)))
+                for row, hits in groupby(index.search(block), key=lambda hit: first + hit[0]):
+                    locate = _locator(batch[row].as_py())
+                    found[row] = [(items[n][0], best.distance, len(items[n][1]), *locate(best)) for _, n, best in hits]
             yield pa.array(found, arrow_type)
 
     return leaks
@@ -104,10 +114,11 @@ def _shards(benchmark: DataFrame, rule: LeakRule) -> list[DataFrame]:
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The id, ``item_id``, least ``distance`` and ``item_chars`` for each document and each item that it quotes.
+    """The id, ``item_id, distance, item_chars, start, end`` for each document and each item that it quotes.
 
-    ``benchmark`` has ``item_id`` and ``text``. Null and empty texts on either side match nothing, and null ids
-    are reported as they are. A repeated item counts once, and a repeated document each time.
+    ``start`` and the exclusive ``end`` enclose the closest quotation, widened to white space, in code points of
+    the document. ``benchmark`` has ``item_id`` and ``text``. Null and empty texts on either side match nothing,
+    and null ids are reported as they are. A repeated item counts once, and a repeated document each time.
     """
     shards = _shards(benchmark, rule)
     passes = (docs.select(id_col, F.inline(_searcher(shard, rule)(readable(text_col)))) for shard in shards)

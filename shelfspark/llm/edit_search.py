@@ -10,7 +10,8 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import chain, islice, pairwise
+from itertools import chain, count, islice, pairwise
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -47,10 +48,26 @@ def _position_bits(symbols: Iterable) -> dict:
     return bits
 
 
-def substring_distance(pattern: str, text: str) -> int:
-    """The fewest insertions, deletions and substitutions that turn a non-empty ``pattern`` into a part of ``text``."""
+class Occurrence(NamedTuple):
+    """How many insertions, deletions and substitutions turn a pattern into a text's part from ``start`` to ``end``."""
+
+    distance: int
+    start: int
+    end: int
+
+
+def _nearest_end(pattern: str, text: str) -> tuple[int, int]:
     bits = _position_bits(pattern)
-    return min(_myers((bits[character] for character in text), len(pattern)), default=len(pattern))
+    distances = _myers((bits[character] for character in text), len(pattern))
+    return min(zip(chain([len(pattern)], distances), count()))
+
+
+def best_occurrence(pattern: str, text: str, first: int = 0, last: int | None = None) -> Occurrence:
+    """The part of ``text[first:last]`` nearest to a non-empty pattern; of equals, the first to end and the shortest."""
+    distance, reach = _nearest_end(pattern, text[first:last])
+    end = first + reach
+    _, length = _nearest_end(pattern[::-1], text[max(first, end - len(pattern) - distance) : end][::-1])
+    return Occurrence(distance, end - length, end)
 
 
 def _even_cuts(length: int, parts: int) -> list[int]:
@@ -118,8 +135,8 @@ class PieceIndex:
         )
         return reduce(np.minimum, _myers(columns, lengths.astype(np.uint64))) <= budgets
 
-    def search(self, texts: Sequence[str]) -> Iterator[tuple[int, int, int]]:
-        """``(text number, pattern number, least distance)`` wherever a text holds a pattern within its budget."""
+    def search(self, texts: Sequence[str]) -> Iterator[tuple[int, int, Occurrence]]:
+        """``(text number, pattern number, best occurrence)`` wherever a text holds a pattern within its budget."""
         joined = "\n".join(texts)
         text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
         classes = (np.frombuffer(joined.encode("utf-32-le"), "<u4") % _CHARACTER_CLASSES).astype(np.uint8)
@@ -135,6 +152,6 @@ class PieceIndex:
         for (row, number), origins in sorted(proposals.items()):
             pattern, budget = self._patterns[number], self._budgets[number]
             windows = _windows(origins, budget, len(pattern) + budget)
-            distance = min(substring_distance(pattern, texts[row][start:end]) for start, end in windows)
-            if distance <= budget:
-                yield row, number, distance
+            best = min(best_occurrence(pattern, texts[row], *window) for window in windows)
+            if best.distance <= budget:
+                yield row, number, best

@@ -43,10 +43,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document quotes benchmark items, and which ones as ``item_id:distance``."""
     docs = read_corpus_table(spark, data_dir, "documents")
     leaks = find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    distinct = leaks.selectExpr("doc_id AS leaking_id", "item_id", "distance").distinct()
     in_order = F.sort_array(F.collect_list(F.struct("item_id", "distance")))
     listed = F.array_join(F.transform(in_order, lambda leak: F.concat_ws(":", leak["item_id"], leak["distance"])), ",")
-    per_doc = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), listed.alias("leaks"))
-    return docs.join(per_doc, "doc_id", "left").selectExpr(
+    per_doc = distinct.groupBy("leaking_id").agg(F.count("*").alias("n_items"), listed.alias("leaks"))
+    return docs.join(per_doc, F.expr("doc_id <=> leaking_id"), "left").selectExpr(
         "doc_id",
         "n_items IS NOT NULL AS contaminated",
         "coalesce(n_items, 0) AS n_items",

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfspark.llm.decontamination import LeakRule, drop_leaking, find_leaks, normalize
-from shelfspark.llm.edit_search import PieceIndex, substring_distance
+from shelfspark.llm.edit_search import PieceIndex, best_occurrence
 from shelfspark.llm.queries import benchmark_leaks
 from shelfspark.llm.tables import SCHEMAS, read_corpus_table
 from tests.builders import frame, rows
@@ -34,7 +34,9 @@ def edited(rng: random.Random, text: str, edits: int, alphabet: str) -> str:
 
 @given(st.text("ab🙂", min_size=1, max_size=90), st.text("ab🙂", max_size=90))
 def test_bit_parallel_distance_equals_the_table(pattern, text):
-    assert substring_distance(pattern, text) == table_distance(pattern, text)
+    distance, start, end = best_occurrence(pattern, text)
+    assert distance == table_distance(pattern, text) == table_distance(pattern, text[start:end])
+    assert start == end or table_distance(pattern, text[start + 1 : end]) > distance
 
 
 @settings(max_examples=60, deadline=None)
@@ -51,11 +53,11 @@ def test_the_index_finds_all_and_only_the_patterns_within_budget(seed, error_rat
     ]
     distances = [(t, p, table_distance(patterns[p], text)) for t, text in enumerate([*texts, ""]) for p in range(3)]
     expected = [(t, p, distance) for t, p, distance in distances if distance <= int(len(patterns[p]) * error_rate)]
-    assert list(PieceIndex(patterns, error_rate).search([*texts, ""])) == expected
+    assert [(t, p, best.distance) for t, p, best in PieceIndex(patterns, error_rate).search([*texts, ""])] == expected
 
 
 def test_a_text_made_of_nothing_but_one_piece():
-    assert list(PieceIndex(["a" * 50, "a" * 40 + "b" * 10], 0.1).search(["a" * 20_000])) == [(0, 0, 0)]
+    assert list(PieceIndex(["a" * 50, "a" * 40 + "b" * 10], 0.1).search(["a" * 20_000])) == [(0, 0, (0, 0, 50))]
 
 
 @pytest.mark.parametrize("shard_chars", [10_000, 60], ids=["one shard", "several shards"])
@@ -79,6 +81,13 @@ def test_leaks_are_found_up_to_the_budget_and_their_documents_dropped(spark, sha
     assert rows(drop_leaking(twice, benchmark, rule), "doc_id", "item_id") == [(n, "mine") for n in (2, 2, 4, 5, 6)]
 
 
+def test_a_quotation_is_located_in_the_document_as_it_was_written(spark):
+    quoted = "«WHICH   river\nis the longest one in all of Atlantis?»"
+    text = f"🙂 Straße -- ﬁne: {quoted} asked nobody."
+    leaks = find_leaks(documents(spark, text), frame(spark, SCHEMAS["benchmark"], [(1, ITEM)]))
+    assert [text[start:end] for start, end in rows(leaks, "start", "end")] == [quoted]
+
+
 def test_empty_tables_on_either_side(spark):
     nothing, one = (frame(spark, SCHEMAS["benchmark"], items) for items in ([], [(1, ITEM)]))
     assert find_leaks(documents(spark, ITEM), nothing).isEmpty() and find_leaks(documents(spark), one).isEmpty()
