@@ -106,11 +106,13 @@ def test_long_and_repeated_rows_other_columns_and_another_key(spark, pseudonyms)
     assert rewritten(spark, []) == []
 
 
-def test_no_personal_value_of_the_sample_corpus_survives(spark, sample_dir):
-    personal = re.compile(r"[\w.]+@[\w.]+\w|\(\d{3}\) \d{3}-\d{4}|\b\d{16}\b|\b\d+\.\d+\.\d+\.\d+")
+def test_only_invalid_numbers_of_the_sample_corpus_survive(spark, sample_dir):
+    candidate = re.compile(r"[\w.]+@[\w.]+\w|\(\d{3}\) \d{3}-\d{4}|\b\d{16}\b|\b\d+\.\d+\.\d+\.\d+")
     before = dict(rows(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text"))
     after = rows(pseudonymized_documents(spark, sample_dir), "doc_id", "text", "has_pii")
     assert len(after) == len(before) and any(flagged for *_, flagged in after)
     for doc_id, text, flagged in after:
-        values = set(personal.findall(before[doc_id]))
-        assert flagged == bool(values) == (text != before[doc_id]) and not values & set(personal.findall(text))
+        values = set(candidate.findall(before[doc_id]))
+        invalid = {value for value in values if value.isdigit() and not luhn_passes(value)}
+        assert flagged == (values != invalid) == (text != before[doc_id])
+        assert values & set(candidate.findall(text)) == invalid
