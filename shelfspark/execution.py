@@ -8,7 +8,7 @@ from functools import partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.sources.storage import Folder
@@ -78,6 +78,12 @@ def broadcast_bounded(df: DataFrame) -> DataFrame:
     return F.broadcast(df.sparkSession.createDataFrame(df.toArrow(), df.schema))
 
 
+def as_literals(df: DataFrame) -> dict[str, Column]:
+    """The values of a table of at most one row as constants, null without a row. Plans that use them need no join."""
+    (row,) = df.collect() or [[None] * len(df.columns)]
+    return {field.name: F.lit(value).cast(field.dataType) for field, value in zip(df.schema, row)}
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, where one key may be very frequent, to a ``lookup`` with few rows per key.
 

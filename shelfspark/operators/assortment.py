@@ -8,7 +8,7 @@ from shelfspark.functions.bands import band_rank
 from shelfspark.functions.numbers import column, ratio, total
 from shelfspark.functions.rounding import half_even, nearest
 from shelfspark.operators.ordering import top_rows
-from shelfspark.operators.scoring import score_counts
+from shelfspark.operators.scoring import CategoryFigures, score_counts, with_category_figures
 from shelfspark.policy import PriceBands, Thresholds
 
 POOR_REVIEWS = "poor_reviews"
@@ -39,10 +39,10 @@ def delist_reason(score: Column | str, cutoff: Column | str, thresholds: Thresho
     return F.when(is_poorly_reviewed(thresholds), POOR_REVIEWS).when(column(score) <= column(cutoff), LOW_SCORE)
 
 
-def flag_delisted(scorecard: DataFrame, cutoffs: DataFrame, thresholds: Thresholds) -> DataFrame:
+def flag_delisted(scorecard: DataFrame, cutoffs: CategoryFigures, thresholds: Thresholds) -> DataFrame:
     """Add each SKU's delist ``reason``, null for those that stay."""
     reason = delist_reason("score", "cutoff", thresholds)
-    return join_lookup(scorecard, cutoffs, "cat").select(*scorecard.columns, reason.alias("reason"))
+    return with_category_figures(scorecard, cutoffs).select(*scorecard.columns, reason.alias("reason"))
 
 
 def delist_list(flagged: DataFrame) -> DataFrame:

@@ -52,16 +52,17 @@ def evidence_audit(ledger: Ledger, expected: Mapping[str, int]) -> DataFrame:
     bad_keys = key_violations({name: ledger.tables[name] for name in KEYED_TABLES})
     unknown_sources = dangling_refs(ledger.claims, "source_ids", ledger.sources, "source_id")
     unknown_assumptions = dangling_refs(ledger.claims, "assumption_ids", ledger.assumptions, "assumption_id")
-    return union_all(
-        [
-            errors(bad_keys, "bad_key", F.col("table_name")).distinct(),
-            errors(unsupported_claims(ledger.claims), "unsupported_claim", claim),
-            errors(unknown_sources, "unknown_sources", claim, ids),
-            errors(unknown_assumptions, "unknown_assumptions", claim, ids),
-            errors(blank_values(ledger.sources, "url"), "blank_url", "ledger_sources").distinct(),
-            errors(count_check(ledger.tables, expected).where("NOT passed"), "wrong_counts", None).distinct(),
-        ]
-    )
+    of_tables = [
+        errors(bad_keys, "bad_key", F.col("table_name")),
+        errors(blank_values(ledger.sources, "url"), "blank_url", "ledger_sources"),
+        errors(count_check(ledger.tables, expected).where("NOT passed"), "wrong_counts", None),
+    ]
+    of_claims = [
+        errors(unsupported_claims(ledger.claims), "unsupported_claim", claim),
+        errors(unknown_sources, "unknown_sources", claim, ids),
+        errors(unknown_assumptions, "unknown_assumptions", claim, ids),
+    ]
+    return union_all([union_all(of_tables).distinct(), *of_claims])
 
 
 def _mark_bad_keys(table: DataFrame) -> DataFrame:

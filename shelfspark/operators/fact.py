@@ -60,10 +60,10 @@ def scoped_items(
     The join that drops more comes first: the orders if only some ``periods`` are wanted, otherwise the catalogue.
     """
     if periods:
-        joined = items.join(delivered.where(within_any("ts", periods)), "order_id").join(in_scope, "product_id")
+        joined = join_lookup(items, delivered.where(within_any("ts", periods)), "order_id").join(in_scope, "product_id")
     else:
-        joined = items.join(in_scope, "product_id").join(delivered, "order_id")
-    return joined.select(*ITEM_COLUMNS, "ts", "cat")
+        joined = join_lookup(items.join(in_scope, "product_id"), delivered, "order_id")
+    return joined.select(*ITEM_COLUMNS, "ts", "cat", *delivered.drop("order_id", "ts").columns)
 
 
 def order_reviews(reviews: DataFrame) -> DataFrame:
@@ -76,10 +76,12 @@ def price_bands(df: DataFrame, bands: PriceBands) -> DataFrame:
     return df.withColumn("price_band", band_of("price", bands))
 
 
-def fact_items(scoped: DataFrame, review_means: DataFrame, bands: PriceBands) -> DataFrame:
-    """Add the order's mean review, null if it has none, and the price band."""
-    reviewed = join_lookup(scoped, review_means.select("order_id", "review_score"), "order_id", "left")
-    return price_bands(reviewed, bands)
+def reviewed_orders(delivered: DataFrame, review_means: DataFrame) -> DataFrame:
+    """Add each order's mean review, null if it has none.
+
+    The lines then meet their order and its review in one join, which Spark can split if one order is huge.
+    """
+    return delivered.join(review_means.select("order_id", "review_score"), "order_id", "left")
 
 
 def band_margins(df: DataFrame, bands: PriceBands) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.execution import join_lookup
 from shelfspark.functions.text import empty_to_null, id_list, is_blank
-from shelfspark.sources.tables import union_all
+from shelfspark.sources.tables import parameter_grid, union_all
 
 
 def explode_refs(df: DataFrame, key: str, id_column: str, name: str = "ref_id") -> DataFrame:
@@ -51,9 +51,9 @@ def blank_values(df: DataFrame, name: str) -> DataFrame:
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name, actual_rows`` for each table, empty ones too."""
-    return union_all(
-        table.agg(F.lit(name).alias("table_name"), F.count("*").alias("actual_rows")) for name, table in tables.items()
-    )
+    names = parameter_grid(next(iter(tables.values())).sparkSession, table_name=list(tables))
+    rows = [table.select(F.lit(name).alias("table_name"), F.lit(1).alias("row")) for name, table in tables.items()]
+    return union_all([names, *rows], fill_missing=True).groupBy("table_name").agg(F.count("row").alias("actual_rows"))
 
 
 def count_check(tables: Mapping[str, DataFrame], expected: Mapping[str, int]) -> DataFrame:

@@ -24,6 +24,16 @@ RANGE_PADDING = 1e-9
 _FILLED = ["avg_review", "freight_ratio"]
 _EXTREMES = [(name, end) for name in ["gmv", "velocity", *_FILLED] for end in ["min", "max"]]
 
+# Figures that SKUs are held against: a table with one row per category, or the only category's as constants.
+CategoryFigures = DataFrame | Mapping[str, Column]
+
+
+def with_category_figures(skus: DataFrame, figures: CategoryFigures) -> DataFrame:
+    """Add to each row the figures of its category."""
+    if isinstance(figures, DataFrame):
+        return join_lookup(skus, figures, "cat")
+    return skus.withColumns({name: value for name, value in figures.items() if name != "cat"})
+
 
 def sku_metrics(fact: DataFrame) -> DataFrame:
     """Units, GMV, mean price, mean review, freight burden and sales velocity per category and SKU."""
@@ -78,10 +88,10 @@ def _padding_effect(value: str, metric: str) -> Column:
     return F.zeroifnull(ratio(minmax_normalize(value, metric) * RANGE_PADDING, F.expr(f"{metric}_max - {metric}_min")))
 
 
-def score_components(metrics: DataFrame, statistics: DataFrame) -> DataFrame:
+def score_components(metrics: DataFrame, statistics: CategoryFigures) -> DataFrame:
     """Add the filled inputs, the four normalised components of a score, and what ``padding`` did to each."""
     filled = median_impute(
-        join_lookup(metrics, statistics, "cat"), {"review_filled": "avg_review", "freight_filled": "freight_ratio"}
+        with_category_figures(metrics, statistics), {"review_filled": "avg_review", "freight_filled": "freight_ratio"}
     )
     return filled.select(
         *metrics.columns,

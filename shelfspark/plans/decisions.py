@@ -6,9 +6,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.execution import broadcast_bounded, broadcast_if_small, checkpointed, concurrently, together
+from shelfspark.execution import (
+    as_literals,
+    broadcast_bounded,
+    broadcast_if_small,
+    checkpointed,
+    concurrently,
+    together,
+)
 from shelfspark.operators import assortment, pricing, promotion, reconciliation, scoring, structure
-from shelfspark.operators.fact import catalogue, delivered_orders, fact_items, order_reviews, scoped_items
+from shelfspark.operators.fact import (
+    catalogue,
+    delivered_orders,
+    order_reviews,
+    price_bands,
+    reviewed_orders,
+    scoped_items,
+)
 from shelfspark.policy import Period, Policy, PriceBands
 from shelfspark.sources.marketplace import Marketplace
 
@@ -23,8 +37,8 @@ def build_fact(
 ) -> DataFrame:
     """The fact table of the given categories, or of every translated category, optionally only for some periods."""
     in_scope = catalogue(market.products, market.translation, categories)
-    sold = scoped_items(market.items, delivered_orders(market.orders), in_scope, periods)
-    return fact_items(sold, order_reviews(market.reviews), bands)
+    orders = reviewed_orders(delivered_orders(market.orders), order_reviews(market.reviews))
+    return price_bands(scoped_items(market.items, orders, in_scope, periods), bands)
 
 
 def main_category_rows(df: DataFrame, policy: Policy) -> DataFrame:
@@ -36,27 +50,26 @@ class Assortment:
     """The scorecard of each category in a fact, and the decisions drawn from it.
 
     Building it reads the fact once, into a checkpoint of per-SKU metrics. All else starts from there.
-    ``as_lookup`` prepares the tables that have a few rows per category.
+    The statistics of ``one_category`` are small by construction, and are not measured before they are handed out.
     """
 
-    def __init__(
-        self, fact: DataFrame, policy: Policy, as_lookup: Callable[[DataFrame], DataFrame] = broadcast_if_small
-    ) -> None:
+    def __init__(self, fact: DataFrame, policy: Policy, one_category: bool = False) -> None:
         self.policy = policy
-        self._as_lookup = as_lookup
+        self._as_figures = as_literals if one_category else broadcast_if_small
+        self._as_lookup = broadcast_bounded if one_category else broadcast_if_small
         self.metrics = checkpointed(scoring.sku_metrics(fact))
-        statistics = as_lookup(scoring.score_statistics(self.metrics))
+        statistics = self._as_figures(scoring.score_statistics(self.metrics))
         self.components = scoring.score_components(self.metrics, statistics)
         self.scorecard = scoring.sku_scorecard(self.components, policy.scoring_weights)
 
     @classmethod
     def of_main_category(cls, fact: DataFrame, policy: Policy) -> "Assortment":
-        """The assortment of the policy's main category alone, whose lookups are small without being measured."""
-        return cls(main_category_rows(fact, policy), policy, broadcast_bounded)
+        """The assortment of the policy's main category alone."""
+        return cls(main_category_rows(fact, policy), policy, one_category=True)
 
     @cached_property
-    def cutoffs(self) -> DataFrame:
-        return self._as_lookup(assortment.score_cutoff(self.scorecard, self.policy.thresholds.delist_percentile))
+    def cutoffs(self) -> scoring.CategoryFigures:
+        return self._as_figures(assortment.score_cutoff(self.scorecard, self.policy.thresholds.delist_percentile))
 
     @cached_property
     def flagged(self) -> DataFrame:
@@ -109,7 +122,7 @@ def decision_tables(
     every_category: bool = False,
     windowed: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """Compute the named decision tables side by side, into checkpoints.
+    """Compute the named decision tables side by side, so that reading them costs no further pass over the fact.
 
     The matrix covers all of ``fact``; the other tables cover its main category, or ``every_category``.
     ``windowed`` may offer a cheaper way to the fact's rows in the promotion windows.
@@ -118,25 +131,26 @@ def decision_tables(
 
     def compute(**recipes: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         wanted = [name for name in recipes if name in names]
-        return dict(zip(wanted, concurrently(spark, lambda name: checkpointed(recipes[name]()), wanted)))
+        return dict(zip(wanted, concurrently(spark, lambda name: recipes[name](), wanted)))
 
     def from_sales() -> dict[str, DataFrame]:
         sales = fact if windowed is None else windowed
         promoted = sales if every_category else main_category_rows(sales, policy)
         return compute(
-            price_band_matrix=lambda: band_structure(fact, policy),
-            promo_review=lambda: promotion_review(promoted, policy),
+            price_band_matrix=lambda: checkpointed(band_structure(fact, policy)),
+            promo_review=lambda: checkpointed(promotion_review(promoted, policy)),
         )
 
     def from_skus() -> dict[str, DataFrame]:
         if set(names) <= {"price_band_matrix", "promo_review"}:
             return {}
         skus = Assortment(fact, policy) if every_category else Assortment.of_main_category(fact, policy)
+        # The SKU tables are mere projections of the assortment's checkpoint.
         return compute(
             sku_scorecard=lambda: skus.scorecard,
             delist_list=lambda: skus.delist,
-            seller_shortlist=lambda: skus.shortlist,
-            pricing_scenarios=lambda: price_outlook(skus.metrics, policy),
+            seller_shortlist=lambda: checkpointed(skus.shortlist),
+            pricing_scenarios=lambda: checkpointed(price_outlook(skus.metrics, policy)),
         )
 
     sales_tables, sku_tables = together(spark, from_sales, from_skus)

@@ -13,7 +13,7 @@ from shelfspark.operators.reporting import best_score_first
 from shelfspark.operators.structure import MATRIX_SCHEMA
 from shelfspark.policy import PriceBands
 from shelfspark.sources.csv_files import csv_scan_exact, csv_sink
-from shelfspark.sources.tables import conform, union_all
+from shelfspark.sources.tables import conform, parameter_grid, union_all
 
 _SCORECARD = """
     product_id string, seller_id string, price_band string, items bigint, gmv decimal(28,2),
@@ -74,18 +74,17 @@ def measure_published(
 ) -> DataFrame:
     """``output_name, row_count, gmv`` of decision tables, measured on their files, optionally for one category."""
 
-    def measure(name: str) -> DataFrame:
+    def amounts(name: str) -> DataFrame:
         rows = read_published(spark, output_dir, name).withColumn("count", F.lit(1))
-        if name not in SKU_TABLES:
-            rows = rows.coalesce(1)
         if category is not None and "cat" in rows.columns:
             rows = rows.where(F.col("cat") == category)
         if name == "pricing_scenarios":
             rows = rows.groupBy("price_band", F.col("base_gmv").alias("gmv")).count()
-        row_count = F.zeroifnull(F.sum("count")).alias("row_count")
-        return rows.agg(F.lit(name).alias("output_name"), row_count, total("gmv").alias("gmv"))
+        return rows.select(F.lit(name).alias("output_name"), "count", "gmv")
 
-    return union_all(concurrently(spark, measure, names))
+    parts = [parameter_grid(spark, output_name=list(names)), *concurrently(spark, amounts, names)]
+    row_count = F.zeroifnull(F.sum("count")).alias("row_count")
+    return union_all(parts, fill_missing=True).groupBy("output_name").agg(row_count, total("gmv").alias("gmv"))
 
 
 def as_result(table: DataFrame, name: str) -> DataFrame:

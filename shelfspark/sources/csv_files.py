@@ -1,6 +1,7 @@
 """Headed UTF-8 CSV as spreadsheets write it: fields quoted where needed, inner quotes doubled."""
 
 import csv
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,7 +59,8 @@ def csv_scan_exact(
 def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
     record = F.col("record")
     bare = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    other_header = F.lower(F.replace(record, F.lit('"'))) != ",".join(schema.names).replace('"', "").lower()
+    names = re.escape(",".join(schema.names).replace('"', ""))
+    other_header = ~F.replace(record, F.lit('"')).rlike(rf"(?i)^{names}\z")
     unclosed = record.contains("\n") & ~record.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
 
     def refusal(complaint: str) -> Column:

@@ -27,7 +27,8 @@ def _unpaired_quotes() -> Column:
 
 def every_line_is_a_record(lines: DataFrame) -> bool:
     """Whether no value holds a line feed or carriage return. The lines are read only until one does."""
-    return lines.where((_unpaired_quotes() == 1) | F.instr("value", "\r").between(1, F.length("value") - 1)).isEmpty()
+    inner_return = F.col("value").contains("\r") & (F.instr("value", "\r") < F.length("value"))
+    return lines.where((_unpaired_quotes() == 1) | inner_return).isEmpty()
 
 
 def records_of_small_files(spark: SparkSession, path: str | list[str]) -> DataFrame:

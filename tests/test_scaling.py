@@ -50,7 +50,7 @@ def test_filters_reach_the_scans_and_unused_columns_and_tables_are_not_read(spar
     assert "order_reviews" not in plan
 
 
-def test_every_join_of_the_fact_splits_a_hot_product_and_a_hot_order(spark):
+def test_both_joins_of_the_lines_split_a_hot_key_without_being_forced_to(spark):
     hot = "string(if(id % 2 = 0, 0, id))"
     columns = {
         "order_items": [f"{hot} order_id", "id order_item_id", f"{hot} product_id", "md5(string(id)) seller_id"],
@@ -63,9 +63,9 @@ def test_every_join_of_the_fact_splits_a_hot_product_and_a_hot_order(spark):
     tables["category_translation"] = frame(
         spark, "product_category_name string, product_category_name_english string", [("casa", "housewares")]
     )
-    with settings(spark, SMALL_PARTITIONS):
+    with settings(spark, {**SMALL_PARTITIONS, "spark.sql.adaptive.forceOptimizeSkewedJoin": False}):
         plan = executed_plan(build_fact(Marketplace(spark, tables.get), DEFAULT_POLICY.price_bands))
-    assert plan.count("skew=true") == 3
+    assert re.findall(r"skew=true\) \[([a-z_]+)#.*, Inner", plan) == ["order_id", "product_id"]
 
 
 def test_a_hot_key_is_split_even_when_joined_to_its_own_totals(spark):
