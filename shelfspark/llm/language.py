@@ -12,6 +12,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,26 +61,24 @@ def _features(text: str) -> tuple[np.ndarray, np.ndarray]:
         ngrams = ngrams[:-1] << 8 | codes[length:]
     positions = np.flatnonzero(counts > 0)
     present = counts[positions]
-    return positions, np.sqrt(present / present.sum(), dtype=np.float32)
+    return positions.astype(np.int16), np.sqrt(present / present.sum(), dtype=np.float32)
 
 
 def _train_machine(examples: pa.Table) -> pa.Table:
     """Fit one machine with the squared hinge loss, by dual coordinate descent (Hsieh et al., 2008)."""
-    examples = examples.sort_by([("lang", "ascending"), ("position", "ascending")])
-    vectors = [
-        (vector["positions"].values.to_numpy(), sign * vector["values"].values.to_numpy())
-        for vector, sign in zip(examples["features"], examples["sign"].to_pylist())
-    ]
+    signs = examples["sign"].to_pylist()
+    vectors = [(row["positions"].values.to_numpy(), row["values"].values.to_numpy()) for row in examples["features"]]
     weights, duals, ridge = np.zeros(1 << _FEATURE_BITS), np.zeros(len(vectors)), 1 / (2 * _PENALTY)
-    order = np.random.default_rng(0)
+    in_order = pc.sort_indices(examples, [("lang", "ascending"), ("position", "ascending")]).to_numpy()
+    shuffler = np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
         before = duals.copy()
-        for number in order.permutation(len(vectors)):
-            positions, values = vectors[number]
-            gradient = weights.take(positions) @ values - 1 + ridge * duals[number]
+        for number in shuffler.permutation(in_order):
+            (positions, values), sign = vectors[number], signs[number]
+            gradient = sign * (weights.take(positions) @ values) - 1 + ridge * duals[number]
             if step := max(-duals[number], -gradient / (1 + ridge)):
                 duals[number] += step
-                weights[positions] += step * values
+                weights[positions] += sign * step * values
         if np.abs(duals - before).max() < _TOLERANCE:
             break
     return pa.table({"machine": examples["machine"][:1], "weights": [weights.astype("<f4").tobytes()]})
@@ -133,10 +132,8 @@ def _examples(labelled: DataFrame, sizes: Mapping[str, int], per_language: int)
     rates = constant({lang: 2 * per_language / rows for lang, rows in sizes.items()}, "map<string, double>")
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
     drawn = labelled.where(draw < rates[F.col("lang")]).distinct()
-    features = per_value(_features, readable("text"), "struct<positions: array<bigint>, values: array<float>>")
-    compact = features.cast("struct<positions: array<smallint>, values: array<float>>")
-    vectors = drawn.select("lang", draw.alias("draw"), compact.alias("features"))
-    return top_rows(vectors, ["lang"], ["draw"], per_language).drop("draw")
+    features = per_value(_features, readable("text"), "struct<positions: array<smallint>, values: array<float>>")
+    return top_rows(drawn, ["lang"], [draw], per_language).select("lang", "position", features.alias("features"))
 
 
 def train_language_model(
