@@ -28,12 +28,17 @@ NAMES = {
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC0-1.0": ["CC0 1.0 Universal"],
     "EPL-2.0": ["the Eclipse Public License 2.0"],
+    "GFDL-1.2": ["the GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["the GNU Free Documentation License, Version 1.3"],
+    "GPL-1.0": ["the GNU General Public License, version 1"],
     "GPL-2.0": ["the GNU General Public License, version 2", "GPL v2"],
     "GPL-3.0": ["the GNU General Public License, version 3", "GPL v3"],
     "ISC": ["the ISC License"],
+    "LGPL-2.0": ["the GNU Library General Public License, version 2"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1", "LGPL v2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "LGPL v3"],
     "MIT": ["the MIT License"],
+    "MPL-1.1": ["the Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, Version 2.0"],
     "Unlicense": ["the Unlicense"],
 }
@@ -71,12 +76,17 @@ WORDINGS = {
     ],
     "BSD-2-Clause": [f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"],
     "BSD-3-Clause": [f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"],
+    "GPL-1.0": [_GNU_HEADER.format("program", "General", "1"), "GNU General Public License, Version 1, February 1989"],
     "GPL-2.0": [_GNU_HEADER.format("program", "General", "2"), "GNU General Public License, Version 2, June 1991"],
     "GPL-3.0": [_GNU_HEADER.format("program", "General", "3"), "GNU General Public License, Version 3, 29 June 2007"],
     "ISC": [
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
     ],
+    "LGPL-2.0": [
+        _GNU_HEADER.format("library", "Library General", "2"),
+        "GNU Library General Public License, Version 2, June 1991",
+    ],
     "LGPL-2.1": [
         _GNU_HEADER.format("library", "Lesser General", "2.1"),
         "GNU Lesser General Public License, Version 2.1, February 1999",
