@@ -24,7 +24,8 @@ LEGAL_CUES = (
     *("apache 2", "cc by", "cc0", "gpl"),
 )
 
-_LICENSE_FILE = r"(?i)(^|/)(\w+-)?((un)?licen[cs]e|copying)(-[^/]*|_[^/.]*|\.(txt|md|rst|html|lesser|lib|mit|bsd|apache))?$"
+_LICENSE_FILE_ENDING = r"-[^/]*|_[^/.]*|\.(txt|md|rst|html|lesser|lib|mit|bsd|apache)"
+_LICENSE_FILE = rf"(?i)(^|/)(\w+-)?((un)?licen[cs]e|copying)({_LICENSE_FILE_ENDING})?$"
 # A line with nothing but white space and comment marks.
 _PARAGRAPH_BREAK = r"\n[ \t\r#*/;%!<>=-]*+\n"
 _SENTENCE_BREAK = r"\n|(?<=[.!?]) (?![0-9])"
