@@ -128,8 +128,8 @@ class LanguageModel:
 
 def _examples(labelled: DataFrame, sizes: Mapping[str, int], per_language: int) -> DataFrame:
     """``lang, position, features`` for up to so many distinct texts of each language, drawn by their hashes."""
-    # Drawing twice as many leaves room for copies. Only the drawn texts are shuffled.
-    rates = constant({lang: 2 * per_language / rows for lang, rows in sizes.items()}, "map<string, double>")
+    # The sizes are estimates, so twice as many are drawn. Only the drawn texts are shuffled.
+    rates = constant({lang: 2 * per_language / texts for lang, texts in sizes.items()}, "map<string, double>")
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
     drawn = labelled.where(draw < rates[F.col("lang")]).distinct()
     features = per_value(_features, readable("text"), "struct<positions: array<smallint>, values: array<float>>")
@@ -152,7 +152,8 @@ def train_language_model(
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")
     )
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").limit(MAX_MACHINES + 2).collect())
+    distinct_texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text", rsd=0.1))
+    sizes = dict(distinct_texts.orderBy("lang").limit(MAX_MACHINES + 2).collect())
     family_of = {code: family for family, codes in families.items() for code in codes}
     members: dict[str, list[str]] = {}
     for lang in sizes:

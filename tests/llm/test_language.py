@@ -59,6 +59,13 @@ def test_training_ignores_copies_row_order_and_partitioning(spark):
     assert np.array_equal(first.languages["germanic"].weights, second.languages["germanic"].weights)
 
 
+def test_a_flood_of_copies_does_not_crowd_a_language_out_of_the_sample(spark):
+    distinct = labelled(spark, range(20), ["da", "no"])
+    copies = frame(spark, "lang string, text string", [("da", prose(0, 40, SYLLABLES["da"]))] * 5000)
+    first, second = (train_language_model(docs, examples_per_class=20) for docs in [distinct, distinct.union(copies)])
+    assert np.array_equal(first.languages["germanic"].weights, second.languages["germanic"].weights)
+
+
 def test_rejected_documents_go_and_the_others_get_their_language(spark, model):
     spanish = prose(7, 80, SYLLABLES["es"])
     docs = with_clashing_columns(documents(spark, spanish, spanish, "жук и ёж ушли", "42", None))
