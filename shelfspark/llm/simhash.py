@@ -88,7 +88,10 @@ def drop_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """Exactly one unchanged row of each of the ``near_duplicate_groups``: that with the smallest id, null last."""
+    """Exactly one unchanged row of each of the ``near_duplicate_groups``: that with the smallest id, null last.
+
+    Between rows of one id and text, their other columns decide.
+    """
     key = unused_name(docs, "identity")
     surplus = stored(
         _grouped(docs, id_col, text_col, shingle_words, max_distance)
@@ -102,5 +105,7 @@ def drop_near_duplicates(
     repeated_leaders = surplus.where("leads").select(key)
     if not repeated_leaders.isEmpty():
         repeats = keyed.join(broadcast_if_small(repeated_leaders), key, "left_semi")
-        kept = kept.unionByName(repeats.dropDuplicates([key]))
+        whole_row = F.struct("*")
+        firsts = repeats.groupBy(key).agg(F.min_by(whole_row, F.to_json(whole_row)).alias("first"))
+        kept = kept.unionByName(firsts.select("first.*"))
     return kept.drop(key)

@@ -86,5 +86,12 @@ def test_one_row_of_each_group_stays_despite_repeated_rows_and_missing_ids(spark
     assert rows(kept, "doc_id", "text") == [(None, c), (3, a.upper()), (5, b), (7, d)]
 
 
+def test_row_order_does_not_decide_between_rows_of_one_id_and_text(spark):
+    sources = {1: "ab", 2: "ba"}
+    table = [{"doc_id": n, "text": prose(n), "source": source} for n in sources for source in sources[n]]
+    kept = drop_near_duplicates(frame(spark, SCHEMAS["documents"], table).coalesce(1))
+    assert rows(kept, "doc_id", "source") == [(1, "a"), (2, "a")]
+
+
 def test_an_empty_corpus_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark)).isEmpty() and drop_near_duplicates(documents(spark)).isEmpty()
