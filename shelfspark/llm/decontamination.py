@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from shelfspark.execution import stored
-from shelfspark.llm.columns import readable
+from shelfspark.execution import broadcast_if_small, join_lookup, stored
+from shelfspark.llm.columns import readable, unused_name
 from shelfspark.llm.edit_search import Occurrence, PieceIndex
 from shelfspark.operators.ordering import running_totals
 from shelfspark.sources.tables import union_all
@@ -128,8 +128,19 @@ def find_leaks(
 def drop_leaking(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), text_col: str = "text"
 ) -> DataFrame:
-    """The unchanged rows in which ``find_leaks`` finds nothing. Null and empty texts stay, and so do repeats."""
-    for number, shard in enumerate(_shards(benchmark, rule)):
-        remaining = stored(docs) if number else docs
-        docs = remaining.where(F.size(_searcher(shard, rule)(readable(text_col))) == 0)
-    return docs
+    """The unchanged rows in which ``find_leaks`` finds nothing. Null and empty texts stay, and so do repeats.
+
+    The last shard filters the rows directly. Those before it store only digests of the leaking texts, so the
+    corpus is never copied.
+    """
+
+    def quotes(shard: DataFrame) -> Column:
+        return F.size(_searcher(shard, rule)(readable(text_col))) > 0
+
+    *earlier, last = _shards(benchmark, rule)
+    if earlier:
+        digest = unused_name(docs, "digest")
+        keyed = docs.withColumn(digest, F.unhex(F.sha2(readable(text_col), 256)))
+        leaking = union_all(stored(keyed.where(quotes(shard)).select(digest)) for shard in earlier)
+        docs = join_lookup(keyed, broadcast_if_small(leaking.distinct()), digest, "left_anti").drop(digest)
+    return docs.where(~quotes(last))

@@ -6,6 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfspark.execution import stored
+from shelfspark.llm import decontamination
 from shelfspark.llm.decontamination import LeakRule, drop_leaking, find_leaks, normalize
 from shelfspark.llm.edit_search import PieceIndex, best_occurrence
 from shelfspark.llm.queries import benchmark_leaks
@@ -72,15 +74,22 @@ def test_leaks_are_found_up_to_the_budget_and_their_documents_dropped(spark, sha
         None,
     ]
     items = [(1, ITEM), (1, ITEM), (None, prose(2, 9)), (3, "yes"), (4, ""), (5, None)]
-    docs, benchmark = with_clashing_columns(
-        documents(spark, *texts), "item_id"
-    ), frame(spark, SCHEMAS["benchmark"], items)
+    docs = with_clashing_columns(documents(spark, *texts), "item_id", "digest_0")
+    benchmark = frame(spark, SCHEMAS["benchmark"], items)
     twice, rule = docs.union(docs.where("doc_id IN (0, 2)")), LeakRule(shard_chars=shard_chars)
     found = rows(find_leaks(twice, benchmark, rule), "doc_id", "item_id", "distance")
     assert found == [(0, 1, 0), (0, 1, 0), (1, 1, 4), (3, None, 0), (3, 1, 0)]
     assert rows(drop_leaking(twice, benchmark, rule), "doc_id", "item_id") == [(n, "mine") for n in (2, 2, 4, 5, 6)]
 
 
+def test_a_benchmark_of_several_shards_makes_no_copy_of_the_corpus(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(decontamination, "stored", lambda df: written.extend(df.columns) or stored(df))
+    benchmark = frame(spark, SCHEMAS["benchmark"], [(1, ITEM), (2, ITEM[::-1])])
+    kept = drop_leaking(documents(spark, ITEM, "clean", ITEM[::-1]), benchmark, LeakRule(shard_chars=60))
+    assert rows(kept, "text") == [("clean",)] and written and "doc_id" not in written
+
+
 def test_a_quotation_is_located_in_the_document_as_it_was_written(spark):
     quoted = "«WHICH   river\nis the longest one in all of Atlantis?»"
     text = f"🙂 Straße -- ﬁne: {quoted} asked nobody."
