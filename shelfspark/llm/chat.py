@@ -7,9 +7,13 @@ from enum import IntEnum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfspark.execution import broadcast_if_small, join_lookup, stored
 from shelfspark.llm.columns import computed_once, let
+from shelfspark.operators.ordering import running_totals
 
 TURNS_PER_PART = 1024
+# Spark samples sort keys to find range boundaries, so beyond this length a hash stands for the text in them.
+_SORTED_CHARS = 80
 
 
 class Escaping(IntEnum):
@@ -88,32 +92,56 @@ class ChatTemplate:
         return F.coalesce(*map(attempt, Escaping), F.raise_error("the template's control strings can't be escaped"))
 
 
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.left("rendered", F.lit(_SORTED_CHARS)), F.col("digest")]
+
+
+def _in_parts(rendered: DataFrame, turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each rendered turn's ``part``. Only conversations that need several are ranked, across all tasks."""
+    # As the field of a struct, a null id joins like any other.
+    conversation = F.struct("conv_id").alias("conversation")
+    long = broadcast_if_small(turns.groupBy(conversation).count().where(F.col("count") > turns_per_part).drop("count"))
+    first_part = F.lit(0).cast("bigint")
+    if long.isEmpty():
+        return rendered.withColumn("part", first_part)
+
+    keyed = rendered.select("*", conversation)
+    # Serial numbers let even repeated rows be dealt to several tasks. Storing pins them.
+    serial = F.monotonically_increasing_id()
+    numbered = stored(join_lookup(keyed, long, "conversation", "left_semi").withColumn("serial", serial))
+    ranked = running_totals(numbered, ["conversation"], [*_turn_order(), "serial"], {"rank": F.lit(1)})
+    cut = ranked.select(*rendered.columns, F.expr(f"(rank - 1) DIV {turns_per_part:d} AS part"))
+    whole = join_lookup(keyed, long, "conversation", "left_anti").select(*rendered.columns, first_part.alias("part"))
+    return whole.unionByName(cut)
+
+
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Render rows of ``conv_id, turn, role, text`` as training examples, with one shuffle.
+    """Render rows of ``conv_id, turn, role, text`` as training examples.
 
-    Returns ``conv_id, part, formatted, loss_mask, n_turns, escaped_turns, round_trips``. A conversation is one
-    row unless its turn numbers pass ``turns_per_part``; it then goes on in further parts, made in other tasks,
-    whose texts in the order of ``part`` are the whole. ``loss_mask`` has the ``start`` and exclusive ``end`` of
-    each trained text, in code points from 0. ``round_trips`` tells that the assembled text was parsed once more
+    Returns ``conv_id, part, formatted, loss_mask, n_turns, escaped_turns, round_trips``. A conversation of up to
+    ``turns_per_part`` turns is one row, and is shuffled once. A longer one goes on in further parts, made in other
+    tasks, whose texts in the order of ``part`` are the whole. ``loss_mask`` has the ``start`` and exclusive ``end``
+    of each trained text, in code points from 0. ``round_trips`` tells that the assembled text was parsed once more
     and gave the source's turns.
 
-    A null role or text is empty. Null turn numbers come last, equal ones go by their rendered text, and repeated
-    rows are rendered each time. Rows with a null ``conv_id`` form one conversation.
+    A null role or text is empty. Null turn numbers come last, equal ones go by how their rendered text begins and
+    then by its hash, and repeated rows are rendered each time. Rows with a null ``conv_id`` form one conversation.
     """
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1")
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
     rendered = computed_once(rows, "result", template.render_faithfully(F.col("role"), F.col("text"))).select(
         "conv_id",
-        F.expr(f"coalesce(turn DIV {turns_per_part:d}, {2**63 - 1}) AS part"),
         "turn",
         "result.*",
         F.col("role").isin(*template.trained_roles).alias("trained"),
         F.xxhash64("role", "text").alias("digest"),
     )
 
-    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "rendered")
+    in_order = Window.partitionBy("conv_id", "part").orderBy(*_turn_order())
     reached = F.sum(F.length("rendered")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     text_span = F.struct(
         (reached - F.length("rendered") + F.instr("rendered", "\n")).alias("start"),
@@ -121,7 +149,8 @@ def format_conversations(
     )
     placed = F.struct("span", "rendered", "trained", "digest")
     parts = (
-        rendered.withColumn("span", text_span)
+        _in_parts(rendered, turns, turns_per_part)
+        .withColumn("span", text_span)
         .groupBy("conv_id", "part")
         .agg(
             F.sort_array(F.collect_list(placed)).alias("turns"),

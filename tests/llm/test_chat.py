@@ -78,3 +78,21 @@ def test_a_long_conversation_is_cut_into_parts_that_add_up_to_it(spark):
     parts = rows(format_conversations(turns, turns_per_part=30), "part", "n_turns", "formatted")
     assert [count for _, count, _ in parts] == [30, 30, 30, 10]
     assert [("".join(text for *_, text in parts),)] == rows(format_conversations(turns), "formatted")
+
+
+def test_widely_spaced_turn_numbers_do_not_cut_a_short_conversation(spark):
+    turns = conversations(spark, [(1, number, "user", "x") for number in (-5000, 0, 1_700_000_000, None)])
+    assert rows(format_conversations(turns), "part", "n_turns") == [(0, 4)]
+
+
+def test_parts_stay_bounded_when_turn_numbers_are_tied_repeated_or_missing(spark):
+    said = {1: [f"{n:02d}" for n in range(25)], 2: ["short"] * 10, None: ["again"] * 21}
+    turns = [(conv_id, conv_id, "user", text) for conv_id, texts in said.items() for text in texts[::-1]]
+    formatted = format_conversations(conversations(spark, turns), turns_per_part=10)
+    parts = rows(formatted.select("conv_id", "part", DEFAULT.parse(F.col("formatted"))["text"].alias("texts")))
+    assert parts == [
+        (conv_id, first // 10, said[conv_id][first : first + 10])
+        for conv_id in (None, 1, 2)
+        for first in range(0, len(said[conv_id]), 10)
+    ]
+    assert_native(formatted)
