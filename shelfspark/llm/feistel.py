@@ -19,15 +19,16 @@ class Feistel:
 
     The halves are the symbols at even and at odd places. Each round shifts one half by amounts drawn from a
     keyed SHA-256 digest of the other, so it can be undone and no two values collide. Every symbol stays below
-    its radix, which keeps the format without cycle walking.
+    its radix, which keeps the format without cycle walking. The ``inverse`` network undoes that of the same key.
 
     A digest of the key stands in the query plan, so plans and event logs are as secret as the key.
     """
 
-    def __init__(self, key: str) -> None:
+    def __init__(self, key: str, inverse: bool = False) -> None:
         if not key:
             raise ValueError("the key must not be empty")
         self._key = hashlib.sha256(key.encode()).hexdigest()
+        self._direction = -1 if inverse else 1
 
     def permute(self, symbols: Column, radices: Column, tweak: Column) -> Column:
         """Permute an array of integers, each below the radix at its place. Each tweak gives another permutation."""
@@ -40,7 +41,7 @@ class Feistel:
                 def shifted(digest: Column) -> Column:
                     def symbol_at(symbol: Column, place: Column) -> Column:
                         shift = F.when(moves(place), F.pmod(F.xxhash64(digest, place), limits[place])).otherwise(0)
-                        return (symbol + shift) % limits[place]
+                        return F.pmod(symbol + self._direction * shift, limits[place])
 
                     return F.transform(state, symbol_at)
 
@@ -48,7 +49,8 @@ class Feistel:
                 message = [F.lit(self._key), number.cast("string"), _listed(limits), _listed(resting), tweak]
                 return let(F.sha2(F.concat_ws("|", *message), 256), shifted)
 
-            return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), symbols.cast("array<bigint>"), one_round)
+            first, last = (1, ROUNDS)[:: self._direction]
+            return F.aggregate(F.sequence(F.lit(first), F.lit(last)), symbols.cast("array<bigint>"), one_round)
 
         return let(radices, with_radices)
 

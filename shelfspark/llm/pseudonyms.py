@@ -2,16 +2,18 @@
 
 A value is found by its pattern, validated, and permuted under a key. Its pseudonym passes the same validation.
 Equal values get equal pseudonyms in every document, however they are spaced or spelt, and different values
-never share one, so records stay linked.
+never share one, so records stay linked, and whoever holds the key can get the values back.
 """
 
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.functions.literals import constant
 from shelfspark.llm.columns import computed_once, let, unused_name
 from shelfspark.llm.feistel import Feistel
 
@@ -33,23 +35,24 @@ _IBAN_COUNTRIES = {
     29: "BR|UA",
     31: "MT",
 }
-_MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
+_MONTH_NAMES = "January February March April May June July August September October November December".split()
+_MONTHS = "|".join(f"{name[:3]}(?:{name[3:]})?" for name in _MONTH_NAMES)
 # A date is read, and written back, in the first of these that fits it.
 _DATE_FORMATS = (
-    "yyyy-MM-dd",
-    "yyyy/MM/dd",
-    "dd.MM.yyyy",
+    "yyyy-M-d",
+    "yyyy/M/d",
     "d.M.yyyy",
-    "MM/dd/yyyy",
     "M/d/yyyy",
-    "dd/MM/yyyy",
     "d/M/yyyy",
+    "d-M-yyyy",
+    "M-d-yyyy",
     "MMMM d, yyyy",
     "d MMMM yyyy",
+    "MMM d, yyyy",
+    "d MMM yyyy",
 )
-# Two symbols of these radices number the days from 1900 to the spring of 2100.
-_FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (270, 271)
-_LAST_DAY = _FIRST_DAY + timedelta(_DAY_RADICES[0] * _DAY_RADICES[1] - 1)
+# The years in which a day occurs: the first, the step, and the radices of two symbols that number them.
+_YEARS, _LEAP_YEARS = (1900, 1, 10, 20), (1904, 4, 7, 7)
 
 # A value is no part of a longer word or decimal number, but a time of day may follow a date.
 _BEFORE, _AFTER = r"(?<![0-9A-Za-z])(?<![0-9]\.)", r"(?:(?=T[0-9])|(?![0-9A-Za-z]|\.[0-9]))"
@@ -95,9 +98,9 @@ def _luhn_residue(digits: Column) -> Column:
 
 
 def _card_pseudonym(value: Column, cipher: Feistel) -> Column:
-    """Keeps the first digit, which names the network, and recomputes the check digit."""
+    """Keeps the first two digits, which name the network, and recomputes the check digit."""
     digits = _bare(value)
-    network, account = F.left(digits, F.lit(1)), F.substr(digits, F.lit(2), F.length(digits) - 2)
+    network, account = F.left(digits, F.lit(2)), F.substr(digits, F.lit(3), F.length(digits) - 3)
 
     def with_check_digit(body: Column) -> Column:
         check = (10 - _luhn_residue(F.concat(body, F.lit("0")))) % 10
@@ -160,18 +163,53 @@ def _day(value: Column) -> Column:
     return F.coalesce(*[F.try_to_date(value, form) for form in _DATE_FORMATS])
 
 
+def _days_written_alike() -> list[list[int]]:
+    """The days of a year as ``100 * month + day``, grouped by their digit counts and whether the day could be a month.
+
+    Without that last distinction, 25/12 could turn into 3/4, which is read as March. The leap day stands alone.
+    """
+
+    def look(day: date) -> tuple[bool, ...]:
+        return day.month < 10, day.day < 10, day.day <= 12, (day.month, day.day) == (2, 29)
+
+    days = sorted((date(2000, 1, 1) + timedelta(offset) for offset in range(366)), key=look)
+    return [[100 * day.month + day.day for day in alike] for _, alike in groupby(days, look)]
+
+
+def _permuted_day(day: Column, cipher: Feistel) -> Column:
+    code = 100 * F.month(day) + F.day(day)
+    first, step, high, low = (F.when(code == 229, leap).otherwise(usual) for usual, leap in zip(_YEARS, _LEAP_YEARS))
+    year = F.floor((F.year(day) - first) / step)
+
+    def among(alike: Column) -> Column:
+        def as_date(new: Column) -> Column:
+            new_year, new_code = first + step * (new[0] * low + new[1]), alike[new[2]]
+            return F.make_date(new_year, (new_code / 100).cast("int"), new_code % 100)
+
+        symbols = F.array(F.floor(year / low), year % low, F.array_position(alike, code) - 1)
+        permuted = cipher.permute(symbols, F.array(high, low, F.size(alike)), F.lit("date"))
+        return let(permuted.cast("array<int>"), as_date)
+
+    groups = constant(_days_written_alike(), "array<array<int>>")
+    return let(F.filter(groups, lambda alike: F.array_contains(alike, code))[0], among)
+
+
 def _date_pseudonym(value: Column, cipher: Feistel) -> Column:
-    low = _DAY_RADICES[1]
-    symbols = let(F.datediff(_day(value), F.lit(_FIRST_DAY)), lambda days: F.array(F.floor(days / low), days % low))
-    permuted = cipher.permute(symbols, F.lit(list(_DAY_RADICES)), F.lit("date"))
+    """Permutes among the dates that are written alike, and keeps leading zeros."""
 
-    def written(new: Column) -> Column:
-        day = F.date_add(F.lit(_FIRST_DAY), (new[0] * low + new[1]).cast("int"))
+    def digit_runs(text: Column) -> Column:
+        return F.regexp_extract_all(text, F.lit("[0-9]+"), 0)
+
+    def written(day: Column) -> Column:
         return F.coalesce(
             *[F.when(F.try_to_date(value, form).isNotNull(), F.date_format(day, form)) for form in _DATE_FORMATS]
         )
 
-    return let(permuted, written)
+    def padded(plain: Column) -> Column:
+        numbers = F.zip_with(digit_runs(plain), digit_runs(value), lambda new, old: F.lpad(new, F.length(old), "0"))
+        return _replace_in_order(plain, "[0-9]+", numbers)
+
+    return let(let(let(_day(value), lambda day: _permuted_day(day, cipher)), written), padded)
 
 
 def _email_pseudonym(value: Column, cipher: Feistel) -> Column:
@@ -194,7 +232,8 @@ IBAN = Kind(
 )
 CARD = Kind(
     "card",
-    r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
+    # A leading group that is a year would shift the match off the card behind it.
+    r"\d{13,19}|(?!19|20)\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
     lambda value: _luhn_residue(_bare(value)) == 0,
     _card_pseudonym,
 )
@@ -207,8 +246,9 @@ IPV4 = Kind(
 )
 DATE = Kind(
     "date",
-    rf"\d{{4}}[-/]\d\d[-/]\d\d|\d\d?[./]\d\d?[./]\d{{4}}|(?:{_MONTHS}) \d\d?, \d{{4}}|\d\d? (?:{_MONTHS}) \d{{4}}",
-    lambda value: _day(value).between(_FIRST_DAY, _LAST_DAY),
+    r"\d{4}[-/]\d\d?[-/]\d\d?|\d\d?[-./]\d\d?[-./]\d{4}"
+    rf"|(?:{_MONTHS}) \d\d?, \d{{4}}|\d\d? (?:{_MONTHS}) \d{{4}}",
+    lambda value: F.year(_day(value)).between(1900, 2099),
     _date_pseudonym,
 )
 PHONE = Kind(
@@ -221,14 +261,8 @@ PHONE = Kind(
 KINDS = (EMAIL, IBAN, CARD, SSN, IPV4, DATE, PHONE)
 
 
-def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS, text_col: str = "text") -> DataFrame:
-    """Each row with its text rewritten, and in ``pseudonyms`` the ``kind`` and new ``value`` of each replacement.
-
-    Where kinds overlap, the leftmost value wins, then the kind listed first. Values that fail their validation
-    stay as they are. A text without personal data, or null, is unchanged and has an empty array. Repeated rows
-    are rewritten alike. A date with slashes is read month first where it can be.
-    """
-    cipher, text = Feistel(key), F.col(text_col)
+def _rewritten(text: Column, cipher: Feistel, kinds: Sequence[Kind]) -> Column:
+    """A struct of the ``text`` with all valid values permuted, and the ``pseudonyms`` that were put in."""
     any_kind = f"{_BEFORE}(?:{'|'.join(kind.pattern for kind in kinds)}){_AFTER}"
 
     def replacement(value: Column) -> Column:
@@ -248,9 +282,28 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS, text_
 
     # Every kind has a digit or an at sign, and looking for those is far cheaper than the patterns.
     found = F.regexp_extract_all(F.when(text.rlike("[0-9@]"), text).otherwise(""), F.lit(any_kind), 0)
+    return let(F.transform(found, replacement), rewritten)
+
+
+def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS, text_col: str = "text") -> DataFrame:
+    """Each row with its text rewritten, and in ``pseudonyms`` the ``kind`` and new ``value`` of each replacement.
+
+    Where kinds overlap, the leftmost value wins, then the kind listed first. Values that fail their validation
+    stay as they are. A text without personal data, or null, is unchanged and has an empty array. Repeated rows
+    are rewritten alike. Where it can be, a date with slashes is read month first, and one with dashes day first.
+    """
     name = unused_name(docs, "rewritten")
     return (
-        computed_once(docs, name, let(F.transform(found, replacement), rewritten))
+        computed_once(docs, name, _rewritten(F.col(text_col), Feistel(key), kinds))
         .withColumns({text_col: F.col(name)["text"], "pseudonyms": F.col(name)["pseudonyms"]})
         .drop(name)
     )
+
+
+def restore(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS, text_col: str = "text") -> DataFrame:
+    """Each row with the values that ``pseudonymize`` replaced under this key and these kinds. Null stays null.
+
+    Texts come back exactly, except that mailboxes are in lower case, and an abbreviated month whose pseudonym
+    was May is spelt out. A wrong key gives other valid values, not an error.
+    """
+    return docs.withColumn(text_col, _rewritten(F.col(text_col), Feistel(key, inverse=True), kinds)["text"])

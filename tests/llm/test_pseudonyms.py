@@ -1,15 +1,16 @@
 """Pseudonyms keep format, validity and links. All personal data here is made up for the test."""
 
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 from ipaddress import IPv4Address
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfspark.execution import stored
 from shelfspark.llm.feistel import Feistel
-from shelfspark.llm.pseudonyms import pseudonymize
+from shelfspark.llm.pseudonyms import pseudonymize, restore
 from shelfspark.llm.queries import pseudonymized_documents
 from shelfspark.llm.tables import read_corpus_table
 from tests.builders import frame, rows
@@ -90,6 +91,32 @@ def test_different_cards_never_share_a_pseudonym(spark):
     assert len(set(new) - set(cards)) == len(cards) == 1000 and all(map(luhn_passes, new))
 
 
+def test_a_date_keeps_its_digit_counts_and_is_never_read_the_other_way_round(spark):
+    days = [datetime(2000, 1, 1) + timedelta(offset) for offset in range(366)]
+    written = [f"{day.day}/{day.month}/2000" if day.day > 12 else f"{day.month}/{day.day}/2000" for day in days]
+    (row,) = rewritten(spark, [" ".join(written)])
+    new = row.text.split()
+    assert list(map(shape, new)) == list(map(shape, written)) and len(set(new)) == len(days)
+    assert [int(value.split("/")[0]) > 12 for value in new] == [day.day > 12 for day in days]
+    assert len({value[-4:] for value in new}) > 100
+
+
+def test_the_key_gives_every_value_back(spark):
+    days = [datetime(1900, 1, 1) + timedelta(offset) for offset in [*range(0, 73_048, 367), 73_048]]
+    dates = [day.strftime(form) for day in days for form in [*DATE_FORMS, "%d/%m/%Y", "%m-%d-%Y"]]
+    values = [value for groups in SPELLINGS.values() for group in groups for value in group if value[0] != "A"]
+    texts = [*values, *dates, "Oct 3, 2001", "17 Dec 1999", "5.03.1984", "1904-2-29", "29.02.2096"]
+    hidden = stored(pseudonymize(documents(spark, *texts, "", None), "test key"))
+    found = rows(restore(hidden, "test key"), "doc_id", "text", "pseudonyms")
+    assert [text for _, text, _ in found] == [*texts, "", None]
+    assert sum(text == entries[0].value for _, text, entries in found[:-2]) <= 2 * len(DATE_FORMS)
+
+
+def test_a_year_before_a_card_does_not_hide_it(spark, pseudonyms):
+    card = "4111 1111 1111 1111"
+    assert [row.text for row in rewritten(spark, [f"12/2026 {card}"])] == [f"12/2026 {pseudonyms[card][1]}"]
+
+
 def test_invalid_values_nulls_and_plain_text_are_left_alone(spark):
     texts = [*NOT_PERSONAL, "", None, "9" * 200_000, "a." * 100_000 + "@"]
     assert [(row.text, row.pseudonyms) for row in rewritten(spark, texts)] == [(text, []) for text in texts]
