@@ -4,9 +4,10 @@ Nothing is judged to be boilerplate: menus and footers are visible, so they stay
 are read, without a shuffle.
 """
 
+import math
 import re
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.llm.columns import computed_once, per_value, readable, unused_name
-from shelfspark.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse_html
+from shelfspark.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, decoded, parse_html
 
 # How browsers display elements unless told otherwise.
 _FALLBACKS = frozenset({"audio", "canvas", "iframe", "noembed", "noframes", "noscript", "rp", "video"})
@@ -23,31 +24,65 @@ _OWN_LINE = BLOCKS | CELLS | {"caption", "legend", "optgroup", "option", "tr"}
 _SET_APART = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 _PREFORMATTED = frozenset({"listing", "pre", "textarea", "xmp"})
 _INDENTED = frozenset({"blockquote", "dd"})
+_CONTROLS = frozenset({"button", "input"})
+_INPUTS_WITHOUT_TEXT = frozenset({"checkbox", "color", "file", "hidden", "image", "password", "radio", "range"})
 
 # These bound only the padding, so that it can't outgrow the page. A longer cell pushes its row to the right.
 _MAX_INDENT, _MAX_COLUMN_WIDTH, _MAX_SPANNED_COLUMNS = 64, 80, 64
 _CELL_GAP = " | "
 
 _LOOSE_SPACE = re.compile(r"[\t\n\f\r ]{2,}|[\t\n\f\r]")
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)")
+_DECLARATION = re.compile(
+    r"(?:^|;)\s*+(display|opacity|visibility|white-space)\s*+:\s*+([a-z0-9.-]++)%?\s*+(!\s*+important)?"
+)
+_COMPOUND_SELECTOR = re.compile(r"([a-zA-Z][\w-]*+)?((?:[.#][\w-]++)*+)")
 _CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _NUMBER = re.compile(r"\s*+(-?[0-9]{1,9})")
 
 
+class _Declaration(NamedTuple):
+    """A style's value, after what ranks it in the cascade: of two declarations, the greater wins."""
+
+    important: bool
+    specificity: tuple[float, ...]
+    rule: int
+    name: str
+    value: str
+
+
+def _declarations(block: str) -> list[_Declaration]:
+    """The winning declaration of each style in a block, ranked as an inline style, which outweighs any selector."""
+    found = sorted(_DECLARATION.findall(block.lower()), key=lambda parts: bool(parts[2]))
+    winners = {name: _Declaration(bool(important), (math.inf,), 0, name, value) for name, value, important in found}
+    return list(winners.values())
+
+
+def _sheet_rules(sheet: str) -> Iterator[tuple[frozenset[str], _Declaration]]:
+    """The declarations outside at-rules, each with the tag, ``.class`` and ``#id`` names that an element needs."""
+    parts, depth, selectors = re.split("([{}])", _CSS_COMMENT.sub("", sheet)), 0, ""
+    for rule, (text, brace) in enumerate(zip(parts[::2], parts[1::2])):
+        if brace == "{" and depth == 0:
+            selectors = text.rpartition(";")[2]
+        elif brace == "}" and depth == 1 and (declared := _declarations(text)):
+            for selector in selectors.split(","):
+                if (compound := _COMPOUND_SELECTOR.fullmatch(selector.strip())) and compound[0]:
+                    tags, marks = (compound[1] or "").lower().split(), compound[2]
+                    names = frozenset(tags + re.findall(r"[.#][^.#]+", marks))
+                    specificity = marks.count("#"), marks.count("."), len(tags)
+                    yield from ((names, found._replace(specificity=specificity, rule=rule)) for found in declared)
+        depth = depth + 1 if brace == "{" else max(depth - 1, 0)
+
+
 class _Styles:
-    """The rules of a page's style sheets that name one tag, class or id and hold on every screen."""
+    """The rules of a page's style sheets that hold on every screen and look at one element, such as ``div.ad#top``."""
 
     def __init__(self, sheet: str) -> None:
-        self._rules: dict[str, dict[str, str]] = defaultdict(dict)
-        parts, depth, selectors = re.split("([{}])", _CSS_COMMENT.sub("", sheet)), 0, ""
-        for text, brace in zip(parts[::2], parts[1::2]):
-            if brace == "{" and depth == 0:
-                selectors = text.rpartition(";")[2]
-            elif brace == "}" and depth == 1 and (declared := _DECLARATION.findall(text.lower())):
-                for selector in selectors.split(","):
-                    self._rules[selector.strip()].update(declared)
-            depth = depth + 1 if brace == "{" else max(depth - 1, 0)
-        self._order = {selector: number for number, selector in enumerate(self._rules)}
+        winners = {(names, found.name): found for names, found in sorted(_sheet_rules(sheet), key=lambda rule: rule[1])}
+        uses = Counter(name for names, _ in winners for name in names)
+        # A rule is filed under its rarest name, so that an element tries few that don't match.
+        self._rules = defaultdict(list)
+        for (names, _), declaration in winners.items():
+            self._rules[min(names, key=uses.get)].append((names, declaration))
 
     def of(self, element: Element) -> dict[str, str]:
         """An element's ``display``, and its ``visibility`` and ``white-space`` where it sets them."""
@@ -57,13 +92,14 @@ class _Styles:
         style = {"display": "block" if tag in _OWN_LINE else "inline"}
         if tag in _PREFORMATTED:
             style["white-space"] = "pre"
+        declared = _declarations(attributes["style"]) if "style" in attributes else []
         if self._rules:
-            classes = self._order.keys() & {f".{name}" for name in attributes.get("class", "").split()}
-            for selector in [tag, *sorted(classes, key=self._order.get), f"#{attributes.get('id', '')}"]:
-                style.update(self._rules.get(selector, ()))
-        if "style" in attributes:
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
-        return style
+            own = {tag, f"#{attributes.get('id', '')}", *(f".{name}" for name in attributes.get("class", "").split())}
+            declared += [found for name in own for names, found in self._rules.get(name, ()) if names <= own]
+        for declaration in sorted(declared):
+            style[declaration.name] = declaration.value
+        is_transparent = "opacity" in style and not style["opacity"].strip("0.")
+        return {"display": "none"} if is_transparent else style
 
 
 class _Flow(NamedTuple):
@@ -218,6 +254,8 @@ def _render(root: Element, flow: _Flow, styles: _Styles) -> list[str]:
             flow = flow._replace(in_list=True, numbering=[_number(node, "start", 1)] if tag == "ol" else None)
         elif tag in _INDENTED:
             flow = flow.indented(2)
+        elif tag in _CONTROLS:
+            children = [" ", *(children if tag == "button" else [_input_text(node)]), " "]
         elif tag == "details" and "open" not in node.attributes:
             children = [summary for summary, _ in _shown(node, {"summary"}, flow, styles)][:1]
         elif tag in _PREFORMATTED and children and isinstance(children[0], str):
@@ -230,6 +268,13 @@ def _render(root: Element, flow: _Flow, styles: _Styles) -> list[str]:
     return lines.finished
 
 
+def _input_text(field: Element) -> str:
+    """What a form field or button shows: its value, or else its placeholder."""
+    if field.attributes.get("type", "").lower() in _INPUTS_WITHOUT_TEXT:
+        return ""
+    return decoded(field.attributes.get("value") or field.attributes.get("placeholder", ""))
+
+
 def _start_item(item: Element, flow: _Flow, lines: _Lines) -> _Flow:
     """Set a list item's bullet or number, and indent its content to match."""
     marker = "- "
@@ -244,8 +289,9 @@ def render_page(html: str) -> tuple[str | None, str]:
     """A page's title, or None, and its visible text.
 
     Scripts, styles, comments and fallback content are invisible, as is what an attribute, an inline style or a
-    style rule for one tag, class or id hides. Paragraphs, headings, lists and tables are parted by a blank line,
-    other blocks by a line break. White space collapses, except where it is preformatted.
+    style rule on an element's own tag, classes and id hides or makes transparent. Paragraphs, headings, lists and
+    tables are parted by a blank line, other blocks by a line break, and form controls by a space. White space
+    collapses, except where it is preformatted.
     """
     page = parse_html(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", ""))
     return page.title, "\n".join(_render(page.root, _Flow(), _Styles(page.styles)))

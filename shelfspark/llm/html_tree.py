@@ -72,7 +72,8 @@ class Page(NamedTuple):
     styles: str
 
 
-def _decoded(text: str) -> str:
+def decoded(text: str) -> str:
+    """A text with its character entities replaced."""
     # Eight digits are already beyond Unicode, and Python refuses to convert thousands of them.
     return unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
 
@@ -144,7 +145,7 @@ def parse_html(html: str) -> Page:
     tree, title, styles, position = _OpenElements(), None, [], 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
-            tree.add(_decoded(html[position : markup.start()]))
+            tree.add(decoded(html[position : markup.start()]))
         position = markup.end()
         closing, tag, attributes = markup.groups()
         if not tag or (tag := tag.lower()) in _FRAME:
@@ -160,10 +161,10 @@ def parse_html(html: str) -> Page:
             end_tag = _TEXT_ENDS[tag].search(html, position)
             content = html[position : end_tag.start() if end_tag else None]
             position += len(content)
-            tree.add(_decoded(content) if tag in _PLAIN_TEXT else content)
+            tree.add(decoded(content) if tag in _PLAIN_TEXT else content)
             if tag == "style" and tree.path[-1].attributes.get("media", "all").lower() in ("", "all", "screen"):
                 styles.append(content)
             elif tag == "title" and title is None and not tree.depth_of(_FOREIGN):
-                title = " ".join(_decoded(content).split())
-    tree.add(_decoded(html[position:]))
+                title = " ".join(decoded(content).split())
+    tree.add(decoded(html[position:]))
     return Page(tree.path[0], title, "\n".join(styles))

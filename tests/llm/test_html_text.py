@@ -38,6 +38,22 @@ LAYOUTS = {
         "<style>.x,#y{display:none} @media print{u{display:none}}</style><p class='w x'>a<p id=y>b<p><u>c",
         "c",
     ),
+    "compound selectors": (
+        "<style>P.x,.y.z{display:none}</style><p class=x>a</p><i class=x>b</i><i class='z y'>c</i><i class=y>d",
+        "bd",
+    ),
+    "specificity": ("<style>#k{display:inline} i.x.y{display:none}</style><i class='x y' id=k>a<i class='x y'>b", "a"),
+    "later rule": ("<style>.x{display:none} .y{display:block} .x{display:none}</style>a<p class='x y'>b", "a"),
+    "important": (
+        "<style>.x{display:none !important} .y{display:none}</style>"
+        "<p class=x style=display:block>a<p class=y style=display:block>b",
+        "b",
+    ),
+    "transparency": ("<i style='opacity:0.0'>a</i><i style='opacity:.05'>b</i><i style='opacity:100%'>c</i>", "bc"),
+    "form controls": (
+        "Find<input placeholder=name><input type=hidden value=x><input type=submit value='Go &gt;'><button>Stop",
+        "Find name Go > Stop",
+    ),
     "closed details": ("<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>", "a\nc"),
     "cut off": ("<p>a<a href='never closed", "a"),
     "huge character number": (f"a&#{'9' * 5000};&#{'0' * 20}66;", "a\ufffdB"),
@@ -65,6 +81,13 @@ def test_hostile_repetition_takes_linear_time_and_space(unit):
     assert time.process_time() - began < 10 and 0 < len(text) < 70 * 20_000
 
 
+def test_many_rules_on_one_class_take_linear_time():
+    began = time.process_time()
+    sheet = "".join(f".x.c{number}{{display:none}}" for number in range(20_000))
+    assert render_page(f"<style>{sheet}</style>" + "<i class=x>a</i><i class='x c7'>b</i>" * 10_000)[1] == "a" * 10_000
+    assert time.process_time() - began < 10
+
+
 def test_null_empty_long_and_repeated_pages(spark):
     pages = [(1, None, None), (2, "u", ""), *[(None, "u", "<title> A\nB </title>" + "<p>word" * 50_000)] * 2]
     table = with_clashing_columns(frame(spark, SCHEMAS["pages"], pages), "text")
