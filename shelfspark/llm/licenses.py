@@ -87,7 +87,7 @@ def _inverted_index(templates: DataFrame) -> tuple[DataFrame, Column]:
 
 
 def _best_matches(notices: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """``notice, license, similarity`` for those rows of ``notice, passages`` that resemble a template."""
+    """``notice, license, similarity, licenses`` for those rows of ``notice, passages`` that resemble a template."""
     index, unknown_idf = _inverted_index(templates)
     passages = notices.select("notice", F.posexplode("passages").alias("passage", "text"))
     weight = F.col("frequency") * F.coalesce("idf", unknown_idf)
@@ -113,8 +113,17 @@ def _best_matches(notices: DataFrame, templates: DataFrame, min_similarity: floa
         .agg(F.expr("round(sum(share * weight), 6) AS similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
-    best = F.min_by(F.struct("license", "similarity"), _precedence())
-    return cosines.groupBy("notice").agg(best.alias("best")).select("notice", "best.*")
+    best = F.min_by(F.struct("license", "similarity"), _precedence()).alias("best")
+    per_passage = cosines.groupBy("notice", "passage").agg(best, F.sort_array(F.collect_set("license")).alias("fits"))
+    per_notice = (
+        per_passage.select("notice", "best.*", "fits")
+        .groupBy("notice")
+        .agg(best, F.collect_set(F.struct("license", "fits")).alias("findings"))
+    )
+    # Related licences share sentences, so a passage that also fits the best match is taken for a part of it.
+    apart = F.filter("findings", lambda found: ~F.array_contains(found["fits"], F.col("best.license")))
+    licenses = F.array_union(F.array("best.license"), F.array_remove(apart["license"], ALL_RIGHTS_RESERVED))
+    return per_notice.select("notice", "best.*", F.sort_array(licenses).alias("licenses"))
 
 
 def _precedence(*more: str) -> Column:
@@ -125,8 +134,10 @@ def _precedence(*more: str) -> Column:
 
 def _inherited(files: DataFrame, license_files: DataFrame) -> DataFrame:
     """``directory, inherited`` for each directory of ``files`` with a licence file in it or above it."""
+    first = F.min_by(F.struct("license", "similarity", "path"), _precedence("path"))
+    side_by_side = F.sort_array(F.array_distinct(F.flatten(F.collect_set("licenses"))))
     declared = license_files.groupBy(F.col("directory").alias("ancestor")).agg(
-        F.min_by(F.struct("license", "similarity", "path"), _precedence("path")).alias("inherited")
+        first.withField("licenses", side_by_side).alias("inherited")
     )
     upwards = """explode(transform(
         sequence(0, size(directory.steps)),
@@ -149,8 +160,9 @@ def scan_licenses(
     ``NOASSERTION``, which hides the licences further up. ``templates`` has ``license, text``.
 
     Of several licences in a file or directory, a grant goes before "all rights reserved", then the closer match,
-    then the first name. A null ``repo`` is a repository of its own, a null path lies in the root, and a
-    repeated row is returned each time.
+    then the first name. A last column, ``all_licenses``, lists them all by name with commas, so that a bundled
+    copyleft licence isn't hidden by a closer match. A null ``repo`` is a repository of its own, a null path lies
+    in the root, and a repeated row is returned each time.
     """
     if templates is None:
         templates = standard_templates(files.sparkSession)
@@ -175,11 +187,12 @@ def scan_licenses(
     matched = stored(
         join_lookup(listed.where(may_state), _best_matches(notices, templates, min_similarity), "notice", "left")
         .withColumn("license", F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED)))
+        .withColumn("licenses", F.coalesce("licenses", F.array("license")))
         .drop("passages")
     )
     everything = matched.unionByName(listed.where(~may_state).drop("passages"), allowMissingColumns=True)
     is_own = F.isnotnull("license")
-    governing = F.when(is_own, F.struct("license", "similarity", "path")).otherwise(F.col("inherited"))
+    governing = F.when(is_own, F.struct("license", "similarity", "path", "licenses")).otherwise(F.col("inherited"))
     return join_lookup(everything, _inherited(listed, matched.where("is_license_file")), "directory", "left").select(
         F.col("id").alias(id_col),
         "directory.repo",
@@ -188,4 +201,5 @@ def scan_licenses(
         F.when(is_own, "own").when(F.isnotnull("inherited"), "inherited").otherwise("none").alias("origin"),
         governing["similarity"].alias("similarity"),
         governing["path"].alias("stated_in"),
+        F.array_join(governing["licenses"], ",").alias("all_licenses"),
     )

@@ -85,6 +85,23 @@ def test_files_inherit_from_the_nearest_licence_file_of_their_own_repository(spa
     assert [row[1:] for row in found] == [file[3] for file in tree for _ in range(2)]
 
 
+def test_bundled_licences_and_licence_files_side_by_side_are_all_listed(spark):
+    bsd = WORDINGS["BSD-3-Clause"][0].replace(" This software is", "\n\nThis software is")
+    bundle = f"{MIT}\n\nThe parser is licensed under the GNU General Public License, version 3."
+    tree = [
+        ("bundle/LICENSE", bundle, ("MIT", "GPL-3.0,MIT")),
+        ("bundle/a.py", "code", ("MIT", "GPL-3.0,MIT")),
+        ("dual/LICENSE-APACHE", APACHE, ("Apache-2.0", "Apache-2.0")),
+        ("dual/LICENSE-MIT", MIT, ("MIT", "MIT")),
+        ("dual/b.py", "code", ("Apache-2.0", "Apache-2.0,MIT")),
+        ("single/LICENSE", f"Copyright Nobody. All rights reserved.\n\n{bsd}", ("BSD-3-Clause", "BSD-3-Clause")),
+        ("unknown/LICENSE", "Ask us.", ("NOASSERTION", "NOASSERTION")),
+        ("c.py", "code", (None, None)),
+    ]
+    found = scan_licenses(frame(spark, FILES, [(n, "r", *file[:2]) for n, file in enumerate(tree)]))
+    assert [row[1:] for row in rows(found, "doc_id", "license", "all_licenses")] == [file[2] for file in tree]
+
+
 def test_no_files_and_no_templates(spark):
     assert scan_licenses(frame(spark, FILES, [])).isEmpty()
     found = scan_licenses(frame(spark, FILES, [(1, "r", "f", MIT)]), standard_templates(spark).limit(0))
