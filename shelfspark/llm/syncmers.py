@@ -5,6 +5,7 @@ That depends on the k-mer alone, so a passage has the same anchors wherever it s
 around it. About 2 / (k - s + 1) of the k-mers are anchors, and any 2k - s - 1 tokens in a row hold one.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -74,44 +75,94 @@ def likeness(left: Column, right: Column) -> Column:
     return F.size(F.array_intersect(left["hash"], right["hash"])) / F.size(F.array_union(left["hash"], right["hash"]))
 
 
-def shared_passages(left: Column, right: Column) -> Column:
-    """Where two fingerprinted texts agree: an array of ``left_start, right_start, tokens``, in that order.
+def _runs(items: Column, field: str) -> Column:
+    """The ``first`` and ``last`` index of each run of items that agree in ``field``."""
 
-    Equal anchors that are shifted by the same distance and touch each other form a passage, which may really
-    reach up to k - s - 1 tokens further either way. An anchor that repeats within a text is matched once, from its
-    last place on the left to its first on the right, so the work stays in proportion to the texts.
+    def edges(of: Column, step: int) -> Column:
+        marked = F.transform(of, lambda value, index: F.when(~value.eqNullSafe(F.get(of, index + step)), index))
+        return F.filter(marked, F.isnotnull)
+
+    def run(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("first"), last.alias("last"))
+
+    return let(items[field], lambda of: F.zip_with(edges(of, -1), edges(of, 1), run))
+
+
+def _per_run(items: Column, runs: Column, body: Callable[[Column], Column]) -> Column:
+    """The arrays that ``body`` makes of each run's items, joined into one."""
+    return F.flatten(
+        F.transform(runs, lambda run: let(F.slice(items, run["first"] + 1, run["last"] - run["first"] + 1), body))
+    )
+
+
+def _passage_edges(left: Column, right: Column, edge: str) -> Column:
+    """The sorted ``shift, place`` of every passage's ``start`` or ``end``, as ``edge`` says.
+
+    Two equal anchors are at an edge unless the same anchor touches both there, at the same distance. Occurrences
+    are grouped by that neighbour and paired only across groups, so the pairs inside a passage are never formed.
     """
+    step = -1 if edge == "start" else 1
 
     def tagged(anchors: Column, side: int) -> Column:
-        return F.transform(
-            anchors,
-            lambda a: F.struct(
-                a["hash"].alias("hash"), F.lit(side).alias("side"), a["start"].alias("start"), a["end"].alias("end")
-            ),
-        )
+        def tag(anchor: Column, index: Column) -> Column:
+            other = F.get(anchors, index + step)
+            distance = F.abs(other["start"] - anchor["start"])
+            touches = distance <= anchor["end"] - anchor["start"]
+            return F.struct(
+                anchor["hash"].alias("hash"),
+                F.when(touches, F.xxhash64(other["hash"], distance)).otherwise(side).alias("neighbour"),
+                F.lit(side).alias("side"),
+                anchor[edge].alias("place"),
+            )
+
+        return F.transform(anchors, tag)
+
+    def pairs(lefts: Column, rights: Column) -> Column:
+        def of_left(place: Column) -> Column:
+            return F.transform(rights, lambda other: F.struct((other - place).alias("shift"), place.alias("place")))
 
-    def matched(by_hash: Column) -> Column:
-        def with_next(anchor: Column, index: Column) -> Column:
-            other = F.get(by_hash, index + 1)
-            shift = (other["start"] - anchor["start"]).alias("shift")
-            match = F.struct(shift, anchor["start"].alias("start"), anchor["end"].alias("end"))
-            return F.when((other["hash"] == anchor["hash"]) & (other["side"] > anchor["side"]), match)
+        return F.flatten(F.transform(lefts, of_left))
 
-        return F.sort_array(F.filter(F.transform(by_hash, with_next), F.isnotnull))
+    def of_hash(equal: Column) -> Column:
+        def across(lefts: Column, rights: Column) -> Column:
+            def of_neighbour(alike: Column) -> Column:
+                others = F.filter(rights, lambda other: other["neighbour"] != alike[0]["neighbour"])
+                return let(others["place"], lambda places: pairs(alike["place"], places))
 
-    def apart(before: Column, after: Column) -> Column:
-        return F.coalesce((before["shift"] != after["shift"]) | (before["end"] < after["start"]), F.lit(True))
+            return _per_run(lefts, _runs(lefts, "neighbour"), of_neighbour)
+
+        def on(side: int) -> Column:
+            return F.filter(equal, lambda anchor: anchor["side"] == side)
+
+        return let(on(0), lambda lefts: let(on(1), lambda rights: across(lefts, rights)))
+
+    def of_sorted(both: Column) -> Column:
+        def is_mixed(run: Column) -> Column:
+            return both[run["first"]]["neighbour"] != both[run["last"]]["neighbour"]
+
+        return F.sort_array(_per_run(both, F.filter(_runs(both, "hash"), is_mixed), of_hash))
+
+    return let(F.sort_array(F.concat(tagged(left, 0), tagged(right, 1))), of_sorted)
+
+
+def shared_passages(left: Column, right: Column) -> Column:
+    """Where two fingerprinted texts agree: an array of ``left_start, right_start, tokens``, in that order.
+
+    Equal anchors that are shifted by the same distance and touch each other form a passage, which may really
+    reach up to k - s - 1 tokens further either way. Every occurrence of a repeated anchor counts, so a passage that
+    stands m times on the left and n times on the right is listed m * n times, unless longer ones contain it. Apart
+    from sorting, the work is in proportion to the texts and the passages found.
+    """
 
-    def passage(first: Column, last: Column) -> Column:
+    def passage(start: Column, end: Column) -> Column:
         return F.struct(
-            first["start"].alias("left_start"),
-            (first["start"] + first["shift"]).alias("right_start"),
-            (last["end"] - first["start"]).alias("tokens"),
+            start["place"].alias("left_start"),
+            (start["place"] + start["shift"]).alias("right_start"),
+            (end["place"] - start["place"]).alias("tokens"),
         )
 
-    def chained(matches: Column) -> Column:
-        firsts = F.filter(matches, lambda match, index: apart(F.get(matches, index - 1), match))
-        lasts = F.filter(matches, lambda match, index: apart(match, F.get(matches, index + 1)))
-        return F.sort_array(F.zip_with(firsts, lasts, passage))
+    def between(ours: Column, theirs: Column) -> Column:
+        starts, ends = (_passage_edges(ours, theirs, edge) for edge in ("start", "end"))
+        return F.sort_array(F.zip_with(starts, ends, passage))
 
-    return let(let(F.sort_array(F.concat(tagged(left, 0), tagged(right, 1))), matched), chained)
+    return let(left, lambda ours: let(right, lambda theirs: between(ours, theirs)))

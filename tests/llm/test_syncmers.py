@@ -1,5 +1,6 @@
 """Closed syncmers against a direct reading of their definition."""
 
+import random
 from functools import reduce
 from itertools import pairwise
 
@@ -23,6 +24,16 @@ def plain_anchors(tokens: list[str], k: int, s: int) -> list[tuple]:
     return [(n, n + k, chained_hash(tokens[n : n + k])) for n, found in inside if min(found) in (found[0], found[-1])]
 
 
+def plain_passages(left: list[tuple], right: list[tuple]) -> list[tuple]:
+    chains = []
+    for shift, start, end in sorted((b[0] - a[0], a[0], a[1]) for a in left for b in right if a[2] == b[2]):
+        if chains and chains[-1][0] == shift and chains[-1][2] >= start:
+            chains[-1][2] = end
+        else:
+            chains.append([shift, start, end])
+    return sorted((start, start + shift, end - start) for shift, start, end in chains)
+
+
 def anchors_of(spark, *texts, syncmers=Syncmers()) -> list[list[tuple]]:
     found = with_clashing_columns(documents(spark, *texts)).select("doc_id", syncmers.anchors(F.col("text")))
     return [[tuple(anchor) for anchor in anchors] for _, anchors in sorted(found.collect())]
@@ -70,6 +81,22 @@ def test_moved_passages_are_located_in_both_texts(spark):
     assert all(whole - 10 <= passage.tokens <= whole for passage, whole in zip(swapped, [100, 200]))
 
 
+def test_passages_with_repeated_lines_equal_those_of_all_pairs_of_anchors(spark):
+    rng = random.Random(0)
+    lines = [prose(1, 20), prose(2, 14), prose(3, 5), "same " * 12, "to and fro " * 6, "x"]
+    texts = ["\n".join(rng.choices(lines, k=rng.randint(0, 15))) for _ in range(60)]
+    anchors = dict(zip(texts, anchors_of(spark, *texts)))
+    pairs = [*zip(texts, texts), *pairwise(texts)]
+    found = [[tuple(passage) for passage in passages] for passages in compared(spark, shared_passages, *pairs)]
+    assert found == [plain_passages(anchors[a], anchors[b]) for a, b in pairs]
+
+
+def test_a_long_run_of_one_word_matches_itself_whole_and_once_for_every_shift(spark):
+    text = "same " * 20_000
+    (found,) = compared(spark, shared_passages, (text, text))
+    assert tuple(found[0]) == (0, 0, 20_000) and len(found) == 2 * (20_000 - 8) + 1
+
+
 def test_fingerprint_strings_tell_texts_apart_without_python_or_shuffles(spark):
     def fingerprints(docs):
         return docs.select(fingerprint_text(Syncmers().anchors(F.col("text"))))
