@@ -75,6 +75,21 @@ def likeness(left: Column, right: Column) -> Column:
     return F.size(F.array_intersect(left["hash"], right["hash"])) / F.size(F.array_union(left["hash"], right["hash"]))
 
 
+def text_likeness(
+    left_text: Column, right_text: Column, left: Column, right: Column, syncmers: Syncmers = Syncmers()
+) -> Column:
+    """The ``likeness`` of two texts, given their fingerprints by ``syncmers``, graded for short texts as well.
+
+    Half of a short text may hold no anchor, which would make an edited copy look unrelated. If either text is
+    that short, both are compared by syncmers of characters, of which any five in a row hold an anchor.
+    """
+    fine = Syncmers(4, 2, CHARACTERS)
+    reach = F.least(F.element_at(left, -1)["end"], F.element_at(right, -1)["end"])
+    is_short = reach < 2 * (2 * syncmers.k - syncmers.s)
+    by_characters = let(fine.anchors(left_text), lambda a: let(fine.anchors(right_text), lambda b: likeness(a, b)))
+    return F.when(is_short, by_characters).otherwise(likeness(left, right))
+
+
 def _runs(items: Column, field: str) -> Column:
     """The ``first`` and ``last`` index of each run of items that agree in ``field``."""
 

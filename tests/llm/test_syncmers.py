@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from shelfspark.llm.syncmers import CHARACTERS, Syncmers, fingerprint_text, likeness, shared_passages
+from shelfspark.llm.syncmers import CHARACTERS, Syncmers, fingerprint_text, likeness, shared_passages, text_likeness
 from tests.builders import frame
 from tests.llm.corpora import assert_native, documents, prose, with_clashing_columns
 
@@ -74,6 +74,20 @@ def test_likeness_follows_the_shared_part_and_is_defined_for_short_and_missing_t
     assert compared(spark, likeness, *pairs) == pytest.approx([1, 1 / 3, 0, 1, 0, 1, 0], abs=0.03)
 
 
+def test_short_texts_that_share_a_half_are_nearer_than_unrelated_ones(spark):
+    def near(pairs):
+        texts = F.col("a"), F.col("b")
+        measure = text_likeness(*texts, *map(Syncmers().anchors, texts))
+        return [value for (value,) in frame(spark, "a string, b string", pairs).select(measure).collect()]
+
+    halves = [[prose(4 * words + n, words) for n in range(4)] for words in range(2, 14)]
+    edited = near([(f"{a} {b}", f"{a} {c}") for a, b, c, _ in halves])
+    unrelated = near([(f"{a} {b}", f"{d} {c}") for a, b, c, d in halves])
+    assert all(far < close < 1 for far, close in zip(unrelated, edited))
+    long = (f"{prose(1)} {prose(2)}", f"{prose(1)} {prose(3)}")
+    assert near([long, (None, " "), ("x", "X"), ("x", "y")]) == [*compared(spark, likeness, long), 1, 1, 0]
+
+
 def test_moved_passages_are_located_in_both_texts(spark):
     a, b = prose(1, 100), prose(2, 200)
     swapped, unrelated = compared(spark, shared_passages, (f"{a} {b}", f"{prose(3, 5)} {b} {a}"), (a, b))
