@@ -5,6 +5,7 @@ sparse TF-IDF vectors. A file that states no licence inherits that of the neares
 licence file. The texts are read once; only their legal passages and the paths are ever shuffled.
 """
 
+from collections import defaultdict
 from functools import reduce
 from operator import or_
 
@@ -18,12 +19,16 @@ from shelfspark.llm.license_templates import ALL_RIGHTS_RESERVED, standard_templ
 MIN_SIMILARITY = 0.6
 UNRECOGNISED = "NOASSERTION"
 
-# A passage is compared with the templates if it has one of these.
+# Paragraphs with one of these are also compared as one text, since a licence may run over several.
 LEGAL_CUES = (
     *("licen", "permission", "public domain", "redistribut", "released under", "rights reserved", "warrant"),
     *("apache 2", "cc by", "cc0", "gpl"),
 )
 
+# Similarities are rounded to six places.
+_ROUNDING = 1e-6
+# (1 + ln n)^2 never exceeds n times this.
+_SQUARED_FREQUENCY_PER_USE = 1.48
 _LICENSE_FILE_ENDING = r"-[^/]*|_[^/.]*|\.(txt|md|rst|html|lesser|lib|mit|bsd|apache)"
 _LICENSE_FILE = rf"(?i)(^|/)(\w+-)?((un)?licen[cs]e|copying)({_LICENSE_FILE_ENDING})?$"
 # A line with nothing but white space and comment marks.
@@ -35,32 +40,78 @@ def _is_legal(passage: Column) -> Column:
     return reduce(or_, [passage.contains(cue) for cue in LEGAL_CUES])
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """What to compare: each legal sentence, each legal paragraph, those together, and all of a licence file."""
+def _has_any(terms: Column, wanted: list[str]) -> Column:
+    return F.exists(terms, lambda term: term.isin(wanted))
+
+
+def _terms(lowered: Column) -> Column:
+    """The words and version numbers of a text in lower case, and the pairs of them."""
+    spelt_alike = F.regexp_replace(F.replace(lowered, F.lit("licence"), F.lit("license")), r"\.0\b", "")
+    words = F.regexp_extract_all(spelt_alike, F.lit(r"\p{L}+|[0-9]+(?:\.[0-9]+)?"), 0)
+
+    def with_pairs(found: Column) -> Column:
+        pairs = F.transform(found, lambda word, place: F.concat(word, F.lit(" "), F.get(found, place + 1)))
+        return F.concat(found, F.filter(pairs, F.isnotnull))
+
+    return let(words, with_pairs)
+
+
+def _template_terms(index: DataFrame, min_similarity: float) -> list[list[str]]:
+    """The cues, of which a passage needs one to reach ``min_similarity``; all terms; and the one-word templates.
+
+    No cosine can exceed the length that a template's unit vector has on the shared terms. So each template spares
+    terms as long as together they stay below the threshold, single words first, and the others are its cues.
+    """
+    vectors, cues, vocabulary = defaultdict(list), set(), set()
+    for term, spdx, template, weight in index.select("term", F.inline("postings")).collect():
+        vectors[spdx, template].append((" " in term, weight, term))
+        vocabulary.add(term)
+    for vector in vectors.values():
+        spared = 0.0
+        for _, weight, term in sorted(vector):
+            if (spared + weight**2) ** 0.5 < min_similarity - _ROUNDING:
+                spared += weight**2
+            else:
+                cues.add(term)
+    names = {term for vector in vectors.values() if len(vector) == 1 for *_, term in vector}
+    return [sorted(terms) for terms in (cues, vocabulary, names)]
+
+
+def _passages(text: Column, is_license_file: Column, index: DataFrame, min_similarity: float) -> Column:
+    """Those that might match of all sentences, all paragraphs, the legal ones together, and all of a licence file."""
+    cues, vocabulary, names = _template_terms(index, min_similarity)
+
+    def is_hopeful(terms: Column, is_about_licenses: Column) -> Column:
+        def of_known(known: Column) -> Column:
+            # No known term is rarer than an unknown one, which bounds the share of the length on known terms.
+            most, unknown = F.size(known) * _SQUARED_FREQUENCY_PER_USE, F.size(F.array_except(terms, known))
+            is_familiar = most >= max(min_similarity - _ROUNDING, 0) ** 2 * (most + unknown)
+            # A single word of a longer template, such as the German "mit", states no licence by itself.
+            is_telling = (F.size(F.array_distinct(known)) > 1) | _has_any(known, names) | is_about_licenses
+            return _has_any(known, cues) & is_familiar & is_telling
+
+        return let(F.filter(terms, lambda term: term.isin(vocabulary)), of_known)
 
     def of_lowered(lowered: Column) -> Column:
+        def might_match(passage: Column) -> Column:
+            is_about_licenses = (is_license_file & (passage == lowered)) | _is_legal(passage)
+            return let(_terms(passage), lambda terms: is_hopeful(terms, is_about_licenses))
+
         def of_paragraphs(paragraphs: Column) -> Column:
-            header = F.array_join(paragraphs, "\n")
-            sentences = F.filter(F.split(header, _SENTENCE_BREAK), _is_legal)
+            sentences = F.flatten(F.transform(paragraphs, lambda paragraph: F.split(paragraph, _SENTENCE_BREAK)))
+            header = F.array_join(F.filter(paragraphs, _is_legal), "\n")
             wholes = F.array(header, F.when(is_license_file, lowered).otherwise(header))
-            return F.array_distinct(F.concat(sentences, paragraphs, wholes))
+            found = F.filter(F.array_distinct(F.concat(sentences, paragraphs, wholes)), might_match)
+            return let(found, lambda passages: F.when(F.size(passages) > 0, passages))
 
-        paragraphs = F.filter(F.split(lowered, _PARAGRAPH_BREAK), _is_legal)
-        return F.when(is_license_file | _is_legal(lowered), let(paragraphs, of_paragraphs))
+        return let(F.split(lowered, _PARAGRAPH_BREAK), of_paragraphs)
 
     return let(F.lower(text), of_lowered)
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    """``keys, term, frequency`` of ``text``. Terms are words, version numbers and pairs of them, counted by log."""
-    spelt_alike = F.regexp_replace(F.replace(F.lower("text"), F.lit("licence"), F.lit("license")), r"\.0\b", "")
-    words = F.regexp_extract_all(spelt_alike, F.lit(r"\p{L}+|[0-9]+(?:\.[0-9]+)?"), 0)
-
-    def with_pairs(found: Column) -> Column:
-        pairs = F.transform(found, lambda word, place: F.concat(word, F.lit(" "), F.get(found, place + 1)))
-        return F.concat(found, F.filter(pairs, F.isnotnull))
-
-    terms = texts.select(*keys, F.explode(let(words, with_pairs)).alias("term"))
+    """``keys, term, frequency`` of ``text``, counted by log."""
+    terms = texts.select(*keys, F.explode(_terms(F.lower("text"))).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("frequency"))
 
 
@@ -86,9 +137,8 @@ def _inverted_index(templates: DataFrame) -> tuple[DataFrame, Column]:
     return broadcast_if_small(index), idf(F.lit(1))
 
 
-def _best_matches(notices: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
+def _best_matches(notices: DataFrame, index: DataFrame, unknown_idf: Column, min_similarity: float) -> DataFrame:
     """``notice, license, similarity, licenses`` for those rows of ``notice, passages`` that resemble a template."""
-    index, unknown_idf = _inverted_index(templates)
     passages = notices.select("notice", F.posexplode("passages").alias("passage", "text"))
     weight = F.col("frequency") * F.coalesce("idf", unknown_idf)
     # A passage's known terms are at most the templates' vocabulary, however long it is.
@@ -166,6 +216,7 @@ def scan_licenses(
     """
     if templates is None:
         templates = standard_templates(files.sparkSession)
+    index, unknown_idf = _inverted_index(templates)
     path = F.coalesce("path", F.lit(""))
     steps = F.filter(F.regexp_extract_all(path, F.lit(r"(?<![^/])([^/]++)/")), lambda step: step != ".")
     described = files.select(
@@ -176,7 +227,7 @@ def scan_licenses(
         path.rlike(_LICENSE_FILE).alias("is_license_file"),
     )
     listed = stored(
-        computed_once(described, "passages", _passages(F.col("text"), F.col("is_license_file")))
+        computed_once(described, "passages", _passages(F.col("text"), F.col("is_license_file"), index, min_similarity))
         .withColumn("notice", F.unhex(F.sha2(F.to_json("passages"), 256)))
         .drop("text")
     )
@@ -184,8 +235,9 @@ def scan_licenses(
     has_notice = F.isnotnull("notice")
     notices = listed.where(has_notice).select("notice", "passages").dropDuplicates(["notice"])
     may_state = has_notice | F.col("is_license_file")
+    matches = _best_matches(notices, index, unknown_idf, min_similarity)
     matched = stored(
-        join_lookup(listed.where(may_state), _best_matches(notices, templates, min_similarity), "notice", "left")
+        join_lookup(listed.where(may_state), matches, "notice", "left")
         .withColumn("license", F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED)))
         .withColumn("licenses", F.coalesce("licenses", F.array("license")))
         .drop("passages")

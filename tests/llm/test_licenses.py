@@ -39,6 +39,17 @@ def test_notices_are_recognised_anywhere_in_a_file_and_every_template_as_itself(
     assert_native(scanned)
 
 
+def test_notices_are_found_by_the_terms_of_any_template_however_they_are_punctuated(spark):
+    house = frame(spark, "license string, text string", [("House", "Share freely among friends")])
+    names = ["CC-BY-NC-4.0", "Apache-2.0"]
+    expected = {f"# {name}\nimport widget": name for name in names}
+    expected |= {"CC-BY-SA 4.0": "CC-BY-SA-4.0", f"{prose(1)}. Share freely, among friends!": "House", prose(2): None}
+    expected["Wir kommen\nmit."] = None
+    files = frame(spark, FILES, [(n, "r", f"{n}.py", text) for n, text in enumerate(expected)])
+    scanned = scan_licenses(files, standard_templates(spark).union(house))
+    assert [spdx for _, spdx in rows(scanned, "doc_id", "license")] == list(expected.values())
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     templates = {"A": "license to use and to share", "B": "no license to share"}
     text = "my license to use and use again"
