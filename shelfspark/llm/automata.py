@@ -1,9 +1,10 @@
 """Probabilistic automata inferred from example strings by state merging (ALERGIA; Carrasco and Oncina, 1994)."""
 
 import math
-from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 # The symbol that ends a string.
 _END = ""
@@ -36,21 +37,22 @@ class Automaton:
 
 @dataclass(eq=False)
 class _State:
-    counts: Counter = field(default_factory=Counter)
-    moves: dict = field(default_factory=dict)
+    """A state of the prefix tree. Those after it are made on demand, so long examples don't fill the memory."""
 
+    examples: Sequence[str]
+    depth: int = 0
 
-def _prefix_tree(examples: Iterable[str]) -> _State:
-    root = _State()
-    for example in examples:
-        state = root
-        for symbol in example:
-            state.counts[symbol] += 1
-            if symbol not in state.moves:
-                state.moves[symbol] = _State()
-            state = state.moves[symbol]
-        state.counts[_END] += 1
-    return root
+    @cached_property
+    def counts(self) -> Counter:
+        return Counter(example[self.depth : self.depth + 1] or _END for example in self.examples)
+
+    @cached_property
+    def moves(self) -> dict:
+        branches = defaultdict(list)
+        for example in self.examples:
+            if len(example) > self.depth:
+                branches[example[self.depth]].append(example)
+        return {symbol: _State(examples, self.depth + 1) for symbol, examples in branches.items()}
 
 
 def _compatible(kept: _State, branch: _State, significance: float) -> bool:
@@ -81,6 +83,7 @@ def _fold(kept: _State, branch: _State) -> None:
                 pending.append((target.moves[symbol], after))
             else:
                 target.moves[symbol] = after
+        source.moves.clear()
 
 
 def infer_automaton(examples: Sequence[str], significance: float = 0.05) -> Automaton:
@@ -89,7 +92,7 @@ def infer_automaton(examples: Sequence[str], significance: float = 0.05) -> Auto
     The best-attested branch is settled first. Of several compatible states it joins its own parent, or else the
     busiest, so that a thin branch extends a random stretch instead of blurring a fixed prefix.
     """
-    numbers = {_prefix_tree(sorted(examples)): 0}
+    numbers = {_State(sorted(examples)): 0}
     while open_moves := [
         (state, symbol) for state in numbers for symbol, after in state.moves.items() if after not in numbers
     ]:

@@ -1,7 +1,7 @@
 """Finding credentials in text: by fixed rules, and by formats inferred from labelled credentials.
 
 The rules find what announces itself, such as ``token = "..."``. Their hits, and any other labelled credentials,
-teach one probabilistic automaton per label. Every long token of the corpus is then scored by how much better a
+teach probabilistic automata for each label. Every token of the corpus is then scored by how much better a
 format explains it than the corpus's own prose or random characters do, which finds credentials that stand alone.
 """
 
@@ -9,7 +9,7 @@ import json
 import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from string import ascii_letters, digits
 from typing import NamedTuple
@@ -61,13 +61,12 @@ PLACEHOLDER = "[REDACTED]"
 EXAMPLES_PER_LABEL = 1000
 MIN_EXAMPLES = 20
 MAX_LABELS = 1000
-MIN_TOKEN_CHARS, MAX_EXAMPLE_CHARS = 16, 256
+# Values below, within and above this range are also learnt apart, so that a few odd ones can't blur a format.
+USUAL_CHARS = (16, 256)
 # In bits: a format must make a token some four thousand times as likely as any other explanation does.
 MIN_SCORE = 12.0
 
 _ALPHABET = ascii_letters + digits + "+/_.=-"
-_TOKEN = rf"[A-Za-z0-9+/_.=-]{{{MIN_TOKEN_CHARS},}}"
-_INNER_TOKEN = re.compile(rf"[A-Za-z0-9_-]{{{MIN_TOKEN_CHARS},}}")
 # Numbers each byte by its place in the alphabet from 1. Anything else is 0, the edge of a token.
 _SYMBOLS = bytes(_ALPHABET.find(chr(code)) + 1 for code in range(256))
 _SYMBOL_COUNT = len(_ALPHABET) + 1
@@ -90,12 +89,14 @@ def _rule_hits(texts: pa.Array) -> Iterator[tuple[int, Span, str]]:
                 yield row, Span(rule.kind, *match.span(rule.group)), match[rule.group]
 
 
-def _candidates(texts: pa.Array) -> Iterator[tuple[int, int, str]]:
-    """Row, start and value of every long token, and of its long parts, since a key may sit in a URL."""
-    for row, match in _matches(texts, _TOKEN):
+def _candidates(texts: pa.Array, shortest: int) -> Iterator[tuple[int, int, str]]:
+    """Row, start and value of every token from ``shortest`` on, and of such parts, since a key may sit in a URL."""
+    inner = re.compile(rf"[A-Za-z0-9_-]{{{shortest},}}")
+    # Arrow's engine counts repeats only up to 1,000; the few shorter tokens that this lets in fit no format.
+    for row, match in _matches(texts, rf"[A-Za-z0-9+/_.=-]{{{min(shortest, 1000)},}}"):
         token = match[0].rstrip(".")
         yield row, match.start(), token
-        for part in _INNER_TOKEN.finditer(token):
+        for part in inner.finditer(token):
             if part[0] != token:
                 yield row, match.start() + part.start(), part[0]
 
@@ -123,13 +124,13 @@ def _redacted(text: str, spans: Sequence[Span], placeholder: str) -> str:
 class SecretScanner:
     """The learnt formats by label, and the cost in bits of each pair of symbols in ordinary text."""
 
-    formats: Mapping[str, Automaton]
+    formats: Mapping[str, Sequence[Automaton]]
     prose_bits: np.ndarray
     min_score: float = MIN_SCORE
 
     def score(self, token: str) -> tuple[str | None, float]:
         """The likeliest format of a token, and the bits that it saves over prose or random characters."""
-        costs = ((automaton.cost(token), label) for label, automaton in self.formats.items())
+        costs = ((automaton.cost(token), label) for label, automata in self.formats.items() for automaton in automata)
         cost, label = min(costs, default=(math.inf, None))
         if cost == math.inf:
             return None, -math.inf
@@ -139,7 +140,8 @@ class SecretScanner:
         found: list[list[Span]] = [[] for _ in range(len(texts))]
         for row, span, _ in _rule_hits(texts):
             found[row].append(span)
-        for row, start, token in _candidates(texts):
+        lengths = [automaton.shortest for automata in self.formats.values() for automaton in automata]
+        for row, start, token in _candidates(texts, min(lengths)) if lengths else ():
             label, score = self.score(token)
             if score >= self.min_score:
                 found[row].append(Span(LEARNT_KIND, start, start + len(token), label, score))
@@ -183,25 +185,35 @@ def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _infer_format(examples: pa.Table) -> pa.Table:
-    automaton = infer_automaton(examples["value"].to_pylist())
-    learnt = pa.table({"label": examples["label"][:1], "automaton": [json.dumps(asdict(automaton))]})
-    return learnt if len(examples) >= MIN_EXAMPLES else learnt[:0]
+    def infer(group: pa.Table) -> dict:
+        lengths = {"shortest": pc.min(group["shortest"]).as_py(), "longest": pc.max(group["longest"]).as_py()}
+        return asdict(replace(infer_automaton(group["value"].to_pylist()), **lengths))
 
+    bands = [examples.filter(pc.equal(examples["band"], band)) for band in sorted(set(examples["band"].to_pylist()))]
+    groups = [*bands, examples] if len(bands) > 1 else bands
+    automata = [infer(group) for group in groups if len(group) >= MIN_EXAMPLES]
+    learnt = pa.table({"label": examples["label"][:1], "automata": [json.dumps(automata)]})
+    return learnt if automata else learnt[:0]
 
-def infer_formats(credentials: DataFrame, examples_per_label: int = EXAMPLES_PER_LABEL) -> dict[str, Automaton]:
-    """An automaton for each ``label``, inferred in its own task from at most so many distinct ``value``s.
 
-    Nulls teach nothing, nor do values under ``MIN_TOKEN_CHARS`` or over ``MAX_EXAMPLE_CHARS``. A label needs
-    ``MIN_EXAMPLES`` values to be generalised, and more than ``MAX_LABELS`` such labels are refused.
+def infer_formats(credentials: DataFrame, examples_per_label: int = EXAMPLES_PER_LABEL) -> dict[str, list[Automaton]]:
+    """The automata of each ``label``, inferred in its own task from distinct ``value``s of any length.
+
+    There is one for all values, and one each for those below, within and above ``USUAL_CHARS``. Each of these
+    bands gives at most so many examples, and the range of lengths of all its values. Null and empty values teach
+    nothing. An automaton needs ``MIN_EXAMPLES`` values, and more than ``MAX_LABELS`` learnt labels are refused.
     """
-    usable = F.isnotnull("label") & F.length("value").between(MIN_TOKEN_CHARS, MAX_EXAMPLE_CHARS)
-    distinct = credentials.select("label", "value").where(usable).distinct()
-    sample = top_rows(distinct, ["label"], [F.xxhash64("value"), "value"], examples_per_label)
-    learnt = sample.groupBy("label").applyInArrow(_infer_format, "label string, automaton string")
+    length = F.length("value")
+    band = F.when(length < USUAL_CHARS[0], 0).when(length <= USUAL_CHARS[1], 1).otherwise(2).alias("band")
+    distinct = stored(credentials.select("label", "value", band).where(F.isnotnull("label") & (length > 0)).distinct())
+    lengths = distinct.groupBy("label", "band").agg(F.min(length).alias("shortest"), F.max(length).alias("longest"))
+    sample = top_rows(distinct, ["label", "band"], [F.xxhash64("value"), "value"], examples_per_label)
+    by_label = sample.join(lengths, ["label", "band"]).groupBy("label")
+    learnt = by_label.applyInArrow(_infer_format, "label string, automata string")
     rows = learnt.orderBy("label").limit(MAX_LABELS + 1).collect()
     if len(rows) > MAX_LABELS:
         raise ValueError(f"the credentials have more than {MAX_LABELS} labels")
-    return {label: Automaton(**json.loads(automaton)) for label, automaton in rows}
+    return {label: [Automaton(**fields) for fields in json.loads(automata)] for label, automata in rows}
 
 
 def train_secret_scanner(

@@ -91,6 +91,18 @@ def test_unseen_credentials_of_a_learnt_format_are_found_without_a_keyword(spark
     ]
 
 
+def test_formats_of_any_length_are_learnt_and_an_odd_value_does_not_blur_them(spark):
+    forms = {"pin": ("pin_", 8, digits), "key": ("acme_", 24), "session": ("session_v1_", 1200, digits + "ABCDEF")}
+    examples = [(label, made_up(n, *form)) for label, form in forms.items() for n in range(200)]
+    known = frame(spark, "label string, value string", [*examples, ("key", made_up(0, "", 50_000))])
+    keys = {label: made_up(1000, *form) for label, form in forms.items()}
+    learnt = train_secret_scanner(documents(spark, prose(1)), known)
+    found = scan(spark, learnt, *[f"see {key}. {prose(2)}" for key in keys.values()])
+    assert [[span[:4] for span in spans if span[0] == "format"] for spans in found] == [
+        [("format", 4, 4 + len(key), label)] for label, key in keys.items()
+    ]
+
+
 def test_long_words_and_random_blobs_are_not_secrets(spark, scanner):
     words = [prose(seed, 5).replace(" ", "") for seed in range(1000, 1200)]
     blobs = [made_up(seed, "", length) for seed in range(100) for length in (20, 29, 40)]
