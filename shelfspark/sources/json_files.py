@@ -3,6 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.execution import scratch_path
+from shelfspark.sources.storage import Folder
+
+ARRAY_FILE = "part-00000.json"
+
 _INDENTED = {"pretty": "true"}
 
 
@@ -14,20 +19,28 @@ def json_scan(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def json_array_pieces(df: DataFrame) -> DataFrame:
     """The rows as the consecutive pieces of one indented JSON array, in ``value``, leaving out null fields.
 
-    Records are serialised in parallel. One array is one file, so a last task streams them out in a fixed
-    order; it never holds them all in memory.
+    Records are serialised and sorted in parallel. The pieces follow each other within and across partitions.
     """
     records = df.select(F.to_json(F.struct("*"), _INDENTED).alias("record"))
     closing = df.sparkSession.range(0, 1, 1, 1).selectExpr("CAST(NULL AS STRING) AS record")
-    in_order = records.union(closing).repartition(1).sortWithinPartitions(F.asc_nulls_last("record"))
+    order = F.asc_nulls_last("record")
+    in_order = records.union(closing).repartitionByRange(order).sortWithinPartitions(order)
     return in_order.withColumn("first", F.monotonically_increasing_id() == 0).selectExpr(
         "concat(CASE WHEN first THEN '[' WHEN record IS NULL THEN '' ELSE ',' END, coalesce(record, ']')) AS value"
     )
 
 
 def json_array_sink(df: DataFrame, path: str) -> None:
-    """Write the rows, however many, as one file with one JSON array."""
-    json_array_pieces(df).write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    """Write the rows, however many, as one JSON array in ``ARRAY_FILE`` of a folder that holds no other data.
+
+    Tasks write the sorted pieces, whose bytes are then only put end to end.
+    """
+    spark = df.sparkSession
+    folder, pieces = Folder(spark, path), scratch_path(spark, "array")
+    if any(file.path != ARRAY_FILE for file in folder.files()):
+        raise FileExistsError(f"{folder.path} holds other files, which would be read along with the array")
+    json_array_pieces(df).write.option("maxRecordsPerFile", 0).text(pieces, compression="none")
+    folder.concatenate(ARRAY_FILE, Folder(spark, pieces))
 
 
 def json_record_sink(record: DataFrame, path: str) -> None:

@@ -1,4 +1,4 @@
-"""Listings and small marker files on any file system that Spark can reach. No table data passes here."""
+"""Listings and small marker files on any file system that Spark can reach. No table data enters Python."""
 
 import hashlib
 import posixpath
@@ -120,6 +120,13 @@ class Folder:
         if not self._fs.rename(draft, target):
             raise OSError(f"could not create {self.path}/{name}")
 
+    def concatenate(self, name: str, source: "Folder") -> None:
+        """Write a file of the bytes of all files of ``source``, in the order of their names."""
+        with closing(self._fs.create(self._child(name), True)) as target:
+            for file in source.files():
+                with closing(source._fs.open(source._child(file.path))) as piece:
+                    piece.transferTo(target)
+
     def temporary_child(self) -> str:
         """Make a new, uniquely named subfolder that is discarded when the application ends."""
         child = self._child(f"scratch-{uuid.uuid4().hex}")

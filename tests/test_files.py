@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfspark.sources.arrow_storage import arrow_location
 from shelfspark.sources.csv_files import csv_scan, csv_sink
 from shelfspark.sources.fingerprints import file_fingerprints
-from shelfspark.sources.json_files import json_array_sink, json_scan
+from shelfspark.sources.json_files import json_array_pieces, json_array_sink, json_scan
 from shelfspark.sources.storage import Folder
 from tests.awkward_data import TEXTS
 from tests.builders import frame, rows, settings
@@ -112,6 +112,17 @@ def test_any_number_of_rows_becomes_one_json_array_and_survives_a_round_trip(spa
     assert rows(json_scan(spark, str(tmp_path), schema).distinct()) == rows(table.distinct())
 
 
+def test_a_json_array_is_sorted_by_several_tasks_and_replaces_the_one_before(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = session.range(1999, 999, -1, 3)
+    assert json_array_pieces(table).select(F.spark_partition_id()).distinct().count() > 1
+    for written in (table.limit(5), table):
+        json_array_sink(written, str(tmp_path))
+    (array,) = [json.loads(path.read_text()) for path in tmp_path.glob("part-*")]
+    assert array == [{"id": number} for number in range(1000, 2000)]
+
+
 def test_a_json_number_in_a_text_column_keeps_its_digits(spark, tmp_path):
     (tmp_path / "a.json").write_text('[\n{"base": 1.70},\n{"base": "x", "other": 1}\n]')
     assert rows(json_scan(spark, str(tmp_path), "base string")) == [("1.70",), ("x",)]
