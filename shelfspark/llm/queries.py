@@ -20,10 +20,18 @@ TRIAL_KEY = "a public key for trials only"
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds credentials: counts per rule, a digest of the rules' spans, and all spans."""
+    """Where each document holds credentials: counts per rule, a digest of the rules' spans, and all spans.
+
+    A span is listed as its whole match, so that of an assignment runs from the keyword to the end of the value.
+    """
+    kinds = F.lit([*(rule.kind for rule in RULES), LEARNT_KIND])
+
+    def entry(span: Column, position: Column) -> Column:
+        text = F.concat_ws(":", span["kind"], span["match_start"], span["end"]).alias("text")
+        return F.struct(span["match_start"], F.array_position(kinds, span["kind"]), position, text)
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(F.sort_array(F.transform(spans, entry))["text"], ",")
 
     def count_of(kind: str) -> Column:
         return F.size(F.filter("found", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")

@@ -39,13 +39,17 @@ class Rule(NamedTuple):
 
 
 class Span(NamedTuple):
-    """A secret's place in code points from 0, end exclusive. Only learnt formats have a label and a score."""
+    """A secret's place in code points from 0, end exclusive. Only learnt formats have a label and a score.
+
+    ``match_start`` is where the whole match begins: at the keyword of an assignment, otherwise at ``start``.
+    """
 
     kind: str
     start: int
     end: int
-    label: str | None = None
-    score: float | None = None
+    label: str | None
+    score: float | None
+    match_start: int
 
 
 RULES = (
@@ -71,7 +75,7 @@ _ALPHABET = ascii_letters + digits + "+/_.=-"
 _SYMBOLS = bytes(_ALPHABET.find(chr(code)) + 1 for code in range(256))
 _SYMBOL_COUNT = len(_ALPHABET) + 1
 _RANDOM_LETTER_BITS = math.log2(26)
-_SPANS_TYPE = "array<struct<kind: string, start: int, end: int, label: string, score: double>>"
+_SPANS_TYPE = "array<struct<kind: string, start: int, end: int, label: string, score: double, match_start: int>>"
 
 
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
@@ -86,7 +90,7 @@ def _rule_hits(texts: pa.Array) -> Iterator[tuple[int, Span, str]]:
     for rule in RULES:
         for row, match in _matches(texts, rule.pattern):
             if len(match[rule.group]) >= rule.min_chars:
-                yield row, Span(rule.kind, *match.span(rule.group)), match[rule.group]
+                yield row, Span(rule.kind, *match.span(rule.group), None, None, match.start()), match[rule.group]
 
 
 def _candidates(texts: pa.Array, shortest: int) -> Iterator[tuple[int, int, str]]:
@@ -144,7 +148,7 @@ class SecretScanner:
         for row, start, token in _candidates(texts, min(lengths)) if lengths else ():
             label, score = self.score(token)
             if score >= self.min_score:
-                found[row].append(Span(LEARNT_KIND, start, start + len(token), label, score))
+                found[row].append(Span(LEARNT_KIND, start, start + len(token), label, score, start))
         return [sorted(spans, key=lambda span: span.start) for spans in found]
 
     def spans(self, text: Column | str) -> Column:

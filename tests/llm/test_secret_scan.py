@@ -11,7 +11,7 @@ import pytest
 from shelfspark.llm.automata import infer_automaton
 from shelfspark.llm.queries import secret_spans
 from shelfspark.llm.secret_scan import infer_formats, train_secret_scanner
-from shelfspark.llm.tables import read_corpus_table
+from shelfspark.llm.tables import SCHEMAS, read_corpus_table
 from tests.builders import frame, rows
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
@@ -26,11 +26,14 @@ def made_up(seed: int, prefix: str, length: int = 24, alphabet: str = ascii_lett
     return prefix + "".join(random.Random(seed).choices(alphabet, k=length))
 
 
-def plain_spans(text: str | None) -> list[tuple]:
-    matches = [
-        (kind, m.span(group), least) for kind, rule, group, least in PLAIN_RULES for m in re.finditer(rule, text or "")
+def plain_spans(text: str | None, whole: bool = False) -> list[tuple]:
+    spans = [
+        (kind, *match.span(0 if whole else group))
+        for kind, rule, group, least in PLAIN_RULES
+        for match in re.finditer(rule, text or "")
+        if len(match[group]) >= least
     ]
-    return sorted([(kind, *span) for kind, span, least in matches if span[1] - span[0] >= least], key=lambda s: s[1])
+    return sorted(spans, key=lambda span: span[1])
 
 
 @pytest.fixture(scope="module")
@@ -129,12 +132,26 @@ def test_an_empty_corpus_still_gives_a_scanner_for_well_known_tokens(spark):
     assert scan(spark, fresh) == [] and fresh.score(made_up(1, "npm_", 36))[0] == "npm_token"
 
 
+def test_the_report_lists_whole_matches_but_judges_an_assignment_by_its_value(spark, tmp_path):
+    cases = [
+        (f'🙂 Token = "{"ab12" * 6}"', (1, 0, 1), "assign:2:35,hex:11:35"),
+        (f"passwd:12345 api_key=AKIA{'7' * 16}", (1, 1, 0), "assign:13:41,access:21:41"),
+        ("secret=token=abcdef", (1, 0, 0), "assign:0:19"),
+        (None, (0, 0, 0), ""),
+    ]
+    table = [{"doc_id": number, "text": text} for number, (text, *_) in enumerate(cases)]
+    frame(spark, SCHEMAS["documents"], table).write.parquet(f"{tmp_path}/documents.parquet")
+    for row, (_, counts, listed) in zip(rows(secret_spans(spark, str(tmp_path))), cases, strict=True):
+        assert row[1:5] == (*counts, hashlib.sha256(listed.encode()).hexdigest())
+        assert ",".join(span for span in row[5].split(",") if not span.startswith("format")) == listed
+
+
 def test_the_report_on_the_sample_corpus_follows_the_rules(spark, sample_dir):
     texts = dict(rows(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text"))
     report = rows(secret_spans(spark, sample_dir))
     assert len(report) == len(texts) and any(row[1] for row in report)
     for doc_id, *counts, digest, spans, _ in report:
-        expected = plain_spans(texts[doc_id])
+        expected = plain_spans(texts[doc_id], whole=True)
         listed = [f"{kind}:{start}:{end}" for kind, start, end in expected]
         assert counts == [sum(span[0] == kind for span in expected) for kind, *_ in PLAIN_RULES]
         assert digest == hashlib.sha256(",".join(listed).encode()).hexdigest()
