@@ -77,11 +77,11 @@ def price_bands(df: DataFrame, bands: PriceBands) -> DataFrame:
 
 
 def reviewed_orders(delivered: DataFrame, review_means: DataFrame) -> DataFrame:
-    """Add each order's mean review, null if it has none.
+    """Add each order's mean review and the other columns of ``review_means``, null if it has none.
 
     The lines then meet their order and its review in one join, which Spark can split if one order is huge.
     """
-    return delivered.join(review_means.select("order_id", "review_score"), "order_id", "left")
+    return delivered.join(review_means, "order_id", "left")
 
 
 def band_margins(df: DataFrame, bands: PriceBands) -> DataFrame:

@@ -33,11 +33,20 @@ DECISION_TABLES = (*RECONCILED_TABLES, *SCORECARD_EXTRACTS)
 
 
 def build_fact(
-    market: Marketplace, bands: PriceBands, categories: Sequence[str] | None = None, periods: Sequence[Period] = ()
+    market: Marketplace,
+    bands: PriceBands,
+    categories: Sequence[str] | None = None,
+    periods: Sequence[Period] = (),
+    review_means: DataFrame | None = None,
 ) -> DataFrame:
-    """The fact table of the given categories, or of every translated category, optionally only for some periods."""
+    """The fact table of the given categories, or of every translated category, optionally only for some periods.
+
+    ``review_means``, one ``review_score`` per ``order_id``, stand in for the market's reviews. Their other columns
+    are added to the fact.
+    """
     in_scope = catalogue(market.products, market.translation, categories)
-    orders = reviewed_orders(delivered_orders(market.orders), order_reviews(market.reviews))
+    means = order_reviews(market.reviews) if review_means is None else review_means
+    orders = reviewed_orders(delivered_orders(market.orders), means)
     return price_bands(scoped_items(market.items, orders, in_scope, periods), bands)
 
 

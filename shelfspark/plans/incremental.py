@@ -7,7 +7,7 @@ are done, so a stopped job is resumed by running it again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.execution import join_lookup, key_filter
+from shelfspark.execution import broadcast_if_small, checkpointed, join_lookup, key_filter
 from shelfspark.functions.numbers import ratio
 from shelfspark.operators.delisting import list_changes
 from shelfspark.operators.fact import FACT_SCHEMA, is_delivered
@@ -47,20 +47,33 @@ class FactStore:
         )
         self._scores.append(totals, load)
 
-        reviewed = self._scores.read_batch(load).select("order_id")
         arrived = arrivals.orders.select("order_id")
-        sold = arrivals.replacing(products=key_filter(arrivals.items.select("product_id"))(arrivals.products))
-        inserted = build_fact(sold.without_reviews(), self.policy.price_bands, self.policy.categories)
-        updated = self.fact.read(only=reviewed.join(arrived, "order_id", "left_anti"))
-        rows = inserted.withColumn("inserted_load", F.lit(load)).unionByName(updated.drop("updated_load"))
-        means = (
-            self._scores.read(only=reviewed.unionByName(arrived))
+        sold = arrivals.replacing(products=self._sold_products(arrivals))
+        inserted = build_fact(sold, self.policy.price_bands, self.policy.categories, review_means=self._means(arrived))
+        current = inserted.withColumn("inserted_load", F.lit(load))
+        if self.fact.batch_names():
+            reviewed = self._scores.read_batch(load).select("order_id")
+            refreshed = checkpointed(reviewed.join(arrived, "order_id", "left_anti"))
+            updated = self.fact.read(only=refreshed).drop("review_score", "updated_load")
+            means = broadcast_if_small(self._means(refreshed))
+            current = current.unionByName(join_lookup(updated, means, "order_id", "left"))
+        current = current.withColumn("updated_load", F.greatest("inserted_load", "reviewed_load"))
+        self.fact.upsert(current, load, deletes=arrivals.orders.where(~is_delivered()))
+
+    def _sold_products(self, arrivals: Marketplace) -> DataFrame:
+        """The load's products in the policy's categories. While they are few, no line is shuffled to meet them."""
+        names = arrivals.translation.where(F.col("product_category_name_english").isin(*self.policy.categories))
+        sold = key_filter(arrivals.items.select("product_id"))(arrivals.products)
+        in_scope = sold.join(names, "product_category_name", "left_semi")
+        return broadcast_if_small(in_scope.select("product_id", "product_category_name"))
+
+    def _means(self, orders: DataFrame) -> DataFrame:
+        """The mean score of each of these orders so far, and the last load that held a review of it."""
+        return (
+            self._scores.read(only=orders)
             .groupBy("order_id")
             .agg(ratio(F.sum("score_sum"), F.sum("scores")).alias("review_score"), F.max("load").alias("reviewed_load"))
         )
-        current = join_lookup(rows.drop("review_score"), means, "order_id", "left")
-        current = current.withColumn("updated_load", F.greatest("inserted_load", "reviewed_load"))
-        self.fact.upsert(current, load, deletes=arrivals.orders.where(~is_delivered()))
 
 
 class PriceHistoryStore:

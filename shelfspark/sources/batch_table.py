@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfspark.execution import join_lookup, key_filter
+from shelfspark.execution import broadcast_if_small, join_lookup, key_filter
 from shelfspark.sources.storage import Folder
 from shelfspark.sources.tables import conform, empty_table
 
@@ -90,7 +90,8 @@ class BatchTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table's rows now, or ``only`` those that match one of its rows in all of its columns.
 
-        Only matching rows are shuffled, however large the table. Later batches don't change the result.
+        Only matching rows are shuffled, however large the table. A read of all rows shuffles just their keys, unless
+        too many were rewritten to broadcast them. Later batches don't change the result.
         """
         live = self._live()
         if not live:
@@ -100,8 +101,12 @@ class BatchTable:
         if upserts := [batch for batch in live[1:] if batch.kind == "upsert"]:
             if only is not None and not set(only.columns) <= set(self.keys):
                 raise ValueError(f"{self.path} can be read only by {', '.join(self.keys)}")
-            newest = matching(self._scan(upserts)).groupBy(*self.keys).agg(F.max("batch").alias("_newest"))
-            rows = join_lookup(rows, newest, self.keys, "left").where(F.col("batch") >= F.zeroifnull("_newest"))
+            if only is None:
+                newest = self._rewritten(live, upserts)
+            else:
+                newest = matching(self._scan(upserts)).groupBy(*self.keys).agg(F.max("batch").alias("_newest"))
+            rows = join_lookup(rows, broadcast_if_small(newest), self.keys, "left")
+            rows = rows.where(F.col("batch") >= F.zeroifnull("_newest"))
         return rows.select(self.columns)
 
     def read_batch(self, batch: str | int) -> DataFrame:
@@ -117,6 +122,13 @@ class BatchTable:
         start = max((batch.number for batch in self._batches if batch.kind == "replace"), default=0)
         return [batch for batch in self._batches if batch.number >= start]
 
+    def _rewritten(self, live: list[_Batch], upserts: list[_Batch]) -> DataFrame:
+        """The keys that have rows from before their ``_newest`` upsert."""
+        upserted = F.when(F.col("batch").isin([batch.number for batch in upserts]), F.col("batch"))
+        by_key = self._scan(live).groupBy(*self.keys)
+        versions = by_key.agg(F.min("batch").alias("_oldest"), F.max(upserted).alias("_newest"))
+        return versions.where("_oldest < _newest").drop("_oldest")
+
     def _folder(self, batch: _Batch) -> str:
         return f"{self.path}/batch={batch.number}"
 

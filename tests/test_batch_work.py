@@ -2,10 +2,12 @@
 
 import pytest
 
+from shelfspark.execution import stored
 from shelfspark.plans.decisions import build_fact
 from shelfspark.plans.incremental import FactStore, PriceHistoryStore
 from shelfspark.plans.ledger_jobs import ClaimStore
 from shelfspark.policy import DEFAULT_POLICY as POLICY
+from shelfspark.sources.batch_table import BatchTable
 from shelfspark.sources.marketplace import Marketplace
 from shelfspark.sources.schemas import SCHEMAS
 from shelfspark.sources.tables import empty_table
@@ -14,6 +16,8 @@ from shelfspark.streaming.runner import read_inbox
 from tests.builders import settings, shuffled_rows
 
 BATCH_ORDERS = 20
+LINES_PER_ORDER = 500
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 DAY = "TIMESTAMP_NTZ '2018-01-01'"
 COLUMNS = {
     "order_items": ["key order_id", "1L order_item_id", "key product_id", "'s' seller_id", "10.00 price"],
@@ -78,3 +82,21 @@ def test_a_batch_shuffles_no_more_against_a_store_ten_times_larger(spark, tmp_pa
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 2}):
         assert 0 < shuffled(3000) <= 1.2 * shuffled(300)
+
+
+def test_a_fact_load_shuffles_its_lines_once(spark, tmp_path):
+    market, store = market_of(spark, BATCH_ORDERS), FactStore(spark, str(tmp_path), POLICY)
+    lines = stored(market.items.selectExpr("*", f"explode(sequence(1, {LINES_PER_ORDER})) AS copy").drop("copy"))
+    with settings(spark, NO_BROADCAST):
+        shuffled = shuffled_rows(spark, tmp_path / "log", lambda: store.apply(market.replacing(order_items=lines), 1))
+    assert store.fact.read().count() == BATCH_ORDERS * LINES_PER_ORDER
+    assert shuffled < 1.1 * BATCH_ORDERS * LINES_PER_ORDER
+
+
+def test_reading_a_whole_table_after_an_upsert_shuffles_only_its_keys(spark, tmp_path):
+    table, found = BatchTable(spark, str(tmp_path), "key bigint, version int", ["key"]), []
+    table.upsert(spark.range(10_000).selectExpr("id DIV 500 AS key", "1 AS version"), 1)
+    table.upsert(spark.range(19, 21).selectExpr("id AS key", "2 AS version"), 2)
+    with settings(spark, NO_BROADCAST):
+        assert shuffled_rows(spark, tmp_path / "log", lambda: found.extend(table.read().collect())) < 100
+    assert sorted(found) == [*[(number // 500, 1) for number in range(9500)], (19, 2), (20, 2)]
